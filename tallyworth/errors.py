@@ -29,6 +29,10 @@ class NoTrainingRowsError(JobError):
     """A model was asked to learn from no rows."""
 
 
+class NotConvergedError(JobError):
+    """The fit of a model found no best parameters."""
+
+
 class StageError(JobError):
     """A stage of a job failed. The stages after it did not run."""
 

@@ -1,5 +1,6 @@
 """Reading days from invoice date text, and calendar arithmetic."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The day stands in the first eight characters as month/day/yy. Years from 69 on belong to the 1900s.
 DAY_TEXT_LENGTH = 8
-DAY_LAYOUT = r"\A *(?:0?[1-9]|1[0-2])/(?:[12][0-9]|0?[1-9]|3[01])/[0-9]{2} *\z"
+DAY_LAYOUT = r"\A *+\d\d?+/\d\d?+/\d\d *+\z"
 FIRST_YEAR_OF_1900S = "69"
 
 SECONDS_PER_HOUR = 3600
@@ -57,6 +58,12 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last day if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def utc_hour(moment: Column | str) -> Column:
     """The start of the UTC hour, whatever the session's time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

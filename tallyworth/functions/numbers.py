@@ -46,3 +46,11 @@ def floor_div(numerator: Column, denominator: Column | int) -> Column:
 def ceil_div(numerator: Column, denominator: Column | int) -> Column:
     """Exact integer division of numbers that are not negative, rounded up."""
     return floor_div(numerator + denominator - 1, denominator)
+
+
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number between 0 and 1, ends excluded, that looks random but follows from the columns.
+
+    Unlike ``rand``, it gives a row the same number in every run and when a lost task is repeated.
+    """
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52

@@ -21,7 +21,8 @@ def in_cents(orders: DataFrame) -> DataFrame:
     return orders.withColumn("cents", to_cents("order_value"))
 
 
-def _dated(orders: DataFrame) -> DataFrame:
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """The orders that have a date, ``in_cents``."""
     return in_cents(orders).where(F.col("order_date").isNotNull())
 
 
@@ -147,7 +148,7 @@ def customer_targets(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def running_measures(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Recency, frequency and money over all dated orders. On a stream, the state is one small row per customer."""
-    histories = _dated(orders).groupBy("customer_id").agg(*_history(F.lit(True), rules))
+    histories = dated_orders(orders).groupBy("customer_id").agg(*_history(F.lit(True), rules))
     return _with_measures(histories).select(
         "customer_id",
         "first_order",
@@ -165,7 +166,7 @@ def order_sequence(orders: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("customer_id").orderBy("order_date")
     number = F.row_number().over(by_date)
     running_cents = F.sum("cents").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return _dated(orders).select(
+    return dated_orders(orders).select(
         "customer_id",
         "order_date",
         number.cast("long").alias("order_no"),
@@ -183,7 +184,7 @@ def _at_cutoffs(orders: DataFrame, cutoffs: Sequence[date], rules: Rules) -> Dat
     days_after = days_between("cutoff", "order_date")
     horizon = rules.horizon_days
     histories = (
-        _dated(orders)
+        dated_orders(orders)
         .where(F.col("order_date") <= F.date_add(F.lit(max(cutoffs)), horizon))
         .repartition("customer_id")
         .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))

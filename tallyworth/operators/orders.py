@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworth.errors import UnreadableDateError
 from tallyworth.functions.dates import day_text, days_between, with_order_date
-from tallyworth.functions.money import line_value, round_to_cents
+from tallyworth.functions.money import line_value, round_to_cents, value_sum
+from tallyworth.operators.joins import key_set
 
 
 def identified(lines: DataFrame) -> DataFrame:
@@ -18,9 +19,8 @@ def identified(lines: DataFrame) -> DataFrame:
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``customer_id``, ``order_date`` and exact ``value`` added."""
-    valued = lines.withColumns({"customer_id": F.col("customerid"), "value": line_value()})
-    return with_order_date(valued, day_text("invoicedate"))
+    """Every line with its ``customer_id`` and ``order_date`` added."""
+    return with_order_date(lines.withColumn("customer_id", F.col("customerid")), day_text("invoicedate"))
 
 
 def has_bad_date() -> Column:
@@ -44,27 +44,27 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "order_date",
         has_bad_date().alias("bad_date"),
         "quantity",
-        F.col("value").cast("double").alias("line_value"),
+        line_value().cast("double").alias("line_value"),
     )
 
 
+def line_totals() -> list[Column]:
+    """Aggregates over invoice lines: their exact ``value``, their ``quantity`` and the ``line_count``."""
+    return [value_sum().alias("value"), F.sum("quantity").alias("quantity"), F.count("*").alias("line_count")]
+
+
 def spelling_totals(lines: DataFrame) -> DataFrame:
-    """Exact ``value``, ``quantity`` and ``line_count`` per customer and spelling of a day.
+    """The ``line_totals`` per customer and spelling of a day.
 
     These totals can be added to, so they are what streams and incremental jobs keep.
     """
-    return lines.groupBy(F.col("customerid").alias("customer_id"), day_text("invoicedate").alias("day_text")).agg(
-        F.sum(line_value()).alias("value"), F.sum("quantity").alias("quantity"), F.count("*").alias("line_count")
-    )
+    keys = F.col("customerid").alias("customer_id"), day_text("invoicedate").alias("day_text")
+    return lines.groupBy(*keys).agg(*line_totals())
 
 
 def day_totals(lines: DataFrame) -> DataFrame:
-    """Exact ``value``, ``quantity`` and ``line_count`` per customer and day, in a single shuffle."""
-    return (
-        dated_lines(lines)
-        .groupBy("customer_id", "order_date")
-        .agg(F.sum("value").alias("value"), F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
-    )
+    """The ``line_totals`` per customer and day, in a single shuffle."""
+    return dated_lines(lines).groupBy("customer_id", "order_date").agg(*line_totals())
 
 
 def added_totals() -> list[Column]:
@@ -72,6 +72,11 @@ def added_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("value", "quantity", "line_count")]
 
 
+def merged_spellings(spellings: DataFrame) -> DataFrame:
+    """The ``spelling_totals`` of several lots of lines, added up to those of all lines."""
+    return spellings.groupBy("customer_id", "day_text").agg(*added_totals())
+
+
 def customer_days(spellings: DataFrame) -> DataFrame:
     """Merge ``spelling_totals`` into one row per customer and day, the unknown day included.
 
@@ -111,22 +116,23 @@ def daily_orders(lines: DataFrame) -> DataFrame:
     days = (
         dated_lines(lines)
         .groupBy("customer_id", "order_date")
-        .agg(
-            F.sum("value").alias("value"),
-            F.sum("quantity").alias("quantity"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("invoiceno").alias("invoice_count"),
-        )
+        .agg(*line_totals(), F.count_distinct("invoiceno").alias("invoice_count"))
     )
     return days.select(*order_columns(), "line_count", "invoice_count")
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
-    """Each day's returns of a product beside the customer's latest purchase of it on or before that day."""
+    """Each day's returns of a product beside the customer's latest purchase of it on or before that day.
+
+    Few products come back, so lines are first narrowed to the customers and products with a return. A
+    hash of the pair is enough for that: a line that passes by collision finds no return later on.
+    """
     quantity = F.col("quantity")
-    moves = dated_lines(identified(lines).where(F.col("stockcode").isNotNull() & (quantity != 0)))
+    moves = identified(lines).where(F.col("stockcode").isNotNull() & (quantity != 0))
+    moves = moves.withColumn("pair", F.xxhash64("customerid", "stockcode"))
     days = (
-        moves.where(F.col("order_date").isNotNull())
+        dated_lines(moves.join(key_set(moves.where(quantity < 0), "pair"), "pair", "left_semi"))
+        .where(F.col("order_date").isNotNull())
         .groupBy("customer_id", "stockcode", "order_date")
         .agg(
             F.sum(F.when(quantity > 0, quantity)).alias("bought"),

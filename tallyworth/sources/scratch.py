@@ -29,9 +29,15 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for a caller that reads them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once, for a caller that reads them several times.
+
+    They are written as Parquet rather than checkpointed: the files are smaller, later passes read only
+    the columns they need, and the planner knows their true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/tallyworth-scratch/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
