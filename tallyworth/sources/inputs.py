@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyworth.sources import schemas
 
 # A backlog is worked off in micro-batches of at most this much input.
-DEFAULT_BATCH_BYTES = "64g"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: str = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The table's files as they arrive."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it or a folder.
         literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworth.errors import JobError
 
@@ -42,7 +44,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of Python values as a DataFrame. Going through Arrow starts no Python worker."""
-    columns = list(zip(*rows))
-    if not columns:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.createDataFrame(pa.table({str(i): list(values) for i, values in enumerate(columns)}), schema)
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
