@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallyworth.plans import audits, behaviour, dataset, incremental, reports, scoring, training
 from tallyworth.streaming import jobs as streaming
 
-_JOB_MODULES = (dataset, incremental, audits, reports, training, scoring, behaviour, streaming)
+_JOB_MODULES = (dataset, incremental, training, scoring, audits, reports, behaviour, streaming)
 _SQL_PACKAGES = ("tallyworth.plans", "tallyworth.streaming")
 
 
@@ -26,19 +27,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def definitions() -> dict[str, str]:
-    """For each job with a fixed result, that result under the default rules as DuckDB SQL over the input tables.
-
-    The statements lie in the ``sql`` folders beside the jobs and are written for clarity, not speed. In
-    them, ``{name}`` stands for the rows of the file of that name.
-    """
-    texts = {
+@cache
+def _sql_files() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _SQL_PACKAGES
         for file in (files(package) / "sql").iterdir()
     }
 
-    def expanded(name: str) -> str:
-        return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{expanded(match[1])})", texts[name])
 
-    return {name: expanded(name) for name in jobs() if name in texts}
+def defined_jobs() -> list[str]:
+    """The jobs that have a ``definition``. The others estimate or learn, so that no statement fixes their rows."""
+    return [name for name in jobs() if name in _sql_files()]
+
+
+def definition(name: str) -> str:
+    """A job's result under the default rules, as DuckDB SQL over the input tables.
+
+    The statements lie in the ``sql`` folders beside the jobs and are written for clarity, not speed. In
+    them, ``{name}`` stands for the rows of the file of that name.
+    """
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{definition(match[1])})", _sql_files()[name])

@@ -9,6 +9,10 @@ class TableExistsError(JobError):
     """A table would be replaced although no refresh was asked for."""
 
 
+class RulesChangedError(JobError):
+    """A stored table would be updated under other rules than it was made with."""
+
+
 class NotPublishedError(JobError):
     """Nothing has been published at a location, or it has been dropped."""
 

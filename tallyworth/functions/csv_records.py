@@ -1,8 +1,7 @@
-"""Validating and splitting one CSV line of the invoice dump (RFC 4180).
+"""Validating and reading one CSV line of the invoice dump (RFC 4180).
 
 Spark's CSV reader mends stray quotes, accepts blanks around numbers and can say of a record only that
-it is corrupt. A load that refuses files and gives reasons needs the grammar itself. Every quantifier
-is possessive, so matching takes linear time and no stack, however long a field is.
+it is corrupt. So a pattern decides which records are good, and Spark reads just those.
 """
 
 from pyspark.sql import Column
@@ -10,52 +9,45 @@ from pyspark.sql import functions as F
 
 from tallyworth.sources.schemas import INVOICE_LINES
 
-_FIELD = r'(?:"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^",\r\n]*+)'
-_INTEGER = r"[+-]?+[0-9]++"
-_SHORT_INTEGER = r"[+-]?+[0-9]{1,18}+"
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# Atomic groups keep matching linear in time and flat in stack, however long a field is.
+_FIELD = r'(?>(?:"[^"\r\n]*")++|[^",\r\n]*)'
+_INTEGER = r"[+-]?\d+"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+
+# Up to 18 digits always fit into 64 bits.
+_SHORT_INTEGER = r"[+-]?\d{1,18}"
+
+# The reader swallows its second escape character, by default NUL. No good record holds a carriage return.
+_READER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\r", "mode": "FAILFAST"}
 
 
 def _number_field(number: str) -> str:
-    return f'(?:"(?:{number})?+"|(?:{number})?+)'
+    """The number or nothing, with or without quotes."""
+    return f'(?>{number}|"(?:{number})?"|)'
 
 
 def _record(**fields: str) -> str:
     return r"\A" + ",".join(fields.get(name, _FIELD) for name in INVOICE_LINES.names) + r"\z"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def record_fault(line: Column) -> Column:
     """Why a line is no invoice record: 'fields', 'quantity' or 'unitprice'. Null for a good record.
 
     One match settles nearly all lines. Only the others are examined fault by fault.
     """
-    plainly_good = line.rlike(_record(quantity=_number_field(_SHORT_INTEGER), unitprice=_number_field(_DECIMAL)))
-    quantity = _unquote(F.regexp_extract(line, _record(quantity=f"({_FIELD})"), 1))
-    fits_64_bits = quantity.rlike(rf"\A{_INTEGER}\z") & quantity.try_cast("long").isNotNull()
+    price = _number_field(_DECIMAL)
+    plainly_good = line.rlike(_record(quantity=_number_field(_SHORT_INTEGER), unitprice=price))
+    with_integer = _record(quantity=f"({_number_field(_INTEGER)})")
+    digits = F.replace(F.regexp_extract(line, with_integer, 1), F.lit('"'))
+    beyond_64_bits = (digits != "") & digits.try_cast("long").isNull()
     return (
         F.when(plainly_good, F.lit(None).cast("string"))
         .when(~line.rlike(_record()), "fields")
-        .when((quantity != "") & ~fits_64_bits, "quantity")
-        .when(~line.rlike(_record(unitprice=_number_field(_DECIMAL))), "unitprice")
+        .when(~line.rlike(with_integer) | beyond_64_bits, "quantity")
+        .when(~line.rlike(_record(unitprice=price)), "unitprice")
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line as an array, each still in its quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def invoice_columns(fields: Column) -> list[Column]:
-    """The typed invoice columns, from the result of ``split_fields``. An empty field is null, quoted or not."""
-    columns = []
-    for position, target in enumerate(INVOICE_LINES.fields):
-        field = F.get(fields, position)
-        text = F.when(~field.isin("", '""'), _unquote(field))
-        columns.append(text.try_cast(target.dataType).alias(target.name))
-    return columns
+def invoice_line(line: Column) -> Column:
+    """A good record as a struct of the typed invoice columns. An empty field is null, quoted or not."""
+    return F.from_csv(line, INVOICE_LINES.simpleString(), _READER_OPTIONS)

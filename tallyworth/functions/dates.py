@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The day stands in the first eight characters as month/day/yy. Years from 69 on belong to the 1900s.
 DAY_TEXT_LENGTH = 8
-DAY_LAYOUT = r"\A *+\d\d?+/\d\d?+/\d\d *+\z"
+DAY_LAYOUT = r"\A *(\d\d?)/(\d\d?)/(\d\d) *\z"
 FIRST_YEAR_OF_1900S = "69"
 
 SECONDS_PER_HOUR = 3600
@@ -20,17 +20,26 @@ def day_text(invoicedate: Column | str) -> Column:
     return F.substring(invoicedate, 1, DAY_TEXT_LENGTH)
 
 
-def parse_day(text: Column) -> Column:
-    """The date that a day text names, or null if it is not wholly a real month/day/yy date.
+def _real_date(month: Column, day: Column, year: Column) -> Column:
+    century = F.when(year < FIRST_YEAR_OF_1900S, "20").otherwise("19")
+    return F.concat(century, year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
+def parse_day(invoicedate: Column | str) -> Column:
+    """The date that the ``day_text`` names, or null if it is not wholly a real month/day/yy date.
 
-    The text is rearranged and cast rather than given to ``to_date``, which puts every two-digit year
-    after 2000, depends on the session's parser policy and takes twice as long.
+    ``to_date`` would put every two-digit year after 2000, and depends on the session's parser policy.
+    Padded dates, which nearly all are, are cut up by position; the cast then rejects anything but digits,
+    except at the end of the day. Only the other texts are matched against the layout.
     """
-    bare = F.trim(text)
-    year = F.substring(bare, -2, 2)
-    century = F.when(year < FIRST_YEAR_OF_1900S, "20").otherwise("19")
-    month_and_day = F.replace(F.substring_index(bare, "/", 2), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(DAY_LAYOUT), F.concat(century, year, F.lit("-"), month_and_day).try_cast("date"))
+
+    def at(position: int, length: int = 1) -> Column:
+        return F.substring(invoicedate, position, length)
+
+    is_padded = (at(3) == "/") & (at(6) == "/") & at(5).between("0", "9")
+    text = day_text(invoicedate)
+    parts = [F.regexp_extract(text, DAY_LAYOUT, group) for group in (1, 2, 3)]
+    return F.coalesce(F.when(is_padded, _real_date(at(1, 2), at(4, 2), at(7, 2))), _real_date(*parts))
 
 
 def with_order_date(rows: DataFrame, text: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworth.functions.numbers import column
+from tallyworth.functions.numbers import column, whole_quotient
 
 LINE_MONEY = "decimal(38,6)"
 
@@ -79,10 +79,10 @@ def from_cents(cents: Column | str) -> Column:
     return column(cents) / 100
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient of two integers rounded to two decimals, as a double.
+def rounded_mean(hundredths: Column | str, count: Column) -> Column:
+    """A sum of cents, or of other hundredths, divided by a positive count and rounded to two decimals.
 
-    The division is decimal, so an exact half such as 2.01 / 2 goes away from zero.
+    The division is in integers, so an exact half such as 2.01 / 2 goes away from zero.
     """
-    quotient = column(numerator).cast("decimal(20,0)") / column(denominator).cast("decimal(14,0)")
-    return F.round(quotient, 2).cast("double")
+    amount = column(hundredths)
+    return from_cents(whole_quotient(2 * amount + F.when(amount < 0, -count).otherwise(count), 2 * count))

@@ -38,14 +38,14 @@ def clamp(number: Column | str, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(column(number), F.lit(lowest)), F.lit(highest))
 
 
-def floor_div(numerator: Column, denominator: Column | int) -> Column:
-    """Exact integer division of numbers that are not negative."""
+def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
+    """Exact integer division, rounded towards zero."""
     return F.call_function("div", numerator, F.lit(denominator))
 
 
 def ceil_div(numerator: Column, denominator: Column | int) -> Column:
     """Exact integer division of numbers that are not negative, rounded up."""
-    return floor_div(numerator + denominator - 1, denominator)
+    return whole_quotient(numerator + denominator - 1, denominator)
 
 
 def uniform_hash(*columns: Column | str) -> Column:

@@ -5,15 +5,15 @@ parameters keep the letters of those papers, and time is in days. All functions
 """
 
 import math
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworth.models.likelihood import LogLikelihood, distinct_cases, maximize
+from tallyworth.models.likelihood import Fit, distinct_cases, maximize
 from tallyworth.operators.retention import frequency_band
-from tallyworth.sources.scratch import literal_frame
+from tallyworth.sources.scratch import literal_frame, materialize
 
 # A chance of being alive below this counts as none.
 MIN_ALIVE = 1e-12
@@ -21,6 +21,9 @@ MIN_ALIVE = 1e-12
 # Mean spends that differ by less than this share are the same amount, divided in different ways.
 SAME_SPEND = 1e-14
 
+# Keeps the forecasts for a small shop away from the extreme parameters that few customers cannot rule out.
+FORECAST_PRIOR = 0.5
+
 # From here on two terms of Stirling's series are exact to the last digit.
 _STIRLING_FROM = 1e4
 
@@ -44,7 +47,9 @@ class SpendModel:
     g: float = 330.0
 
 
-def purchase_log_likelihood(parameters: np.ndarray, frequency: np.ndarray, recency: np.ndarray, t: np.ndarray) -> np.ndarray:
+def purchase_log_likelihood(
+    parameters: np.ndarray, frequency: np.ndarray, recency: np.ndarray, t: np.ndarray
+) -> np.ndarray:
     """Ratios of gamma functions are written as running products, which stay exact for extreme parameters."""
     r, alpha, a, b = parameters
     earlier = np.arange(frequency.max())
@@ -75,39 +80,44 @@ def spend_log_likelihood(parameters: np.ndarray, frequency: np.ndarray, monetary
     return -log_beta - q * np.log1p(spent / g) - p * frequency * np.log1p(g / spent) - np.log(monetary)
 
 
-def _fit_row(
-    cases: DataFrame, customers: int, log_likelihood: LogLikelihood, guess: tuple[float, ...], prior: float
-) -> tuple:
-    fit = maximize(cases, log_likelihood, guess, pull=prior / customers)
-    return customers, *fit.parameters, fit.mean_log_likelihood
-
-
-def _fit_schema(model: type) -> str:
-    return f"customers long, {', '.join(f'{field.name} double' for field in fields(model))}, mean_log_likelihood double"
-
-
-def fit_purchases(histories: DataFrame, prior: float = 0.0) -> DataFrame:
-    """The most likely ``PurchaseModel`` as one row, or no row if nobody has bought twice.
+def fit_purchases(histories: DataFrame, prior: float = 0.0) -> Fit | None:
+    """The most likely parameters of a ``PurchaseModel``; None if nobody has bought twice.
 
     A ``prior`` above 0 draws the parameters to moderate values with about the weight of that many customers.
     """
-    cases = distinct_cases(histories.select("frequency", "recency", "t"))
-    weight = F.col("weight")
-    customers, purchases, days = cases.agg(F.sum(weight), F.sum(weight * F.col("frequency")), F.sum(weight * F.col("t"))).first()
-    rows = []
-    if purchases:
-        rows.append(_fit_row(cases, customers, purchase_log_likelihood, (1.0, days / purchases, 1.0, 5.0), prior))
-    return literal_frame(histories.sparkSession, rows, _fit_schema(PurchaseModel))
+    cases, weight = distinct_cases(histories.select("frequency", "recency", "t")), F.col("weight")
+    totals = cases.agg(F.sum(weight), F.sum(weight * F.col("frequency")), F.sum(weight * F.col("t")))
+    customers, purchases, days = totals.first()
+    if not purchases:
+        return None
+    return maximize(cases, customers, purchase_log_likelihood, (1.0, days / purchases, 1.0, 5.0), prior)
+
 
+def fit_spend(histories: DataFrame, prior: float = 0.0, min_q: float = 0.0) -> Fit | None:
+    """The most likely parameters of a ``SpendModel``; None unless the repeat buyers differ in their mean spend.
 
-def fit_spend(histories: DataFrame, prior: float = 0.0) -> DataFrame:
-    """The most likely ``SpendModel`` of the repeat buyers as one row, or no row unless their mean spends differ."""
+    Forecasts need ``min_q`` of 1, as a smaller q means that the average customer spends without limit.
+    """
     cases = distinct_cases(histories.where(F.col("frequency") > 0).select("frequency", "monetary"))
     customers, differ, typical = cases.agg(
         F.sum("weight"), F.max("monetary") > F.min("monetary") * (1 + SAME_SPEND), F.exp(F.avg(F.log("monetary")))
     ).first()
-    rows = [_fit_row(cases, customers, spend_log_likelihood, (1.0, 3.0, 3 * typical), prior)] if differ else []
-    return literal_frame(histories.sparkSession, rows, _fit_schema(SpendModel))
+    if not differ:
+        return None
+    floor = np.array([0.0, min_q, 0.0])
+
+    def above_floor(excess: np.ndarray, **columns: np.ndarray) -> np.ndarray:
+        return spend_log_likelihood(floor + excess, **columns)
+
+    fit = maximize(cases, customers, above_floor, (1.0, 3.0, 3 * typical), prior)
+    return replace(fit, parameters=tuple((floor + fit.parameters).tolist()))
+
+
+def fit_table(spark: SparkSession, model: type, fit: Fit | None) -> DataFrame:
+    """A fit as one row, with a column for each parameter of the model; no row without a fit."""
+    parameters = ", ".join(f"{parameter.name} double" for parameter in fields(model))
+    rows = [(fit.customers, *fit.parameters, fit.mean_log_likelihood)] if fit else []
+    return literal_frame(spark, rows, f"customers long, {parameters}, mean_log_likelihood double")
 
 
 def _alive(model: PurchaseModel) -> Column:
@@ -152,6 +162,15 @@ def with_forecast(histories: DataFrame, purchases: PurchaseModel, spend: SpendMo
     )
 
 
+def with_fitted_forecast(histories: DataFrame, days: int) -> DataFrame:
+    """Like ``with_forecast``, under the models that fit these customers best. No rows if too few have bought again."""
+    histories = materialize(histories)
+    purchases, spend = fit_purchases(histories, FORECAST_PRIOR), fit_spend(histories, FORECAST_PRIOR, min_q=1.0)
+    if not (purchases and spend):
+        return with_forecast(histories.where(F.lit(False)), PurchaseModel(), SpendModel(), days)
+    return with_forecast(histories, PurchaseModel(*purchases.parameters), SpendModel(*spend.parameters), days)
+
+
 def calibration(forecasts: DataFrame) -> DataFrame:
     """Forecasts for the holdout beside what was really bought in it, by the number of earlier repeat purchases."""
     return forecasts.groupBy(frequency_band(F.col("frequency"))).agg(

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyworth.functions.numbers import add_up
 from tallyworth.models.value import ValueModel
 from tallyworth.operators.quality import has_all_inputs
+from tallyworth.operators.ranking import as_cells, quantile_edges
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
 from tallyworth.sources.scratch import literal_frame
 
@@ -31,12 +33,35 @@ def with_intervals(model: ValueModel, rows: DataFrame, calibration: DataFrame, c
     prediction = F.col("prediction")
     scale = prediction + ERROR_FLOOR_SHARE * model.typical_inputs["monetary_dnn"]
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    low, high = model.predict(calibration).agg(F.percentile_approx((F.col(LABEL) - prediction) / scale, tails)).first()[0]
+    errors = model.predict(calibration).agg(F.percentile_approx((F.col(LABEL) - prediction) / scale, tails))
+    low, high = errors.first()[0] or (0.0, 0.0)
     return model.predict(rows).withColumns(
         {"lower_bound": prediction + min(low, 0.0) * scale, "upper_bound": prediction + max(high, 0.0) * scale}
     )
 
 
+def lift(model: ValueModel, held_out: DataFrame) -> DataFrame:
+    """Customers by tenths of their predicted further spend, best first, beside what they really went on to spend.
+
+    The target contains the past, which any model knows, so errors on it flatter the model. This report
+    takes the past out of both sides. Equal predictions share a tenth.
+    """
+    past = F.col("monetary_dnn")
+    further = model.predict(held_out).select(
+        (F.col("prediction") - past).alias("predicted"), (F.col(LABEL) - past).alias("actual")
+    )
+    edges = quantile_edges(as_cells(further, ["predicted"]), range(10, 100, 10)).get("predicted", [])
+    tenth = add_up([F.lit(1), *[(F.col("predicted") <= edge).cast("int") for edge in edges]])
+    tenths = further.groupBy(tenth.alias("tenth")).agg(
+        F.count("*").alias("customers"),
+        F.avg("predicted").alias("mean_predicted"),
+        F.avg("actual").alias("mean_actual"),
+    )
+    spend = F.sum(F.col("customers") * F.col("mean_actual"))
+    reached = F.try_divide(spend.over(Window.orderBy("tenth")), spend.over(Window.partitionBy()))
+    return tenths.withColumn("cumulative_share", reached)
+
+
 def with_donor(customers: DataFrame, block_rows: int = SHUFFLE_BLOCK_ROWS) -> DataFrame:
     """Add ``donor``, the inputs of another customer, so that each customer's inputs are handed on exactly once.
 

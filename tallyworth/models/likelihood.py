@@ -38,6 +38,9 @@ MAX_PASSES = 300
 
 @dataclass(frozen=True)
 class Fit:
+    """The best parameters for so many customers, and how well they do."""
+
+    customers: int
     parameters: tuple[float, ...]
     mean_log_likelihood: float
 
@@ -113,19 +116,15 @@ def climb(surface: Surface, point: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def maximize(
-    cases: DataFrame,
-    log_likelihood: LogLikelihood,
-    guess: Sequence[float],
-    pull: float = 0.0,
-    pilot_cases: int = PILOT_CASES,
+    cases: DataFrame, customers: int, log_likelihood: LogLikelihood, guess: Sequence[float], prior: float = 0.0
 ) -> Fit:
-    """The positive parameters under which the ``distinct_cases`` are most likely.
+    """The positive parameters under which the ``distinct_cases`` of so many customers are most likely.
 
-    A ``pull`` above 0 subtracts that multiple of the squared logarithmic distance to the guess from the
-    mean log-likelihood, which keeps parameters moderate where few customers say little about them.
+    A ``prior`` above 0 subtracts that multiple of the squared logarithmic distance to the guess from the
+    summed log-likelihood, which keeps parameters moderate where few customers say little about them.
     """
-    anchor = np.log(guess)
-    pilot = _pilot_surface(cases, log_likelihood, pilot_cases)
+    anchor, pull = np.log(guess), prior / customers
+    pilot = _pilot_surface(cases, log_likelihood, PILOT_CASES)
     start, _ = climb(_pulled(pilot, anchor, max(pull, PILOT_PULL)), anchor)
     top, height = climb(_pulled(_whole_surface(cases, log_likelihood), anchor, pull), start)
-    return Fit(tuple(np.exp(top).tolist()), height + pull * float(np.square(top - anchor).sum()))
+    return Fit(customers, tuple(np.exp(top).tolist()), height + pull * float(np.square(top - anchor).sum()))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyworth.functions.numbers import add_up
 from tallyworth.models.holdout import error_measures
 from tallyworth.operators.moments import Moments, moments_by, moments_of
-from tallyworth.operators.ranking import with_position
+from tallyworth.operators.ranking import numbered
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
-from tallyworth.sources.scratch import literal_frame, materialize
+from tallyworth.sources.scratch import literal_frame
 
 _COLUMNS = (*MODEL_INPUTS, LABEL)
 
@@ -45,8 +45,8 @@ def linear_weights(features: DataFrame, penalty: float = 0.1) -> DataFrame:
 
 def cross_validate(features: DataFrame, penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0), folds: int = 5) -> DataFrame:
     """The errors on each fold of the model fitted to the others. Customers are dealt to the folds in order of id."""
-    numbered = with_position(materialize(features.select("customer_id", *_COLUMNS)), ["customer_id"])
-    dealt = materialize(numbered.select((F.col("before") % folds).cast("int").alias("fold"), *_COLUMNS))
+    in_order = numbered(features.select("customer_id", *_COLUMNS), "customer_id")
+    dealt = in_order.select((F.col("before") % folds).cast("int").alias("fold"), *_COLUMNS)
     per_fold = moments_by(dealt, _COLUMNS, F.col("fold"))
 
     def without(fold: int) -> Moments:

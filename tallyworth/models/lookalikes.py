@@ -1,6 +1,6 @@
 """Each customer's nearest customers, exactly and without comparing all pairs.
 
-Space is cut into cells of about equally many customers, and each cell is searched by one task. The few
+Space is cut into cells of about equally many customers, and each cell is searched by one task. The
 customers for whom something closer may lie across a border then visit the cells on the other side.
 """
 
@@ -8,19 +8,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworth.functions.numbers import uniform_hash
 from tallyworth.models.profiles import COORDINATES, as_matrix, customer_points, sample_points
-from tallyworth.models.space import Boxes, Search
+from tallyworth.models.space import Cells, nearest
 from tallyworth.sources.scratch import materialize
 
-CELL_CUSTOMERS = 20_000
-SAMPLE_PER_CELL = 32
+CELL_CUSTOMERS = 8000
+SAMPLE_PER_CELL = 24
 
-# Bounds the sample from which cells are drawn, and so the broadcast. Larger tables get larger cells.
+# Bounds the sample from which cells are drawn, and so the tree that every task receives (about 12 MB).
+# Beyond a billion customers the cells grow instead.
 MAX_SAMPLE = 4_000_000
 
 # A fourth coordinate, far too short to change a distance, lets a crowd on one point be cut into cells like any other.
@@ -28,8 +28,9 @@ _AXES = (*COORDINATES, "tie_break")
 _TIE_BREAK_LENGTH = 1e-18
 
 
-def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.linalg.norm((first - second)[:, : len(COORDINATES)], axis=1)
+def _distances(queries: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """From each query to each point in its row of neighbours."""
+    return np.linalg.norm((neighbours - queries[:, None])[..., : len(COORDINATES)], axis=2)
 
 
 def _lists(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int) -> pa.ListArray:
@@ -37,57 +38,57 @@ def _lists(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int) -> pa.L
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
 
 
-def _in_cells(points: DataFrame, cells: Broadcast) -> DataFrame:
+def _in_cells(points: DataFrame, cells: Cells) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.value.locate(as_matrix(batch, _AXES))))
+            yield batch.append_column("cell", pa.array(cells.locate(as_matrix(batch, _AXES))))
 
     return points.mapInArrow(locate, f"{points.schema.toDDL()}, cell long")
 
 
-def _search_own_cell(residents: DataFrame, cells: Broadcast, count: int) -> DataFrame:
-    """Each customer with the nearest in their cell, the ``radius`` that holds these and the other cells within it."""
+def _search_own_cell(residents: DataFrame, cells: Cells, count: int) -> DataFrame:
+    """Each customer with the nearest in their own cell, and the ``other_cells`` that may hold nearer ones."""
 
     def search(cell: pa.Table) -> pa.Table:
         points, size = as_matrix(cell, _AXES), len(cell)
-        index, found = Search(points), min(count, size - 1)
-        _, nearest = index.nearest(points, index.radii_holding(found + 1), found + 1)
-        nearest = nearest.reshape(size, found + 1)
-        self_last = np.argsort(nearest == np.arange(size)[:, None], axis=1, kind="stable")
-        who, whom = np.repeat(np.arange(size), found), np.take_along_axis(nearest, self_last, axis=1)[:, :found].ravel()
-        distances = _distances(points[who], points[whom])
-        radii = distances.reshape(size, count).max(axis=1) if found == count else np.full(size, np.inf)
-        visitor, other_cell = cells.value.reached(points, radii)
+        everyone, found = np.arange(size), min(count, size - 1)
+        with_self = nearest(points, points, found + 1)
+        self_last = np.argsort(with_self == everyone[:, None], kind="stable")
+        others = np.take_along_axis(with_self, self_last, 1)[:, :found]
+        distances = _distances(points, points[others])
+
+        radii = distances.max(axis=1) if found == count else np.full(size, np.inf)
+        visitor, other_cell = cells.reached(points, radii)
         crosses = (other_cell != cell["cell"][0].as_py()) & (radii[visitor] > 0)
+        ids = cell["customer_id"].combine_chunks()
         return pa.table(
             {
                 **{name: cell[name] for name in ("customer_id", *_AXES)},
-                "neighbour_id": _lists(who, cell["customer_id"].combine_chunks().take(whom), size),
-                "distance": _lists(who, distances, size),
-                "radius": radii,
+                "neighbour_id": _lists(everyone.repeat(found), ids.take(others.ravel()), size),
+                "distance": _lists(everyone.repeat(found), distances.ravel(), size),
                 "other_cells": _lists(visitor[crosses], other_cell[crosses], size),
             }
         )
 
-    added = "neighbour_id array<string>, distance array<double>, radius double, other_cells array<long>"
+    added = "neighbour_id array<string>, distance array<double>, other_cells array<long>"
     return residents.groupBy("cell").applyInArrow(search, f"{residents.drop('cell').schema.toDDL()}, {added}")
 
 
 def _search_other_cells(searched: DataFrame, residents: DataFrame, count: int) -> DataFrame:
+    """The nearest customers in each cell that a customer visits. No cell is empty, as each holds some of the sample."""
+
     def search(visitors: pa.Table, cell: pa.Table) -> pa.Table:
-        guests, hosts = as_matrix(visitors, _AXES), as_matrix(cell, _AXES)
-        who = whom = np.arange(0)
-        if len(guests) and len(hosts):
-            who, whom = Search(hosts).nearest(guests, visitors["radius"].to_numpy(), count)
+        guests, hosts, found = as_matrix(visitors, _AXES), as_matrix(cell, _AXES), min(count, len(cell))
+        others = nearest(guests, hosts, found) if len(guests) else np.empty((0, found), dtype=np.int64)
         return pa.table(
             {
-                "customer_id": visitors["customer_id"].take(who),
-                "neighbour_id": cell["customer_id"].take(whom),
-                "distance": _distances(guests[who], hosts[whom]),
+                "customer_id": visitors["customer_id"].take(np.arange(len(guests)).repeat(found)),
+                "neighbour_id": cell["customer_id"].take(others.ravel()),
+                "distance": _distances(guests, hosts[others]).ravel(),
             }
         )
 
-    visits = searched.select("customer_id", *_AXES, "radius", F.explode("other_cells").alias("cell"))
+    visits = searched.select("customer_id", *_AXES, F.explode("other_cells").alias("cell"))
     both = visits.groupBy("cell").cogroup(residents.groupBy("cell"))
     return both.applyInArrow(search, "customer_id string, neighbour_id string, distance double")
 
@@ -97,18 +98,19 @@ def lookalikes(orders: DataFrame, count: int = 5, cell_customers: int = CELL_CUS
     points, customers = customer_points(orders)
     points = points.withColumn("tie_break", uniform_hash("customer_id") * _TIE_BREAK_LENGTH)
     sample = sample_points(points, min(SAMPLE_PER_CELL / cell_customers, MAX_SAMPLE / max(customers, 1)), _AXES)
-    cells = orders.sparkSession.sparkContext.broadcast(Boxes.around(sample, SAMPLE_PER_CELL))
+    cells = Cells.around(sample, SAMPLE_PER_CELL)
 
     residents = _in_cells(points, cells)
     searched = materialize(_search_own_cell(residents, cells, count))
     found = searched.select(
-        "customer_id", "other_cells", F.posexplode(F.arrays_zip("neighbour_id", "distance")).alias("place", "pair")
+        "customer_id",
+        (F.size("other_cells") == 0).alias("is_final"),
+        F.posexplode(F.arrays_zip("neighbour_id", "distance")).alias("place", "pair"),
     )
-    is_final = F.size("other_cells") == 0
-    final = found.where(is_final).select("customer_id", (F.col("place") + 1).alias("neighbour_rank"), "pair.*")
+    final = found.where("is_final").select("customer_id", (F.col("place") + 1).alias("neighbour_rank"), "pair.*")
     nearest_first = Window.partitionBy("customer_id").orderBy("distance", "neighbour_id")
     revised = (
-        found.where(~is_final)
+        found.where(~F.col("is_final"))
         .select("customer_id", "pair.*")
         .unionByName(_search_other_cells(searched, residents, count))
         .withColumn("neighbour_rank", F.row_number().over(nearest_first))

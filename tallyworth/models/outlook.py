@@ -3,17 +3,22 @@
 Unlike the value target, these labels hold nothing of the past. Both functions take ``buyer_histories``.
 """
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.functions.numbers import clamp
 from tallyworth.models.holdout import training, with_split
 from tallyworth.rules import DEFAULT_RULES, Rules
 
 PENALTY = 1e-3
-TOLERANCE = 1e-3
+
+# Logistic regression stops when no weight moves by more than this. The next step would be far smaller still.
+TOLERANCE = 0.05
+
+# The factors that are tried to make the predictions add up to the labels.
+SCALES = np.geomspace(0.5, 32, 13).tolist()
 
 
 def _inputs(rules: Rules) -> dict[str, Column]:
@@ -29,24 +34,51 @@ def _inputs(rules: Rules) -> dict[str, Column]:
     }
 
 
-def _learn(histories: DataFrame, label: Column, family: str, rules: Rules) -> DataFrame:
-    """Every buyer with ``split``, ``label`` and the ``prediction`` of a model fitted to the training split."""
+def _examples(histories: DataFrame, rules: Rules) -> DataFrame:
+    """Every buyer with ``split``, ``features``, whether they ``lapsed``, and their capped later spend as ``label``."""
     inputs = _inputs(rules)
-    rows = with_split(histories.withColumns(inputs).select("customer_id", label.alias("label"), *inputs))
-    if rows.isEmpty():
-        return rows.withColumn("prediction", F.col("label"))
-    rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
-    return GeneralizedLinearRegression(family=family, regParam=PENALTY, tol=TOLERANCE).fit(training(rows)).transform(rows)
+    rows = histories.withColumns(inputs).select(
+        "customer_id",
+        (F.col("holdout_frequency") == 0).alias("lapsed"),
+        F.least("holdout_value", F.lit(rules.target_cap)).alias("label"),
+        *inputs,
+    )
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(with_split(rows))
 
 
-def future_values(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each buyer's capped spend in the holdout and its estimate. A Poisson model gets the total right."""
-    rows = _learn(histories, F.least("holdout_value", F.lit(rules.target_cap)), "poisson", rules)
-    return rows.select("customer_id", "split", "label", clamp("prediction", 0.0, rules.target_cap).alias("prediction"))
+def _with_estimate(rows: DataFrame, name: str, target: Column, family: str) -> DataFrame:
+    """Add the estimate of a target, learnt from the training rows that have one; 0 if none has."""
+    known = training(rows).withColumn("target", target.cast("double")).where(F.isnotnull("target"))
+    if known.isEmpty():
+        return rows.withColumn(name, F.lit(0.0))
+    regression = GeneralizedLinearRegression(
+        family=family, labelCol="target", predictionCol=name, regParam=PENALTY, tol=TOLERANCE
+    )
+    return regression.fit(known).transform(rows)
+
+
+def _with_lapse_chance(histories: DataFrame, rules: Rules) -> DataFrame:
+    return _with_estimate(_examples(histories, rules), "probability", F.col("lapsed"), "binomial")
 
 
 def lapse_chances(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each buyer bought nothing in the holdout, and the chance of that by logistic regression."""
-    rows = _learn(histories, (F.col("holdout_frequency") == 0).cast("double"), "binomial", rules)
-    lapsed = F.col("label").cast("boolean").alias("lapsed")
-    return rows.select("customer_id", "split", lapsed, F.col("prediction").alias("probability"))
+    return _with_lapse_chance(histories, rules).select("customer_id", "split", "lapsed", "probability")
+
+
+def future_values(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each buyer's capped spend in the holdout and its estimate.
+
+    Half the labels are 0 and the rest span five orders of magnitude, which no single regression fits.
+    So the estimate is the chance of coming back times the typical spend of those who do. Typical is less
+    than average, so it is then scaled until the training rows add up to their labels.
+    """
+    rows = _with_estimate(_with_lapse_chance(histories, rules), "log_spend", F.log("label"), "gaussian")
+    rows = rows.withColumn("typical", (1 - F.col("probability")) * F.exp("log_spend"))
+
+    def scaled(scale: float) -> Column:
+        return F.least(F.col("typical") * scale, F.lit(rules.target_cap))
+
+    wanted, *reached = training(rows).agg(F.sum("label"), *[F.sum(scaled(scale)) for scale in SCALES]).first()
+    scale = float(np.interp(wanted, [0, *reached], [0, *SCALES])) if wanted else 0.0
+    return rows.select("customer_id", "split", "label", scaled(scale).alias("prediction"))

@@ -1,26 +1,25 @@
-"""Cutting space into boxes of few points. It partitions customers over tasks, and guides the search within one."""
+"""The geometry of the neighbour search: cells that share customers out to tasks, and the search within one task."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_LEAF_POINTS = 24
-_QUERIES_AT_ONCE = 4096
-_BOXES_AT_ONCE = 32_768
+# This many queries are compared directly with all points that may be near them.
+_BLOCK = 48
 
 
 @dataclass(frozen=True)
-class Boxes:
-    """A k-d tree. Node i is cut at ``cuts[i]`` along ``axes[i]`` into ``lower[i]`` and the next node; 0 marks a box."""
+class Cells:
+    """A k-d tree. Node i is cut at ``cuts[i]`` along ``axes[i]`` into ``lower[i]`` and the next node; 0 marks a cell."""
 
     axes: np.ndarray
     cuts: np.ndarray
     lower: np.ndarray
 
     @classmethod
-    def around(cls, points: np.ndarray, max_points: int) -> "Boxes":
-        """Halve along the widest axis until no box has more points. Cuts fall between values, never on one."""
-        nodes, pending = [], [points]
+    def around(cls, sample: np.ndarray, max_points: int) -> "Cells":
+        """Halve along the widest axis until no cell has more of the sample. Cuts fall between values."""
+        nodes, pending = [], [sample]
         for members in pending:
             widths = np.ptp(members, axis=0) if len(members) > max_points else np.zeros(1)
             if not widths.any():
@@ -37,87 +36,42 @@ class Boxes:
         return cls(*map(np.array, zip(*nodes)))
 
     def locate(self, points: np.ndarray) -> np.ndarray:
-        """The box of each point."""
-        nodes = np.zeros(len(points), dtype=np.int64)
-        while len(inner := np.flatnonzero(self.lower[nodes])):
-            at = nodes[inner]
-            nodes[inner] = self.lower[at] + (points[inner, self.axes[at]] > self.cuts[at])
-        return nodes
+        """The cell of each point."""
+        return self.reached(points, np.zeros(len(points)))[1]
 
     def reached(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a box that may hold something within its radius, in order of index."""
+        """Pairs of a point's index and a cell that may hold something within its radius, in order of index."""
         who, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         found = [(who[:0], nodes[:0])]
         while len(who):
-            is_box = self.lower[nodes] == 0
-            found.append((who[is_box], nodes[is_box]))
-            who, nodes = who[~is_box], nodes[~is_box]
+            is_cell = self.lower[nodes] == 0
+            found.append((who[is_cell], nodes[is_cell]))
+            who, nodes = who[~is_cell], nodes[~is_cell]
             beyond = points[who, self.axes[nodes]] - self.cuts[nodes]
-            down, up = beyond <= radii[who], beyond >= -radii[who]
+            down, up = beyond <= radii[who], beyond > -radii[who]
             who, nodes = np.append(who[down], who[up]), np.append(self.lower[nodes[down]], self.lower[nodes[up]] + 1)
         who, nodes = map(np.concatenate, zip(*found))
         order = np.argsort(who, kind="stable")
         return who[order], nodes[order]
 
-    def in_order(self) -> np.ndarray:
-        """For each node its place in a walk that visits neighbouring boxes one after another."""
-        places, pending = np.zeros(len(self.lower), dtype=np.int64), [0]
-        for place in range(len(places)):
-            node = pending.pop()
-            places[node] = place
-            if self.lower[node]:
-                pending += [self.lower[node] + 1, self.lower[node]]
-        return places
 
-
-def _lengths(differences: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("...i,...i->...", differences, differences))
-
-
-def _place_in_run(values: np.ndarray) -> np.ndarray:
-    """For sorted values, how many equal ones come before each."""
-    return np.arange(len(values)) - np.searchsorted(values, values)
-
-
-def _closest(who: np.ndarray, whom: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((distances, who))
-    kept = order[_place_in_run(who[order]) < count]
-    return who[kept], whom[kept], distances[kept]
-
-
-class Search:
-    """Exact nearest neighbours among the points of one task."""
-
-    def __init__(self, points: np.ndarray) -> None:
-        self._points = points
-        self._boxes = Boxes.around(points, _LEAF_POINTS)
-        boxes = self._boxes.locate(points)
-        places = self._boxes.in_order()[boxes]
-        self._walk = np.argsort(places, kind="stable")
-        # Boxes are filled up with a last point that lies infinitely far away.
-        self._padded = np.vstack([points, np.full(points.shape[1], np.inf)])
-        self._members = np.full((len(self._boxes.lower), np.bincount(boxes).max()), len(points))
-        self._members[boxes[self._walk], _place_in_run(places[self._walk])] = self._walk
-
-    def radii_holding(self, count: int) -> np.ndarray:
-        """For each point a radius that holds ``count`` points, itself included. There must be that many."""
-        size = len(self._points)
-        width = min(max(count, _LEAF_POINTS), size)
-        walk, radii = self._points[self._walk], np.empty(size)
-        for places in np.array_split(np.arange(size), size // _QUERIES_AT_ONCE + 1):
-            around = np.clip(places - width // 2, 0, size - width)[:, None] + np.arange(width)
-            radii[self._walk[places]] = np.sort(_lengths(walk[around] - walk[places, None]))[:, count - 1]
-        return radii * (1 + 1e-12)
-
-    def nearest(self, queries: np.ndarray, radii: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's index and one of the nearest points within its radius, by index and then distance."""
-        found = []
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = slice(start, start + _QUERIES_AT_ONCE)
-            pairs = np.array(self._boxes.reached(queries[batch], radii[batch]))
-            for who, boxes in np.array_split(pairs, pairs.shape[1] // _BOXES_AT_ONCE + 1, axis=1):
-                who, members = who + start, self._members[boxes]
-                distances = _lengths(self._padded[members] - queries[who, None])
-                pair, seat = np.nonzero((distances <= radii[who, None]) & (members < len(self._points)))
-                found.append(_closest(who[pair], members[pair, seat], distances[pair, seat], count))
-        return _closest(*map(np.concatenate, zip(*found)), count)[:2]
+def nearest(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """For each query the indexes of the ``count`` nearest points, nearest first. There must be that many points.
+
+    Points that cannot be among the nearest of anything in the box around the queries are set aside.
+    Then the queries are halved, which shrinks the box, until few enough are left to compare directly.
+    """
+    low, high = queries.min(axis=0), queries.max(axis=0)
+    at_least = np.square(points - points.clip(low, high)).sum(axis=1)
+    at_most = np.square(np.maximum(points - low, high - points)).sum(axis=1)
+    kept = np.flatnonzero(at_least <= np.partition(at_most, count - 1)[count - 1])
+    points = points[kept]
+
+    if len(queries) <= _BLOCK:
+        distances = sum(np.square(queries[:, [axis]] - points[:, axis]) for axis in range(len(low)))
+        found = np.argpartition(distances, count - 1)[:, :count]
+        return kept[np.take_along_axis(found, np.take_along_axis(distances, found, 1).argsort(), 1)]
+    found = np.empty((len(queries), count), dtype=np.int64)
+    for half in np.array_split(queries[:, (high - low).argmax()].argsort(), 2):
+        found[half] = nearest(queries[half], points, count)
+    return kept[found]

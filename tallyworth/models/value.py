@@ -1,12 +1,19 @@
-"""The regression model of customer value: fitting, choosing among kinds, saving and scoring."""
+"""The regression model of customer value: fitting, choosing among kinds, saving and scoring.
+
+The target contains the past spend, which is itself an input. So a model learns only the unknown part,
+the *growth* from past spend to target, and a prediction is the past spend times that growth. Inputs are
+read on a log scale, where a bar code typed as a quantity cannot bend the model for everybody.
+"""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,47 +26,56 @@ from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
 from tallyworth.sources.versions import Versions
 
-Regressors = Mapping[str, Callable[[], Estimator]]
+# Each makes a Spark ML regressor, given the name of a ``weightCol``.
+Regressors = Mapping[str, Callable[..., Estimator]]
 
 # Several inputs repeat each other, so a linear model always needs some penalty.
 CANDIDATES: Regressors = {
-    "ridge": lambda: GeneralizedLinearRegression(regParam=1.0, weightCol="weight"),
-    "ridge_strong": lambda: GeneralizedLinearRegression(regParam=100.0, weightCol="weight"),
-    "ridge_unweighted": lambda: GeneralizedLinearRegression(regParam=1.0),
-    "decision_tree": lambda: DecisionTreeRegressor(maxDepth=7, maxBins=128, minInstancesPerNode=10, seed=1),
-    "random_forest": lambda: RandomForestRegressor(
-        numTrees=10, maxDepth=7, maxBins=128, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1
-    ),
+    "ridge": partial(GeneralizedLinearRegression, regParam=0.01),
+    "ridge_strong": partial(GeneralizedLinearRegression, regParam=0.3),
+    "decision_tree": partial(DecisionTreeRegressor, maxDepth=5, minInstancesPerNode=20, seed=1),
+    "random_forest": partial(RandomForestRegressor, numTrees=10, maxDepth=6, minInstancesPerNode=10, seed=1),
 }
 DEFAULT_CANDIDATE = "ridge"
 
-# In fitting, a label counts for at most this many times the customer's past spend plus the average spend.
-WINDFALL_FACTOR = 5
+# Growth beyond this factor, up or down, is a windfall or a freak return and counts as no more in fitting.
+MAX_GROWTH = 8.0
+
+_NO_GROWTH = "SELECT *, 1D AS prediction FROM __THIS__"
+
+
+def _with_features(rows: DataFrame, inputs: list[str]) -> DataFrame:
+    logs = F.array(*[F.log1p(F.greatest(name, F.lit(0.0))) for name in inputs])
+    return rows.withColumn("features", array_to_vector(logs))
 
 
 @dataclass(frozen=True)
 class ValueModel:
-    """A fitted Spark ML pipeline that estimates the capped value target from the model inputs.
+    """A fitted Spark ML model of growth, with all that is needed to turn it into customer value.
 
     Attributes:
-        typical_inputs: The mean of each input over the training rows, in the order that the model reads them.
-        cap: The highest value that is ever predicted. The lowest is 0.
+        inputs: The columns that the model reads, in its order.
+        typical_inputs: The mean of each input over the training rows.
+        cap: The highest value that is ever predicted.
     """
 
     pipeline: PipelineModel
     name: str
-    training_rows: int
+    inputs: list[str]
     typical_inputs: dict[str, float]
+    training_rows: int
     cap: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with a finite ``prediction``, or a null one where an input is missing."""
-        estimate = clamp(F.nanvl("prediction", F.lit(0.0)), 0.0, self.cap)
-        return self.pipeline.transform(rows).select(*rows.columns, F.when(has_all_inputs(), estimate).alias("prediction"))
+        """The rows with a ``prediction`` from 0 to the cap, or a null one where an input is missing."""
+        growth = clamp("prediction", 1.0, MAX_GROWTH)
+        value = F.when(has_all_inputs(), clamp(F.col("monetary_dnn") * growth, 0.0, self.cap))
+        estimated = self.pipeline.transform(_with_features(rows, self.inputs))
+        return estimated.select(*rows.columns, value.alias("prediction"))
 
     def score(self, requests: DataFrame) -> DataFrame:
         """One answer per request, with the ``status`` 'scored' or 'rejected'."""
-        status = F.when(has_all_inputs(), "scored").otherwise("rejected")
+        status = F.when(F.isnull("prediction"), "rejected").otherwise("scored")
         return self.predict(requests).select("request_id", "customer_id", status.alias("status"), "prediction")
 
     def errors_on(self, features: DataFrame) -> Row:
@@ -68,12 +84,13 @@ class ValueModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Make this the model at a location. Jobs that load it meanwhile get the previous one, whole."""
+        if not self.training_rows:
+            raise NoTrainingRowsError("the training table has no rows")
         versions = Versions(spark, location)
         before = versions.latest()
         folder = versions.new_folder(before)
         self.pipeline.save(versions.path_of(folder))
-        facts = {name: fact for name, fact in vars(self).items() if name != "pipeline"}
-        versions.publish(before, [folder], [], facts)
+        versions.publish(before, [folder], {name: fact for name, fact in vars(self).items() if name != "pipeline"})
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
@@ -91,23 +108,22 @@ def fit_candidates(
 ) -> dict[str, ValueModel]:
     """Fit each candidate, side by side, to stored rows of the training table.
 
-    Errors grow with a customer's size, so candidates may weigh rows by the column ``weight``, which
-    falls with it. Windfalls are trimmed, or one freak order would bend the predictions for everybody.
+    Customers are weighted by their past spend, so that predictions add up to about the true total.
+    Without rows the models predict no growth. They can be examined, which gives empty reports, but not saved.
     """
-    count, *means = features.agg(F.count("*"), *map(F.avg, MODEL_INPUTS)).first()
-    if count == 0:
-        raise NoTrainingRowsError("the training table has no rows")
-    typical = dict(zip(MODEL_INPUTS, means))
-    size = F.col("monetary_dnn") + typical["monetary_dnn"]
-    examples = features.withColumns({"label": F.least(LABEL, WINDFALL_FACTOR * size), "weight": 1 / size})
+    inputs = list(MODEL_INPUTS)
+    count, *means = features.agg(F.count("*"), *map(F.avg, inputs)).first()
+    typical = {name: mean or 0.0 for name, mean in zip(inputs, means)}
+    growth = clamp(F.col(LABEL) / F.col("monetary_dnn"), 1 / MAX_GROWTH, MAX_GROWTH)
+    examples = _with_features(features, inputs).withColumn("label", growth)
 
     def fit(name: str) -> ValueModel:
-        assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features", handleInvalid="keep")
-        pipeline = Pipeline(stages=[assembler, candidates[name]()]).fit(examples)
-        return ValueModel(pipeline, name, count, typical, rules.target_cap)
+        stage = candidates[name](weightCol="monetary_dnn") if count else SQLTransformer(statement=_NO_GROWTH)
+        return ValueModel(Pipeline(stages=[stage]).fit(examples), name, inputs, typical, count, rules.target_cap)
 
     with ThreadPoolExecutor(len(candidates)) as pool:
-        return dict(zip(candidates, pool.map(fit, candidates)))
+        fits = {name: pool.submit(inheritable_thread_target(features.sparkSession)(fit), name) for name in candidates}
+        return {name: fitted.result() for name, fitted in fits.items()}
 
 
 def fit_value_model(features: DataFrame, rules: Rules = DEFAULT_RULES, kind: str = DEFAULT_CANDIDATE) -> ValueModel:

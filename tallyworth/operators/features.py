@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworth.functions.dates import days_between
-from tallyworth.functions.money import from_cents, rounded_ratio, to_cents, total
+from tallyworth.functions.money import from_cents, rounded_mean, to_cents, total
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.schemas import SCORING_ROWS
 
@@ -76,14 +76,12 @@ def _with_inputs(customers: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
         {
             "frequency_btyd": orders - 1,
             "t": days_between("first_order", cutoff),
-            "time_between": rounded_ratio("recency", orders),
-            "avg_basket_value": rounded_ratio("history_cents", 100 * orders),
-            "avg_basket_size": rounded_ratio("articles", orders),
+            "time_between": rounded_mean(100 * F.col("recency"), orders),
+            "avg_basket_value": rounded_mean("history_cents", orders),
+            "avg_basket_size": rounded_mean(100 * F.col("articles"), orders),
             "has_returned": (F.col("cnt_returns") > 0).cast("long"),
             "frequency_btyd_clipped": F.least(orders - 1, F.lit(rules.frequency_cap)),
-            "monetary_btyd_clipped": F.least(
-                rounded_ratio("repeat_cents", 100 * (orders - 1)), F.lit(rules.monetary_cap)
-            ),
+            "monetary_btyd_clipped": F.least(rounded_mean("repeat_cents", orders - 1), F.lit(rules.monetary_cap)),
         }
     )
 

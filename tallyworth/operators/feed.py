@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.functions.dates import day_text, days_between, utc_date, utc_hour
-from tallyworth.functions.money import line_value
+from tallyworth.functions.dates import days_between, utc_date, utc_hour
 from tallyworth.operators.orders import dated_lines, identified
 from tallyworth.rules import DEFAULT_RULES, Rules
 
@@ -15,18 +14,6 @@ def customer_messages(feed: DataFrame) -> DataFrame:
     return needed.dropDuplicates(["message_id"])
 
 
-def message_totals(feed: DataFrame) -> DataFrame:
-    """The ``customer_messages`` in the shape of ``spelling_totals``, each with its ``message_id``."""
-    return customer_messages(feed).select(
-        F.col("customerid").alias("customer_id"),
-        day_text("invoicedate").alias("day_text"),
-        line_value().alias("value"),
-        "quantity",
-        F.lit(1).cast("long").alias("line_count"),
-        "message_id",
-    )
-
-
 def feed_lateness(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Deliveries and distinct messages per UTC hour of sending, and how many messages were undated or late."""
     day, hour_start = F.col("order_date"), utc_hour("sent_at").alias("hour_start")

@@ -12,13 +12,13 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 32
 
 
-def broadcast_if_small(keys: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """One column of a stored table, marked for broadcast only if it measures no more than ``max_bytes``.
+def broadcast_if_small(keys: DataFrame, key: str) -> DataFrame:
+    """One column of stored rows, marked for broadcast only if it measures no more than ``MAX_BROADCAST_BYTES``.
 
     A larger set is joined through a shuffle, in which adaptive execution splits the rows of a hot key.
     """
     size = keys.agg(total(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)).first()[0]
-    return F.broadcast(keys.select(key)) if size <= max_bytes else keys.select(key).hint("merge")
+    return F.broadcast(keys.select(key)) if size <= MAX_BROADCAST_BYTES else keys.select(key).hint("merge")
 
 
 def key_set(rows: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworth.functions.csv_records import invoice_columns, record_fault, split_fields
+from tallyworth.functions.csv_records import invoice_line, record_fault
 from tallyworth.functions.money import total, value_sum
 from tallyworth.operators.joins import broadcast_if_small
 
@@ -17,8 +17,8 @@ def _checked(dump: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame, *kept: str) -> DataFrame:
-    fields = records.select(*kept, split_fields(F.col("csv_line")).alias("fields"))
-    return fields.select(*kept, *invoice_columns(F.col("fields")))
+    """``inline`` spreads the fields into columns, so that no later filter or projection parses a line again."""
+    return records.select(*kept, F.inline(F.array(invoice_line(F.col("csv_line")))))
 
 
 def good_records(dump: DataFrame) -> DataFrame:

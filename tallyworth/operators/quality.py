@@ -1,12 +1,13 @@
 """Checks of the raw table and of the rows to be scored. They report faults and mend nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tallyworth.functions.dates import day_text, with_order_date
-from tallyworth.functions.money import line_value, total
+from tallyworth.functions.money import line_value, or_zero, total, value_sum
 from tallyworth.functions.numbers import all_of, finite_or_null, is_finite
+from tallyworth.operators.orders import identified
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.schemas import INVOICE_LINES, MODEL_INPUTS
 from tallyworth.sources.scratch import literal_frame
@@ -90,6 +91,23 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_ids(lines: DataFrame) -> DataFrame:
+    """The ids that share their ``plain_id`` with another, each with its lines and value.
+
+    Exports pad ids with blanks or pass them through a float. Cleaning compares ids exactly, so such a
+    customer counts as several smaller ones, none of whom may pass for a repeat buyer.
+    """
+    plain_id = F.regexp_replace(F.trim("customer_id"), r"\.0\z", "").alias("plain_id")
+    return (
+        identified(lines)
+        .groupBy(F.col("customerid").alias("customer_id"))
+        .agg(F.count("*").alias("line_count"), or_zero(value_sum()).cast("double").alias("net_value"))
+        .select(plain_id, "*")
+        .withColumn("spellings", F.count("*").over(Window.partitionBy("plain_id")))
+        .where(F.col("spellings") > 1)
+    )
+
+
 def has_all_inputs() -> Column:
     """True for a request in which no input of the value model is null, NaN or infinite."""
     return all_of(map(is_finite, MODEL_INPUTS))

@@ -1,41 +1,30 @@
 """Exact ranks and quantiles over a whole table, without sorting it in one task.
 
 Rows are cut into ranges of the sort order. The place of a row is the size of all earlier ranges plus
-its place within its own, so the only thing that comes together is one number per range.
+its place within its own, so the only thing that comes together is one number per range. Spark draws the
+borders of the ranges from a random sample, so the cut rows are stored before they are read twice.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworth.sources.scratch import materialize
+from tallyworth.sources.scratch import literal_frame, materialize
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], *, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """Add ``before``, the number of rows that sort earlier, and ``total``, the number of all rows.
-
-    Args:
-        order: A sort order without ties.
-        by: Columns without nulls that name a few groups, such as measures, which are counted apart.
-        weight: A column that says for how many rows each row stands.
-    """
-    size = F.col(weight) if weight else F.lit(1)
-    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    group = Window.partitionBy(*by)
-    ranges = (
-        ranged.groupBy("_range", *by)
-        .agg(F.sum(size).alias("_size"))
-        .withColumn("_offset", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
-        .withColumn("total", F.sum("_size").over(group))
-    )
-    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.join(F.broadcast(ranges), ["_range", *by])
-        .withColumn("before", F.col("_offset") + F.sum(size).over(so_far) - size)
-        .select(*rows.columns, "before", "total")
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``before``, the number of rows that sort earlier, and their ``total``. The order must have no ties."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id")).collect())
+    *starts, total = accumulate((part.size for part in ranges), initial=0)
+    shifts = [(part["_range"], start - part.first_id, total) for part, start in zip(ranges, starts)]
+    one_per_range = literal_frame(rows.sparkSession, shifts, "_range int, _shift long, total long")
+    return ranged.join(F.broadcast(one_per_range), "_range").select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias("before"), "total"
     )
 
 
@@ -50,7 +39,23 @@ def value_ranks(cells: DataFrame) -> DataFrame:
     Equal values are counted before they are sorted, so a value that most rows share costs one row.
     """
     counts = cells.where(F.col("value").isNotNull()).groupBy("measure", "value").agg(F.count("*").alias("copies"))
-    return with_position(counts, ["value"], by=["measure"], weight="copies")
+    ranged = materialize(counts.repartitionByRange("measure", "value").withColumn("_range", F.spark_partition_id()))
+
+    starts, totals = [], Counter()
+    for measure, number, size in sorted(ranged.groupBy("measure", "_range").sum("copies").collect()):
+        starts.append((measure, number, totals[measure]))
+        totals[measure] += size
+    one_per_range = literal_frame(
+        cells.sparkSession,
+        [(measure, number, start, totals[measure]) for measure, number, start in starts],
+        "measure string, _range int, _start long, total long",
+    )
+
+    so_far = Window.partitionBy("measure", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_start") + F.sum("copies").over(so_far) - F.col("copies")
+    return ranged.join(F.broadcast(one_per_range), ["measure", "_range"]).select(
+        *counts.columns, before.alias("before"), "total"
+    )
 
 
 def quantile(percent: int) -> Column:

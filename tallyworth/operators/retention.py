@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.functions.dates import day_text, days_between, month_number, month_start, with_order_date
 from tallyworth.functions.money import total
-from tallyworth.functions.numbers import floor_div
+from tallyworth.functions.numbers import whole_quotient
 from tallyworth.operators.orders import customer_days, dated_days, identified, purchase_days
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.scratch import literal_frame
@@ -63,7 +63,7 @@ def frequency_band(purchases: Column) -> Column:
 
 def recency_frequency_grid(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many buyers came back after the cutoff and what they spent, by how often and how lately they had bought."""
-    idle_band = F.least(floor_div(F.col("t") - F.col("recency"), DAYS_PER_IDLE_BAND), F.lit(MAX_IDLE_MONTHS))
+    idle_band = F.least(whole_quotient(F.col("t") - F.col("recency"), DAYS_PER_IDLE_BAND), F.lit(MAX_IDLE_MONTHS))
     came_back = F.count_if(F.col("holdout_frequency") > 0)
     return (
         buyer_histories(lines, rules)

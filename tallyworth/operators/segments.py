@@ -9,7 +9,7 @@ from tallyworth.functions.dates import day_text, days_between, month_start, mont
 from tallyworth.functions.money import or_zero, total, value_sum
 from tallyworth.functions.numbers import add_up, ceil_div
 from tallyworth.operators.orders import identified, purchase_days
-from tallyworth.operators.ranking import as_cells, quantile_edges, with_position
+from tallyworth.operators.ranking import as_cells, numbered, quantile_edges
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.scratch import literal_frame, materialize
 
@@ -78,7 +78,7 @@ def value_concentration(lines: DataFrame) -> DataFrame:
     customers = identified(lines).groupBy("customerid").agg(or_zero(value_sum()).alias("value"))
     top_percent = ceil_div((F.col("before") + 1) * 100, F.col("total")).cast("int")
     percents = (
-        with_position(customers, [F.desc("value"), "customerid"])
+        numbered(customers, F.desc("value"), "customerid")
         .groupBy(top_percent.alias("top_percent"))
         .agg(F.count("*").alias("customers"), F.sum("value").alias("value"), F.min("value").alias("lowest"))
     )

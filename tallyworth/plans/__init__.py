@@ -1,5 +1,6 @@
 """Batch jobs: they read the inputs of a data folder, apply operators and models, and store what is to be kept.
 
 Every job takes a session and the data folder and returns its result. A job that stores something takes
-``out_dir`` as well; without one it writes to a new folder under ``spark.checkpoint.dir``.
+``out_dir`` as well; without one it writes to a new folder under ``spark.checkpoint.dir``. Jobs that
+read the dump or the requests take ``dump_path`` or ``requests_path``, for CSV files that lie elsewhere.
 """

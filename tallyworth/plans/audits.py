@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworth.operators import cleaning, estimates, features, loading, quality, statistics
 from tallyworth.rules import DEFAULT_RULES, Rules
+from tallyworth.sources.csv_files import read_dump
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
 
 
-def dump_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_load_report(spark: SparkSession, data_dir: str, *, dump_path: str | None = None) -> DataFrame:
     """Give each CSV file of the dump its load verdict and control totals."""
-    return loading.load_report(INVOICE_DUMP.read(spark, data_dir))
+    return loading.load_report(read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)))
 
 
 def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,11 @@ def repeated_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_lines(INVOICE_LINES.read(spark, data_dir))
 
 
+def split_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find customers whose history is split over ids that differ only by blanks or a trailing '.0'."""
+    return quality.split_ids(INVOICE_LINES.read(spark, data_dir))
+
+
 def heavy_accounts_and_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers and products with a thousandth of all lines or more, which would dominate a model."""
     return estimates.heavy_keys(INVOICE_LINES.read(spark, data_dir))

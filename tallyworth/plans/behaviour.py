@@ -1,5 +1,7 @@
 """Models of how customers behave: forecasts of their buying, their segments and their likes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworth.models import bootstrap, buying, clusters, lookalikes, outlook
@@ -21,7 +23,7 @@ def fit_purchase_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
     """Fit the BG/NBD model of repeat buying and dropping out, and store its parameters."""
-    fitted = buying.fit_purchases(_histories(spark, data_dir, rules))
+    fitted = buying.fit_table(spark, PurchaseModel, buying.fit_purchases(_histories(spark, data_dir, rules)))
     return Table(spark, f"{output_folder(spark, out_dir)}/purchase_model").write(fitted, refresh=True)
 
 
@@ -29,7 +31,7 @@ def fit_spend_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
     """Fit the gamma-gamma model of spend per purchase, and store its parameters."""
-    fitted = buying.fit_spend(_histories(spark, data_dir, rules))
+    fitted = buying.fit_table(spark, SpendModel, buying.fit_spend(_histories(spark, data_dir, rules)))
     return Table(spark, f"{output_folder(spark, out_dir)}/spend_model").write(fitted, refresh=True)
 
 
@@ -46,6 +48,14 @@ def expected_customer_value(
     return forecasts.select(*FORECAST_COLUMNS)
 
 
+def fitted_customer_value(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, days: int = 365
+) -> DataFrame:
+    """Fit both buying models to everything up to the as-of day, and forecast each buyer's next year with them."""
+    histories = _histories(spark, data_dir, replace(rules, cutoff=rules.as_of))
+    return buying.with_fitted_forecast(histories, days).select(*FORECAST_COLUMNS)
+
+
 def forecast_calibration(
     spark: SparkSession,
     data_dir: str,

@@ -28,12 +28,13 @@ class Dataset:
         self.folder = output_folder(spark, folder)
         self.source = Table(spark, f"{self.folder}/data_source")
         self.refused = Table(spark, f"{self.folder}/refused_files")
-        self.cleaned = Table(spark, f"{self.folder}/data_cleaned")
-        self.features = Table(spark, f"{self.folder}/features_n_target")
+        self.quarantine = Table(spark, f"{self.folder}/quarantine")
+        self.cleaned = Table(spark, f"{self.folder}/data_cleaned", rules)
+        self.features = Table(spark, f"{self.folder}/features_n_target", rules)
 
     def drop(self) -> None:
         """Drop the derived tables first, so that a stop midway leaves none without its source."""
-        for table in (self.features, self.cleaned, self.source, self.refused):
+        for table in (self.features, self.cleaned, self.source, self.refused, self.quarantine):
             table.drop()
 
     def load(self, dump: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -70,17 +71,24 @@ class Dataset:
 
 
 def load_invoice_dump(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dump_path: str | None = None,
+    out_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the CSV dump into table data_source; a file with any bad record loads nothing."""
-    return Dataset(spark, out_dir).load(INVOICE_DUMP.read(spark, data_dir), strict=strict)
+    return Dataset(spark, out_dir).load(read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)), strict=strict)
 
 
-def quarantine_dump_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def quarantine_dump_records(
+    spark: SparkSession, data_dir: str, *, dump_path: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Load the good records of every file, and return the bad ones as put in quarantine to be mended."""
-    dump, dataset = INVOICE_DUMP.read(spark, data_dir), Dataset(spark, out_dir)
+    dump, dataset = read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)), Dataset(spark, out_dir)
     dataset.source.write(loading.good_records(dump).drop("record_id"), refresh=True)
-    return Table(spark, f"{dataset.folder}/quarantine").write(loading.bad_records(dump), refresh=True)
+    return dataset.quarantine.write(loading.bad_records(dump), refresh=True)
 
 
 def typed_invoice_lines(
@@ -140,8 +148,9 @@ def refresh_dataset(
     data_dir: str,
     *,
     rules: Rules = DEFAULT_RULES,
+    dump_path: str | None = None,
     out_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild all three tables from the CSV dump and return the training table."""
-    return Dataset(spark, out_dir, rules).rebuild(INVOICE_DUMP.path(data_dir), strict=strict)
+    return Dataset(spark, out_dir, rules).rebuild(dump_path or INVOICE_DUMP.path(data_dir), strict=strict)

@@ -7,10 +7,9 @@ number of times, and a job that stops anywhere leaves the old table or the new o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworth.functions.dates import with_order_date
 from tallyworth.operators.cleaning import clean_totals
 from tallyworth.operators.features import customer_features
-from tallyworth.operators.feed import message_totals
+from tallyworth.operators.feed import customer_messages
 from tallyworth.operators.joins import key_set
 from tallyworth.operators.orders import (
     added_totals,
@@ -22,19 +21,27 @@ from tallyworth.operators.orders import (
 )
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES
-from tallyworth.sources.journal import Journal, last_entry, up_to
-from tallyworth.sources.scratch import materialize, output_folder
+from tallyworth.sources.journal import Journal
+from tallyworth.sources.scratch import output_folder
 from tallyworth.sources.table import Table, join_on_key
 
 ORDER_KEY = ("customer_id", "order_date")
 REPORTED_FEATURES = ("monetary_dnn", "frequency_dnn", "target_monetary")
 
 
-def _record_new_messages(journal: Journal, feed: DataFrame) -> None:
-    messages, last = message_totals(feed), journal.last()
-    if last:
-        messages = messages.join(journal.read().select("message_id").dropna(), "message_id", "left_anti")
-    journal.add(messages, last + 1)
+class FeedJournal(Journal):
+    """Every message that a feed has ever delivered for a customer, once. The tables of a folder share it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, f"{folder}/feed_messages")
+
+    def record(self, feed: DataFrame) -> int:
+        """Add the messages not seen before, if there are any, and return the number of the last entry."""
+        messages, last = customer_messages(feed), self.last()
+        if last:
+            messages = messages.join(self.read().select("message_id"), "message_id", "left_anti")
+        self.add(messages, last + 1)
+        return self.last()
 
 
 class DailyOrders:
@@ -42,7 +49,7 @@ class DailyOrders:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, f"{folder}/merged_orders")
-        self.journal = Journal(spark, f"{folder}/merged_messages")
+        self.journal = FeedJournal(spark, folder)
 
     def build(self, lines: DataFrame) -> None:
         """Write the table from the raw lines, unless it exists."""
@@ -51,19 +58,17 @@ class DailyOrders:
 
     def apply(self, feed: DataFrame) -> None:
         """Add the messages not seen before. Only the days that they touch are written."""
-        _record_new_messages(self.journal, feed)
-        done, last = last_entry(self.table), self.journal.last()
+        done, last = self.table.progress(), self.journal.record(feed)
         if done == last:
             return
-        messages = with_order_date(self.journal.read(after=done), F.col("day_text"))
-        arrived = materialize(messages.groupBy(*ORDER_KEY).agg(*added_totals(), F.count("*").alias("feed_lines")))
+        arrived = day_totals(self.journal.read(after=done)).withColumn("feed_lines", F.col("line_count"))
         merged = (
             join_on_key(self.table.read(), arrived, ORDER_KEY, "left_semi")
             .unionByName(arrived)
             .groupBy(*ORDER_KEY)
             .agg(*added_totals(), F.sum("feed_lines").alias("feed_lines"))
         )
-        self.table.upsert(merged, ORDER_KEY, marks=up_to(last))
+        self.table.upsert(merged, ORDER_KEY, progress=last)
 
     def read(self) -> DataFrame:
         """All days, each with the ``change`` that feeds have made to it: 'inserted', 'updated' or 'unchanged'."""
@@ -73,32 +78,36 @@ class DailyOrders:
 
 
 class TrainingTable:
-    """The stored training table, with a journal of day totals from which any customer's row can be made anew."""
+    """The stored training table, with the day totals from which any customer's row can be made anew."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
-        self.table = Table(spark, f"{folder}/features_n_target")
+        self.table = Table(spark, f"{folder}/features_n_target", rules)
         self.changes = Table(spark, f"{folder}/feature_changes")
-        self.journal = Journal(spark, f"{folder}/feature_totals")
+        self.booked = Table(spark, f"{folder}/booked_totals")
+        self.journal = FeedJournal(spark, folder)
 
     def build(self, lines: DataFrame) -> None:
-        """Write the journal and the table from the raw lines, as far as that has not been done."""
-        self.journal.add(spelling_totals(identified(lines)).withColumn("message_id", F.lit(None).cast("long")), 1)
-        if last_entry(self.table) == 0:
-            self.table.write(self._features(self.journal.read()), marks=up_to(1))
+        """Write the totals and the table from the raw lines, as far as that has not been done."""
+        self.table.require_same_rules()
+        if not self.booked.exists():
+            self.booked.write(spelling_totals(identified(lines)))
+        if not self.table.exists():
+            self.table.write(self._features(self.booked.read()))
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Recompute the customers with new messages; return those whose row differs, with its ``old`` and ``new``."""
-        _record_new_messages(self.journal, feed)
-        done, last = last_entry(self.table), self.journal.last()
-        touched = key_set(self.journal.read(after=done), "customer_id")
-        old = self.table.read().join(touched, "customer_id", "left_semi")
-        new = self._features(merged_spellings(self.journal.read().join(touched, "customer_id", "left_semi")))
-        changes = _differences(old, new)
+        done, last = self.table.progress(), self.journal.record(feed)
+        touched = key_set(self.journal.read(after=done).withColumnRenamed("customerid", "customer_id"), "customer_id")
+        totals = self.booked.read().unionByName(spelling_totals(self.journal.read()))
+        changes = _differences(
+            old=self.table.read().join(touched, "customer_id", "left_semi"),
+            new=self._features(merged_spellings(totals.join(touched, "customer_id", "left_semi"))),
+        )
         if done < last:
             changes = self.changes.write(changes, refresh=True)
             current = changes.where(F.isnotnull("new")).select("customer_id", "new.*")
-            self.table.upsert(current, ["customer_id"], delete=changes.where(F.isnull("new")), marks=up_to(last))
+            self.table.upsert(current, ["customer_id"], delete=changes.where(F.isnull("new")), progress=last)
         return changes
 
     def _features(self, spellings: DataFrame) -> DataFrame:

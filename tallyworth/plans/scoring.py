@@ -25,9 +25,12 @@ def _predictions(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/predictions")
 
 
-def score_files(spark: SparkSession, model: ValueModel, requests_path: str, out_dir: str) -> DataFrame:
+def score_files(
+    spark: SparkSession, model: ValueModel, requests_path: str, out_dir: str, *, multiline: bool = False
+) -> DataFrame:
     """Score the requests at a path and replace the CSV table of predictions in the output folder."""
-    return _predictions(spark, out_dir).write(model.score(read_requests(spark, requests_path)), refresh=True, csv=True)
+    answers = model.score(read_requests(spark, requests_path, multiline=multiline))
+    return _predictions(spark, out_dir).write(answers, refresh=True, csv=True)
 
 
 def run_everything(
@@ -37,6 +40,7 @@ def run_everything(
     out_dir: str | None = None,
     *,
     rules: Rules = DEFAULT_RULES,
+    multiline: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild the dataset from a dump, train and save the value model, and score the requests.
@@ -52,7 +56,7 @@ def run_everything(
         model = fit_value_model(features, rules)
         model.save(spark, model_location(dataset.folder))
     with stage("score"):
-        predictions = score_files(spark, model, requests_path, dataset.folder)
+        predictions = score_files(spark, model, requests_path, dataset.folder, multiline=multiline)
     log.info("the run took %.1f s", time.monotonic() - started)
     return predictions.withColumn("feature_rows", F.lit(model.training_rows).cast("long"))
 
@@ -62,13 +66,15 @@ def lifetime_value_run(
     data_dir: str,
     *,
     rules: Rules = DEFAULT_RULES,
-    out_dir: str | None = None,
+    dump_path: str | None = None,
     requests_path: str | None = None,
+    out_dir: str | None = None,
+    multiline: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Load the dump, clean it, build features, train the value model and score the requests."""
-    requests_path = requests_path or SCORING_REQUESTS.path(data_dir)
-    return run_everything(spark, INVOICE_DUMP.path(data_dir), requests_path, out_dir, rules=rules, strict=strict)
+    inputs = dump_path or INVOICE_DUMP.path(data_dir), requests_path or SCORING_REQUESTS.path(data_dir)
+    return run_everything(spark, *inputs, out_dir, rules=rules, multiline=multiline, strict=strict)
 
 
 def batch_score_requests(
@@ -76,13 +82,29 @@ def batch_score_requests(
     data_dir: str,
     *,
     rules: Rules = DEFAULT_RULES,
-    out_dir: str | None = None,
     requests_path: str | None = None,
+    out_dir: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Score CSV files of requests, or else the data folder's own, with the saved value model."""
     folder = output_folder(spark, out_dir)
     model = saved_model(spark, data_dir, folder, rules)
-    return score_files(spark, model, requests_path or SCORING_REQUESTS.path(data_dir), folder)
+    return score_files(spark, model, requests_path or SCORING_REQUESTS.path(data_dir), folder, multiline=multiline)
+
+
+def score_customers(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+) -> DataFrame:
+    """Predict the value of the shop's own customers as they stand on the as-of day, and how much of it is to come."""
+    folder = output_folder(spark, out_dir)
+    customers = scoring_rows(ORDER_DAYS.read(spark, data_dir), rules)
+    to_come = F.greatest(F.col("prediction") - F.col("monetary_dnn"), F.lit(0.0))
+    scores = (
+        saved_model(spark, data_dir, folder, rules)
+        .predict(customers)
+        .select("customer_id", F.col("monetary_dnn").alias("past_value"), "prediction", to_come.alias("value_to_come"))
+    )
+    return Table(spark, f"{folder}/customer_scores").write(scores, refresh=True)
 
 
 def export_scoring_rows(

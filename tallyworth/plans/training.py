@@ -43,6 +43,13 @@ def saved_model(spark: SparkSession, data_dir: str, folder: str, rules: Rules =
     return ValueModel.load(spark, location)
 
 
+def _save_if_trained(spark: SparkSession, model: ValueModel, folder: str) -> None:
+    if model.training_rows:
+        model.save(spark, model_location(folder))
+    else:
+        log.warning("the training table has no rows, so no model was saved")
+
+
 def train_value_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
@@ -50,7 +57,7 @@ def train_value_model(
     folder = output_folder(spark, out_dir)
     customers = with_split(_features(spark, data_dir, rules))
     model = fit_value_model(training(customers), rules)
-    model.save(spark, model_location(folder))
+    _save_if_trained(spark, model, folder)
     predictions = model.predict(customers).select("customer_id", "split", F.col(LABEL).alias("label"), "prediction")
     errors = Table(spark, f"{folder}/model_errors").write(held_out(predictions).agg(*error_measures()), refresh=True)
     log.info("errors on held-out customers: %s", errors.first().asDict())
@@ -68,7 +75,7 @@ def select_value_model(
     ranked = Table(spark, f"{folder}/model_ranking").write(ranking(predictions), refresh=True)
     best = ranked.where(F.col("place") == 1).first()
     chosen = best.candidate if best else DEFAULT_CANDIDATE
-    models[chosen].save(spark, model_location(folder))
+    _save_if_trained(spark, models[chosen], folder)
     return predictions.withColumn("chosen", F.col("candidate") == chosen)
 
 
@@ -120,6 +127,12 @@ def feature_importance(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
     return insight.permutation_importance(fit_value_model(training(customers), rules), held_out(customers))
 
 
+def value_model_lift(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show on held-out customers how much of the spend after the cutoff the model's favourites account for."""
+    customers = with_split(_features(spark, data_dir, rules))
+    return insight.lift(fit_value_model(training(customers), rules), held_out(customers))
+
+
 def linear_value_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fit a readable linear model of customer value and give its weights."""
     return linear.linear_weights(_features(spark, data_dir, rules))

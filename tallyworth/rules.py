@@ -1,6 +1,6 @@
 """The dates and limits that decide who is a customer worth modelling."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 
@@ -46,5 +46,9 @@ class Rules:
         """The length of the holdout period, which follows the cutoff and ends on the as-of day."""
         return (self.as_of - self.cutoff).days
 
+    def as_json(self) -> dict:
+        """The rules as plain values, to be stored beside what was made under them."""
+        return {**asdict(self), "cutoff": self.cutoff.isoformat(), "as_of": self.as_of.isoformat()}
+
 
 DEFAULT_RULES = Rules()

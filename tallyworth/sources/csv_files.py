@@ -7,15 +7,25 @@ from pyspark.sql.types import StructType
 from tallyworth.sources.schemas import DUMP_RECORDS, SCORING_REQUESTS, SCORING_ROWS
 
 # RFC 4180 with a header line. Blanks belong to the field: an id that ends in one is another id.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # By default Spark reads a quoted empty text as null. Naming a null marker that is never written keeps the two apart.
-_UNUSED_NULL_MARKER = "\0"
+_UNUSED_NULL_MARKER = "\0null\0"
+
+
+def _is_parquet(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files that ``read_csv`` reads back without loss."""
-    rows.write.options(**_DIALECT).csv(folder)
+    rows.write.options(**_DIALECT).csv(str(folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
@@ -28,8 +38,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: b
 
 
 def read_requests(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read CSV files of rows to be scored. Files without a ``request_id`` column get their rows numbered."""
-    if "request_id" in spark.read.options(**_DIALECT).csv(str(path)).columns:
+    """The rows to be scored, from CSV files or, if the path ends in ``.parquet``, from such a table.
+
+    CSV files without a ``request_id`` column, as ``export_scoring_rows`` writes them, get their rows numbered.
+    """
+    if _is_parquet(path):
+        return spark.read.schema(SCORING_REQUESTS).parquet(str(path))
+    header = spark.read.text(str(path)).first()
+    if header is None or "request_id" in header.value:
         return read_csv(spark, path, SCORING_REQUESTS, multiline=multiline)
     rows = read_csv(spark, path, SCORING_ROWS, multiline=multiline)
     return rows.select(F.monotonically_increasing_id().alias("request_id"), "*")
@@ -41,10 +57,9 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     The path names headerless CSV files, or, if it ends in ``.parquet``, a table of such lines. Large
     files are split over many tasks. A record id is unique and rises within its file; it is no line number.
     """
-    path = str(path).rstrip("/")
-    if path.endswith(".parquet"):
-        return spark.read.schema(DUMP_RECORDS).parquet(path)
-    return spark.read.text(path).select(
+    if _is_parquet(path):
+        return spark.read.schema(DUMP_RECORDS).parquet(str(path))
+    return spark.read.text(str(path)).select(
         F.monotonically_increasing_id().alias("record_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("csv_line"),

@@ -1,7 +1,7 @@
 """A journal of what has arrived, from which derived tables catch up.
 
 Arrivals are first added to the journal under a rising entry number. A derived table publishes the last
-entry that it contains together with its rows. So wherever a job stops, the next run sees what is missing.
+entry that it contains as its progress. So wherever a job stops, the next run sees what is missing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyworth.sources.table import Table
 
-_ENTRY = "entry"
-
-
-def last_entry(table: Table) -> int:
-    """The last journal entry that a table contains; 0 if none."""
-    return table.marks().get(_ENTRY, 0)
-
-
-def up_to(entry: int) -> dict:
-    """The marks of a table that contains the journal up to an entry."""
-    return {_ENTRY: entry}
-
 
 class Journal:
     """A table that only grows, by numbered entries."""
@@ -29,13 +17,14 @@ class Journal:
         self._table = Table(spark, location)
 
     def last(self) -> int:
-        return last_entry(self._table)
+        """The number of the last entry; 0 if there is none."""
+        return self._table.progress()
 
     def add(self, rows: DataFrame, entry: int) -> None:
         """Add rows as an entry, numbered from 1, unless the journal has that entry already."""
         if entry > self.last():
-            self._table.append(rows.withColumn(_ENTRY, F.lit(entry).cast("long")), marks=up_to(entry))
+            self._table.append(rows.withColumn("entry", F.lit(entry).cast("long")), progress=entry)
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows of the entries after the given one. Parquet statistics skip the files of earlier ones."""
-        return self._table.read().where(F.col(_ENTRY) > after).drop(_ENTRY)
+        return self._table.read().where(F.col("entry") > after).drop("entry")

@@ -6,14 +6,16 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworth.errors import JobError
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a session on a single machine may leave the setting out, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -31,19 +33,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for a caller that reads them several times.
-
-    They are written as Parquet rather than checkpointed: the files are smaller, later passes read only
-    the columns they need, and the planner knows their true size.
-    """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/tallyworth-scratch/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Compute rows once and checkpoint them in the shared folder, for a caller that reads them several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of Python values as a DataFrame. Going through Arrow starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

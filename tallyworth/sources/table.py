@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworth.errors import TableExistsError
+from tallyworth.errors import RulesChangedError, TableExistsError
 from tallyworth.functions.numbers import all_of
+from tallyworth.rules import Rules
 from tallyworth.sources.csv_files import read_csv, write_csv
 from tallyworth.sources.versions import Version, Versions
 
-# After this many upserts the changes are folded into the table, which keeps reading cheap.
-MAX_CHANGES = 16
+# When appends or upserts have spread a table over more folders than this, it is rewritten as one.
+MAX_FOLDERS = 32
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -24,39 +25,47 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
 class Table:
     """A Parquet or CSV table at a location. One job at a time may write to it.
 
-    ``marks`` are small values, such as the last delivery applied, that are published in the same step
-    as the rows. A job that restarts reads them to learn what is already done.
+    Each write may carry a ``progress`` number, such as the last delivery applied, which is published in
+    the same step as the rows. A job that restarts reads it to learn what is already done.
+
+    Args:
+        rules: The rules from which the rows follow, if any. Rows made under other rules cannot be added.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, rules: Rules | None = None) -> None:
         self.spark = spark
         self.versions = Versions(spark, location)
         self.location = self.versions.location
+        self._rules = rules.as_json() if rules else None
 
     def exists(self) -> bool:
         return bool(self.versions.latest().folders)
 
-    def marks(self) -> dict:
-        return self.versions.latest().facts.get("marks", {})
+    def progress(self) -> int:
+        return self.versions.latest().facts.get("progress", 0)
 
-    def folders(self) -> list[str]:
-        """Where the files lie, for other tools. After upserts, call ``compact`` first."""
-        return [self.versions.path_of(folder) for folder in self.versions.published().folders]
+    def require_same_rules(self) -> None:
+        """Fail if the table exists and was made under other rules."""
+        stored = self.versions.latest().facts.get("rules", self._rules)
+        if stored != self._rules:
+            raise RulesChangedError(f"table {self.location} was made under other rules: {stored}")
 
     def read(self) -> DataFrame:
         """The current rows. The result goes on showing this version when a later one is published."""
         version = self.versions.published()
-        schema = StructType.fromJson(version.facts["schema"])
-        if version.facts["format"] == "csv":
+        schema, key = StructType.fromJson(version.facts["schema"]), version.facts.get("key")
+        if version.facts["csv"]:
             return read_csv(self.spark, self.versions.path_of(version.folders[0]), schema, multiline=True)
-        rows = self._scan(version.folders, schema)
-        if not version.changes:
-            return rows
-        key = version.facts["key"]
-        changes = self._scan(version.changes, StructType(list(schema)).add("_version", "long").add("_gone", "boolean"))
-        newest = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
-        live = newest.where((F.col("_version") == F.col("_newest")) & ~F.col("_gone")).select(schema.names)
-        return join_on_key(rows, changes, key, "left_anti").unionByName(live)
+        if not key:
+            return self._scan(version.folders, schema)
+
+        base, *upserts = version.folders
+        changes = self._scan(upserts, StructType(list(schema)).add("_version", "long").add("_gone", "boolean"))
+        untouched = join_on_key(self._scan([base], schema), changes, key, "left_anti")
+        if len(upserts) > 1:
+            changes = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
+            changes = changes.where(F.col("_version") == F.col("_newest"))
+        return untouched.unionByName(changes.where(~F.col("_gone")).select(schema.names))
 
     def write(
         self,
@@ -65,7 +74,7 @@ class Table:
         refresh: bool = False,
         partition_by: Sequence[str] = (),
         csv: bool = False,
-        marks: dict | None = None,
+        progress: int = 0,
     ) -> DataFrame:
         """Store rows as the whole table and return them as stored. Only a refresh may replace an existing table."""
         before = self.versions.latest()
@@ -76,22 +85,23 @@ class Table:
             write_csv(rows, self.versions.path_of(folder))
         else:
             rows.write.partitionBy(*partition_by).parquet(self.versions.path_of(folder))
-        facts = {"format": "csv" if csv else "parquet", "schema": rows.schema.jsonValue(), "marks": marks or {}}
-        self.versions.publish(before, [folder], [], facts)
+        facts = {"csv": csv, "schema": rows.schema.jsonValue(), "rules": self._rules, "progress": progress}
+        self.versions.publish(before, [folder], facts)
         return self.read()
 
-    def append(self, rows: DataFrame, *, marks: dict | None = None) -> None:
-        """Add rows to a Parquet table that takes no upserts. Without rows, no new version is published."""
+    def append(self, rows: DataFrame, *, progress: int = 0) -> None:
+        """Add rows to a Parquet table that takes no upserts. Without rows, an existing table stays as it is."""
         before = self.versions.latest()
         if not before.folders:
-            self.write(rows, marks=marks)
+            self.write(rows, progress=progress)
             return
-        folder = self._write_part(before, rows)
+        self._require_fit(before, rows, key=None)
+        folder = self._write_folder(before, rows)
         if not self._scan([folder], rows.schema).isEmpty():
-            self.versions.publish(before, [*before.folders, folder], [], {**before.facts, "marks": marks or {}})
+            self._add_folder(before, folder, {"progress": progress})
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], *, delete: DataFrame | None = None, marks: dict | None = None
+        self, rows: DataFrame, key: Sequence[str], *, delete: DataFrame | None = None, progress: int = 0
     ) -> None:
         """Put rows in place of all stored rows with the same key, and remove the other keys listed in ``delete``.
 
@@ -99,36 +109,41 @@ class Table:
         """
         before = self.versions.latest()
         if not before.folders:
-            self.write(rows, marks=marks)
+            self.write(rows, progress=progress)
             return
-        if before.changes and before.facts["key"] != list(key):
-            raise ValueError(f"table {self.location} is updated by {before.facts['key']}, not by {list(key)}")
+        self._require_fit(before, rows, list(key))
         change = rows.withColumn("_gone", F.lit(False))
         if delete is not None:
             change = change.unionByName(delete.select(*key, F.lit(True).alias("_gone")), allowMissingColumns=True)
-        folder = self._write_part(before, change.withColumn("_version", F.lit(before.number + 1).cast("long")))
-        facts = {**before.facts, "key": list(key), "marks": marks or {}}
-        self.versions.publish(before, before.folders, [*before.changes, folder], facts)
-        if len(before.changes) + 1 >= MAX_CHANGES:
-            self.compact()
+        folder = self._write_folder(before, change.withColumn("_version", F.lit(before.number + 1).cast("long")))
+        self._add_folder(before, folder, {"progress": progress, "key": list(key)})
 
     def compact(self) -> None:
-        """Fold the upserts into one folder of plain Parquet files."""
-        if self.versions.published().changes:
-            self.write(self.read(), refresh=True, marks=self.marks())
+        """Rewrite the table as one folder of plain Parquet files."""
+        if len(self.versions.published().folders) > 1:
+            self._rules = self.versions.published().facts["rules"]
+            self.write(self.read(), refresh=True, progress=self.progress())
 
     def drop(self) -> None:
         self.versions.drop()
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        paths = [self.versions.path_of(folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self.versions.path_of, folders)).select(schema.names)
 
-    def _write_part(self, before: Version, rows: DataFrame) -> str:
-        stored = {field.name: field.dataType for field in StructType.fromJson(before.facts["schema"])}
-        given = {field.name: field.dataType for field in rows.schema if not field.name.startswith("_")}
-        if before.facts["format"] != "parquet" or given != stored:
+    def _require_fit(self, before: Version, rows: DataFrame, key: list[str] | None) -> None:
+        self.require_same_rules()
+        stored = StructType.fromJson(before.facts["schema"])
+        if before.facts["csv"] or rows.schema.simpleString() != stored.simpleString():
             raise ValueError(f"rows of {rows.schema.simpleString()} cannot be added to table {self.location}")
+        if len(before.folders) > 1 and before.facts.get("key") != key:
+            raise ValueError(f"table {self.location} is updated by key {before.facts.get('key')}, not by {key}")
+
+    def _write_folder(self, before: Version, rows: DataFrame) -> str:
         folder = self.versions.new_folder(before)
         rows.write.parquet(self.versions.path_of(folder))
         return folder
+
+    def _add_folder(self, before: Version, folder: str, facts: dict) -> None:
+        self.versions.publish(before, [*before.folders, folder], {**before.facts, **facts})
+        if len(before.folders) >= MAX_FOLDERS:
+            self.compact()

@@ -1,9 +1,8 @@
 """Publishing output in one step, so that readers see the old version or the new one and never a mix.
 
-A job writes its files to a new folder under the location and then adds a small numbered record to
-``_versions``. The highest record says which folders are current. A job that stops earlier leaves a
-folder that no record names and no reader sees. Nothing is overwritten or deleted, so a job that is
-still reading the previous version is not disturbed.
+Spark's own overwrite deletes first and writes afterwards, so a job that stops between the two loses the
+table. Here a job writes to a new folder and then adds a small numbered record to ``_versions``. The
+highest record names the current folders. Nothing is deleted, so nobody who is still reading is disturbed.
 """
 
 import json
@@ -13,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import SparkSession
 
 from tallyworth.errors import ConcurrentWriteError, NotPublishedError
+from tallyworth.sources.files import Folder
 
 _FOLDER_PREFIX = "data-"
 
@@ -22,37 +22,34 @@ class Version:
     """What a location holds. Version 0 is a location without records; a version without folders is dropped.
 
     Attributes:
-        folders: The folders that hold the content.
-        changes: Folders of later changes to that content, oldest first.
+        folders: The folders that hold the content, oldest first.
         facts: Whatever the writer needs to be published along with the files.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
     facts: dict = field(default_factory=dict)
 
 
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Versions:
-    """The published versions at one location, on any file system that Spark can write to."""
+    """The published versions at one location."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = str(location).rstrip("/")
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._seen = 0
+        self._spark = spark
+        self._records = Folder(spark, f"{self.location}/_versions")
+        self._known = Version()
 
     def latest(self) -> Version:
         """The highest version, which may be empty."""
-        self._seen = self._latest_number()
-        if self._seen == 0:
-            return Version()
-        stream = self._files.open(self._record(self._seen))
-        try:
-            return Version(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        number = self._latest_number()
+        if number != self._known.number:
+            self._known = Version(**json.loads(self._records.read_text(_record_name(number))))
+        return self._known
 
     def published(self) -> Version:
         """The highest version, which must have content."""
@@ -68,40 +65,31 @@ class Versions:
     def path_of(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
-    def publish(self, after: Version, folders: list[str], changes: list[str], facts: dict) -> None:
+    def publish(self, after: Version, folders: list[str], facts: dict) -> None:
         """Make the given folders current, unless another version has been published since ``after``."""
-        version = Version(after.number + 1, folders, changes, facts)
-        draft = self._path(f"{self.location}/_versions/draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(asdict(version), indent=1).encode())
-        finally:
-            stream.close()
-        record = self._record(version.number)
-        if self._files.exists(record) or not self._files.rename(draft, record):
+        version = Version(after.number + 1, folders, facts)
+        if not self._records.add_text(_record_name(version.number), json.dumps(asdict(version), indent=1)):
             raise ConcurrentWriteError(f"another job published version {version.number} at {self.location}")
 
     def drop(self) -> None:
         """Publish an empty version: from now on the location holds nothing."""
         latest = self.latest()
         if latest.folders:
-            self.publish(latest, [], [], {})
+            self.publish(latest, [], {})
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped jobs, which an operator may delete when no job is running."""
-        latest = self.latest()
-        found = self._files.globStatus(self._path(self.path_of(f"{_FOLDER_PREFIX}*"))) or []
-        names = {status.getPath().getName() for status in found}
-        return [self.path_of(name) for name in sorted(names - {*latest.folders, *latest.changes})]
+    def current_paths(self) -> list[str]:
+        return [self.path_of(folder) for folder in self.published().folders]
 
-    def _record(self, number: int):
-        return self._path(f"{self.location}/_versions/{number:010d}.json")
+    def unused_paths(self) -> list[str]:
+        """Folders of replaced versions and of stopped jobs, which may be deleted when no job is running."""
+        current, names = self.latest().folders, Folder(self._spark, self.location).names()
+        return [self.path_of(name) for name in names if name.startswith(_FOLDER_PREFIX) and name not in current]
 
     def _latest_number(self) -> int:
         """Records are numbered without gaps, so doubling and halving steps find the last without listing them."""
-        number, step = self._seen, 1
+        number, step = self._known.number, 1
         while step:
-            if self._files.exists(self._record(number + step)):
+            if self._records.has(_record_name(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2

@@ -14,9 +14,14 @@ from tallyworth.plans.training import saved_model
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
 from tallyworth.sources.scratch import output_folder
+from tallyworth.sources.table import Table
 from tallyworth.streaming.sinks import append_to_folders, keep_aggregate, keep_per_customer
 
 
+def _table(spark: SparkSession, out_dir: str | None, name: str, rules: Rules | None = None) -> Table:
+    return Table(spark, f"{output_folder(spark, out_dir)}/{name}", rules)
+
+
 def stream_load_dump(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Append each good CSV record to the raw table as it arrives, and each bad one to quarantine."""
     folder, dump = output_folder(spark, out_dir), INVOICE_DUMP.stream(spark, data_dir)
@@ -28,7 +33,7 @@ def stream_load_dump(spark: SparkSession, data_dir: str, *, out_dir: str | None
 def stream_daily_orders(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep daily order totals current from the invoice feed, counting each message once."""
     days = day_totals(customer_messages(INVOICE_FEED.stream(spark, data_dir))).select(*order_columns(), "line_count")
-    return keep_aggregate(days, f"{output_folder(spark, out_dir)}/live_orders", ["customer_id", "order_date"])
+    return keep_aggregate(days, _table(spark, out_dir, "live_orders"), ["customer_id", "order_date"])
 
 
 def stream_feed_lateness(
@@ -36,7 +41,7 @@ def stream_feed_lateness(
 ) -> DataFrame:
     """Watch the invoice feed hour by hour for repeated deliveries and late lines."""
     hours = feed_lateness(INVOICE_FEED.stream(spark, data_dir), rules)
-    return keep_aggregate(hours, f"{output_folder(spark, out_dir)}/live_lateness", ["hour_start"])
+    return keep_aggregate(hours, _table(spark, out_dir, "live_lateness", rules), ["hour_start"])
 
 
 def stream_customer_measures(
@@ -44,23 +49,23 @@ def stream_customer_measures(
 ) -> DataFrame:
     """Keep each customer's recency, frequency and money current as cleaned orders arrive in any order."""
     measures = running_measures(ORDER_DAYS.stream(spark, data_dir), rules)
-    return keep_aggregate(measures, f"{output_folder(spark, out_dir)}/live_measures", ["customer_id"])
+    return keep_aggregate(measures, _table(spark, out_dir, "live_measures", rules), ["customer_id"])
 
 
 def stream_clean_orders(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the cleaned table current: customers enter with their whole history, and late lines may withdraw orders."""
-    lines, location = INVOICE_LINES.stream(spark, data_dir), f"{output_folder(spark, out_dir)}/live_cleaned"
-    return keep_per_customer(lines, location, lambda totals: clean_totals(totals, rules))
+    lines, table = INVOICE_LINES.stream(spark, data_dir), _table(spark, out_dir, "live_cleaned", rules)
+    return keep_per_customer(lines, table, lambda totals: clean_totals(totals, rules))
 
 
 def stream_activity_spells(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each customer's spells of activity current; a late line may join two of them."""
-    lines, location = INVOICE_LINES.stream(spark, data_dir), f"{output_folder(spark, out_dir)}/live_spells"
-    return keep_per_customer(lines, location, lambda totals: activity_spells(totals, rules))
+    lines, table = INVOICE_LINES.stream(spark, data_dir), _table(spark, out_dir, "live_spells", rules)
+    return keep_per_customer(lines, table, lambda totals: activity_spells(totals, rules))
 
 
 def stream_score_requests(
@@ -80,4 +85,4 @@ def stream_score_requests(
         )
     )
     append_to_folders(spark, {f"{folder}/unusable_requests": requests.where(~is_usable)})
-    return keep_aggregate(latest, f"{folder}/live_predictions", ["customer_id"])
+    return keep_aggregate(latest, _table(spark, folder, "live_predictions"), ["customer_id"])

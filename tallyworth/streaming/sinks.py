@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworth.operators.joins import key_set
 from tallyworth.operators.orders import identified, merged_spellings, spelling_totals
-from tallyworth.sources.journal import Journal, last_entry, up_to
+from tallyworth.sources.journal import Journal
 from tallyworth.sources.table import Table
 
 # State that never expires does not belong on the heap. Settings that the session has made itself are left alone.
@@ -58,34 +58,33 @@ def append_to_folders(spark: SparkSession, streams: Mapping[str, DataFrame]) ->
     _work_off(spark, {path: rows.writeStream.format("parquet").option("path", path) for path, rows in streams.items()})
 
 
-def keep_aggregate(aggregate: DataFrame, location: str, key: Sequence[str]) -> DataFrame:
+def keep_aggregate(aggregate: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     """Upsert the groups that each micro-batch changes. A batch that is repeated writes the same rows again."""
-    spark = aggregate.sparkSession
-    table = Table(spark, location)
+    table.require_same_rules()
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
-    _work_off(spark, {location: writer})
+    _work_off(table.spark, {table.location: writer})
     return table.read() if table.exists() else _no_rows(aggregate)
 
 
-def keep_per_customer(lines: DataFrame, location: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def keep_per_customer(lines: DataFrame, table: Table, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keep a table whose rows for a customer follow from that customer's whole history of ``spelling_totals``.
 
     A late line can withdraw rows, which a streaming aggregation cannot express. So each micro-batch adds
     its totals to a journal, and the rows of just the customers in it are made anew from there.
     """
-    spark = lines.sparkSession
-    table, journal = Table(spark, location), Journal(spark, f"{location}/totals")
+    table.require_same_rules()
+    journal = Journal(table.spark, f"{table.location}/totals")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         journal.add(spelling_totals(batch), batch_id + 1)
-        done, last = last_entry(table), journal.last()
+        done, last = table.progress(), journal.last()
         if done == 0 and last == 1:
-            table.write(derive(journal.read()), marks=up_to(last))
+            table.write(derive(journal.read()), progress=last)
         elif done < last:
             touched = key_set(journal.read(after=done), "customer_id")
             histories = merged_spellings(journal.read().join(touched, "customer_id", "left_semi"))
-            table.upsert(derive(histories), ["customer_id"], delete=touched, marks=up_to(last))
+            table.upsert(derive(histories), ["customer_id"], delete=touched, progress=last)
 
     needed = identified(lines).select("customerid", "invoicedate", "unitprice", "quantity")
-    _work_off(spark, {location: needed.writeStream.foreachBatch(apply)})
+    _work_off(table.spark, {table.location: needed.writeStream.foreachBatch(apply)})
     return table.read() if table.exists() else derive(spelling_totals(_no_rows(needed)))
