@@ -14,43 +14,39 @@ from tallyworth.functions.numbers import column, whole_quotient
 
 LINE_MONEY = "decimal(38,6)"
 
-# Below this size a price times a million is far within the integers that a double holds exactly.
-_PLAIN_PRICE_LIMIT = 1e9
-
 # Lines worth fewer cents than this are summed as 64-bit integers, which leaves room for trillions of ordinary lines.
 _PLAIN_CENTS_LIMIT = 1e7
 
 
-def exact_price(unitprice: Column | str) -> Column:
-    """A price rounded to six decimals, halves away from zero. Null if it is NaN or beyond 32 whole digits.
+def _exact_value(price: Column, quantity: Column) -> Column:
+    """The price rounded to six decimals, times the quantity. NaN and the infinities are no prices."""
+    return price.try_cast(LINE_MONEY) * quantity
 
-    Casting a double to a decimal goes through its text. Nearly all prices are whole millionths already
-    and take the much cheaper way through an integer.
-    """
-    price = column(unitprice)
-    millionths = F.rint(price * 1e6)
-    is_plain = (F.abs(price) < _PLAIN_PRICE_LIMIT) & (millionths / 1e6 == price)
-    plain = millionths.cast("long") * F.lit(Decimal("0.000001"))
-    return F.when(is_plain, plain).otherwise(price.try_cast(LINE_MONEY))
 
+def _plain_cents(price: Column, quantity: Column) -> tuple[Column, Column]:
+    """Whether a line is an ordinary one, worth a moderate number of whole cents, and that number."""
+    price_cents = F.rint(price * 100)
+    cents = price_cents * quantity
+    return (price_cents / 100 == price) & (F.abs(cents) < _PLAIN_CENTS_LIMIT), cents.cast("long")
 
-def line_value(unitprice: Column | str = "unitprice", quantity: Column | str = "quantity") -> Column:
-    """Price times quantity as an exact decimal; null if either is missing."""
-    return exact_price(unitprice) * column(quantity)
 
+def line_value() -> Column:
+    """The double nearest to the exact value of an invoice line; null without a price or a quantity."""
+    price, quantity = F.col("unitprice"), F.col("quantity")
+    is_plain, cents = _plain_cents(price, quantity)
+    return F.when(is_plain, from_cents(cents)).otherwise(_exact_value(price, quantity).cast("double"))
 
-def value_sum(where: Column | None = None) -> Column:
-    """The exact sum of ``line_value`` over the invoice lines that meet a condition; null if none has a value.
 
-    Ordinary lines are added as whole cents, which is about twice as fast as adding decimals. Only
+def value_sum(quantity: Column | str = "quantity") -> Column:
+    """The exact decimal value of invoice lines, taken at the given quantity; null if none has a value.
+
+    Ordinary lines are added as whole cents, which is much faster than making a decimal of each. Only
     fractions of a cent and huge amounts take the decimal way, and the two sums meet once per group.
     """
-    price = F.col("unitprice") if where is None else F.when(where, F.col("unitprice"))
-    price_cents = F.rint(price * 100)
-    cents = price_cents * F.col("quantity")
-    is_plain = (price_cents / 100 == price) & (F.abs(cents) < _PLAIN_CENTS_LIMIT)
-    plain = (F.sum(F.when(is_plain, cents.cast("long"))) * F.lit(Decimal("0.01"))).cast(LINE_MONEY)
-    others = F.sum(F.when(~is_plain, price.try_cast(LINE_MONEY) * F.col("quantity")))
+    price, quantity = F.col("unitprice"), column(quantity)
+    is_plain, cents = _plain_cents(price, quantity)
+    plain = (F.sum(F.when(is_plain, cents)) * F.lit(Decimal("0.01"))).cast(LINE_MONEY)
+    others = F.sum(F.when(~is_plain, _exact_value(price, quantity)))
     return F.coalesce(others + plain, others, plain)
 
 

@@ -13,14 +13,15 @@ def column(name_or_column: Column | str) -> Column:
     return F.col(name_or_column) if isinstance(name_or_column, str) else name_or_column
 
 
-def is_finite(number: Column | str) -> Column:
-    """True unless the number is null, NaN or infinite; never null. Spark sorts NaN above infinity."""
-    return F.coalesce(F.abs(column(number).cast("double")) < float("inf"), F.lit(False))
+def is_finite(*names: str) -> Column:
+    """True unless one of the columns is null, NaN or infinite; never null. Spark sorts NaN above infinity."""
+    checks = " AND ".join(f"abs(double(`{name}`)) < double('Infinity')" for name in names)
+    return F.expr(f"coalesce({checks}, false)")
 
 
-def finite_or_null(number: Column | str) -> Column:
-    """The number, with null in place of NaN and the infinities."""
-    return F.when(is_finite(number), column(number))
+def finite_or_null(name: str) -> Column:
+    """The column, with null in place of NaN and the infinities."""
+    return F.when(is_finite(name), F.col(name))
 
 
 def add_up(terms: Iterable[Column]) -> Column:

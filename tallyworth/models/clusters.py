@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tallyworth.functions.numbers import add_up
 from tallyworth.models.profiles import COORDINATES, customer_points, sample_points
 
-SEED_SAMPLE = 20_000
+SEED_SAMPLE = 5000
 SEED_ATTEMPTS = 4
 MAX_STEPS = 100
 
 # The segments are final when a further step would move no more than this share of the customers.
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.01
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -78,12 +78,10 @@ def with_donor(customers: DataFrame, block_rows: int = SHUFFLE_BLOCK_ROWS) -> Da
 def permutation_importance(model: ValueModel, held_out: DataFrame) -> DataFrame:
     """How much the mean absolute error grows when each input in turn is shuffled among the held-out customers."""
     shuffled = F.col("shuffled")
-    trials = (
-        with_donor(held_out)
-        .withColumn("shuffled", F.explode(F.lit(["", *MODEL_INPUTS])))
-        .withColumns({name: F.when(shuffled == name, F.col("donor")[name]).otherwise(F.col(name)) for name in MODEL_INPUTS})
-    )
-    errors = dict(model.predict(trials).groupBy(shuffled).agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL)))).collect())
+    inputs = {name: F.when(shuffled == name, F.col(f"donor.{name}")).otherwise(F.col(name)) for name in MODEL_INPUTS}
+    trials = with_donor(held_out).withColumn("shuffled", F.explode(F.lit(["", *MODEL_INPUTS]))).withColumns(inputs)
+    error = F.avg(F.abs(F.col("prediction") - F.col(LABEL)))
+    errors = dict(model.predict(trials).groupBy(shuffled).agg(error).collect())
     increase = {name: round(errors[name] - errors[""], ERROR_DECIMALS) if errors else 0.0 for name in MODEL_INPUTS}
     harm = {name: max(growth, 0.0) for name, growth in increase.items()}
     whole = sum(harm.values()) or 1.0
@@ -120,11 +118,8 @@ def contributions(model: ValueModel, requests: DataFrame) -> DataFrame:
         return F.max(F.when(step == number, F.col(name)))
 
     path = [at(number, "prediction") for number in range(2 * count)]
-    paths = (
-        model.predict(walk)
-        .groupBy("request_id", "customer_id")
-        .agg(F.array(*path, path[0]).alias("path"), F.array(*[at(count, name) for name in MODEL_INPUTS]).alias("inputs"))
-    )
+    inputs = F.array(*[at(count, name) for name in MODEL_INPUTS]).alias("inputs")
+    paths = model.predict(walk).groupBy("request_id", "customer_id").agg(F.array(*path, path[0]).alias("path"), inputs)
     position = F.col("position")
 
     def rise(start: Column) -> Column:

@@ -18,6 +18,8 @@ from tallyworth.operators.ranking import numbered
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
 from tallyworth.sources.scratch import literal_frame
 
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+
 _COLUMNS = (*MODEL_INPUTS, LABEL)
 
 
@@ -40,10 +42,11 @@ def linear_weights(features: DataFrame, penalty: float = 0.1) -> DataFrame:
     """The 'intercept', and for each input the change in value that goes with one standard deviation of it."""
     moments = moments_of(features, _COLUMNS)
     weights = [moments.mean[-1], *_standard_weights(moments, penalty)] if moments else []
-    return literal_frame(features.sparkSession, zip(("intercept", *MODEL_INPUTS), weights), "term string, weight double")
+    terms = zip(("intercept", *MODEL_INPUTS), weights)
+    return literal_frame(features.sparkSession, terms, "term string, weight double")
 
 
-def cross_validate(features: DataFrame, penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0), folds: int = 5) -> DataFrame:
+def cross_validate(features: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = 5) -> DataFrame:
     """The errors on each fold of the model fitted to the others. Customers are dealt to the folds in order of id."""
     in_order = numbered(features.select("customer_id", *_COLUMNS), "customer_id")
     dealt = in_order.select((F.col("before") % folds).cast("int").alias("fold"), *_COLUMNS)

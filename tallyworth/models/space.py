@@ -10,7 +10,7 @@ _BLOCK = 48
 
 @dataclass(frozen=True)
 class Cells:
-    """A k-d tree. Node i is cut at ``cuts[i]`` along ``axes[i]`` into ``lower[i]`` and the next node; 0 marks a cell."""
+    """A k-d tree. Node i is cut at ``cuts[i]`` along ``axes[i]`` into ``lower[i]`` and the next; 0 marks a cell."""
 
     axes: np.ndarray
     cuts: np.ndarray

@@ -113,7 +113,8 @@ def threshold_sensitivity(
         F.count_if(_signs_agree()).alias("order_count"),
         F.sum(F.when(_signs_agree(), round_to_cents("value"))).alias("value"),
     )
-    alike = customers.groupBy("days_inactive", F.least("positive_days", F.lit(max(min_days))).alias("positive_days")).agg(
+    days_that_matter = F.least("positive_days", F.lit(max(min_days))).alias("positive_days")
+    alike = customers.groupBy("days_inactive", days_that_matter).agg(
         F.count("*").alias("customers"), F.sum("order_count").alias("order_count"), F.sum("value").alias("value")
     )
     qualifying = (

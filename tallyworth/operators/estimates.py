@@ -45,7 +45,7 @@ def monthly_buyers(lines: DataFrame) -> DataFrame:
 
 
 def clip_limits(orders: DataFrame, per_milles: Sequence[int] = CLIP_PER_MILLES) -> DataFrame:
-    """Estimated quantiles of order values, customer values and orders per customer. Each estimate occurs in the data."""
+    """Estimated quantiles of order values, customer values and orders per customer. Each occurs in the data."""
     shares = [per_mille / 1000 for per_mille in per_milles]
 
     def sketched(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "order_date",
         has_bad_date().alias("bad_date"),
         "quantity",
-        line_value().cast("double").alias("line_value"),
+        line_value().alias("line_value"),
     )
 
 
@@ -56,9 +56,11 @@ def line_totals() -> list[Column]:
 def spelling_totals(lines: DataFrame) -> DataFrame:
     """The ``line_totals`` per customer and spelling of a day.
 
-    These totals can be added to, so they are what streams and incremental jobs keep.
+    These totals can be added to, so they are what streams and incremental jobs keep. Texts without a
+    slash name no day, and count as one spelling however many of them a faulty export produces.
     """
-    keys = F.col("customerid").alias("customer_id"), day_text("invoicedate").alias("day_text")
+    text = day_text("invoicedate")
+    keys = F.col("customerid").alias("customer_id"), F.when(text.contains("/"), text).alias("day_text")
     return lines.groupBy(*keys).agg(*line_totals())
 
 

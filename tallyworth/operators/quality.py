@@ -2,48 +2,39 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from tallyworth.functions.dates import day_text, with_order_date
-from tallyworth.functions.money import line_value, or_zero, total, value_sum
-from tallyworth.functions.numbers import all_of, finite_or_null, is_finite
+from tallyworth.functions.money import or_zero, total, value_sum
+from tallyworth.functions.numbers import finite_or_null, is_finite
 from tallyworth.operators.orders import identified
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.schemas import INVOICE_LINES, MODEL_INPUTS
 from tallyworth.sources.scratch import literal_frame
 
-# The slot of a profiled cell that holds each column type. Large integers would not survive as doubles.
-_SLOTS = {"string": "text", "bigint": "whole", "double": "real"}
-
-
-def _cell(position: int, field: StructField) -> Column:
-    slots = [
-        (F.col(field.name) if field.dataType.simpleString() == kind else F.lit(None).cast(kind)).alias(slot)
-        for kind, slot in _SLOTS.items()
-    ]
-    return F.struct(F.lit(position).alias("position"), *slots)
-
 
 def column_profile(lines: DataFrame) -> DataFrame:
     """Nulls, distinct values, padding, lengths and ranges of each column of the raw table.
 
     One scan counts the copies of each value, so every other figure is worked out once per distinct value.
     """
-    fields = list(enumerate(INVOICE_LINES.fields))
-    cells = lines.select(F.inline(F.array(*[_cell(position, field) for position, field in fields])))
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
-
-    text, copies, number = F.col("text"), F.col("copies"), finite_or_null(F.coalesce("real", "whole"))
-    is_null = all_of(F.col(slot).isNull() for slot in _SLOTS.values())
-    is_text = F.bool_or("is_text")
-    every_column = literal_frame(
-        lines.sparkSession,
-        [(position, isinstance(field.dataType, StringType)) for position, field in fields],
-        "position int, is_text boolean",
+    names = INVOICE_LINES.names
+    texts = [field.name for field in INVOICE_LINES if isinstance(field.dataType, StringType)]
+    numbers = [name for name in names if name not in texts]
+    column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
+    values = (
+        lines.groupingSets([[name] for name in names], *names)
+        .agg(column_name.alias("column_name"), F.count("*").alias("copies"))
+        .select("column_name", "copies", F.coalesce(*texts).alias("text"), F.coalesce(*numbers).alias("number"))
     )
+    kinds = [(name, name in texts) for name in names]
+    every_column = literal_frame(lines.sparkSession, kinds, "column_name string, is_text boolean")
+
+    text, copies, number = F.col("text"), F.col("copies"), finite_or_null("number")
+    is_null, is_text = text.isNull() & F.isnull("number"), F.bool_or("is_text")
     return (
         values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(INVOICE_LINES.names), "position").alias("column_name"))
+        .groupBy("column_name")
         .agg(
             total(F.when(is_null, copies)).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
@@ -76,7 +67,7 @@ def date_audit(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The customers with lines that are equal in all columns, and the value that the surplus copies add."""
-    copies = F.col("copies")
+    copies, quantity = F.col("copies"), F.col("quantity")
     return (
         lines.groupBy(*INVOICE_LINES.names)
         .agg(F.count("*").alias("copies"))
@@ -84,8 +75,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_if(copies > 1).alias("repeated_groups"),
             F.sum(copies - 1).alias("surplus_lines"),
-            total(F.when(copies > 1, line_value() * (copies - 1))).cast("double").alias("surplus_value"),
-            total(line_value() * copies).cast("double").alias("total_value"),
+            or_zero(value_sum(quantity * (copies - 1))).cast("double").alias("surplus_value"),
+            or_zero(value_sum(quantity * copies)).cast("double").alias("total_value"),
         )
         .where(F.col("surplus_lines") > 0)
     )
@@ -110,7 +101,7 @@ def split_ids(lines: DataFrame) -> DataFrame:
 
 def has_all_inputs() -> Column:
     """True for a request in which no input of the value model is null, NaN or infinite."""
-    return all_of(map(is_finite, MODEL_INPUTS))
+    return is_finite(*MODEL_INPUTS)
 
 
 def _superseded(requests: DataFrame) -> DataFrame:

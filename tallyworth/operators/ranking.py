@@ -17,8 +17,11 @@ from tallyworth.sources.scratch import literal_frame, materialize
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``before``, the number of rows that sort earlier, and their ``total``. The order must have no ties."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
     ranges = sorted(ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id")).collect())
     *starts, total = accumulate((part.size for part in ranges), initial=0)
     shifts = [(part["_range"], start - part.first_id, total) for part, start in zip(ranges, starts)]

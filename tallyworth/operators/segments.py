@@ -139,9 +139,9 @@ def country_rollup(lines: DataFrame) -> DataFrame:
     Each customer's days are brought together once and only then repeated per level, so the exact
     distinct counts of all four levels share one shuffle.
     """
-    sign = F.signum("unitprice") * F.signum("quantity")
+    sign, quantity = F.signum("unitprice") * F.signum("quantity"), F.col("quantity")
     days = lines.groupBy("customerid", "country", day_text("invoicedate").alias("day_text")).agg(
-        value_sum(sign > 0).alias("gross"), value_sum(sign < 0).alias("returned")
+        value_sum(F.when(sign > 0, quantity)).alias("gross"), value_sum(F.when(sign < 0, quantity)).alias("returned")
     )
     sums = F.sum("gross").alias("gross"), F.sum("returned").alias("returned")
     keys = ["grouping_level", "country", "order_month"]

@@ -61,7 +61,7 @@ def mean_ranks(rows: DataFrame, key: str, columns: Sequence[str], max_common: in
     The ranks of common values are broadcast. Only rare values meet their rank in a shuffle, where none
     of them can crowd a task.
     """
-    cells = as_cells(rows, columns, key).withColumn("value", F.round("value", RANK_DECIMALS))
+    cells = as_cells(rows, columns, key).withColumn("value", F.rint(F.col("value") * 10**RANK_DECIMALS))
     ranks = value_ranks(cells).select(
         "measure",
         "value",
@@ -91,7 +91,8 @@ def feature_correlations(features: DataFrame, columns: Sequence[str] = (*MODEL_I
         (names[first], names[second], correlation(of_values, first, second), correlation(of_ranks, first, second))
         for first, second in combinations(range(len(names)), 2)
     ]
-    return literal_frame(rows.sparkSession, pairs, "feature_a string, feature_b string, pearson double, spearman double")
+    schema = "feature_a string, feature_b string, pearson double, spearman double"
+    return literal_frame(rows.sparkSession, pairs, schema)
 
 
 def _histogram(side: Column, name: str) -> list[Column]:

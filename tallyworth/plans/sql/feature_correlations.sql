@@ -1,5 +1,7 @@
 WITH names AS (SELECT feature FROM {feature_names} WHERE feature <> 'target_monetary'),
-pairs AS (SELECT a.feature AS feature_a, b.feature AS feature_b FROM names AS a JOIN names AS b ON a.feature < b.feature),
+pairs AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b FROM names AS a JOIN names AS b ON a.feature < b.feature
+),
 ranked AS (
     SELECT *, (rank() OVER by_value + count(*) OVER by_value) / 2 AS mean_rank
     FROM {feature_values}

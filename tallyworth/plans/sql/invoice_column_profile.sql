@@ -1,6 +1,7 @@
 WITH texts AS (
     FROM (SELECT * EXCLUDE (quantity, unitprice) FROM invoice_lines)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (invoiceno, stockcode, description, invoicedate, customerid, country))
+    UNPIVOT INCLUDE NULLS
+        (cell FOR column_name IN (invoiceno, stockcode, description, invoicedate, customerid, country))
 ),
 cells AS (
     SELECT column_name, cell, NULL::DOUBLE AS number FROM texts
@@ -12,7 +13,9 @@ cells AS (
     FROM invoice_lines
 ),
 names AS (
-    SELECT unnest(['invoiceno', 'stockcode', 'description', 'invoicedate', 'customerid', 'country']) AS name, true AS is_text
+    SELECT
+        unnest(['invoiceno', 'stockcode', 'description', 'invoicedate', 'customerid', 'country']) AS name,
+        true AS is_text
     UNION ALL SELECT unnest(['quantity', 'unitprice']), false
 )
 SELECT

@@ -15,4 +15,6 @@ bought AS (
 )
 SELECT returned.*, purchase_date, purchased_qty, return_date - purchase_date AS days_to_return
 FROM returned ASOF LEFT JOIN bought
-    ON returned.customer_id = bought.customer_id AND returned.stockcode = bought.stockcode AND return_date >= purchase_date
+    ON returned.customer_id = bought.customer_id
+    AND returned.stockcode = bought.stockcode
+    AND return_date >= purchase_date

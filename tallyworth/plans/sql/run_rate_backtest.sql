@@ -1,4 +1,6 @@
-WITH cutoffs AS (SELECT unnest(generate_series(DATE '2010-08-08', DATE '2011-08-08', INTERVAL 3 MONTH))::DATE AS cutoff),
+WITH cutoffs AS (
+    SELECT unnest(generate_series(DATE '2010-08-08', DATE '2011-08-08', INTERVAL 3 MONTH))::DATE AS cutoff
+),
 forecasts AS (
     SELECT
         cutoff,

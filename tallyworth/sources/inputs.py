@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 from tallyworth.sources import schemas
 
 # A backlog is worked off in micro-batches of at most this much input.
-DEFAULT_BATCH_BYTES = 64 * 1024**3
+BATCH_BYTES = 64 * 1024**3
+
+# By default a stream skips files that are a week older than its newest, such as a backfill that kept its dates.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -25,11 +28,11 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as they arrive."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it or a folder.
         literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
         return reader.parquet(f"{literal_dir}/{{{self.name}.parquet}}")
 
 

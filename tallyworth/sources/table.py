@@ -120,9 +120,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder of plain Parquet files."""
-        if len(self.versions.published().folders) > 1:
-            self._rules = self.versions.published().facts["rules"]
-            self.write(self.read(), refresh=True, progress=self.progress())
+        before = self.versions.published()
+        if len(before.folders) > 1:
+            self.versions.publish(before, [self._write_folder(before, self.read())], {**before.facts, "key": None})
 
     def drop(self) -> None:
         self.versions.drop()

@@ -1,10 +1,12 @@
 WITH days AS (
-    SELECT *, coalesce(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) > 90, true) AS opens
+    SELECT *, coalesce(order_date - lag(order_date) OVER by_date > 90, true) AS opens
     FROM {day_totals}
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+    WINDOW by_date AS (PARTITION BY customer_id ORDER BY order_date)
 ),
 spells AS (
-    SELECT *, max(order_date) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY order_date) AS spell_start FROM days
+    SELECT *, max(order_date) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY order_date) AS spell_start
+    FROM days
 )
 SELECT
     customer_id,

@@ -33,7 +33,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def shop_dir():
-    """Tables with over a thousand customers, which is enough to judge a model."""
+    """Tables with over a thousand customers, which is enough to test a model."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -45,10 +45,11 @@ def frame(spark, rows, schema=schemas.INVOICE_LINES):
 
 
 def write_input(data_dir, source, rows):
-    """Add a file of rows to an input table."""
-    folder = Path(source.path(data_dir))
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, source.schema), folder / f"{uuid.uuid4().hex}.parquet")
+    """Add a file of rows to an input table and return its path."""
+    path = Path(source.path(data_dir), f"{uuid.uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, source.schema), path)
+    return path
 
 
 def sql(data_dir, statement):

@@ -98,7 +98,8 @@ def test_expected_purchases_match_a_sum_over_purchase_counts(spark, model):
         shape, z, total, purchases, staying = model.r + x, 126 / (model.alpha + t + 126), 0, 0, 1
         for n in range(1, 3000):
             purchases, staying = purchases + staying, staying * (model.b + x + n - 1) / (model.a + model.b + x + n - 1)
-            total += purchases * exp(lgamma(shape + n) - lgamma(shape) - lgamma(n + 1) + n * log(z) + shape * log(1 - z))
+            log_ways = lgamma(shape + n) - lgamma(shape) - lgamma(n + 1)
+            total += purchases * exp(log_ways + n * log(z) + shape * log(1 - z))
         return total
 
     frequency, age = [0, 0, 1, 40, 790, 9000], [0, 15_000, 1, 300, 798, 15_000]

@@ -88,13 +88,14 @@ def test_values_and_their_sums_are_exact(spark):
             members[group] += [] if value is None else [value]
         sums = {group: sum(known) if known else None for group, known in members.items()}
 
-    assert evaluate(spark, line_value(), **columns) == values
+    assert evaluate(spark, line_value(), **columns) == [None if value is None else float(value) for value in values]
     lines = spark.createDataFrame(pa.table({"group": groups, **columns}))
     assert dict(lines.groupBy("group").agg(value_sum()).collect()) == sums
 
 
 def test_means_round_halves_away_from_zero(spark):
-    means = evaluate(spark, rounded_mean("cents", F.col("n")), cents=[201, -201, 57, 100, -200, 0], n=[2, 2, 2, 3, 3, 7])
+    columns = {"cents": [201, -201, 57, 100, -200, 0], "orders": [2, 2, 2, 3, 3, 7]}
+    means = evaluate(spark, rounded_mean("cents", F.col("orders")), **columns)
     assert means == [1.01, -1.01, 0.29, 0.33, -0.67, 0.0]
 
 

@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries and restarts do not change what a stream ends with."""
 
+import os
 import random
 
 import pytest
@@ -9,7 +10,9 @@ from tallyworth.catalog import jobs
 from tallyworth.errors import RulesChangedError
 from tallyworth.models.value import ValueModel
 from tallyworth.plans.training import model_location
+from tallyworth.sources import inputs
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
+from tallyworth.sources.table import Table
 from tallyworth.streaming.jobs import (
     stream_activity_spells,
     stream_clean_orders,
@@ -57,6 +60,21 @@ def test_each_record_is_loaded_or_quarantined_once(spark, tmp_path):
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/live_quarantine"), tmp_path, "quarantine_dump_records")
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES", 1)
+    for part in in_three_parts(INVOICE_LINES):
+        write_input(tmp_path, INVOICE_LINES, part)
+    assert_matches_definition(stream_clean_orders(spark, tmp_path, out_dir=tmp_path), tmp_path, "clean_orders")
+    assert Table(spark, tmp_path / "live_cleaned").progress() == 3
+
+
+def test_a_backfilled_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    write_input(tmp_path, INVOICE_DUMP, [(1, "new.csv", ",,,,,,,")])
+    stream_load_dump(spark, tmp_path, out_dir=tmp_path)
+    os.utime(write_input(tmp_path, INVOICE_DUMP, [(2, "old.csv", ",,,,,,,")]), (1e9, 1e9))
+    assert stream_load_dump(spark, tmp_path, out_dir=tmp_path).count() == 2
+
+
 def test_late_lines_admit_and_withdraw_a_customer(spark, tmp_path):
     for arrival, orders in [("01/05/11 1@10; 11/01/11 1@1", 0), ("02/05/11 1@10", 3), ("02/05/11 -1@10", 0)]:
         write_input(tmp_path, INVOICE_LINES, history("7", arrival))

@@ -16,7 +16,7 @@ from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, S
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
 from tallyworth.sources.table import Table
 from tests.odd_shop import odd_rows
-from tests.support import defined_result, history, rank_correlation, sorted_rows, to_pandas, write_input
+from tests.support import defined_result, history, line, rank_correlation, sorted_rows, to_pandas, write_input
 
 INPUTS = list(MODEL_INPUTS)
 
@@ -189,7 +189,7 @@ def test_only_a_better_challenger_is_promoted(spark, tmp_path):
 
     assert serving() == ("champion", 1)
     sent = datetime(2011, 12, 14, tzinfo=UTC)
-    write_input(tmp_path, INVOICE_FEED, [(size, sent, *history(str(size), f"12/01/11 {size}@20")[0]) for size in customers])
+    write_input(tmp_path, INVOICE_FEED, [(size, sent, *line(str(size), "12/01/11", size, 20)) for size in customers])
     assert serving() == ("challenger", 2)
     assert serving() == ("champion", 2)
 
