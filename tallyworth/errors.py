@@ -2,7 +2,7 @@
 
 
 class JobError(Exception):
-    """Base class of the failures below."""
+    """A job cannot do what was asked. The message says why."""
 
 
 class TableExistsError(JobError):

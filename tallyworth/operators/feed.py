@@ -1,5 +1,9 @@
 """Invoice lines from a queue, which may deliver a message late and more than once. All of this works on streams too."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +12,36 @@ from tallyworth.operators.orders import dated_lines, identified
 from tallyworth.rules import DEFAULT_RULES, Rules
 
 
+def without_nearby_copies(deliveries: DataFrame) -> DataFrame:
+    """Keep one delivery of each message per Arrow batch, where it is read and without a shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return deliveries.mapInArrow(thin, deliveries.schema)
+
+
+def _each_once(deliveries: DataFrame) -> DataFrame:
+    """One row per message.
+
+    On a table Spark drops copies before it shuffles. On a stream it does not, and a message that a
+    stuck sender repeats without end would crowd one task.
+    """
+    thinned = without_nearby_copies(deliveries) if deliveries.isStreaming else deliveries
+    return thinned.dropDuplicates(["message_id"])
+
+
 def customer_messages(feed: DataFrame) -> DataFrame:
     """Each message that names a customer, once, with the columns from which orders are made."""
-    needed = identified(feed).select("message_id", "customerid", "invoicedate", "unitprice", "quantity")
-    return needed.dropDuplicates(["message_id"])
+    return _each_once(identified(feed).select("message_id", "customerid", "invoicedate", "unitprice", "quantity"))
 
 
 def feed_lateness(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Deliveries and distinct messages per UTC hour of sending, and how many messages were undated or late."""
     day, hour_start = F.col("order_date"), utc_hour("sent_at").alias("hour_start")
-    once = feed.select("message_id", "sent_at", "customerid", "invoicedate").dropDuplicates(["message_id"])
+    once = _each_once(feed.select("message_id", "sent_at", "customerid", "invoicedate"))
     messages = dated_lines(once).select(
         hour_start,
         day.isNull().alias("is_undated"),

@@ -128,6 +128,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
 
     Few products come back, so lines are first narrowed to the customers and products with a return. A
     hash of the pair is enough for that: a line that passes by collision finds no return later on.
+    Lines are summed per day before the window, so the calendar bounds the rows of even the busiest pair.
     """
     quantity = F.col("quantity")
     moves = identified(lines).where(F.col("stockcode").isNotNull() & (quantity != 0))

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworth.errors import JobError
 from tallyworth.sources import schemas
+from tallyworth.sources.files import Folder
 
 # A backlog is worked off in micro-batches of at most this much input.
 BATCH_BYTES = 64 * 1024**3
@@ -30,6 +32,8 @@ class Input:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as they arrive."""
+        if not Folder(spark, str(data_dir)).has(f"{self.name}.parquet"):
+            raise JobError(f"there is no table {self.path(data_dir)}")
         # A file stream refuses the path of a single file, but takes a pattern that matches it or a folder.
         literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
         reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)

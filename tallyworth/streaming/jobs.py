@@ -15,7 +15,7 @@ from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
 from tallyworth.sources.scratch import output_folder
 from tallyworth.sources.table import Table
-from tallyworth.streaming.sinks import append_to_folders, keep_aggregate, keep_per_customer
+from tallyworth.streaming.sinks import appending, keep_aggregate, keep_per_customer, work_off
 
 
 def _table(spark: SparkSession, out_dir: str | None, name: str, rules: Rules | None = None) -> Table:
@@ -26,7 +26,7 @@ def stream_load_dump(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """Append each good CSV record to the raw table as it arrives, and each bad one to quarantine."""
     folder, dump = output_folder(spark, out_dir), INVOICE_DUMP.stream(spark, data_dir)
     good, raw_table = loading.good_records(dump), f"{folder}/live_lines"
-    append_to_folders(spark, {raw_table: good, f"{folder}/live_quarantine": loading.bad_records(dump)})
+    work_off(spark, appending(good, raw_table), appending(loading.bad_records(dump), f"{folder}/live_quarantine"))
     return spark.read.schema(good.schema).parquet(raw_table)
 
 
@@ -84,5 +84,5 @@ def stream_score_requests(
             F.max_by("prediction", "request_id").alias("prediction"),
         )
     )
-    append_to_folders(spark, {f"{folder}/unusable_requests": requests.where(~is_usable)})
-    return keep_aggregate(latest, _table(spark, folder, "live_predictions"), ["customer_id"])
+    set_aside = appending(requests.where(~is_usable), f"{folder}/unusable_requests")
+    return keep_aggregate(latest, _table(spark, folder, "live_predictions"), ["customer_id"], beside=[set_aside])

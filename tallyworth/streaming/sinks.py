@@ -1,6 +1,6 @@
 """Three ways to keep the result of a stream, each of which survives a stop at any point."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,13 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _work_off(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run one query per location, side by side, until all input that is there now is done."""
+def work_off(spark: SparkSession, *writers: DataStreamWriter) -> None:
+    """Run queries side by side until all input that is there now is done."""
     queries = []
     try:
         with _state_on_disk(spark):
-            for location, writer in writers.items():
-                resumable = writer.option("checkpointLocation", f"{location}/_progress")
-                queries.append(resumable.trigger(availableNow=True).start())
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -49,20 +48,27 @@ def _work_off(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> N
             query.stop()
 
 
+def _resumable(rows: DataFrame, location: str) -> DataStreamWriter:
+    """Progress is kept within the output, so that the two can only be moved or discarded together."""
+    return rows.writeStream.option("checkpointLocation", f"{location}/_progress")
+
+
 def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
-def append_to_folders(spark: SparkSession, streams: Mapping[str, DataFrame]) -> None:
-    """Append each stream to its Parquet folder. Spark's file sink lists every row exactly once."""
-    _work_off(spark, {path: rows.writeStream.format("parquet").option("path", path) for path, rows in streams.items()})
+def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """A query that appends a stream to a Parquet folder. Spark's file sink lists every row exactly once."""
+    return _resumable(rows, folder).format("parquet").option("path", folder)
 
 
-def keep_aggregate(aggregate: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+def keep_aggregate(
+    aggregate: DataFrame, table: Table, key: Sequence[str], beside: Sequence[DataStreamWriter] = ()
+) -> DataFrame:
     """Upsert the groups that each micro-batch changes. A batch that is repeated writes the same rows again."""
     table.require_same_rules()
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
-    _work_off(table.spark, {table.location: writer})
+    changes = _resumable(aggregate, table.location).outputMode("update")
+    work_off(table.spark, changes.foreachBatch(lambda changed, _: table.upsert(changed, key)), *beside)
     return table.read() if table.exists() else _no_rows(aggregate)
 
 
@@ -86,5 +92,5 @@ def keep_per_customer(lines: DataFrame, table: Table, derive: Callable[[DataFram
             table.upsert(derive(histories), ["customer_id"], delete=touched, progress=last)
 
     needed = identified(lines).select("customerid", "invoicedate", "unitprice", "quantity")
-    _work_off(table.spark, {table.location: needed.writeStream.foreachBatch(apply)})
+    work_off(table.spark, _resumable(needed, table.location).foreachBatch(apply))
     return table.read() if table.exists() else derive(spelling_totals(_no_rows(needed)))

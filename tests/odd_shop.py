@@ -108,7 +108,7 @@ def _feed(dice):
     start = datetime(2011, 12, 13, 22, tzinfo=UTC)
     lines = late_lines + _random_lines(dice, 120)
     messages = [(number, start + timedelta(minutes=dice.randrange(300)), *row) for number, row in enumerate(lines)]
-    return messages + dice.choices(messages, k=40)
+    return messages + dice.choices(messages, k=40) + messages[:1] * 80
 
 
 def _order_days(dice):

@@ -13,6 +13,7 @@ from tallyworth.models import buying, profiles, space
 from tallyworth.operators import joins
 from tallyworth.operators.cleaning import clean_orders
 from tallyworth.operators.features import customer_features, scoring_rows
+from tallyworth.operators.feed import without_nearby_copies
 from tallyworth.operators.orders import customer_days, spelling_totals
 from tallyworth.operators.statistics import mean_ranks
 from tallyworth.sources.inputs import INVOICE_LINES, ORDER_DAYS
@@ -89,6 +90,13 @@ def test_an_account_with_a_third_of_the_lines_shrinks_to_its_days_before_it_come
     assert customer_days(spellings).agg(F.sum("line_count")).first()[0] == 300_000
 
 
+def test_copies_of_a_message_are_thinned_before_any_shuffle(spark, plan_of):
+    deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
+    thinned = without_nearby_copies(deliveries)
+    copies = to_pandas(thinned).message_id.value_counts()
+    assert len(copies) == 60_001 and copies.max() < 20 and "Exchange" not in plan_of(thinned)
+
+
 @pytest.mark.parametrize(
     "name",
     [

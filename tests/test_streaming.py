@@ -7,7 +7,7 @@ import pytest
 
 from tallyworth import Rules
 from tallyworth.catalog import jobs
-from tallyworth.errors import RulesChangedError
+from tallyworth.errors import JobError, RulesChangedError
 from tallyworth.models.value import ValueModel
 from tallyworth.plans.training import model_location
 from tallyworth.sources import inputs
@@ -75,6 +75,11 @@ def test_a_backfilled_file_with_an_old_date_is_not_skipped(spark, tmp_path):
     assert stream_load_dump(spark, tmp_path, out_dir=tmp_path).count() == 2
 
 
+def test_a_mistyped_folder_is_not_taken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(JobError, match="there is no table"):
+        stream_clean_orders(spark, tmp_path)
+
+
 def test_late_lines_admit_and_withdraw_a_customer(spark, tmp_path):
     for arrival, orders in [("01/05/11 1@10; 11/01/11 1@1", 0), ("02/05/11 1@10", 3), ("02/05/11 -1@10", 0)]:
         write_input(tmp_path, INVOICE_LINES, history("7", arrival))
