@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs in other threads must not take the borrowed settings for the session's own.
+_STARTING = Lock()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -38,7 +42,7 @@ def work_off(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run queries side by side until all input that is there now is done."""
     queries = []
     try:
-        with _state_on_disk(spark):
+        with _STARTING, _state_on_disk(spark):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

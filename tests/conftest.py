@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyworth.catalog import jobs
 from tests.odd_shop import odd_tables
 from tests.support import INPUTS, write_input
 
@@ -62,3 +64,22 @@ def empty_dir(tmp_path_factory):
     for source in INPUTS:
         write_input(folder, source, [])
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """For tests with the parameters ``name`` and ``tables``: that job's rows on those tables, or its failure.
+
+    One tiny job keeps a single core busy, so all that the module asks for are run side by side.
+    """
+
+    def run(name, data_dir):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        runs = {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+    return lambda name, tables: runs[name, tables].result()

@@ -66,13 +66,17 @@ def defined_result(data_dir, name):
     return sql(data_dir, definition(name)).to_pandas()
 
 
+def to_arrow(rows):
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def to_pandas(rows):
-    return rows.toArrow().to_pandas()
+    return to_arrow(rows).to_pandas()
 
 
 def sorted_rows(rows):
     """The rows of a DataFrame or an Arrow table as tuples, in an order that rounding noise hardly disturbs."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    table = to_arrow(rows)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     records = table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
     return [
@@ -95,7 +99,7 @@ def assert_same_rows(found, expected):
 
 
 def assert_matches_definition(rows, data_dir, name):
-    found, expected = rows.toArrow(), sql(data_dir, definition(name))
+    found, expected = to_arrow(rows), sql(data_dir, definition(name))
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(found, expected)

@@ -6,8 +6,7 @@ from tallyworth.catalog import defined_jobs, jobs
 from tests.support import assert_matches_definition
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_definition(jobs()[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
+def test_job_matches_its_definition(result_of, request, name, tables):
+    assert_matches_definition(result_of(name, tables), request.getfixturevalue(tables), name)

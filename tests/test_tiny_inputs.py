@@ -44,8 +44,9 @@ def lone_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", OPEN_JOBS)
-def test_a_single_customer(spark, lone_dir, name):
-    rows = to_pandas(jobs()[name](spark, lone_dir))
+@pytest.mark.parametrize("tables", ["lone_dir"])
+def test_a_single_customer(result_of, name, tables):
+    rows = to_pandas(result_of(name, tables))
     assert rows.empty == (name in NEED_SEVERAL_CUSTOMERS)
     unknown_without_held_out_customers = ["mae", "rmse", "r_squared"]
     numbers = rows.drop(columns=unknown_without_held_out_customers, errors="ignore").select_dtypes("number")
@@ -53,11 +54,12 @@ def test_a_single_customer(spark, lone_dir, name):
 
 
 @pytest.mark.parametrize("name", OPEN_JOBS)
-def test_no_customer(spark, empty_dir, name):
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_no_customer(result_of, name, tables):
     if name in NEED_A_SAVED_MODEL:
         with pytest.raises(JobError, match="the training table has no rows"):
-            jobs()[name](spark, empty_dir)
+            result_of(name, tables)
     elif name == "feature_importance":
-        assert [row.importance for row in jobs()[name](spark, empty_dir).collect()] == [0] * 13
+        assert result_of(name, tables)["importance"].to_pylist() == [0] * 13
     else:
-        assert jobs()[name](spark, empty_dir).isEmpty()
+        assert len(result_of(name, tables)) == 0
