@@ -41,5 +41,6 @@ class StageError(JobError):
     """A stage of a job failed. The stages after it did not run."""
 
     def __init__(self, stage: str, cause: Exception) -> None:
-        super().__init__(f"stage '{stage}' failed: {cause}")
+        without_java_frames = "\n".join(line for line in str(cause).splitlines() if not line.startswith("\t"))
+        super().__init__(f"stage '{stage}' failed: {without_java_frames}")
         self.stage = stage

@@ -14,9 +14,11 @@ def column(name_or_column: Column | str) -> Column:
 
 
 def is_finite(*names: str) -> Column:
-    """True unless one of the columns is null, NaN or infinite; never null. Spark sorts NaN above infinity."""
-    checks = " AND ".join(f"abs(double(`{name}`)) < double('Infinity')" for name in names)
-    return F.expr(f"coalesce({checks}, false)")
+    """True unless one of the columns is null, NaN or infinite; never null.
+
+    Only a finite number times zero is zero. For many columns this compiles to far less code than comparisons.
+    """
+    return F.expr(" + ".join(f"double(`{name}`) * 0" for name in names)).eqNullSafe(0)
 
 
 def finite_or_null(name: str) -> Column:

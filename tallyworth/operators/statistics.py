@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworth.functions.numbers import add_up, finite_or_null
+from tallyworth.functions.numbers import add_up, finite_or_null, is_finite
 from tallyworth.operators.moments import Moments, moments_of
 from tallyworth.operators.ranking import as_cells, quantile, quantile_edges, value_ranks
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS, TARGETS
@@ -27,6 +27,8 @@ EDGE_TOLERANCE = 1e-9
 # Added to the count of every bin, so that an empty bin has a logarithm.
 BIN_SMOOTHING = 0.5
 
+_SIDES = ("training", "request")
+
 
 def feature_statistics(features: DataFrame, columns: Sequence[str] = (*MODEL_INPUTS, *TARGETS)) -> DataFrame:
     """Counts, mean, spread, extremes and exact quantiles of each numeric column."""
@@ -95,54 +97,48 @@ def feature_correlations(features: DataFrame, columns: Sequence[str] = (*MODEL_I
     return literal_frame(rows.sparkSession, pairs, schema)
 
 
-def _histogram(side: Column, name: str) -> list[Column]:
-    """Aggregates over the binned cells of one side: their mean, their number and their number per bin."""
-    count = F.when(side, F.col("values"))
-    return [
-        F.try_divide(F.sum(F.when(side, F.col("sum"))), F.sum(count)).alias(f"{name}_mean"),
-        F.sum(count).alias(f"{name}_count"),
-        F.map_from_entries(F.collect_list(F.when(count > 0, F.struct("bin", "values")))).alias(f"{name}_bins"),
-    ]
-
-
-def _stability_index() -> Column:
-    def share(name: str, number: Column) -> Column:
-        count = F.coalesce(F.try_element_at(f"{name}_bins", number), F.lit(0))
-        return (count + BIN_SMOOTHING) / (F.col(f"{name}_count") + BIN_SMOOTHING * DRIFT_BINS)
-
-    def add_bin(index: Column, number: Column) -> Column:
-        expected, found = share("training", number), share("request", number)
-        return index + (found - expected) * F.log(found / expected)
-
-    has_both = (F.col("training_count") > 0) & (F.col("request_count") > 0)
-    return F.when(has_both, F.aggregate(F.lit(list(range(DRIFT_BINS))), F.lit(0.0), add_bin))
+def _bin_counts(training: DataFrame, requested: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each measure and each tenth of its training values, even an empty one: the count and sum of both sides."""
+    edges = quantile_edges(training, DRIFT_PERCENTS)
+    measures = literal_frame(
+        training.sparkSession, [(name, edges.get(name)) for name in columns], "measure string, edges array<double>"
+    )
+    cells = training.withColumnRenamed("value", "training").unionByName(
+        requested.select("measure", finite_or_null("value").alias("request"), (~is_finite("value")).alias("missing")),
+        allowMissingColumns=True,
+    )
+    value = F.coalesce("training", "request")
+    passed = add_up((value - F.get("edges", edge) > EDGE_TOLERANCE).cast("int") for edge in range(DRIFT_BINS - 1))
+    every_bin = measures.withColumn("bin", F.explode(F.lit(list(range(DRIFT_BINS)))))
+    return (
+        cells.join(F.broadcast(measures), "measure")
+        .withColumn("bin", F.coalesce(passed, F.lit(0)))
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy("measure", "bin")
+        .agg(
+            F.count_if("missing").alias("missing_count"),
+            *[F.count(side).alias(f"{side}_count") for side in _SIDES],
+            *[F.sum(side).alias(f"{side}_sum") for side in _SIDES],
+        )
+    )
 
 
 def feature_drift(features: DataFrame, requests: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The population stability index of each input, over the tenths of its training values, with both means."""
     training = as_cells(materialize(features.select(*columns)), columns)
-    edges = quantile_edges(training, DRIFT_PERCENTS)
-    measures = literal_frame(
-        features.sparkSession,
-        [(name, edges.get(name, [0.0] * len(DRIFT_PERCENTS))) for name in columns],
-        "measure string, edges array<double>",
-    )
-    requested = as_cells(requests, columns).withColumns({"value": finite_or_null("value"), "is_request": F.lit(True)})
-    value, is_request = F.col("value"), F.col("is_request")
-    edges_passed = add_up((value - F.col("edges")[i] > EDGE_TOLERANCE).cast("int") for i in range(len(DRIFT_PERCENTS)))
-    bins = (
-        requested.unionByName(training.withColumn("is_request", F.lit(False)))
-        .join(F.broadcast(measures), "measure")
-        .groupBy("measure", "is_request", edges_passed.alias("bin"))
-        .agg(F.count(value).alias("values"), F.count_if(value.isNull()).alias("missing"), F.sum(value).alias("sum"))
-    )
+
+    def share(side: str) -> Column:
+        whole = F.sum(f"{side}_count").over(Window.partitionBy("measure"))
+        return F.when(whole > 0, (F.col(f"{side}_count") + BIN_SMOOTHING) / (whole + BIN_SMOOTHING * DRIFT_BINS))
+
+    expected, found = map(share, _SIDES)
     return (
-        bins.unionByName(measures.select("measure", F.lit(0).alias("missing")), allowMissingColumns=True)
+        _bin_counts(training, as_cells(requests, columns), columns)
+        .withColumn("shift", (found - expected) * F.log(found / expected))
         .groupBy(F.col("measure").alias("feature"))
         .agg(
-            F.sum("missing").alias("missing_count"),
-            *_histogram(~is_request, "training"),
-            *_histogram(is_request, "request"),
+            F.sum("missing_count").alias("missing_count"),
+            *[F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_count")).alias(f"{side}_mean") for side in _SIDES],
+            F.sum("shift").alias("psi"),
         )
-        .select("feature", "missing_count", "training_mean", "request_mean", _stability_index().alias("psi"))
     )

@@ -1,10 +1,11 @@
 """CSV files: the invoice dump, the rows to be scored and the predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from tallyworth.sources.schemas import DUMP_RECORDS, SCORING_REQUESTS, SCORING_ROWS
+from tallyworth.functions.numbers import is_finite
+from tallyworth.sources.schemas import DUMP_RECORDS, MODEL_INPUTS, SCORING_REQUESTS, SCORING_ROWS
 
 # RFC 4180 with a header line. Blanks belong to the field: an id that ends in one is another id.
 _DIALECT = {
@@ -37,6 +38,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: b
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(str(path))
 
 
+def _measure(name: str) -> Column:
+    """A model input from its text. Unlike Spark's reader, this takes 'nan', 'inf' and a count written as '3.0'."""
+    text = F.col(name)
+    if isinstance(SCORING_ROWS[name].dataType, DoubleType):
+        return text.cast("double")
+    digits = F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text)
+    return F.when(is_finite(name), digits.cast("long"))
+
+
 def read_requests(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The rows to be scored, from CSV files or, if the path ends in ``.parquet``, from such a table.
 
@@ -45,10 +55,15 @@ def read_requests(spark: SparkSession, path: str, *, multiline: bool = False) ->
     if _is_parquet(path):
         return spark.read.schema(SCORING_REQUESTS).parquet(str(path))
     header = spark.read.text(str(path)).first()
-    if header is None or "request_id" in header.value:
-        return read_csv(spark, path, SCORING_REQUESTS, multiline=multiline)
-    rows = read_csv(spark, path, SCORING_ROWS, multiline=multiline)
-    return rows.select(F.monotonically_increasing_id().alias("request_id"), "*")
+    has_ids = header is not None and "request_id" in header.value
+    layout = StructType([SCORING_REQUESTS["request_id"]] if has_ids else [])
+    for name in SCORING_ROWS.names:
+        layout.add(name, StringType())
+    return read_csv(spark, path, layout, multiline=multiline).select(
+        "request_id" if has_ids else F.monotonically_increasing_id().alias("request_id"),
+        "customer_id",
+        *[_measure(name).alias(name) for name in MODEL_INPUTS],
+    )
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:

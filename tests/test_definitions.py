@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyworth.catalog import defined_jobs, jobs
+from tallyworth.catalog import defined_jobs
 from tests.support import assert_matches_definition
 
 
