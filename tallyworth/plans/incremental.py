@@ -23,7 +23,7 @@ from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES
 from tallyworth.sources.journal import Journal
 from tallyworth.sources.scratch import output_folder
-from tallyworth.sources.table import Table, join_on_key
+from tallyworth.sources.table import Table
 
 ORDER_KEY = ("customer_id", "order_date")
 REPORTED_FEATURES = ("monetary_dnn", "frequency_dnn", "target_monetary")
@@ -63,7 +63,7 @@ class DailyOrders:
             return
         arrived = day_totals(self.journal.read(after=done)).withColumn("feed_lines", F.col("line_count"))
         merged = (
-            join_on_key(self.table.read(), arrived, ORDER_KEY, "left_semi")
+            self.table.read(keys=arrived.select(*ORDER_KEY))
             .unionByName(arrived)
             .groupBy(*ORDER_KEY)
             .agg(*added_totals(), F.sum("feed_lines").alias("feed_lines"))
@@ -101,7 +101,7 @@ class TrainingTable:
         touched = key_set(self.journal.read(after=done).withColumnRenamed("customerid", "customer_id"), "customer_id")
         totals = self.booked.read().unionByName(spelling_totals(self.journal.read()))
         changes = _differences(
-            old=self.table.read().join(touched, "customer_id", "left_semi"),
+            old=self.table.read(keys=touched),
             new=self._features(merged_spellings(totals.join(touched, "customer_id", "left_semi"))),
         )
         if done < last:

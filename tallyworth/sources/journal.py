@@ -26,5 +26,5 @@ class Journal:
             self._table.append(rows.withColumn("entry", F.lit(entry).cast("long")), progress=entry)
 
     def read(self, after: int = 0) -> DataFrame:
-        """The rows of the entries after the given one. Parquet statistics skip the files of earlier ones."""
-        return self._table.read().where(F.col("entry") > after).drop("entry")
+        """The rows of the entries after the given one."""
+        return self._table.written_since(after).where(F.col("entry") > after).drop("entry")

@@ -16,12 +16,16 @@ from tallyworth.sources.versions import Version, Versions
 MAX_FOLDERS = 32
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which a null key, such as an unknown day, equals another null."""
     keys = right.select([F.col(name).alias(f"_{name}") for name in key])
     return left.join(keys, all_of(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key), how)
 
 
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.facts["schema"])
+
+
 class Table:
     """A Parquet or CSV table at a location. One job at a time may write to it.
 
@@ -42,7 +46,8 @@ class Table:
         return bool(self.versions.latest().folders)
 
     def progress(self) -> int:
-        return self.versions.latest().facts.get("progress", 0)
+        """The progress of the last write; 0 if there was none."""
+        return self.versions.latest().facts.get("progress_by_folder", [0])[-1]
 
     def require_same_rules(self) -> None:
         """Fail if the table exists and was made under other rules."""
@@ -50,23 +55,38 @@ class Table:
         if stored != self._rules:
             raise RulesChangedError(f"table {self.location} was made under other rules: {stored}")
 
-    def read(self) -> DataFrame:
-        """The current rows. The result goes on showing this version when a later one is published."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. The result goes on showing this version when a later one is published.
+
+        Args:
+            keys: Read only the rows with these keys. They are picked out at the scan, before upserts
+                are applied, so a few keys never cause the whole table to be shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else _join_on_key(rows, keys, keys.columns, "left_semi")
+
         version = self.versions.published()
-        schema, key = StructType.fromJson(version.facts["schema"]), version.facts.get("key")
+        schema, key = _schema(version), version.facts.get("key")
         if version.facts["csv"]:
-            return read_csv(self.spark, self.versions.path_of(version.folders[0]), schema, multiline=True)
+            return wanted(read_csv(self.spark, self.versions.path_of(version.folders[0]), schema, multiline=True))
         if not key:
-            return self._scan(version.folders, schema)
+            return wanted(self._scan(version.folders, schema))
 
         base, *upserts = version.folders
-        changes = self._scan(upserts, StructType(list(schema)).add("_version", "long").add("_gone", "boolean"))
-        untouched = join_on_key(self._scan([base], schema), changes, key, "left_anti")
+        changes = wanted(self._scan(upserts, _schema(version).add("_version", "long").add("_gone", "boolean")))
+        untouched = _join_on_key(wanted(self._scan([base], schema)), changes, key, "left_anti")
         if len(upserts) > 1:
             changes = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
             changes = changes.where(F.col("_version") == F.col("_newest"))
         return untouched.unionByName(changes.where(~F.col("_gone")).select(schema.names))
 
+    def written_since(self, progress: int) -> DataFrame:
+        """The rows appended after the given progress, and any older ones that were compacted along with them."""
+        version = self.versions.published()
+        written = zip(version.folders, version.facts["progress_by_folder"])
+        return self._scan([folder for folder, reached in written if reached > progress], _schema(version))
+
     def write(
         self,
         rows: DataFrame,
@@ -85,7 +105,7 @@ class Table:
             write_csv(rows, self.versions.path_of(folder))
         else:
             rows.write.partitionBy(*partition_by).parquet(self.versions.path_of(folder))
-        facts = {"csv": csv, "schema": rows.schema.jsonValue(), "rules": self._rules, "progress": progress}
+        facts = {"csv": csv, "schema": rows.schema.jsonValue(), "rules": self._rules, "progress_by_folder": [progress]}
         self.versions.publish(before, [folder], facts)
         return self.read()
 
@@ -98,7 +118,7 @@ class Table:
         self._require_fit(before, rows, key=None)
         folder = self._write_folder(before, rows)
         if not self._scan([folder], rows.schema).isEmpty():
-            self._add_folder(before, folder, {"progress": progress})
+            self._add_folder(before, folder, progress, key=None)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], *, delete: DataFrame | None = None, progress: int = 0
@@ -116,13 +136,14 @@ class Table:
         if delete is not None:
             change = change.unionByName(delete.select(*key, F.lit(True).alias("_gone")), allowMissingColumns=True)
         folder = self._write_folder(before, change.withColumn("_version", F.lit(before.number + 1).cast("long")))
-        self._add_folder(before, folder, {"progress": progress, "key": list(key)})
+        self._add_folder(before, folder, progress, list(key))
 
     def compact(self) -> None:
         """Rewrite the table as one folder of plain Parquet files."""
         before = self.versions.published()
         if len(before.folders) > 1:
-            self.versions.publish(before, [self._write_folder(before, self.read())], {**before.facts, "key": None})
+            facts = {**before.facts, "key": None, "progress_by_folder": [self.progress()]}
+            self.versions.publish(before, [self._write_folder(before, self.read())], facts)
 
     def drop(self) -> None:
         self.versions.drop()
@@ -132,8 +153,7 @@ class Table:
 
     def _require_fit(self, before: Version, rows: DataFrame, key: list[str] | None) -> None:
         self.require_same_rules()
-        stored = StructType.fromJson(before.facts["schema"])
-        if before.facts["csv"] or rows.schema.simpleString() != stored.simpleString():
+        if before.facts["csv"] or rows.schema.simpleString() != _schema(before).simpleString():
             raise ValueError(f"rows of {rows.schema.simpleString()} cannot be added to table {self.location}")
         if len(before.folders) > 1 and before.facts.get("key") != key:
             raise ValueError(f"table {self.location} is updated by key {before.facts.get('key')}, not by {key}")
@@ -143,7 +163,8 @@ class Table:
         rows.write.parquet(self.versions.path_of(folder))
         return folder
 
-    def _add_folder(self, before: Version, folder: str, facts: dict) -> None:
-        self.versions.publish(before, [*before.folders, folder], {**before.facts, **facts})
+    def _add_folder(self, before: Version, folder: str, progress: int, key: list[str] | None) -> None:
+        facts = {**before.facts, "key": key, "progress_by_folder": [*before.facts["progress_by_folder"], progress]}
+        self.versions.publish(before, [*before.folders, folder], facts)
         if len(before.folders) >= MAX_FOLDERS:
             self.compact()
