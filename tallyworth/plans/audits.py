@@ -9,81 +9,134 @@ from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_LINES, ORDER_DAYS, S
 
 
 def dump_load_report(spark: SparkSession, data_dir: str, *, dump_path: str | None = None) -> DataFrame:
-    """Give each CSV file of the dump its load verdict and control totals."""
+    """Give each CSV file of the dump its load verdict and control totals.
+
+    One row per file. The totals cover its good records even if it is refused, so they show what mending it
+    would bring.
+    """
     return loading.load_report(read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)))
 
 
 def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the raw table: nulls, distinct values, padding, lengths and ranges."""
+    """Profile each column of the raw table: nulls, distinct values, padding, lengths and ranges.
+
+    One row per column. Compared between loads, it shows when an export has changed its habits.
+    """
     return quality.column_profile(INVOICE_LINES.read(spark, data_dir))
 
 
 def invoice_date_audit(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show the layouts of the date text, to expose dates that are lost or misread."""
+    """Show the layouts of the date text, to expose dates that are lost or misread.
+
+    One row per layout. A four-digit year, for example, is cut to '20' and shows up as lines in the future.
+    """
     return quality.date_audit(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def repeated_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far exact copies of lines, which cleaning keeps, inflate each customer's value."""
+    """Measure how far exact copies of lines, which cleaning keeps, inflate each customer's value.
+
+    One row per customer with a repeated line. Guests count as one customer.
+    """
     return quality.repeated_lines(INVOICE_LINES.read(spark, data_dir))
 
 
 def split_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers whose history is split over ids that differ only by blanks or a trailing '.0'."""
+    """Find customers whose history is split over ids that differ only by blanks or a trailing '.0'.
+
+    One row per such id. The ids of one customer share a ``plain_id``, to which they could be corrected at the
+    source.
+    """
     return quality.split_ids(INVOICE_LINES.read(spark, data_dir))
 
 
 def heavy_accounts_and_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers and products with a thousandth of all lines or more, which would dominate a model."""
+    """Find the customers and products with a thousandth of all lines or more, which would dominate a model.
+
+    One row per such customer or product.
+    """
     return estimates.heavy_keys(INVOICE_LINES.read(spark, data_dir))
 
 
 def customer_eligibility(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show whether each customer is a repeat buyer and is active, and why."""
+    """Show whether each customer is a repeat buyer and is active, and why.
+
+    One row per customer. Cleaning keeps exactly those with both ``is_repeat`` and ``is_active``.
+    """
     return cleaning.customer_eligibility(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer days that the sign rule removes, with the reason."""
+    """List the customer days that the sign rule removes, with the reason.
+
+    One row per such customer and day. Customers whom cleaning would remove anyway are included.
+    """
     return cleaning.dropped_orders(INVOICE_LINES.read(spark, data_dir))
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Account for every raw line and its money by month: kept, or removed by which rule."""
+    """Account for every raw line and its money by month: kept, or removed by which rule.
+
+    One row per month and fate. Lines and money add up to the raw table, so the cleaned table can be squared
+    with the books.
+    """
     return cleaning.reconciliation(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show what would survive cleaning under other thresholds for activity and repeat buying."""
+    """Show what would survive cleaning under other thresholds for activity and repeat buying.
+
+    One row per pair of thresholds.
+    """
     return cleaning.threshold_sensitivity(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def excluded_customers(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the cleaned customers who get no training row, with the reason and the value left out."""
+    """List the cleaned customers who get no training row, with the reason and the value left out.
+
+    One row per such customer. Together with the training table they are all cleaned customers.
+    """
     return features.excluded_customers(ORDER_DAYS.read(spark, data_dir), rules)
 
 
 def approx_clip_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantiles of order and customer totals, from which limits and caps are chosen."""
+    """Estimate the quantiles of order and customer totals, from which limits and caps are chosen.
+
+    One row per measure and quantile. An estimate is off by at most 0.02% of the rows.
+    """
     return estimates.clip_limits(ORDER_DAYS.read(spark, data_dir))
 
 
 def feature_statistics(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Describe the distribution of each column of the training table."""
+    """Describe the distribution of each column of the training table.
+
+    One row per column. The quantiles are exact and are values that occur.
+    """
     return statistics.feature_statistics(features.customer_features(ORDER_DAYS.read(spark, data_dir), rules))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Correlate the inputs with each other and with the label, to find redundancy and leaks."""
+    """Correlate the inputs with each other and with the label, to find redundancy and leaks.
+
+    One row per pair of columns. Where the rank correlation far exceeds the linear one, a few outliers hide a
+    relation.
+    """
     return statistics.feature_correlations(features.customer_features(ORDER_DAYS.read(spark, data_dir), rules))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measure how far each input of the rows to be scored has drifted from the training rows."""
+    """Measure how far each input of the rows to be scored has drifted from the training rows.
+
+    One row per model input. By custom a ``psi`` above 0.25 is a reason to retrain.
+    """
     training = features.customer_features(ORDER_DAYS.read(spark, data_dir), rules)
     return statistics.feature_drift(training, SCORING_REQUESTS.read(spark, data_dir))
 
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List each breach, by a row to be scored, of a rule that training rows obey."""
+    """List each breach, by a row to be scored, of a rule that training rows obey.
+
+    One row per request and broken rule. Scoring rejects only missing inputs; the other breaches get a
+    prediction that deserves little trust.
+    """
     return quality.request_breaches(SCORING_REQUESTS.read(spark, data_dir), rules)

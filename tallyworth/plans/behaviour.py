@@ -22,7 +22,10 @@ def _histories(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 def fit_purchase_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit the BG/NBD model of repeat buying and dropping out, and store its parameters."""
+    """Fit the BG/NBD model of repeat buying and dropping out, and store its parameters.
+
+    One row per fit. There is none if nobody has bought twice by the cutoff.
+    """
     fitted = buying.fit_table(spark, PurchaseModel, buying.fit_purchases(_histories(spark, data_dir, rules)))
     return Table(spark, f"{output_folder(spark, out_dir)}/purchase_model").write(fitted, refresh=True)
 
@@ -30,7 +33,10 @@ def fit_purchase_model(
 def fit_spend_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit the gamma-gamma model of spend per purchase, and store its parameters."""
+    """Fit the gamma-gamma model of spend per purchase, and store its parameters.
+
+    One row per fit. There is none unless the repeat buyers differ in their mean spend.
+    """
     fitted = buying.fit_table(spark, SpendModel, buying.fit_spend(_histories(spark, data_dir, rules)))
     return Table(spark, f"{output_folder(spark, out_dir)}/spend_model").write(fitted, refresh=True)
 
@@ -43,7 +49,10 @@ def expected_customer_value(
     purchases: PurchaseModel = PurchaseModel(),
     spend: SpendModel = SpendModel(),
 ) -> DataFrame:
-    """Forecast each buyer's chance of being alive, purchases and value after the cutoff, from given parameters."""
+    """Forecast each buyer's chance of being alive, purchases and value after the cutoff, from given parameters.
+
+    One row per buyer. The forecast runs from the cutoff to the as-of day.
+    """
     forecasts = buying.with_forecast(_histories(spark, data_dir, rules), purchases, spend, rules.horizon_days)
     return forecasts.select(*FORECAST_COLUMNS)
 
@@ -51,7 +60,10 @@ def expected_customer_value(
 def fitted_customer_value(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, days: int = 365
 ) -> DataFrame:
-    """Fit both buying models to everything up to the as-of day, and forecast each buyer's next year with them."""
+    """Fit both buying models to everything up to the as-of day, and forecast each buyer's next year with them.
+
+    One row per buyer. There are none if too few have bought again to fit the models.
+    """
     histories = _histories(spark, data_dir, replace(rules, cutoff=rules.as_of))
     return buying.with_fitted_forecast(histories, days).select(*FORECAST_COLUMNS)
 
@@ -64,31 +76,50 @@ def forecast_calibration(
     purchases: PurchaseModel = PurchaseModel(),
     spend: SpendModel = SpendModel(),
 ) -> DataFrame:
-    """Compare the forecast from given parameters with what customers really bought after the cutoff."""
+    """Compare the forecast from given parameters with what customers really bought after the cutoff.
+
+    One row per number of earlier repeat purchases. It shows for which buyers the forecast runs high or low.
+    """
     forecasts = buying.with_forecast(_histories(spark, data_dir, rules), purchases, spend, rules.horizon_days)
     return buying.calibration(forecasts)
 
 
 def future_value_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Learn what each buyer spends after the cutoff, with a label that leaves out the past."""
+    """Learn what each buyer spends after the cutoff, with a label that leaves out the past.
+
+    One row per buyer. A fifth of them have the ``split`` 'test' and were not learnt from.
+    """
     return outlook.future_values(_histories(spark, data_dir, rules), rules)
 
 
 def lapse_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Learn the chance that a buyer makes no purchase between the cutoff and the as-of day."""
+    """Learn the chance that a buyer makes no purchase between the cutoff and the as-of day.
+
+    One row per buyer. A fifth of them have the ``split`` 'test' and were not learnt from.
+    """
     return outlook.lapse_chances(_histories(spark, data_dir, rules), rules)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customers into six segments by how often, how much and how long they buy."""
+    """Group the customers into six segments by how often, how much and how long they buy.
+
+    One row per customer with a dated order. The same orders always give the same segments.
+    """
     return clusters.customer_clusters(ORDER_DAYS.read(spark, data_dir))
 
 
 def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every customer the five others who buy most alike."""
+    """Find for every customer the five others who buy most alike.
+
+    One row per customer and neighbour. Neighbours serve as comparables when a predicted value is in doubt.
+    """
     return lookalikes.lookalikes(ORDER_DAYS.read(spark, data_dir))
 
 
 def bootstrap_mean_value(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put a 95% confidence interval on the mean customer value of each quarterly cohort."""
+    """Put a 95% confidence interval on the mean customer value of each quarterly cohort.
+
+    One row per cohort. A few large customers move a mean a lot; the interval shows whether two cohorts really
+    differ.
+    """
     return bootstrap.mean_value_intervals(ORDER_DAYS.read(spark, data_dir), rules)

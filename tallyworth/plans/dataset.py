@@ -21,15 +21,18 @@ FILES_IN_MESSAGE = 20
 
 
 class Dataset:
-    """The tables in one folder. Each step writes its table and returns the rows as stored."""
+    """The tables data_source, data_cleaned and features_n_target in one folder.
+
+    Each step writes its table and returns the rows as stored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, rules: Rules = DEFAULT_RULES) -> None:
         self.spark, self.rules = spark, rules
         self.folder = output_folder(spark, folder)
-        self.source = Table(spark, f"{self.folder}/data_source")
+        self.source = Table(spark, f"{self.folder}/{INVOICE_LINES.stored_as}")
         self.refused = Table(spark, f"{self.folder}/refused_files")
         self.quarantine = Table(spark, f"{self.folder}/quarantine")
-        self.cleaned = Table(spark, f"{self.folder}/data_cleaned", rules)
+        self.cleaned = Table(spark, f"{self.folder}/{ORDER_DAYS.stored_as}", rules)
         self.features = Table(spark, f"{self.folder}/features_n_target", rules)
 
     def drop(self) -> None:
@@ -78,14 +81,22 @@ def load_invoice_dump(
     out_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load the CSV dump into table data_source; a file with any bad record loads nothing."""
+    """Load the CSV dump into table data_source; a file with any bad record loads nothing.
+
+    One row per loaded record. Half a file would give its customers wrong totals, so table refused_files names
+    the files to be mended. A rerun replaces the table.
+    """
     return Dataset(spark, out_dir).load(read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)), strict=strict)
 
 
 def quarantine_dump_records(
     spark: SparkSession, data_dir: str, *, dump_path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the good records of every file, and return the bad ones as put in quarantine to be mended."""
+    """Load the good records of every file, and return the bad ones as put in quarantine to be mended.
+
+    One row per bad record. It is kept as it came, with the first thing wrong with it: its 'fields', its
+    'quantity' or its 'unitprice'.
+    """
     dump, dataset = read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)), Dataset(spark, out_dir)
     dataset.source.write(loading.good_records(dump).drop("record_id"), refresh=True)
     return dataset.quarantine.write(loading.bad_records(dump), refresh=True)
@@ -96,6 +107,8 @@ def typed_invoice_lines(
 ) -> DataFrame:
     """Stage the raw lines with real dates and values, divided by month, so that later jobs can read by date.
 
+    One row per invoice line. Lines without a readable date stay, in a partition of their own.
+
     Late bookings put a few lines of many months into every input file. Rebalancing gathers them into
     files of a good size, and splits a busy month over as many tasks as it needs.
     """
@@ -114,7 +127,11 @@ def clean_orders(
     refresh: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Write table data_cleaned: the daily orders of active repeat buyers, without those of mixed sign."""
+    """Write table data_cleaned: the daily orders of active repeat buyers, without those of mixed sign.
+
+    One row per kept customer and day. One-time and long-gone buyers say little about future value, and a day
+    that is up in units but down in money is neither a purchase nor a return.
+    """
     return Dataset(spark, out_dir, rules).clean(INVOICE_LINES.read(spark, data_dir), refresh=refresh, strict=strict)
 
 
@@ -126,7 +143,11 @@ def customer_features(
     out_dir: str | None = None,
     refresh: bool = False,
 ) -> DataFrame:
-    """Write table features_n_target from cleaned orders: each customer's features and value target."""
+    """Write table features_n_target from cleaned orders: each customer's features and value target.
+
+    One row per customer fit for training. It holds the 13 model inputs as of the cutoff, and the target both
+    plain and capped.
+    """
     return Dataset(spark, out_dir, rules).derive_features(ORDER_DAYS.read(spark, data_dir), refresh=refresh)
 
 
@@ -138,7 +159,11 @@ def features_from_invoices(
     out_dir: str | None = None,
     refresh: bool = False,
 ) -> DataFrame:
-    """Write table features_n_target straight from the raw lines; the features add no shuffle to cleaning."""
+    """Write table features_n_target straight from the raw lines; the features add no shuffle to cleaning.
+
+    One row per customer fit for training. The same rules govern both steps, so their cutoffs cannot drift
+    apart.
+    """
     cleaned = cleaning.clean_orders(INVOICE_LINES.read(spark, data_dir), rules)
     return Dataset(spark, out_dir, rules).derive_features(cleaned, refresh=refresh)
 
@@ -152,5 +177,9 @@ def refresh_dataset(
     out_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Rebuild all three tables from the CSV dump and return the training table."""
+    """Rebuild all three tables from the CSV dump and return the training table.
+
+    One row per customer fit for training. Nothing of the earlier tables survives, so the job can be run again
+    after any failure.
+    """
     return Dataset(spark, out_dir, rules).rebuild(dump_path or INVOICE_DUMP.path(data_dir), strict=strict)

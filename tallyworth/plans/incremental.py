@@ -88,10 +88,10 @@ class TrainingTable:
         self.journal = FeedJournal(spark, folder)
 
     def build(self, lines: DataFrame) -> None:
-        """Write the totals and the table from the raw lines, as far as that has not been done."""
+        """Start from the raw lines, unless a feed has been applied. A table that a batch job wrote is taken over."""
         self.table.require_same_rules()
-        if not self.booked.exists():
-            self.booked.write(spelling_totals(identified(lines)))
+        if self.table.progress() == 0:
+            self.booked.write(spelling_totals(identified(lines)), refresh=True)
         if not self.table.exists():
             self.table.write(self._features(self.booked.read()))
 
@@ -123,7 +123,11 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_feed_into_orders(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Merge new, late and redelivered lines into the stored daily orders, and return the merged table."""
+    """Merge new, late and redelivered lines into the stored daily orders, and return the merged table.
+
+    One row per customer and day. No customer or day is filtered out, and ``change`` says what the feed did to
+    it.
+    """
     orders = DailyOrders(spark, output_folder(spark, out_dir))
     orders.build(INVOICE_LINES.read(spark, data_dir))
     orders.apply(INVOICE_FEED.read(spark, data_dir))
@@ -133,7 +137,11 @@ def merge_feed_into_orders(spark: SparkSession, data_dir: str, *, out_dir: str |
 def refresh_features_from_feed(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored training table up to date with the feed, and return what changed."""
+    """Bring the stored training table up to date with the feed, and return what changed.
+
+    One row per customer whose features changed. A late line can also admit or remove a customer, so ``change``
+    is 'inserted', 'updated' or 'deleted'.
+    """
     training = TrainingTable(spark, output_folder(spark, out_dir), rules)
     training.build(INVOICE_LINES.read(spark, data_dir))
     change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")

@@ -13,29 +13,46 @@ FIRST_REPORTED_DAY = date(2009, 6, 1)
 
 
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll all invoice lines up to one order per customer and day, before anything is filtered out."""
+    """Roll all invoice lines up to one order per customer and day, before anything is filtered out.
+
+    One row per customer and day. Guests share one null customer, and unreadable dates one null day.
+    """
     return orders.daily_orders(INVOICE_LINES.read(spark, data_dir))
 
 
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each return to the customer's latest purchase of the product, if there is one."""
+    """Trace each return to the customer's latest purchase of the product, if there is one.
+
+    One row per customer, product and day with a return. A return without a purchase points to a missing
+    invoice, a split id or abuse.
+    """
     return orders.match_returns(INVOICE_LINES.read(spark, data_dir))
 
 
 def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each cleaned order in its customer's history."""
+    """Place each cleaned order in its customer's history.
+
+    One row per dated order. It has the order's number, the gap before it and the customer's running total.
+    """
     return features.order_sequence(ORDER_DAYS.read(spark, data_dir))
 
 
 def customer_targets(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give every customer's value target and show how much of it was known at the cutoff."""
+    """Give every customer's value target and show how much of it was known at the cutoff.
+
+    One row per customer. Those whom the training table leaves out are included.
+    """
     return features.customer_targets(ORDER_DAYS.read(spark, data_dir), rules)
 
 
 def feature_snapshots(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, months: int = 20
 ) -> DataFrame:
-    """Build the core features at monthly cutoffs up to the current one, each with the value that followed."""
+    """Build the core features at monthly cutoffs up to the current one, each with the value that followed.
+
+    One row per cutoff and customer known by then. Only ``future_value`` depends on later orders, so a model
+    trained on these rows cannot cheat.
+    """
     cutoffs = [months_before(rules.cutoff, month) for month in range(months)]
     return features.feature_snapshots(ORDER_DAYS.read(spark, data_dir), cutoffs, rules)
 
@@ -43,68 +60,115 @@ def feature_snapshots(
 def run_rate_backtest(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, quarters: int = 5
 ) -> DataFrame:
-    """Backtest two naive value forecasts at quarterly cutoffs, as the baselines that a model has to beat."""
+    """Backtest two naive value forecasts at quarterly cutoffs, as the baselines that a model has to beat.
+
+    One row per cutoff and method.
+    """
     cutoffs = [months_before(rules.cutoff, 3 * quarter) for quarter in range(quarters)]
     return features.run_rate_backtest(ORDER_DAYS.read(spark, data_dir), cutoffs, rules)
 
 
 def rfm_measures(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Summarise every buyer at the cutoff, with their later purchases beside it."""
+    """Summarise every buyer at the cutoff, with their later purchases beside it.
+
+    One row per buyer. Unlike the training table it keeps lapsed and one-time buyers, without whom a model of
+    dropping out has nothing to learn from.
+    """
     return retention.rfm_measures(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and money."""
+    """Score every buyer from 1 to 5 on recency, frequency and money.
+
+    One row per buyer. The three scores form a ``segment`` such as '534', by which campaigns pick their
+    audience.
+    """
     return segments.rfm_segments(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def value_tier_migration(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show how customers move between value tiers from one year to the next."""
+    """Show how customers move between value tiers from one year to the next.
+
+    One row per tier before and tier after. Tier 0 bought nothing, so it marks the new and the lost customers.
+    """
     return segments.tier_migration(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which share of all value comes from the top 1%, 2% and so on of the customers."""
+    """Show which share of all value comes from the top 1%, 2% and so on of the customers.
+
+    One row per percent of the customers. The share can pass 1 before the customers with net returns bring it
+    back.
+    """
     return segments.value_concentration(INVOICE_LINES.read(spark, data_dir))
 
 
 def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the ten most valuable customers of each country."""
+    """Name the ten most valuable customers of each country.
+
+    One row per country and rank. Case and outer blanks of a country's name do not matter.
+    """
     return segments.top_customers(INVOICE_LINES.read(spark, data_dir))
 
 
 def country_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report customers, sales, returns and guest revenue by country and month, with subtotals."""
+    """Report customers, sales, returns and guest revenue by country and month, with subtotals.
+
+    One row per country and month, and per total. ``grouping_level`` tells a subtotal from an unknown country or
+    month.
+    """
     return segments.country_rollup(INVOICE_LINES.read(spark, data_dir))
 
 
 def cohort_value_curves(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Follow each monthly cohort of new customers: who buys again, and how value per head builds up."""
+    """Follow each monthly cohort of new customers: who buys again, and how value per head builds up.
+
+    One row per cohort and month. The curves show how long a new customer takes to repay what it cost to win
+    them.
+    """
     return retention.cohort_curves(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def active_base_by_day(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, first_day: date = FIRST_REPORTED_DAY
 ) -> DataFrame:
-    """Track the number of active customers day by day, with those gained and lost."""
+    """Track the number of active customers day by day, with those gained and lost.
+
+    One row per day. A customer is active by the same rule that cleaning applies on the as-of day.
+    """
     return retention.active_base(INVOICE_LINES.read(spark, data_dir), first_day, rules)
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct customers per month, over twelve months and to date."""
+    """Estimate distinct customers per month, over twelve months and to date.
+
+    One row per month with a line. Estimates are typically within 1%.
+    """
     return estimates.monthly_buyers(INVOICE_LINES.read(spark, data_dir))
 
 
 def repurchase_survival(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Estimate how long new customers take to buy again, allowing for those who have not done so yet."""
+    """Estimate how long new customers take to buy again, allowing for those who have not done so yet.
+
+    One row per waiting time in days. ``survival`` is the share of new customers who have not bought again by
+    then.
+    """
     return retention.repurchase_survival(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def recency_frequency_grid(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show who came back after the cutoff, by how often and how lately they had bought."""
+    """Show who came back after the cutoff, by how often and how lately they had bought.
+
+    One row per band of frequency and of idle time. It shows from when on a quiet customer should be thought
+    lost.
+    """
     return retention.recency_frequency_grid(INVOICE_LINES.read(spark, data_dir), rules)
 
 
 def recency_state_values(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give the discounted lifetime value of a customer by the months since their last purchase."""
+    """Give the discounted lifetime value of a customer by the months since their last purchase.
+
+    One row per number of idle months. The drop from one row to the next is what it is worth to win a purchase
+    now.
+    """
     return retention.recency_state_values(INVOICE_LINES.read(spark, data_dir), rules)

@@ -30,7 +30,10 @@ def score_files(
 ) -> DataFrame:
     """Score the requests at a path and replace the CSV table of predictions in the output folder."""
     answers = model.score(read_requests(spark, requests_path, multiline=multiline))
-    return _predictions(spark, out_dir).write(answers, refresh=True, csv=True)
+    table = _predictions(spark, out_dir)
+    written = table.write(answers, refresh=True, csv=True)
+    log.info("the predictions are in %s", *table.versions.current_paths())
+    return written
 
 
 def run_everything(
@@ -72,7 +75,11 @@ def lifetime_value_run(
     multiline: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Load the dump, clean it, build features, train the value model and score the requests."""
+    """Load the dump, clean it, build features, train the value model and score the requests.
+
+    One row per request. Each carries the number of ``feature_rows`` behind the model; without any, the run
+    fails.
+    """
     inputs = dump_path or INVOICE_DUMP.path(data_dir), requests_path or SCORING_REQUESTS.path(data_dir)
     return run_everything(spark, *inputs, out_dir, rules=rules, multiline=multiline, strict=strict)
 
@@ -86,7 +93,11 @@ def batch_score_requests(
     out_dir: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Score CSV files of requests, or else the data folder's own, with the saved value model."""
+    """Score CSV files of requests, or else the data folder's own, with the saved value model.
+
+    One row per request. A request with a missing or non-finite input is 'rejected' rather than guessed at. The
+    answers replace the CSV table predictions.
+    """
     folder = output_folder(spark, out_dir)
     model = saved_model(spark, data_dir, folder, rules)
     return score_files(spark, model, requests_path or SCORING_REQUESTS.path(data_dir), folder, multiline=multiline)
@@ -95,7 +106,10 @@ def batch_score_requests(
 def score_customers(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict the value of the shop's own customers as they stand on the as-of day, and how much of it is to come."""
+    """Predict the value of the shop's own customers as they stand on the as-of day, and how much of it is to come.
+
+    One row per customer that the model is fit for. The result is stored as table customer_scores.
+    """
     folder = output_folder(spark, out_dir)
     customers = scoring_rows(ORDER_DAYS.read(spark, data_dir), rules)
     to_come = F.greatest(F.col("prediction") - F.col("monetary_dnn"), F.lit(0.0))
@@ -110,7 +124,11 @@ def score_customers(
 def export_scoring_rows(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the CSV files to be scored: each customer's model inputs on the as-of day."""
+    """Write the CSV files to be scored: each customer's model inputs on the as-of day.
+
+    One row per customer that the model is fit for. The features are made by the same code as for training, so
+    the two cannot disagree.
+    """
     rows = scoring_rows(ORDER_DAYS.read(spark, data_dir), rules)
     return Table(spark, f"{output_folder(spark, out_dir)}/scoring_rows").write(rows, refresh=True, csv=True)
 
@@ -118,6 +136,10 @@ def export_scoring_rows(
 def explain_predictions(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the saved model's prediction for each request into the contribution of each input."""
+    """Split the saved model's prediction for each request into the contribution of each input.
+
+    One row per scorable request and input. A request's contributions lead from the ``baseline``, the value of
+    an average customer, to its prediction.
+    """
     model = saved_model(spark, data_dir, output_folder(spark, out_dir), rules)
     return contributions(model, SCORING_REQUESTS.read(spark, data_dir))

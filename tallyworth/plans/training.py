@@ -53,7 +53,11 @@ def _save_if_trained(spark: SparkSession, model: ValueModel, folder: str) -> Non
 def train_value_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the value model, store its errors on held-out customers and return all its predictions."""
+    """Train and save the value model, store its errors on held-out customers and return all its predictions.
+
+    One row per training customer. A fifth of them have the ``split`` 'test' and were not learnt from; table
+    model_errors holds the errors on those.
+    """
     folder = output_folder(spark, out_dir)
     customers = with_split(_features(spark, data_dir, rules))
     model = fit_value_model(training(customers), rules)
@@ -67,7 +71,11 @@ def train_value_model(
 def select_value_model(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Try several kinds of value model, store their ranking on held-out customers and save the best."""
+    """Try several kinds of value model, store their ranking on held-out customers and save the best.
+
+    One row per candidate and held-out customer. The candidate with the lowest mean absolute error is
+    ``chosen``; table model_ranking compares them all.
+    """
     folder = output_folder(spark, out_dir)
     customers = with_split(_features(spark, data_dir, rules))
     models = fit_candidates(training(customers), rules)
@@ -84,8 +92,10 @@ def retrain_and_promote_model(
 ) -> DataFrame:
     """Apply the feed, train a challenger, and let it replace the saved champion only if it errs less.
 
+    One row per model. ``serving`` marks the one that is saved afterwards.
+
     Both are judged on the held-out customers of the updated table. If no model is saved yet, the
-    champion is trained on the table as it was before the feed. The result has one row for each.
+    champion is trained on the table as it was before the feed.
     """
     folder = output_folder(spark, out_dir)
     stored, location = TrainingTable(spark, folder, rules), model_location(folder)
@@ -113,7 +123,11 @@ def retrain_and_promote_model(
 
 
 def value_intervals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give each customer's predicted value an 80% prediction interval."""
+    """Give each customer's predicted value an 80% prediction interval.
+
+    One row per training customer. Held-out customers shape neither the model nor the bounds, so their rows show
+    the true coverage.
+    """
     customers = with_split(_features(spark, data_dir, rules))
     model = fit_value_model(training(customers), rules)
     return insight.with_intervals(model, customers, training(customers)).select(
@@ -122,22 +136,36 @@ def value_intervals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
 
 
 def feature_importance(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rank the inputs of the value model by how much its accuracy on held-out customers depends on each."""
+    """Rank the inputs of the value model by how much its accuracy on held-out customers depends on each.
+
+    One row per model input. ``importance`` is its share of all the accuracy that is lost by shuffling inputs
+    one at a time.
+    """
     customers = with_split(_features(spark, data_dir, rules))
     return insight.permutation_importance(fit_value_model(training(customers), rules), held_out(customers))
 
 
 def value_model_lift(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show on held-out customers how much of the spend after the cutoff the model's favourites account for."""
+    """Show on held-out customers how much of the spend after the cutoff the model's favourites account for.
+
+    One row per tenth of the customers. It tells a campaign how much value it reaches by addressing only the
+    best tenths.
+    """
     customers = with_split(_features(spark, data_dir, rules))
     return insight.lift(fit_value_model(training(customers), rules), held_out(customers))
 
 
 def linear_value_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Fit a readable linear model of customer value and give its weights."""
+    """Fit a readable linear model of customer value and give its weights.
+
+    One row per term. Inputs are standardised, so their weights can be compared with each other.
+    """
     return linear.linear_weights(_features(spark, data_dir, rules))
 
 
 def cross_validate_value_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measure on five folds how well the linear model predicts unseen customers under several penalties."""
+    """Measure on five folds how well the linear model predicts unseen customers under several penalties.
+
+    One row per fold and penalty. The spread between folds shows how far a single test split can be trusted.
+    """
     return linear.cross_validate(_features(spark, data_dir, rules))

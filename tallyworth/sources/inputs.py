@@ -1,4 +1,4 @@
-"""The Parquet inputs of a data folder, as batches or as streams."""
+"""The inputs of a data folder, as batches or as streams."""
 
 import re
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tallyworth.errors import JobError
 from tallyworth.sources import schemas
 from tallyworth.sources.files import Folder
+from tallyworth.sources.table import Table
 
 # A backlog is worked off in micro-batches of at most this much input.
 BATCH_BYTES = 64 * 1024**3
@@ -19,29 +20,49 @@ MAX_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Input:
-    """A table that lies in a data folder as ``<name>.parquet``, which may be one file or a folder of files."""
+    """A table that lies in a data folder as ``<name>.parquet``, which may be one file or a folder of files.
+
+    Where that is missing, the output of an earlier job takes its place, so an output folder is a data folder too.
+
+    Attributes:
+        stored_as: The table in which a batch job stores such rows.
+        streamed_as: The folder to which a streaming job appends such rows.
+    """
 
     name: str
     schema: StructType
+    stored_as: str | None = None
+    streamed_as: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        found = self._find(spark, data_dir, self.stored_as, self.streamed_as)
+        if found == self.stored_as:
+            return Table(spark, f"{data_dir}/{found}").read()
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{found}")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as they arrive."""
-        if not Folder(spark, str(data_dir)).has(f"{self.name}.parquet"):
-            raise JobError(f"there is no table {self.path(data_dir)}")
+        found = self._find(spark, data_dir, self.streamed_as)
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
+        if found == self.streamed_as:
+            return reader.parquet(f"{data_dir}/{found}")
         # A file stream refuses the path of a single file, but takes a pattern that matches it or a folder.
         literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
-        return reader.parquet(f"{literal_dir}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{literal_dir}/{{{found}}}")
+
+    def _find(self, spark: SparkSession, data_dir: str, *others: str | None) -> str:
+        folder = Folder(spark, str(data_dir))
+        for name in filter(None, [f"{self.name}.parquet", *others]):
+            if folder.has(name):
+                return name
+        raise JobError(f"there is no table {self.path(data_dir)}")
 
 
-INVOICE_LINES = Input("invoice_lines", schemas.INVOICE_LINES)
+INVOICE_LINES = Input("invoice_lines", schemas.INVOICE_LINES, stored_as="data_source", streamed_as="live_lines")
 INVOICE_DUMP = Input("invoice_dump", schemas.DUMP_RECORDS)
 INVOICE_FEED = Input("invoice_feed", schemas.FEED_MESSAGES)
-ORDER_DAYS = Input("order_days", schemas.ORDER_DAYS)
+ORDER_DAYS = Input("order_days", schemas.ORDER_DAYS, stored_as="data_cleaned")
 SCORING_REQUESTS = Input("scoring_requests", schemas.SCORING_REQUESTS)

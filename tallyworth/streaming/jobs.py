@@ -23,15 +23,21 @@ def _table(spark: SparkSession, out_dir: str | None, name: str, rules: Rules | N
 
 
 def stream_load_dump(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Append each good CSV record to the raw table as it arrives, and each bad one to quarantine."""
+    """Append each good CSV record to the raw table as it arrives, and each bad one to quarantine.
+
+    One row per good record. A stream never sees the end of a file, so a bad record costs only itself.
+    """
     folder, dump = output_folder(spark, out_dir), INVOICE_DUMP.stream(spark, data_dir)
-    good, raw_table = loading.good_records(dump), f"{folder}/live_lines"
+    good, raw_table = loading.good_records(dump), f"{folder}/{INVOICE_LINES.streamed_as}"
     work_off(spark, appending(good, raw_table), appending(loading.bad_records(dump), f"{folder}/live_quarantine"))
     return spark.read.schema(good.schema).parquet(raw_table)
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Keep daily order totals current from the invoice feed, counting each message once."""
+    """Keep daily order totals current from the invoice feed, counting each message once.
+
+    One row per customer and day.
+    """
     days = day_totals(customer_messages(INVOICE_FEED.stream(spark, data_dir))).select(*order_columns(), "line_count")
     return keep_aggregate(days, _table(spark, out_dir, "live_orders"), ["customer_id", "order_date"])
 
@@ -39,7 +45,10 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, *, out_dir: str | No
 def stream_feed_lateness(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the invoice feed hour by hour for repeated deliveries and late lines."""
+    """Watch the invoice feed hour by hour for repeated deliveries and late lines.
+
+    One row per UTC hour of sending. Where ``late_for_features`` is above 0, the training table is out of date.
+    """
     hours = feed_lateness(INVOICE_FEED.stream(spark, data_dir), rules)
     return keep_aggregate(hours, _table(spark, out_dir, "live_lateness", rules), ["hour_start"])
 
@@ -47,7 +56,10 @@ def stream_feed_lateness(
 def stream_customer_measures(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each customer's recency, frequency and money current as cleaned orders arrive in any order."""
+    """Keep each customer's recency, frequency and money current as cleaned orders arrive in any order.
+
+    One row per customer with a dated order. No cutoff applies, and a late order may turn out to be the first.
+    """
     measures = running_measures(ORDER_DAYS.stream(spark, data_dir), rules)
     return keep_aggregate(measures, _table(spark, out_dir, "live_measures", rules), ["customer_id"])
 
@@ -55,7 +67,10 @@ def stream_customer_measures(
 def stream_clean_orders(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the cleaned table current: customers enter with their whole history, and late lines may withdraw orders."""
+    """Keep the cleaned table current: customers enter with their whole history, and late lines may withdraw orders.
+
+    One row per kept customer and day. They are the rows that ``clean_orders`` would give for all lines so far.
+    """
     lines, table = INVOICE_LINES.stream(spark, data_dir), _table(spark, out_dir, "live_cleaned", rules)
     return keep_per_customer(lines, table, lambda totals: clean_totals(totals, rules))
 
@@ -63,7 +78,11 @@ def stream_clean_orders(
 def stream_activity_spells(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each customer's spells of activity current; a late line may join two of them."""
+    """Keep each customer's spells of activity current; a late line may join two of them.
+
+    One row per customer and spell. ``lapsed_on`` is the day on which the customer stopped counting as active,
+    if it has come.
+    """
     lines, table = INVOICE_LINES.stream(spark, data_dir), _table(spark, out_dir, "live_spells", rules)
     return keep_per_customer(lines, table, lambda totals: activity_spells(totals, rules))
 
@@ -71,7 +90,10 @@ def stream_activity_spells(
 def stream_score_requests(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the prediction for each customer's latest usable request, and set the unusable requests aside."""
+    """Keep the prediction for each customer's latest usable request, and set the unusable requests aside.
+
+    One row per customer with a usable request. The largest request id is the latest, whenever it arrives.
+    """
     folder, requests = output_folder(spark, out_dir), SCORING_REQUESTS.stream(spark, data_dir)
     is_usable = F.col("customer_id").isNotNull() & has_all_inputs()
     latest = (

@@ -71,6 +71,12 @@ def test_a_rebuild_after_a_stop_equals_a_first_one(spark, odd_dir, dump_path, tm
     assert sorted_rows(again.cleaned.read()) == sorted_rows(first.cleaned.read())
 
 
+def test_a_built_dataset_serves_as_the_data_folder_of_other_jobs(spark, odd_dir, tmp_path):
+    features = dataset.refresh_dataset(spark, odd_dir, out_dir=tmp_path)
+    assert_same_rows(dataset.features_from_invoices(spark, tmp_path), features)
+    assert_same_rows(dataset.customer_features(spark, tmp_path), features)
+
+
 @pytest.mark.parametrize("job", [dataset.clean_orders, dataset.customer_features])
 def test_a_table_is_replaced_only_on_request(spark, job, odd_dir, empty_dir, tmp_path):
     job(spark, odd_dir, out_dir=tmp_path)

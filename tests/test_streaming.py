@@ -9,6 +9,7 @@ from tallyworth import Rules
 from tallyworth.catalog import jobs
 from tallyworth.errors import JobError, RulesChangedError
 from tallyworth.models.value import ValueModel
+from tallyworth.operators.cleaning import clean_orders
 from tallyworth.plans.training import model_location
 from tallyworth.sources import inputs
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
@@ -21,7 +22,14 @@ from tallyworth.streaming.jobs import (
 )
 from tallyworth.streaming.sinks import STATE_SETTINGS
 from tests.odd_shop import odd_rows
-from tests.support import assert_matches_definition, history, stopped_before_publishing, to_pandas, write_input
+from tests.support import (
+    assert_matches_definition,
+    history,
+    sorted_rows,
+    stopped_before_publishing,
+    to_pandas,
+    write_input,
+)
 
 
 def in_three_parts(source):
@@ -60,6 +68,12 @@ def test_each_record_is_loaded_or_quarantined_once(spark, tmp_path):
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/live_quarantine"), tmp_path, "quarantine_dump_records")
 
 
+def test_the_loading_stream_feeds_the_cleaning_stream(spark, odd_dir, tmp_path):
+    loaded = stream_load_dump(spark, odd_dir, out_dir=tmp_path)
+    cleaned = sorted_rows(stream_clean_orders(spark, tmp_path, out_dir=tmp_path))
+    assert cleaned and cleaned == sorted_rows(clean_orders(loaded))
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(inputs, "BATCH_BYTES", 1)
     for part in in_three_parts(INVOICE_LINES):
