@@ -45,7 +45,12 @@ def monthly_buyers(lines: DataFrame) -> DataFrame:
 
 
 def clip_limits(orders: DataFrame, per_milles: Sequence[int] = CLIP_PER_MILLES) -> DataFrame:
-    """Estimated quantiles of order values, customer values and orders per customer. Each occurs in the data."""
+    """Estimated quantiles of order values, customer values and orders per customer. Each occurs in the data.
+
+    One task merges the sketches of all others. So orders are read by no more tasks than a shuffle has,
+    however many files they lie in.
+    """
+    readers = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [per_mille / 1000 for per_mille in per_milles]
 
     def sketched(rows: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def clip_limits(orders: DataFrame, per_milles: Sequence[int] = CLIP_PER_MILLES)
         .agg(from_cents(F.sum("cents")).alias("customer_value"), F.count("*").cast("double").alias("customer_orders"))
     )
     return (
-        sketched(orders.select("order_value"))
+        sketched(orders.select("order_value").coalesce(readers))
         .unionByName(sketched(customers.drop("customer_id")))
         .select("measure", "value_count", F.posexplode("estimates").alias("position", "estimate"))
         .select("measure", F.get(F.lit(list(per_milles)), "position").alias("per_mille"), "value_count", "estimate")

@@ -26,11 +26,17 @@ _STARTING = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only for that moment."""
-    missing = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are needed only for that moment.
+
+    Each shuffle partition gets a state store for good. Spark's default of 200 is far too many for one machine.
+    """
+    settings, context = dict(STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -42,7 +48,7 @@ def work_off(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run queries side by side until all input that is there now is done."""
     queries = []
     try:
-        with _STARTING, _state_on_disk(spark):
+        with _STARTING, _state_settings(spark):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

@@ -14,10 +14,10 @@ from tallyworth.operators import joins
 from tallyworth.operators.cleaning import clean_orders
 from tallyworth.operators.features import customer_features, scoring_rows
 from tallyworth.operators.feed import without_nearby_copies
-from tallyworth.operators.orders import customer_days, spelling_totals
+from tallyworth.operators.orders import customer_days, match_returns, spelling_totals
 from tallyworth.operators.statistics import mean_ranks
 from tallyworth.sources.inputs import INVOICE_LINES, ORDER_DAYS
-from tests.support import assert_matches_definition, to_pandas
+from tests.support import assert_matches_definition, line, to_pandas, write_input
 
 
 @pytest.fixture
@@ -120,6 +120,34 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, plan_of):
     assert "Broadcast" in few and "Broadcast" not in many
 
 
+@pytest.fixture
+def crowded(spark, tmp_path):
+    """A session to which kilobytes are large, and lines of which a third are one account's returns of one product."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.files.minPartitionNum", 4)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    for _ in range(4):
+        others = [line(str(number % 500), "02/05/11", 1, 1) for number in range(10_000)]
+        returns = [line("marketplace", "01/05/11", -1 - number, 1) for number in range(5000)]
+        write_input(tmp_path, INVOICE_LINES, others + returns)
+    return session, tmp_path
+
+
+def test_a_hot_key_is_split_where_keys_are_too_many_to_broadcast(crowded, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    returns = match_returns(INVOICE_LINES.read(*crowded))
+    assert [row.returned_qty for row in returns.collect()] == [4 * sum(range(5001))]
+    assert "SortMergeJoin(skew=true)" in plan_of(returns)
+
+
+def test_a_busy_month_is_written_by_several_tasks(crowded):
+    files = jobs()["typed_invoice_lines"](*crowded).inputFiles()
+    assert sum("order_month=2011-01-01" in name for name in files) > 1
+
+
 def test_common_and_rare_values_get_their_mean_ranks(spread_out):
     rows = spread_out.range(600).selectExpr("id", "greatest(id % 300, 100) AS crowded", "-id AS even")
     found = to_pandas(mean_ranks(rows, "id", ["crowded", "even"], max_common=10)).set_index("id").sort_index()
