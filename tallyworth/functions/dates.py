@@ -42,13 +42,13 @@ def parse_day(invoicedate: Column | str) -> Column:
     return F.coalesce(F.when(is_padded, _real_date(at(1, 2), at(4, 2), at(7, 2))), _real_date(*parts))
 
 
-def with_order_date(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``order_date``, parsed once per row from a day text.
+def with_order_date(rows: DataFrame, source: str) -> DataFrame:
+    """Add ``order_date``, parsed once per row from the named column: an invoice date or its ``day_text``.
 
     The date passes through a one-element array. Without that, Catalyst copies the parsing into every
     later filter on the date and pushes it below aggregations, where it runs for each invoice line.
     """
-    return rows.withColumn("order_date", F.explode(F.array(parse_day(text))))
+    return rows.withColumn("order_date", F.explode(F.array(parse_day(source))))
 
 
 def days_between(start: Column | str | date, end: Column | str | date) -> Column:

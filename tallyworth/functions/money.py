@@ -1,7 +1,7 @@
 """Exact money arithmetic.
 
 Sums of doubles depend on the order of the rows, and a day that nets to zero may come out as 1e-12 and
-pass for a purchase. So line values are decimals, order values are whole cents, and amounts become
+pass for a purchase. So sums of lines are decimals, order values are whole cents, and amounts become
 doubles only when they are published.
 """
 

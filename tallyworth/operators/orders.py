@@ -20,7 +20,7 @@ def identified(lines: DataFrame) -> DataFrame:
 
 def dated_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``customer_id`` and ``order_date`` added."""
-    return with_order_date(lines.withColumn("customer_id", F.col("customerid")), day_text("invoicedate"))
+    return with_order_date(lines.withColumn("customer_id", F.col("customerid")), "invoicedate")
 
 
 def has_bad_date() -> Column:
@@ -86,7 +86,7 @@ def customer_days(spellings: DataFrame) -> DataFrame:
     partitioned by customer, so windows and aggregations per customer need no further shuffle.
     """
     return (
-        with_order_date(spellings, F.col("day_text"))
+        with_order_date(spellings, "day_text")
         .repartition("customer_id")
         .groupBy("customer_id", "order_date")
         .agg(*added_totals(), F.count_if(F.col("value") > 0).alias("positive_spellings"))

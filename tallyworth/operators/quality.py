@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyworth.functions.dates import day_text, with_order_date
+from tallyworth.functions.dates import with_order_date
 from tallyworth.functions.money import or_zero, total, value_sum
 from tallyworth.functions.numbers import finite_or_null, is_finite
 from tallyworth.operators.orders import identified
@@ -52,7 +52,7 @@ def date_audit(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     texts = lines.groupBy("invoicedate", "customerid").agg(F.count("*").alias("lines"))
     day = F.col("order_date")
     return (
-        with_order_date(texts, day_text("invoicedate"))
+        with_order_date(texts, "invoicedate")
         .groupBy(F.translate("invoicedate", "012345678", "999999999").alias("shape"))
         .agg(
             F.sum("lines").alias("line_count"),

@@ -127,7 +127,7 @@ def active_base(lines: DataFrame, first_day: date, rules: Rules = DEFAULT_RULES)
         return F.coalesce(days_between(start, end) > reach, F.lit(True))
 
     turns = (
-        with_order_date(spellings, F.col("day_text"))
+        with_order_date(spellings, "day_text")
         .where(day <= rules.as_of)
         .select(
             F.when(out_of_reach(F.lag(day).over(by_date), day), day).alias("gained"),

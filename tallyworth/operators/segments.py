@@ -146,7 +146,7 @@ def country_rollup(lines: DataFrame) -> DataFrame:
     sums = F.sum("gross").alias("gross"), F.sum("returned").alias("returned")
     keys = ["grouping_level", "country", "order_month"]
     customers = (
-        with_order_date(days, F.col("day_text"))
+        with_order_date(days, "day_text")
         .select("customerid", _country(), month_start("order_date").alias("month"), "gross", "returned")
         .repartition("customerid")
         .select("customerid", F.inline(_rollup_levels(F.col("country"), F.col("month"))), "gross", "returned")
