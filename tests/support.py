@@ -110,14 +110,25 @@ def rank_correlation(first, second):
 
 
 @contextmanager
-def stopped_before_publishing(table_name):
-    """Expect the block to fail after it has written the files of a table, but before they become current."""
+def _stopped_at(table_name, *, published):
     publish = Versions.publish
 
-    def fail_on_table(versions, after, folders, facts):
-        if folders and versions.location.endswith(table_name):
+    def stop_at_table(versions, after, folders, facts):
+        stops = folders and versions.location.endswith(table_name)
+        if published or not stops:
+            publish(versions, after, folders, facts)
+        if stops:
             raise OSError("stopped for the test")
-        publish(versions, after, folders, facts)
 
-    with patch.object(Versions, "publish", fail_on_table), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(Versions, "publish", stop_at_table), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+def stopped_before_publishing(table_name):
+    """Expect the block to fail after it has written the files of a table, but before they become current."""
+    return _stopped_at(table_name, published=False)
+
+
+def stopped_after_publishing(table_name):
+    """Expect the block to fail as soon as a new version of a table has become current."""
+    return _stopped_at(table_name, published=True)

@@ -26,6 +26,7 @@ from tests.support import (
     assert_matches_definition,
     history,
     sorted_rows,
+    stopped_after_publishing,
     stopped_before_publishing,
     to_pandas,
     write_input,
@@ -48,13 +49,14 @@ def in_three_parts(source):
         ("stream_activity_spells", INVOICE_LINES, "live_spells/totals"),
     ],
 )
-def test_a_stream_resumes_after_a_stop(spark, tmp_path, name, source, table):
+def test_a_stream_resumes_after_stops(spark, tmp_path, name, source, table):
     job, (first, second, third) = jobs()[name], in_three_parts(source)
     write_input(tmp_path, source, first)
     job(spark, tmp_path, out_dir=tmp_path)
     write_input(tmp_path, source, second)
-    with stopped_before_publishing(table):
-        job(spark, tmp_path, out_dir=tmp_path)
+    for stopped in (stopped_before_publishing, stopped_after_publishing):
+        with stopped(table):
+            job(spark, tmp_path, out_dir=tmp_path)
     write_input(tmp_path, source, third)
     assert_matches_definition(job(spark, tmp_path, out_dir=tmp_path), tmp_path, name)
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
