@@ -140,7 +140,8 @@ def _parcels(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         parcels.append((origins["key"][0] % buckets, compress(settled.tobytes()), None))
         yield pa.record_batch(list(zip(*parcels)), _PARCEL)
 
-    return map_slices(texts, pack, "bucket long, places binary, words binary")
+    # In a fixed order, a task that is repeated cuts the same slices, and so settles and sends the same windows.
+    return map_slices(texts.sortWithinPartitions("id", "key"), pack, "bucket long, places binary, words binary")
 
 
 def _repeats_in_bucket(parcels: Iterator[pa.RecordBatch], width: int, fold_bytes: int) -> Iterator[np.ndarray]:
