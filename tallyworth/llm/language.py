@@ -4,7 +4,7 @@ A text is cut into consecutive segments, which the network reads side by side. I
 each language, and a document's probabilities are the mean over all its bytes.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworth.llm.documents import packed, text_function, text_of, unpacked, with_fields
 from tallyworth.llm.gru import PAD, Network
 from tallyworth.llm.learning import Adam, sample_per_label
-from tallyworth.llm.words import ranges, text_bytes
+from tallyworth.llm.words import as_lists, ranges, text_bytes
 
 UNDETERMINED = "und"
 
@@ -39,22 +39,36 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: Network
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text and language, the mean probability over all bytes."""
+    def _read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each lot of segments: their texts, which of their positions are bytes, and the network's output."""
         data, offsets = text_bytes(texts)
-        sizes = np.diff(offsets)
-        counts = -(-sizes // SEGMENT_BYTES)
+        counts = -(-np.diff(offsets) // SEGMENT_BYTES)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = offsets[owners] + ranges(0, counts) * SEGMENT_BYTES
-
-        totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), _READING_SEGMENTS):
             part = slice(first, first + _READING_SEGMENTS)
             symbols = _segments(data, starts[part], offsets[owners[part] + 1])
-            per_byte = self.network.probabilities(symbols)
-            per_byte *= (symbols != PAD).astype(per_byte.dtype)[:, None]
-            np.add.at(totals, owners[part], per_byte.sum(axis=0).T)
-        return totals / np.maximum(sizes, 1)[:, None]
+            yield owners[part], symbols != PAD, self.network.probabilities(symbols)
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """For each text and language, the mean probability over all bytes."""
+        totals = np.zeros((len(texts), len(self.languages)))
+        for owners, is_byte, per_byte in self._read(texts):
+            per_byte *= is_byte.astype(per_byte.dtype)[:, None]
+            np.add.at(totals, owners, per_byte.sum(axis=0).T)
+        return totals / np.maximum(pc.binary_length(texts).to_numpy(), 1)[:, None]
+
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """For each text, the runs of bytes that have one likeliest language."""
+        offsets = text_bytes(texts)[1]
+        labels = np.zeros(offsets[-1], np.int64)
+        if self.languages and len(labels):
+            labels = np.concatenate([output.argmax(axis=1).T[is_byte.T] for _, is_byte, output in self._read(texts)])
+        borders = np.union1d(np.flatnonzero(np.diff(labels)) + 1, offsets)
+        counts = np.diff(np.searchsorted(borders, offsets))
+        origins, names = np.repeat(offsets[:-1], counts), pa.array(self.languages or [UNDETERMINED])
+        runs = [borders[:-1] - origins, borders[1:] - origins, names.take(labels[borders[:-1]])]
+        return as_lists(counts, pa.StructArray.from_arrays(runs, ["start", "stop", "lang"]))
 
     def predict(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -119,6 +133,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _prediction(model))
 
 
+def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``spans``, which divide a text by language: ``start`` and ``stop`` in UTF-8 bytes, and ``lang``.
+
+    Null and empty texts have none.
+    """
+    spans = text_function(model.spans, "array<struct<start: long, stop: long, lang: string>>")
+    return docs.withColumn("spans", spans(text_of()))
+
+
 def keep_languages(
     docs: DataFrame, model: LanguageModel, *, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 
 from tallyworth.llm.gru import PAD, Network
 from tallyworth.llm.jobs import language_predictions
-from tallyworth.llm.language import identify_language, keep_languages, train_language_model
+from tallyworth.llm.language import identify_language, keep_languages, label_spans, train_language_model
 from tallyworth.sources.scratch import literal_frame
 from tests.llm.corpora import SYLLABLES, corpus, held_out_with, prose, records, values
 
@@ -38,6 +38,14 @@ def test_the_whole_text_decides(spark, model):
     assert found[2]["score"] == pytest.approx(len(prose(503, 5000, "cc")) / len(texts[2]), abs=0.05)
 
 
+def test_every_byte_is_labelled(spark, model):
+    first, second = prose(510, 50, "bb"), prose(511, 50, "cc")
+    of_null, spans, of_empty = values(label_spans(corpus(spark, [None, first + second, ""]), model), "spans")
+    found = [span["lang"] for span in spans for _ in range(span["start"], span["stop"])]
+    expected = ["bb"] * len(first.encode()) + ["cc"] * len(second.encode())
+    assert of_null == of_empty == [] and np.mean(np.array(found) == np.array(expected)) > 0.9
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     found = records(identify_language(corpus(spark, [None, "", " 12 — ½ !", "字"]), model))
     assert [(row["lang_pred"], row["score"]) for row in found[:3]] == [("und", 0.0)] * 3
