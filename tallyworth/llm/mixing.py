@@ -108,7 +108,7 @@ def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, level in depths:
         nodes = supply.groupBy(F.slice("leaf", 1, depth).alias("node")).agg(F.sum(capacity).alias("capacity"))
         nodes = nodes.withColumns({"parent": F.slice("node", 1, depth - 1), "weight": level.weight(F.col("node"))})
-        nodes = nodes.join(parents, "parent") if parents else nodes.withColumn("budget", F.lit(float(total or 0)))
+        nodes = nodes.join(parents, "parent") if depth > 1 else nodes.withColumn("budget", F.lit(float(total or 0)))
         granted = F.least(capacity, weight * F.max("rate").over(family))
         parents = nodes.withColumn("rate", rate).select("node", granted).toDF("parent", "budget")
 
