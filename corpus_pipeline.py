@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given. Extra columns and nulls in them pass through, texts of any length are processed
 whole, and an empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into a training mixture.")
+    parser.add_argument("data", help="the folder of the tables documents and benchmark")
+    parser.add_argument("out", help="the folder that gets a table for each stage")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
+    run(spark, arguments.data, out_dir=arguments.out)
+
+
+if __name__ == "__main__":
+    main()
