@@ -10,7 +10,11 @@ class TableExistsError(JobError):
 
 
 class RulesChangedError(JobError):
-    """A stored table would be updated under other rules than it was made with."""
+    """A stored table or model would be used under other rules than it was made with."""
+
+
+class SourceChangedError(JobError):
+    """A stored table would be updated although the raw lines from which it was made have changed."""
 
 
 class NotPublishedError(JobError):

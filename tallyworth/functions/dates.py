@@ -11,6 +11,11 @@ DAY_TEXT_LENGTH = 8
 DAY_LAYOUT = r"\A *(\d\d?)/(\d\d?)/(\d\d) *\z"
 FIRST_YEAR_OF_1900S = "69"
 
+# The other layouts that mending knows, and the days that a two-digit year can name.
+LONG_YEAR_LAYOUT = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
+ISO_LAYOUT = r"\A\d{4}-\d\d-\d\d\z"
+NAMEABLE_DAYS = date(1969, 1, 1), date(2068, 12, 31)
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -42,6 +47,28 @@ def parse_day(invoicedate: Column | str) -> Column:
     return F.coalesce(F.when(is_padded, _real_date(at(1, 2), at(4, 2), at(7, 2))), _real_date(*parts))
 
 
+def _first_word(invoicedate: Column | str) -> Column:
+    return F.substring_index(F.trim(invoicedate), " ", 1)
+
+
+def written_date(invoicedate: Column | str) -> Column:
+    """The date that the whole first word names as month/day/yy, month/day/yyyy or yyyy-mm-dd; else null."""
+    word = _first_word(invoicedate)
+    as_iso = F.when(word.rlike(ISO_LAYOUT), word).when(
+        word.rlike(LONG_YEAR_LAYOUT), F.regexp_replace(word, LONG_YEAR_LAYOUT, "$3-$1-$2")
+    )
+    with_long_year = as_iso.try_cast("date")
+    return F.coalesce(
+        F.when(word.rlike(DAY_LAYOUT), parse_day(word)), F.when(with_long_year.between(*NAMEABLE_DAYS), with_long_year)
+    )
+
+
+def in_standard_layout(invoicedate: Column | str, day: Column) -> Column:
+    """The invoice date with the day, as MM/dd/yy, in place of its first word."""
+    rest = F.substr(F.trim(invoicedate), F.length(_first_word(invoicedate)) + 1)
+    return F.concat(F.date_format(day, "MM/dd/yy"), rest)
+
+
 def with_order_date(rows: DataFrame, source: str) -> DataFrame:
     """Add ``order_date``, parsed once per row from the named column: an invoice date or its ``day_text``.
 

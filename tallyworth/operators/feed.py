@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.functions.dates import days_between, utc_date, utc_hour
@@ -33,9 +33,10 @@ def _each_once(deliveries: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["message_id"])
 
 
-def customer_messages(feed: DataFrame) -> DataFrame:
-    """Each message that names a customer, once, with the columns from which orders are made."""
-    return _each_once(identified(feed).select("message_id", "customerid", "invoicedate", "unitprice", "quantity"))
+def customer_messages(feed: DataFrame, *more: Column) -> DataFrame:
+    """Each message that names a customer, once, with the columns from which orders are made and any more."""
+    needed = "message_id", "customerid", "invoicedate", "unitprice", "quantity"
+    return _each_once(identified(feed).select(*needed, *more))
 
 
 def feed_lateness(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworth.functions.csv_records import invoice_line, record_fault
 from tallyworth.functions.money import total, value_sum
 from tallyworth.operators.joins import broadcast_if_small
+from tallyworth.sources.schemas import FATE, LOADED, QUARANTINED
 
 
 def _records(dump: DataFrame) -> DataFrame:
@@ -21,9 +22,21 @@ def _parsed(records: DataFrame, *kept: str) -> DataFrame:
     return records.select(*kept, F.inline(F.array(invoice_line(F.col("csv_line")))))
 
 
-def good_records(dump: DataFrame) -> DataFrame:
-    """The invoice line of every good record with its ``record_id``, whatever else its file holds."""
-    return _parsed(_checked(dump).where(F.col("reason").isNull()), "record_id")
+def sorted_records(dump: DataFrame) -> DataFrame:
+    """Every record, checked once, with its ``fate``.
+
+    A good one is 'loaded' and has the columns of an invoice line. A bad one is 'quarantined' and keeps its
+    ``csv_line``, with the ``reason``.
+    """
+    line, is_good = F.col("csv_line"), F.col("reason").isNull()
+    return _checked(dump).select(
+        "record_id",
+        "file_name",
+        F.when(~is_good, line).alias("csv_line"),
+        "reason",
+        F.inline(F.array(invoice_line(F.when(is_good, line)))),
+        F.when(is_good, LOADED).otherwise(QUARANTINED).alias(FATE),
+    )
 
 
 def bad_records(dump: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworth.errors import UnreadableDateError
-from tallyworth.functions.dates import day_text, days_between, with_order_date
+from tallyworth.functions.dates import day_text, days_between, in_standard_layout, with_order_date, written_date
 from tallyworth.functions.money import line_value, round_to_cents, value_sum
 from tallyworth.operators.joins import key_set
 
@@ -35,6 +35,21 @@ def require_readable_dates(lines: DataFrame) -> None:
         raise UnreadableDateError(f"invoice date {example.invoicedate!r} does not start with month/day/yy")
 
 
+def with_mending(lines: DataFrame) -> DataFrame:
+    """Add what mending its date would do to each line.
+
+    ``mended_date`` is the invoice date in the standard layout, if it names a day in any known one. ``is_mended``
+    says that the eight-character rule lost or misread that day, and ``is_beyond_mending`` that a text names none.
+    """
+    meant = F.col("meant_date")
+    return dated_lines(lines).withColumn("meant_date", F.explode(F.array(written_date("invoicedate")))).select(
+        *lines.columns,
+        in_standard_layout("invoicedate", meant).alias("mended_date"),
+        (meant.isNotNull() & ~meant.eqNullSafe(F.col("order_date"))).alias("is_mended"),
+        (meant.isNull() & F.col("invoicedate").isNotNull()).alias("is_beyond_mending"),
+    )
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line with a real date and its value, and a flag where the date text could not be read."""
     return dated_lines(lines).select(
@@ -53,15 +68,15 @@ def line_totals() -> list[Column]:
     return [value_sum().alias("value"), F.sum("quantity").alias("quantity"), F.count("*").alias("line_count")]
 
 
-def spelling_totals(lines: DataFrame) -> DataFrame:
-    """The ``line_totals`` per customer and spelling of a day.
+def spelling_totals(lines: DataFrame, *apart: str) -> DataFrame:
+    """The ``line_totals`` per customer and spelling of a day, and per value of the columns to be kept apart.
 
     These totals can be added to, so they are what streams and incremental jobs keep. Texts without a
     slash name no day, and count as one spelling however many of them a faulty export produces.
     """
     text = day_text("invoicedate")
     keys = F.col("customerid").alias("customer_id"), F.when(text.contains("/"), text).alias("day_text")
-    return lines.groupBy(*keys).agg(*line_totals())
+    return lines.groupBy(*keys, *apart).agg(*line_totals())
 
 
 def day_totals(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworth.errors import RefusedFileError
 from tallyworth.functions.dates import month_start
@@ -11,8 +12,9 @@ from tallyworth.plans.stages import stage
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.csv_files import read_dump
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_LINES, ORDER_DAYS
+from tallyworth.sources.outputs import Output
+from tallyworth.sources.schemas import FATE, LOADED
 from tallyworth.sources.scratch import output_folder
-from tallyworth.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +31,11 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str | None = None, rules: Rules = DEFAULT_RULES) -> None:
         self.spark, self.rules = spark, rules
         self.folder = output_folder(spark, folder)
-        self.source = Table(spark, f"{self.folder}/{INVOICE_LINES.stored_as}")
-        self.refused = Table(spark, f"{self.folder}/refused_files")
-        self.quarantine = Table(spark, f"{self.folder}/quarantine")
-        self.cleaned = Table(spark, f"{self.folder}/{ORDER_DAYS.stored_as}", rules)
-        self.features = Table(spark, f"{self.folder}/features_n_target", rules)
+        self.source = Output(spark, self.folder, INVOICE_LINES.stored_as)
+        self.refused = Output(spark, self.folder, "refused_files")
+        self.quarantine = Output(spark, self.folder, "quarantine")
+        self.cleaned = Output(spark, self.folder, ORDER_DAYS.stored_as)
+        self.features = Output(spark, self.folder, "features_n_target")
 
     def drop(self) -> None:
         """Drop the derived tables first, so that a stop midway leaves none without its source."""
@@ -61,14 +63,29 @@ class Dataset:
         """Write the training table."""
         return self.features.write(features.customer_features(cleaned, self.rules), refresh=refresh)
 
-    def rebuild(self, dump_path: str, *, strict: bool = False) -> DataFrame:
-        """Drop all tables and build them anew from a dump. The first stage that fails ends the run and is named."""
+    def rebuild(self, dump_path: str, *, strict: bool = False, strict_dates: bool = False) -> DataFrame:
+        """Drop all tables and build them anew from a dump. The first stage that fails ends the run and is named.
+
+        With ``strict`` a refused file fails the load, and with ``strict_dates`` an unreadable date fails cleaning.
+        """
         with stage("drop"):
             self.drop()
         with stage("load"):
             lines = self.load(read_dump(self.spark, dump_path), strict=strict)
+        return self._derive(lines, strict_dates)
+
+    def rebuild_from(self, lines: DataFrame, *, strict_dates: bool = False) -> DataFrame:
+        """Like ``rebuild``, from invoice lines that lie in another table."""
+        with stage("drop"):
+            self.source.require_unread_by(lines)
+            self.drop()
+        with stage("load"):
+            stored = self.source.write(lines)
+        return self._derive(stored, strict_dates)
+
+    def _derive(self, lines: DataFrame, strict_dates: bool) -> DataFrame:
         with stage("clean"):
-            cleaned = self.clean(lines)
+            cleaned = self.clean(lines, strict=strict_dates)
         with stage("features"):
             return self.derive_features(cleaned)
 
@@ -98,8 +115,12 @@ def quarantine_dump_records(
     'quantity' or its 'unitprice'.
     """
     dump, dataset = read_dump(spark, dump_path or INVOICE_DUMP.path(data_dir)), Dataset(spark, out_dir)
-    dataset.source.write(loading.good_records(dump).drop("record_id"), refresh=True)
-    return dataset.quarantine.write(loading.bad_records(dump), refresh=True)
+    records, is_loaded = loading.sorted_records(dump).persist(), F.col(FATE) == LOADED
+    try:
+        dataset.source.write(records.where(is_loaded).select(INVOICE_LINES.schema.names), refresh=True)
+        return dataset.quarantine.write(records.where(~is_loaded).select(*dump.columns, "reason"), refresh=True)
+    finally:
+        records.unpersist()
 
 
 def typed_invoice_lines(
@@ -114,7 +135,7 @@ def typed_invoice_lines(
     """
     typed = orders.typed_lines(INVOICE_LINES.read(spark, data_dir))
     by_month = typed.withColumn("order_month", month_start("order_date")).hint("rebalance", "order_month")
-    table = Table(spark, f"{output_folder(spark, out_dir)}/typed_lines")
+    table = Output(spark, output_folder(spark, out_dir), "typed_lines")
     return table.write(by_month, refresh=refresh, partition_by=["order_month"]).drop("order_month")
 
 
@@ -158,14 +179,17 @@ def features_from_invoices(
     rules: Rules = DEFAULT_RULES,
     out_dir: str | None = None,
     refresh: bool = False,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Write table features_n_target straight from the raw lines; the features add no shuffle to cleaning.
 
     One row per customer fit for training. The same rules govern both steps, so their cutoffs cannot drift
-    apart.
+    apart. With ``strict_dates``, an unreadable date fails the job.
     """
-    cleaned = cleaning.clean_orders(INVOICE_LINES.read(spark, data_dir), rules)
-    return Dataset(spark, out_dir, rules).derive_features(cleaned, refresh=refresh)
+    lines = INVOICE_LINES.read(spark, data_dir)
+    if strict_dates:
+        orders.require_readable_dates(lines)
+    return Dataset(spark, out_dir, rules).derive_features(cleaning.clean_orders(lines, rules), refresh=refresh)
 
 
 def refresh_dataset(
@@ -176,10 +200,36 @@ def refresh_dataset(
     dump_path: str | None = None,
     out_dir: str | None = None,
     strict: bool = False,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Rebuild all three tables from the CSV dump and return the training table.
 
     One row per customer fit for training. Nothing of the earlier tables survives, so the job can be run again
     after any failure.
     """
-    return Dataset(spark, out_dir, rules).rebuild(dump_path or INVOICE_DUMP.path(data_dir), strict=strict)
+    dataset = Dataset(spark, out_dir, rules)
+    return dataset.rebuild(dump_path or INVOICE_DUMP.path(data_dir), strict=strict, strict_dates=strict_dates)
+
+
+def mend_dates_and_rebuild(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+) -> DataFrame:
+    """Mend the dates that the eight-character rule loses or misreads, and rebuild the tables with strict dates.
+
+    One row per customer id, the guests' null included: its lines, how many were mended or put in table
+    undatable_lines, and its main features afterwards. Lines without any date stay as they are.
+    """
+    dataset, raw = Dataset(spark, out_dir, rules), INVOICE_LINES.read(spark, data_dir)
+    lines, is_lost = orders.with_mending(raw), F.col("is_beyond_mending")
+    with stage("quarantine"):
+        Output(spark, dataset.folder, "undatable_lines").write(lines.where(is_lost).select(raw.columns), refresh=True)
+    mended = lines.where(~is_lost).withColumn("invoicedate", F.col("mended_date")).select(raw.columns)
+    rebuilt = dataset.rebuild_from(mended, strict_dates=True)
+
+    counts = lines.groupBy(F.col("customerid").alias("customer_id")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if("is_mended").alias("mended_lines"),
+        F.count_if(is_lost).alias("quarantined_lines"),
+    )
+    main_features = rebuilt.select("customer_id", "monetary_dnn", "frequency_dnn", "recency", "target_monetary")
+    return counts.join(main_features, "customer_id", "left")

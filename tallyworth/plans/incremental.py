@@ -7,40 +7,50 @@ number of times, and a job that stops anywhere leaves the old table or the new o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworth.errors import SourceChangedError
 from tallyworth.operators.cleaning import clean_totals
 from tallyworth.operators.features import customer_features
 from tallyworth.operators.feed import customer_messages
-from tallyworth.operators.joins import key_set
-from tallyworth.operators.orders import (
-    added_totals,
-    day_totals,
-    identified,
-    merged_spellings,
-    order_columns,
-    spelling_totals,
-)
+from tallyworth.operators.orders import added_totals, day_totals, identified, order_columns, spelling_totals
+from tallyworth.plans.totals import TotalsJournal
 from tallyworth.rules import DEFAULT_RULES, Rules
+from tallyworth.sources.files import Folder, fingerprint_of_files
 from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES
 from tallyworth.sources.journal import Journal
-from tallyworth.sources.scratch import output_folder
+from tallyworth.sources.outputs import Output
+from tallyworth.sources.scratch import materialize, output_folder
 from tallyworth.sources.table import Table
 
 ORDER_KEY = ("customer_id", "order_date")
 REPORTED_FEATURES = ("monetary_dnn", "frequency_dnn", "target_monetary")
 
+# The file in which an output folder notes from which raw lines its tables started.
+_SOURCE_NOTE = "_raw_lines"
+
+
+def _require_same_lines(lines: DataFrame, folder: str) -> None:
+    """Fail if the folder's tables started from files of other names, sizes or times than these lines lie in."""
+    spark = lines.sparkSession
+    fingerprint, notes = fingerprint_of_files(spark, lines.inputFiles()), Folder(spark, str(folder))
+    if not notes.add_text(_SOURCE_NOTE, fingerprint) and notes.read_text(_SOURCE_NOTE) != fingerprint:
+        raise SourceChangedError(f"the tables in {folder} were made from other raw lines; start in a new folder")
+
 
 class FeedJournal(Journal):
     """Every message that a feed has ever delivered for a customer, once. The tables of a folder share it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, f"{folder}/feed_messages")
+        super().__init__(Table(spark, f"{folder}/feed_messages", bucket_by="message_id"))
+
+    def unseen(self, feed: DataFrame) -> DataFrame:
+        messages = customer_messages(feed)
+        if not self.last():
+            return messages
+        return messages.join(self.table.read(keys=messages.select("message_id")), "message_id", "left_anti")
 
     def record(self, feed: DataFrame) -> int:
         """Add the messages not seen before, if there are any, and return the number of the last entry."""
-        messages, last = customer_messages(feed), self.last()
-        if last:
-            messages = messages.join(self.read().select("message_id"), "message_id", "left_anti")
-        self.add(messages, last + 1)
+        self.add(self.unseen(feed), self.last() + 1)
         return self.last()
 
 
@@ -48,20 +58,22 @@ class DailyOrders:
     """A stored table of each customer's days. It keeps values unrounded, so that late lines add up exactly."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/merged_orders")
+        self.folder = folder
+        self.table = Table(spark, f"{folder}/merged_orders", bucket_by="customer_id")
         self.journal = FeedJournal(spark, folder)
 
     def build(self, lines: DataFrame) -> None:
-        """Write the table from the raw lines, unless it exists."""
+        """Write the table from the raw lines, unless it has been made from them already."""
+        _require_same_lines(lines, self.folder)
         if not self.table.exists():
-            self.table.write(day_totals(identified(lines)).withColumn("feed_lines", F.lit(0).cast("long")))
+            self.table.create(day_totals(identified(lines)).withColumn("feed_lines", F.lit(0).cast("long")))
 
     def apply(self, feed: DataFrame) -> None:
         """Add the messages not seen before. Only the days that they touch are written."""
         done, last = self.table.progress(), self.journal.record(feed)
         if done == last:
             return
-        arrived = day_totals(self.journal.read(after=done)).withColumn("feed_lines", F.col("line_count"))
+        arrived = materialize(day_totals(self.journal.read(after=done)).withColumn("feed_lines", F.col("line_count")))
         merged = (
             self.table.read(keys=arrived.select(*ORDER_KEY))
             .unionByName(arrived)
@@ -81,29 +93,27 @@ class TrainingTable:
     """The stored training table, with the day totals from which any customer's row can be made anew."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.rules = rules
-        self.table = Table(spark, f"{folder}/features_n_target", rules)
-        self.changes = Table(spark, f"{folder}/feature_changes")
-        self.booked = Table(spark, f"{folder}/booked_totals")
+        self.folder, self.rules = folder, rules
+        self.table = Table(spark, f"{folder}/live_features", rules, bucket_by="customer_id")
+        self.changes = Output(spark, folder, "feature_changes")
         self.journal = FeedJournal(spark, folder)
+        # Entry 1 holds the raw lines, and entry n + 1 the messages up to the journal's entry n.
+        self.totals = TotalsJournal(spark, f"{folder}/customer_totals")
 
     def build(self, lines: DataFrame) -> None:
-        """Start from the raw lines, unless a feed has been applied. A table that a batch job wrote is taken over."""
+        """Write the table from the raw lines, unless it has been made from them already."""
         self.table.require_same_rules()
-        if self.table.progress() == 0:
-            self.booked.write(spelling_totals(identified(lines)), refresh=True)
+        _require_same_lines(lines, self.folder)
+        self.totals.add(spelling_totals(identified(lines)), 1)
         if not self.table.exists():
-            self.table.write(self._features(self.booked.read()))
+            self.table.create(self._features(self.totals.histories()))
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Recompute the customers with new messages; return those whose row differs, with its ``old`` and ``new``."""
         done, last = self.table.progress(), self.journal.record(feed)
-        touched = key_set(self.journal.read(after=done).withColumnRenamed("customerid", "customer_id"), "customer_id")
-        totals = self.booked.read().unionByName(spelling_totals(self.journal.read()))
-        changes = _differences(
-            old=self.table.read(keys=touched),
-            new=self._features(merged_spellings(totals.join(touched, "customer_id", "left_semi"))),
-        )
+        self.totals.add(spelling_totals(self.journal.read(after=self.totals.last() - 1)), last + 1)
+        touched = self.totals.customers(after=done + 1)
+        changes = _differences(old=self.table.read(keys=touched), new=self._features(self.totals.histories(touched)))
         if done < last:
             changes = self.changes.write(changes, refresh=True)
             current = changes.where(F.isnotnull("new")).select("customer_id", "new.*")

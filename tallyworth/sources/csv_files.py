@@ -24,9 +24,9 @@ def _is_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back without loss."""
-    rows.write.options(**_DIALECT).csv(str(folder))
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write CSV files that ``read_csv`` reads back without loss."""
+    rows.write.options(**_DIALECT).csv(str(folder), mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:

@@ -1,24 +1,47 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
+import hashlib
+import os
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+# By folder, the names of what this run has made there. Nothing else is ever deleted.
+_MADE_IN_THIS_RUN: dict[str, set[str]] = defaultdict(set)
+
+
+def fingerprint_of_files(spark: SparkSession, uris: list[str]) -> str:
+    """A digest of the names, sizes and times of files. It stays the same when their folder is moved."""
+    settings, facts = spark._jsparkSession.sessionState().newHadoopConf(), []
+    for uri in uris:
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+        status = path.getFileSystem(settings).getFileStatus(path)
+        facts.append((path.getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()
+
 
 class Folder:
     """A folder, reached through the session's Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(path)
+        self.uri = self._path.toUri().toString()
 
-    def names(self) -> list[str]:
-        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []
+    def names(self, within: str = "") -> list[str]:
+        path = self._child(within)
+        entries = self._files.listStatus(path) if self._files.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -27,14 +50,47 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> bool:
-        """Make a new file that appears whole or not at all. Returns False if the name is taken."""
-        draft = self._child(f"draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        """Make a new file that appears whole or not at all. Returns False if the name is taken.
+
+        Of two writers only one succeeds, on a local disk and wherever a rename is atomic, as on HDFS.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.note_as_made(draft)
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._files.rename(draft, self._child(name))
+        try:
+            if self._path.toUri().getScheme() != "file":
+                return self._files.rename(self._child(draft), self._child(name))
+            # A local rename would overwrite its target, which a link never does.
+            os.link(*(self._child(each).toUri().getPath() for each in (draft, name)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self.delete_if_made(draft)
+
+    def move(self, name: str, target: "Folder") -> None:
+        destination = target._child(name)
+        if not (self._files.mkdirs(destination.getParent()) and self._files.rename(self._child(name), destination)):
+            raise OSError(f"{self.uri}/{name} could not be moved to {target.uri}")
+
+    def note_as_made(self, *names: str) -> None:
+        """Record that this run makes the named files or subfolders."""
+        _MADE_IN_THIS_RUN[self.uri].update(names)
+
+    def made_names(self) -> set[str]:
+        return set(_MADE_IN_THIS_RUN[self.uri])
+
+    def delete_if_made(self, name: str) -> bool:
+        """Delete a file or subfolder if this run made it, and say whether it did."""
+        if name not in _MADE_IN_THIS_RUN[self.uri]:
+            return False
+        self._files.delete(self._child(name), True)
+        _MADE_IN_THIS_RUN[self.uri].remove(name)
+        return True
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -3,13 +3,15 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyworth.errors import JobError
 from tallyworth.sources import schemas
 from tallyworth.sources.files import Folder
-from tallyworth.sources.table import Table
+from tallyworth.sources.outputs import Output
 
 # A backlog is worked off in micro-batches of at most this much input.
 BATCH_BYTES = 64 * 1024**3
@@ -26,7 +28,7 @@ class Input:
 
     Attributes:
         stored_as: The table in which a batch job stores such rows.
-        streamed_as: The folder to which a streaming job appends such rows.
+        streamed_as: The folder to which a streaming job appends such rows, as its partition of loaded ones.
     """
 
     name: str
@@ -40,7 +42,9 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         found = self._find(spark, data_dir, self.stored_as, self.streamed_as)
         if found == self.stored_as:
-            return Table(spark, f"{data_dir}/{found}").read()
+            return Output(spark, data_dir, found).read()
+        if found == self.streamed_as:
+            return self._loaded(spark.read, f"{data_dir}/{found}")
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{found}")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +52,15 @@ class Input:
         found = self._find(spark, data_dir, self.streamed_as)
         reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
         if found == self.streamed_as:
-            return reader.parquet(f"{data_dir}/{found}")
+            return self._loaded(reader, f"{data_dir}/{found}")
         # A file stream refuses the path of a single file, but takes a pattern that matches it or a folder.
         literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
         return reader.parquet(f"{literal_dir}/{{{found}}}")
 
+    def _loaded(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        records = reader.schema(StructType(list(self.schema)).add(schemas.FATE, "string")).parquet(folder)
+        return records.where(F.col(schemas.FATE) == schemas.LOADED).drop(schemas.FATE)
+
     def _find(self, spark: SparkSession, data_dir: str, *others: str | None) -> str:
         folder = Folder(spark, str(data_dir))
         for name in filter(None, [f"{self.name}.parquet", *others]):

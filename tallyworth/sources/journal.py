@@ -4,7 +4,7 @@ Arrivals are first added to the journal under a rising entry number. A derived t
 entry that it contains as its progress. So wherever a job stops, the next run sees what is missing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.sources.table import Table
@@ -13,18 +13,18 @@ from tallyworth.sources.table import Table
 class Journal:
     """A table that only grows, by numbered entries."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = Table(spark, location)
+    def __init__(self, table: Table) -> None:
+        self.table = table
 
     def last(self) -> int:
         """The number of the last entry; 0 if there is none."""
-        return self._table.progress()
+        return self.table.progress()
 
     def add(self, rows: DataFrame, entry: int) -> None:
         """Add rows as an entry, numbered from 1, unless the journal has that entry already."""
         if entry > self.last():
-            self._table.append(rows.withColumn("entry", F.lit(entry).cast("long")), progress=entry)
+            self.table.append(rows.withColumn("entry", F.lit(entry).cast("long")), progress=entry)
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows of the entries after the given one."""
-        return self._table.written_since(after).where(F.col("entry") > after).drop("entry")
+        return self.table.written_since(after).where(F.col("entry") > after).drop("entry")

@@ -25,6 +25,9 @@ DUMP_RECORDS = StructType(
     ]
 )
 
+# The column that tells what became of such a line, and its two values.
+FATE, LOADED, QUARANTINED = "fate", "loaded", "quarantined"
+
 # Invoice lines as a queue delivers them. A message may be delivered more than once.
 FEED_MESSAGES = StructType(
     [StructField("message_id", LongType()), StructField("sent_at", TimestampType()), *INVOICE_LINES.fields]

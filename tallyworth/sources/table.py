@@ -1,46 +1,83 @@
-"""Stored tables that can be replaced, extended and updated by key without a moment of half-written content."""
+"""Tables that feeds and streams extend or update by key, without a moment of half-written content.
 
-from collections.abc import Sequence
+A table is a base folder and the folders of later changes. The base may be bucketed, so that neither reading the
+table nor looking up keys in it shuffles more than the changes and the keys.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworth.errors import RulesChangedError, TableExistsError
 from tallyworth.functions.numbers import all_of
 from tallyworth.rules import Rules
-from tallyworth.sources.csv_files import read_csv, write_csv
+from tallyworth.sources.buckets import Buckets
 from tallyworth.sources.versions import Version, Versions
 
-# When appends or upserts have spread a table over more folders than this, it is rewritten as one.
+# Beyond this many folders the changes are merged into one. The base is rewritten too only once they have grown to
+# this share of its size, so the cost of compacting stays in proportion to what has changed.
 MAX_FOLDERS = 32
+REWRITE_SHARE = 0.25
 
-
-def _join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which a null key, such as an unknown day, equals another null."""
-    keys = right.select([F.col(name).alias(f"_{name}") for name in key])
-    return left.join(keys, all_of(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key), how)
+# Up to this many keys become a filter, which skips the other buckets and most of the pages of their own.
+MAX_LISTED_KEYS = 200
 
 
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.facts["schema"])
 
 
+def _buckets(version: Version) -> Buckets | None:
+    return Buckets(*version.facts["buckets"]) if version.facts.get("buckets") else None
+
+
+def _join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, version: Version) -> DataFrame:
+    """A semi or anti join in which a null key, such as an unknown day, equals another null."""
+    buckets = _buckets(version)
+
+    def agrees(name: str) -> Column:
+        mine, theirs = F.col(name), F.col(f"_{name}")
+        if not buckets:
+            return mine.eqNullSafe(theirs)
+        # Spark uses the buckets only if their column is the one equality that it can see in the condition.
+        return mine == theirs if name == buckets.column else F.coalesce(mine == theirs, mine.isNull() & theirs.isNull())
+
+    return left.join(right.select([F.col(name).alias(f"_{name}") for name in key]), all_of(map(agrees, key)), how)
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
+    return newest.where(F.col("_version") == F.col("_newest")).drop("_newest")
+
+
 class Table:
-    """A Parquet or CSV table at a location. One job at a time may write to it.
+    """A Parquet table at a location. One job at a time may write to it.
 
     Each write may carry a ``progress`` number, such as the last delivery applied, which is published in
     the same step as the rows. A job that restarts reads it to learn what is already done.
 
     Args:
         rules: The rules from which the rows follow, if any. Rows made under other rules cannot be added.
+        bucket_by: The column by which the base is bucketed. It is never null, and is part of every key.
+        fold: Shrinks appended rows when their folders are merged, for instance by adding them up.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rules: Rules | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: Rules | None = None,
+        *,
+        bucket_by: str | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spark = spark
         self.versions = Versions(spark, location)
         self.location = self.versions.location
         self._rules = rules.as_json() if rules else None
+        self._bucket_by, self._fold = bucket_by, fold
 
     def exists(self) -> bool:
         return bool(self.versions.latest().folders)
@@ -56,30 +93,25 @@ class Table:
             raise RulesChangedError(f"table {self.location} was made under other rules: {stored}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. The result goes on showing this version when a later one is published.
+        """The current rows. The result goes on showing this version when the next one is published.
 
         Args:
-            keys: Read only the rows with these keys. They are picked out at the scan, before upserts
-                are applied, so a few keys never cause the whole table to be shuffled.
+            keys: Read only the rows with these keys, which are read several times and so should be stored.
         """
+        version = self.versions.published()
+        schema, key, (_, *later) = _schema(version), version.facts.get("key"), version.folders
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else _join_on_key(rows, keys, keys.columns, "left_semi")
+            return rows if keys is None else _join_on_key(rows, keys, keys.columns, "left_semi", version)
 
-        version = self.versions.published()
-        schema, key = _schema(version), version.facts.get("key")
-        if version.facts["csv"]:
-            return wanted(read_csv(self.spark, self.versions.path_of(version.folders[0]), schema, multiline=True))
+        stored = wanted(self._base(version, keys))
+        if not later:
+            return stored
+        changes = wanted(self._changes(version))
         if not key:
-            return wanted(self._scan(version.folders, schema))
-
-        base, *upserts = version.folders
-        changes = wanted(self._scan(upserts, _schema(version).add("_version", "long").add("_gone", "boolean")))
-        untouched = _join_on_key(wanted(self._scan([base], schema)), changes, key, "left_anti")
-        if len(upserts) > 1:
-            changes = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*key)))
-            changes = changes.where(F.col("_version") == F.col("_newest"))
-        return untouched.unionByName(changes.where(~F.col("_gone")).select(schema.names))
+            return stored.unionByName(changes)
+        current = (_newest(changes, key) if len(later) > 1 else changes).where(~F.col("_gone"))
+        return _join_on_key(stored, changes, key, "left_anti", version).unionByName(current.select(schema.names))
 
     def written_since(self, progress: int) -> DataFrame:
         """The rows appended after the given progress, and any older ones that were compacted along with them."""
@@ -87,33 +119,19 @@ class Table:
         written = zip(version.folders, version.facts["progress_by_folder"])
         return self._scan([folder for folder, reached in written if reached > progress], _schema(version))
 
-    def write(
-        self,
-        rows: DataFrame,
-        *,
-        refresh: bool = False,
-        partition_by: Sequence[str] = (),
-        csv: bool = False,
-        progress: int = 0,
-    ) -> DataFrame:
-        """Store rows as the whole table and return them as stored. Only a refresh may replace an existing table."""
+    def create(self, rows: DataFrame, *, progress: int = 0) -> None:
+        """Store the first rows of the table."""
         before = self.versions.latest()
-        if before.folders and not refresh:
-            raise TableExistsError(f"table {self.location} exists; ask for a refresh to replace it")
-        folder = self.versions.new_folder(before)
-        if csv:
-            write_csv(rows, self.versions.path_of(folder))
-        else:
-            rows.write.partitionBy(*partition_by).parquet(self.versions.path_of(folder))
-        facts = {"csv": csv, "schema": rows.schema.jsonValue(), "rules": self._rules, "progress_by_folder": [progress]}
-        self.versions.publish(before, [folder], facts)
-        return self.read()
+        if before.folders:
+            raise TableExistsError(f"table {self.location} exists")
+        facts = {"schema": rows.schema.jsonValue(), "rules": self._rules, "progress_by_folder": [progress]}
+        self._publish_base(before, rows, self._bucket_by, facts)
 
     def append(self, rows: DataFrame, *, progress: int = 0) -> None:
-        """Add rows to a Parquet table that takes no upserts. Without rows, an existing table stays as it is."""
+        """Add rows to a table that takes no upserts. Without rows, an existing table stays as it is."""
         before = self.versions.latest()
         if not before.folders:
-            self.write(rows, progress=progress)
+            self.create(rows, progress=progress)
             return
         self._require_fit(before, rows, key=None)
         folder = self._write_folder(before, rows)
@@ -129,7 +147,7 @@ class Table:
         """
         before = self.versions.latest()
         if not before.folders:
-            self.write(rows, progress=progress)
+            self.create(rows, progress=progress)
             return
         self._require_fit(before, rows, list(key))
         change = rows.withColumn("_gone", F.lit(False))
@@ -142,29 +160,58 @@ class Table:
         """Rewrite the table as one folder of plain Parquet files."""
         before = self.versions.published()
         if len(before.folders) > 1:
-            facts = {**before.facts, "key": None, "progress_by_folder": [self.progress()]}
-            self.versions.publish(before, [self._write_folder(before, self.read())], facts)
-
-    def drop(self) -> None:
-        self.versions.drop()
+            facts, buckets = {**before.facts, "key": None, "progress_by_folder": [self.progress()]}, _buckets(before)
+            self._publish_base(before, self._fold(self.read()), buckets and buckets.column, facts)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.versions.path_of, folders)).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self.versions.path_of, folders))
+
+    def _base(self, version: Version, keys: DataFrame | None) -> DataFrame:
+        buckets = _buckets(version)
+        if not buckets:
+            return self._scan(version.folders[:1], _schema(version))
+        rows = buckets.read(self.spark, self.versions.path_of(version.folders[0]), _schema(version))
+        if keys is None or len(listed := keys.take(MAX_LISTED_KEYS + 1)) > MAX_LISTED_KEYS:
+            return rows
+        return rows.where(F.col(buckets.column).isin({key[buckets.column] for key in listed}))
+
+    def _changes(self, version: Version) -> DataFrame:
+        schema = _schema(version)
+        if version.facts.get("key"):
+            schema.add("_version", "long").add("_gone", "boolean")
+        return self._scan(version.folders[1:], schema)
 
     def _require_fit(self, before: Version, rows: DataFrame, key: list[str] | None) -> None:
         self.require_same_rules()
-        if before.facts["csv"] or rows.schema.simpleString() != _schema(before).simpleString():
+        if rows.schema.simpleString() != _schema(before).simpleString():
             raise ValueError(f"rows of {rows.schema.simpleString()} cannot be added to table {self.location}")
         if len(before.folders) > 1 and before.facts.get("key") != key:
             raise ValueError(f"table {self.location} is updated by key {before.facts.get('key')}, not by {key}")
 
-    def _write_folder(self, before: Version, rows: DataFrame) -> str:
+    def _write_folder(self, before: Version, rows: DataFrame, buckets: Buckets | None = None) -> str:
         folder = self.versions.new_folder(before)
-        rows.write.parquet(self.versions.path_of(folder))
+        if buckets:
+            buckets.write(rows, self.versions.path_of(folder))
+        else:
+            rows.write.parquet(self.versions.path_of(folder))
         return folder
 
+    def _publish_base(self, before: Version, rows: DataFrame, bucket_by: str | None, facts: dict) -> None:
+        buckets = Buckets.like_a_shuffle(rows.sparkSession, bucket_by) if bucket_by else None
+        self.versions.publish(before, [self._write_folder(before, rows, buckets)], {**facts, "buckets": buckets})
+
     def _add_folder(self, before: Version, folder: str, progress: int, key: list[str] | None) -> None:
         facts = {**before.facts, "key": key, "progress_by_folder": [*before.facts["progress_by_folder"], progress]}
         self.versions.publish(before, [*before.folders, folder], facts)
         if len(before.folders) >= MAX_FOLDERS:
+            self._merge_folders(self.versions.published())
+
+    def _merge_folders(self, before: Version) -> None:
+        base_bytes, *change_bytes = map(self.versions.size_of, before.folders)
+        if sum(change_bytes) >= REWRITE_SHARE * base_bytes:
             self.compact()
+            return
+        changes, key, (first, *_, last) = self._changes(before), before.facts["key"], before.facts["progress_by_folder"]
+        merged = self._write_folder(before, _newest(changes, key) if key else self._fold(changes))
+        facts = {**before.facts, "progress_by_folder": [first, last]}
+        self.versions.publish(before, [before.folders[0], merged], facts)

@@ -2,7 +2,8 @@
 
 Spark's own overwrite deletes first and writes afterwards, so a job that stops between the two loses the
 table. Here a job writes to a new folder and then adds a small numbered record to ``_versions``. The
-highest record names the current folders. Nothing is deleted, so nobody who is still reading is disturbed.
+highest record names the current folders. A run frees the folders that it wrote itself once they are two
+versions old, so nobody who is still reading the previous version is disturbed.
 """
 
 import json
@@ -19,7 +20,7 @@ _FOLDER_PREFIX = "data-"
 
 @dataclass(frozen=True)
 class Version:
-    """What a location holds. Version 0 is a location without records; a version without folders is dropped.
+    """What a location holds. Version 0 is a location without records, and has no folders.
 
     Attributes:
         folders: The folders that hold the content, oldest first.
@@ -40,7 +41,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = str(location).rstrip("/")
-        self._spark = spark
+        self._folder = Folder(spark, self.location)
         self._records = Folder(spark, f"{self.location}/_versions")
         self._known = Version()
 
@@ -60,29 +61,30 @@ class Versions:
 
     def new_folder(self, after: Version) -> str:
         """The name of a folder that no other attempt uses."""
-        return f"{_FOLDER_PREFIX}{after.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        name = f"{_FOLDER_PREFIX}{after.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        self._folder.note_as_made(name)
+        return name
 
     def path_of(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
+    def size_of(self, folder: str) -> int:
+        return self._folder.size(folder)
+
     def publish(self, after: Version, folders: list[str], facts: dict) -> None:
         """Make the given folders current, unless another version has been published since ``after``."""
         version = Version(after.number + 1, folders, facts)
         if not self._records.add_text(_record_name(version.number), json.dumps(asdict(version), indent=1)):
             raise ConcurrentWriteError(f"another job published version {version.number} at {self.location}")
-
-    def drop(self) -> None:
-        """Publish an empty version: from now on the location holds nothing."""
-        latest = self.latest()
-        if latest.folders:
-            self.publish(latest, [], {})
+        for outdated in self._folder.made_names() - {*folders, *after.folders}:
+            self._folder.delete_if_made(outdated)
 
     def current_paths(self) -> list[str]:
         return [self.path_of(folder) for folder in self.published().folders]
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced versions and of stopped jobs, which may be deleted when no job is running."""
-        current, names = self.latest().folders, Folder(self._spark, self.location).names()
+        """Folders that replaced versions and stopped jobs have left, which may be deleted when no job is running."""
+        current, names = self.latest().folders, self._folder.names()
         return [self.path_of(name) for name in names if name.startswith(_FOLDER_PREFIX) and name not in current]
 
     def _latest_number(self) -> int:

@@ -13,24 +13,27 @@ from tallyworth.operators.retention import activity_spells
 from tallyworth.plans.training import saved_model
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
+from tallyworth.sources.schemas import FATE, LOADED
 from tallyworth.sources.scratch import output_folder
 from tallyworth.sources.table import Table
 from tallyworth.streaming.sinks import appending, keep_aggregate, keep_per_customer, work_off
 
 
 def _table(spark: SparkSession, out_dir: str | None, name: str, rules: Rules | None = None) -> Table:
-    return Table(spark, f"{output_folder(spark, out_dir)}/{name}", rules)
+    return Table(spark, f"{output_folder(spark, out_dir)}/{name}", rules, bucket_by="customer_id")
 
 
 def stream_load_dump(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Append each good CSV record to the raw table as it arrives, and each bad one to quarantine.
 
-    One row per good record. A stream never sees the end of a file, so a bad record costs only itself.
+    One row per good record. A stream never sees the end of a file, so a bad record costs only itself. Each record
+    is checked once, and goes to the partition 'loaded' or 'quarantined' of folder live_lines.
     """
-    folder, dump = output_folder(spark, out_dir), INVOICE_DUMP.stream(spark, data_dir)
-    good, raw_table = loading.good_records(dump), f"{folder}/{INVOICE_LINES.streamed_as}"
-    work_off(spark, appending(good, raw_table), appending(loading.bad_records(dump), f"{folder}/live_quarantine"))
-    return spark.read.schema(good.schema).parquet(raw_table)
+    folder = f"{output_folder(spark, out_dir)}/{INVOICE_LINES.streamed_as}"
+    records = loading.sorted_records(INVOICE_DUMP.stream(spark, data_dir))
+    work_off(spark, appending(records, folder).partitionBy(FATE))
+    stored = spark.read.schema(records.schema).parquet(folder)
+    return stored.where(F.col(FATE) == LOADED).select("record_id", *INVOICE_LINES.schema.names)
 
 
 def stream_daily_orders(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +53,7 @@ def stream_feed_lateness(
     One row per UTC hour of sending. Where ``late_for_features`` is above 0, the training table is out of date.
     """
     hours = feed_lateness(INVOICE_FEED.stream(spark, data_dir), rules)
-    return keep_aggregate(hours, _table(spark, out_dir, "live_lateness", rules), ["hour_start"])
+    return keep_aggregate(hours, Table(spark, f"{output_folder(spark, out_dir)}/live_lateness", rules), ["hour_start"])
 
 
 def stream_customer_measures(

@@ -7,9 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyworth.operators.joins import key_set
-from tallyworth.operators.orders import identified, merged_spellings, spelling_totals
-from tallyworth.sources.journal import Journal
+from tallyworth.operators.orders import identified, spelling_totals
+from tallyworth.plans.totals import TotalsJournal
 from tallyworth.sources.table import Table
 
 # State that never expires does not belong on the heap. Settings that the session has made itself are left alone.
@@ -89,17 +88,16 @@ def keep_per_customer(lines: DataFrame, table: Table, derive: Callable[[DataFram
     its totals to a journal, and the rows of just the customers in it are made anew from there.
     """
     table.require_same_rules()
-    journal = Journal(table.spark, f"{table.location}/totals")
+    journal = TotalsJournal(table.spark, f"{table.location}/totals")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         journal.add(spelling_totals(batch), batch_id + 1)
         done, last = table.progress(), journal.last()
         if done == 0 and last == 1:
-            table.write(derive(journal.read()), progress=last)
+            table.create(derive(journal.histories()), progress=last)
         elif done < last:
-            touched = key_set(journal.read(after=done), "customer_id")
-            histories = merged_spellings(journal.read().join(touched, "customer_id", "left_semi"))
-            table.upsert(derive(histories), ["customer_id"], delete=touched, progress=last)
+            touched = journal.customers(after=done)
+            table.upsert(derive(journal.histories(touched)), ["customer_id"], delete=touched, progress=last)
 
     needed = identified(lines).select("customerid", "invoicedate", "unitprice", "quantity")
     work_off(table.spark, _resumable(needed, table.location).foreachBatch(apply))

@@ -2,14 +2,14 @@
 
 import gzip
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tallyworth.errors import RefusedFileError, StageError, TableExistsError, UnreadableDateError
-from tallyworth.plans import audits, dataset
+from tallyworth.plans import audits, dataset, publishing
 from tallyworth.plans.dataset import Dataset
 from tallyworth.sources.inputs import INVOICE_LINES
-from tallyworth.sources.table import Table
 from tests.odd_shop import border_lines, csv_line
 from tests.support import (
     assert_matches_definition,
@@ -17,7 +17,6 @@ from tests.support import (
     frame,
     line,
     sorted_rows,
-    stopped_before_publishing,
     write_input,
 )
 
@@ -61,14 +60,52 @@ def test_a_strict_rebuild_stops_at_the_load_and_leaves_nothing_stale(spark, dump
 
 def test_a_rebuild_after_a_stop_equals_a_first_one(spark, odd_dir, dump_path, tmp_path):
     dataset.refresh_dataset(spark, odd_dir, out_dir=tmp_path / "first")
-    with stopped_before_publishing("features_n_target"):
+    failing = spark.range(4).selectExpr("assert_true(id < 3, 'stopped for the test') IS NULL AS customer_id")
+    with patch.object(dataset.features, "customer_features", return_value=failing), pytest.raises(StageError):
         dataset.refresh_dataset(spark, "", dump_path=dump_path, out_dir=tmp_path / "again")
     features = dataset.refresh_dataset(spark, odd_dir, out_dir=tmp_path / "again")
 
     assert_matches_definition(features, odd_dir, "refresh_dataset")
-    first, again = Dataset(spark, tmp_path / "first"), Dataset(spark, tmp_path / "again")
-    assert sorted_rows(again.source.read()) == sorted_rows(first.source.read())
-    assert sorted_rows(again.cleaned.read()) == sorted_rows(first.cleaned.read())
+    for name in ("data_source", "data_cleaned", "features_n_target"):
+        first, again = (spark.read.parquet(f"{tmp_path}/{run}/{name}") for run in ("first", "again"))
+        assert sorted_rows(again) == sorted_rows(first)
+
+
+def test_a_published_edition_has_names_in_sql_and_leaves_nothing_of_the_last(spark, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    publishing.publish_dataset(spark, odd_dir, out_dir=tmp_path)
+    assert_matches_definition(spark.sql("SELECT * FROM data_cleaned"), odd_dir, "clean_orders")
+    publishing.name_tables(Dataset(spark, tmp_path), "default")
+    tables = [spark.newSession().table(name) for name in ("data_source", "data_cleaned", "features_n_target")]
+    assert tables[0].schema == INVOICE_LINES.schema
+    assert len(list(tmp_path.rglob("part-*"))) == sum(len(table.inputFiles()) for table in tables)
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_dates_are_mended_or_their_lines_put_in_quarantine(spark, tmp_path):
+    mended = {
+        "1/4/11 9:05": "01/04/11 9:05",
+        " 03/05/2011 09:00 ": "03/05/11 09:00",
+        "2068-12-31": "12/31/68",
+        "1/1/1969": "01/01/69",
+    }
+    right_as_they_are = {"01/05/11 10:00": "01/05/11 10:00", "03/05/2020": "03/05/20", None: None}
+    lost = ["", "soon", "02/30/11", "2069-01-01", "2011-1-5", "01/05/111", "01/05/11T10:00", "01/05/11\n"]
+    write_input(tmp_path, INVOICE_LINES, [line("7", day, 1, 1) for day in (*mended, *right_as_they_are, *lost)])
+
+    (row,) = dataset.mend_dates_and_rebuild(spark, tmp_path, out_dir=tmp_path).collect()
+    assert (row.line_count, row.mended_lines, row.quarantined_lines, row.frequency_dnn) == (15, 4, 8, 4)
+    for name, expected in (("data_source", (mended | right_as_they_are).values()), ("undatable_lines", lost)):
+        assert {row.invoicedate for row in spark.read.parquet(f"{tmp_path}/{name}").collect()} == set(expected)
+
+
+def test_strict_dates_stop_a_rebuild_before_the_cleaned_table(spark, dump_path, tmp_path):
+    Path(dump_path, "late.csv").write_text(csv_line(line(None, "soon", 1, 1)))
+    with pytest.raises(StageError, match="stage 'clean' failed.*soon"):
+        dataset.refresh_dataset(spark, "", dump_path=dump_path, out_dir=tmp_path, strict_dates=True)
+    assert Dataset(spark, tmp_path).source.exists() and not Dataset(spark, tmp_path).cleaned.exists()
+    with pytest.raises(UnreadableDateError):
+        dataset.features_from_invoices(spark, tmp_path, strict_dates=True)
 
 
 def test_a_built_dataset_serves_as_the_data_folder_of_other_jobs(spark, odd_dir, tmp_path):
@@ -96,5 +133,4 @@ def test_strict_cleaning_takes_null_dates_but_no_unreadable_ones(spark, tmp_path
 def test_typed_lines_are_divided_by_month(spark, tmp_path):
     write_input(tmp_path, INVOICE_LINES, [line("7", day, 1, 1) for day in ("01/05/11", "01/31/11", "02/01/11", None)])
     assert dataset.typed_invoice_lines(spark, tmp_path, out_dir=tmp_path).count() == 4
-    (folder,) = Table(spark, tmp_path / "typed_lines").versions.current_paths()
-    assert spark.read.parquet(f"{folder}/order_month=2011-01-01").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/typed_lines/order_month=2011-01-01").count() == 2

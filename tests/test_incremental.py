@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 
 from tallyworth import Rules
-from tallyworth.errors import RulesChangedError
+from tallyworth.errors import RulesChangedError, SourceChangedError
 from tallyworth.operators import joins
 from tallyworth.operators.cleaning import clean_orders
 from tallyworth.operators.features import customer_features
-from tallyworth.plans.dataset import features_from_invoices
+from tallyworth.operators.orders import spelling_totals
 from tallyworth.plans.incremental import DailyOrders, TrainingTable, merge_feed_into_orders, refresh_features_from_feed
+from tallyworth.plans.totals import TotalsJournal
+from tallyworth.sources import table as table_module
 from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES
 from tests.odd_shop import odd_rows
-from tests.support import assert_matches_definition, sorted_rows, stopped_before_publishing, write_input
+from tests.support import assert_matches_definition, frame, history, sorted_rows, stopped_before_publishing, write_input
 
 FEED = odd_rows(INVOICE_FEED)
 
@@ -51,7 +53,7 @@ def test_refreshing_features_survives_stops_and_repeats(spark, half_fed):
     refresh_features_from_feed(spark, half_fed, out_dir=half_fed)
     old = rebuilt_features(spark, half_fed)
     write_input(half_fed, INVOICE_FEED, FEED[1::2])
-    with stopped_before_publishing("features_n_target"):
+    with stopped_before_publishing("live_features"):
         refresh_features_from_feed(spark, half_fed, out_dir=half_fed)
     assert sorted_rows(stored.read()) == old
 
@@ -60,12 +62,28 @@ def test_refreshing_features_survives_stops_and_repeats(spark, half_fed):
     assert sorted_rows(stored.read()) == rebuilt_features(spark, half_fed)
 
 
-def test_the_table_of_the_batch_job_is_kept_current_without_a_broadcast(spark, odd_dir, tmp_path, monkeypatch):
+def test_the_training_table_is_kept_current_without_a_broadcast(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    features_from_invoices(spark, odd_dir, out_dir=tmp_path)
-    with pytest.raises(RulesChangedError):
-        refresh_features_from_feed(spark, odd_dir, out_dir=tmp_path, rules=Rules(cutoff=date(2011, 1, 1)))
-
+    monkeypatch.setattr(table_module, "MAX_LISTED_KEYS", 0)
     changes = refresh_features_from_feed(spark, odd_dir, out_dir=tmp_path)
     assert {row.change for row in changes.collect()} == {"inserted", "updated", "deleted"}
     assert_matches_definition(changes, odd_dir, "refresh_features_from_feed")
+    with pytest.raises(RulesChangedError):
+        refresh_features_from_feed(spark, odd_dir, out_dir=tmp_path, rules=Rules(cutoff=date(2011, 1, 1)))
+
+
+@pytest.mark.parametrize("job", [merge_feed_into_orders, refresh_features_from_feed])
+def test_tables_made_from_other_raw_lines_are_refused(spark, half_fed, job):
+    job(spark, half_fed, out_dir=half_fed)
+    write_input(half_fed, INVOICE_LINES, history("new", "01/05/11 1@10"))
+    with pytest.raises(SourceChangedError):
+        job(spark, half_fed, out_dir=half_fed)
+
+
+def test_compaction_adds_up_the_totals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    journal = TotalsJournal(spark, tmp_path)
+    for entry, customer in enumerate("787", start=1):
+        journal.add(spelling_totals(frame(spark, history(customer, f"01/05/11 {entry}@10"))), entry)
+    assert sorted_rows(journal.read()) == [("7", "01/05/11", 40, 4, 2), ("8", "01/05/11", 20, 2, 1)]
+    assert sorted_rows(journal.customers(after=2)) == [("7",)]

@@ -67,7 +67,8 @@ def test_each_record_is_loaded_or_quarantined_once(spark, tmp_path):
         write_input(tmp_path, INVOICE_DUMP, part)
         loaded = stream_load_dump(spark, tmp_path, out_dir=tmp_path)
     assert_matches_definition(loaded, tmp_path, "stream_load_dump")
-    assert_matches_definition(spark.read.parquet(f"{tmp_path}/live_quarantine"), tmp_path, "quarantine_dump_records")
+    bad = spark.read.parquet(f"{tmp_path}/live_lines").where("fate = 'quarantined'")
+    assert_matches_definition(bad.select(*INVOICE_DUMP.schema.names, "reason"), tmp_path, "quarantine_dump_records")
 
 
 def test_the_loading_stream_feeds_the_cleaning_stream(spark, odd_dir, tmp_path):
