@@ -1,9 +1,12 @@
 """Confidence intervals for the mean customer value of each cohort, by resampling.
 
-A small cohort is resampled customer by customer. A large one is first hashed into groups, whose totals
-vary as the customers do, and these are resampled. So no task sees more than a fixed number of rows.
+Each resample draws n of a cohort's n customers with replacement. The customers are hashed into blocks, the n draws
+are split over the blocks by a multinomial law, and each block makes its own. That is the same distribution as drawing
+from the whole cohort, but no task holds more than a block of customers.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,12 +16,12 @@ from tallyworth.operators.features import in_cents
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.scratch import materialize
 
-# With this many groups the width of an interval is off by about 2%.
-MAX_GROUPS = 1024
+BLOCK_CUSTOMERS = 4096
 RESAMPLES = 4000
 
 
-def _cohort_groups(orders: DataFrame, rules: Rules) -> DataFrame:
+def _blocks(orders: DataFrame, rules: Rules) -> DataFrame:
+    """Per cohort and block, the sorted capped values of its customers in ``cents``."""
     customers = materialize(
         in_cents(orders)
         .groupBy("customer_id")
@@ -28,35 +31,56 @@ def _cohort_groups(orders: DataFrame, rules: Rules) -> DataFrame:
         )
         .where(F.col("cohort_quarter").isNotNull())
     )
-    one_row_per_quarter = customers.groupBy("cohort_quarter").agg((F.count("*") > MAX_GROUPS).alias("is_large"))
-    own = F.xxhash64("customer_id")
-    group = F.when(F.col("is_large"), F.pmod(own, F.lit(MAX_GROUPS))).otherwise(own)
-    return (
+    blocks = F.ceil(F.count("*") / BLOCK_CUSTOMERS).alias("blocks")
+    one_row_per_quarter = customers.groupBy("cohort_quarter").agg(blocks)
+    return materialize(
         customers.join(F.broadcast(one_row_per_quarter), "cohort_quarter")
-        .groupBy("cohort_quarter", group.alias("group"))
-        .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
+        .groupBy("cohort_quarter", F.pmod(F.xxhash64("customer_id"), "blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list("cents")).alias("cents"), F.sum("cents").alias("total"))
     )
 
 
+def _draws(blocks: DataFrame) -> DataFrame:
+    """Per cohort and block, how many ``draws`` of each resample fall to it."""
+
+    def split(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = pa.Table.from_batches(cohort).sort_by("block")
+        random, left = np.random.default_rng(0), int(sizes["size"].to_numpy().sum())
+        undrawn = np.full(RESAMPLES, left)
+        for block in sizes.to_batches(max_chunksize=1):
+            size = block["size"][0].as_py()
+            draws = random.binomial(undrawn, size / left)
+            undrawn, left = undrawn - draws, left - size
+            yield block.drop_columns("size").append_column("draws", pa.array([draws]))
+
+    sizes = blocks.select("cohort_quarter", "block", F.size("cents").alias("size"))
+    return sizes.groupBy("cohort_quarter").applyInArrow(split, "cohort_quarter date, block long, draws array<long>")
+
+
 def mean_value_intervals(orders: DataFrame, rules: Rules = DEFAULT_RULES, confidence: float = 0.95) -> DataFrame:
     """The mean capped value of the customers who first ordered in each quarter, with its percentile interval."""
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    def resample(groups: pa.Table) -> pa.Table:
-        groups = groups.sort_by("group")
-        cents, customers = groups["cents"].to_numpy().astype(float), groups["customers"].to_numpy()
-        drawn = np.random.default_rng(0).integers(len(groups), size=(RESAMPLES, len(groups)), dtype=np.int16)
-        means = cents[drawn].sum(axis=1) / (100 * customers[drawn].sum(axis=1))
-        lower, upper = np.quantile(means, tails, method="inverted_cdf")
-        return pa.table(
-            {
-                "cohort_quarter": groups["cohort_quarter"][:1],
-                "customers": [customers.sum()],
-                "mean_value": [cents.sum() / (100 * customers.sum())],
-                "lower_bound": [lower],
-                "upper_bound": [upper],
-            }
-        )
 
-    schema = "cohort_quarter date, customers long, mean_value double, lower_bound double, upper_bound double"
-    return _cohort_groups(orders, rules).groupBy("cohort_quarter").applyInArrow(resample, schema)
+    @F.arrow_udf("array<long>")
+    def drawn_sums(numbers: pa.Array, cents: pa.Array, draws: pa.Array) -> pa.Array:
+        sums = []
+        for number, block, counts in zip(numbers.to_pylist(), cents, draws):
+            random, values = np.random.default_rng([1, number]), block.values.to_numpy()
+            sums.append([values[random.integers(len(values), size=count)].sum() for count in counts.as_py()])
+        return pa.array(sums, pa.list_(pa.int64()))
+
+    blocks = _blocks(orders, rules)
+    sums = F.posexplode(drawn_sums("block", "cents", "draws")).alias("resample", "drawn")
+    resamples = (
+        blocks.join(_draws(blocks), ["cohort_quarter", "block"])
+        .select("cohort_quarter", F.size("cents").alias("size"), "total", sums)
+        .groupBy("cohort_quarter", "resample")
+        .agg(F.sum("size").alias("customers"), F.sum("total").alias("total"), F.sum("drawn").alias("drawn"))
+    )
+    lower, upper = (
+        F.expr(f"percentile_disc({share:.12f}) WITHIN GROUP (ORDER BY drawn)")
+        for share in ((1 - confidence) / 2, (1 + confidence) / 2)
+    )
+    totals = {"mean_value": F.max("total"), "lower_bound": lower, "upper_bound": upper}
+    return resamples.groupBy("cohort_quarter", "customers").agg(
+        *((cents / (100 * F.col("customers"))).alias(name) for name, cents in totals.items())
+    )

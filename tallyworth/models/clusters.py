@@ -1,31 +1,37 @@
 """Segments of customers by k-means.
 
 Spark ML seeds k-means from a sample that depends on how the rows are partitioned, so customers could
-change segment between two runs over the same orders. Here the seeds come from a hash sample of bounded
-size, and each step over all customers is one aggregation.
+change segment between two runs over the same orders. Here a hash sample of bounded size gives the
+seeds. From there the centres move in steps over all customers, one aggregation each, until they settle.
 """
 
-from functools import cache
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworth.errors import NotConvergedError
 from tallyworth.functions.numbers import add_up
 from tallyworth.models.profiles import COORDINATES, customer_points, sample_points
 
 SEED_SAMPLE = 5000
 SEED_ATTEMPTS = 4
-MAX_STEPS = 100
+MAX_STEPS = 300
+
+# The centres have settled when a step moves none of them by more than this many standard deviations.
+SETTLED_SHIFT = 0.003
 
-# The segments are final when a further step would move no more than this share of the customers.
-SETTLED_SHARE = 0.01
+# Coordinates are summed as whole multiples of this unit, so that the order of the rows cannot change a mean.
+_UNIT = 2.0**-24
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum(np.square(centres[:, [axis]] - points[:, axis]) for axis in range(points.shape[1]))
 
 
+def _have_settled(centres: np.ndarray, means: np.ndarray) -> bool:
+    return np.linalg.norm(means - centres, axis=1).max() <= SETTLED_SHIFT
+
+
 def _seed_attempt(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``count`` centres, each nearest to some point of the sample: k-means++, then Lloyd's steps."""
     centres = sample[[random.integers(len(sample))]]
@@ -34,11 +40,11 @@ def _seed_attempt(sample: np.ndarray, count: int, random: np.random.Generator) -
     nearest = _squared_distances(sample, centres).argmin(axis=0)
     for _ in range(MAX_STEPS):
         means = np.column_stack([np.bincount(nearest, axis) / np.bincount(nearest) for axis in sample.T])
-        previous, nearest = nearest, _squared_distances(sample, means).argmin(axis=0)
+        nearest = _squared_distances(sample, means).argmin(axis=0)
         if not np.bincount(nearest, minlength=len(means)).all():
             break
-        centres = means
-        if np.mean(nearest != previous) <= SETTLED_SHARE / 2:
+        centres, previous = means, centres
+        if _have_settled(previous, centres):
             break
     return centres
 
@@ -59,34 +65,32 @@ def _squared_distance(centres: str, cluster: Column | int) -> Column:
     return add_up(F.pow(F.col(name) - F.get(centres, first + axis), 2) for axis, name in enumerate(COORDINATES))
 
 
-def customer_clusters(orders: DataFrame, count: int = 6, sample_size: int = SEED_SAMPLE) -> DataFrame:
-    """Each customer's ``cluster`` and the ``distance`` to its mean. Higher numbers tend to be better customers."""
+def customer_clusters(
+    orders: DataFrame, count: int = 6, sample_size: int = SEED_SAMPLE, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Each customer's ``cluster`` and the ``distance`` to its mean. Higher numbers tend to be better customers.
+
+    Raises:
+        NotConvergedError: The centres still moved after ``max_steps`` steps over all customers.
+    """
     points, customers = customer_points(orders)
     if customers == 0:
         return points.select("customer_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     centres = _seeds(points, customers, count, sample_size)
 
-    @cache
-    def nearest(column: str) -> Column:
-        distances = F.array(*[_squared_distance(column, cluster) for cluster in range(len(centres))])
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-    def placed(old: np.ndarray, new: np.ndarray) -> DataFrame:
-        return points.withColumns({"old": F.lit(old.ravel()), "new": F.lit(new.ravel())})
-
-    def step(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, int]:
-        """The means of the clusters around the new centres, and the customers whom the old ones place otherwise."""
-        assigned = placed(old, new).withColumns({"was": nearest("old"), "cluster": nearest("new")})
-        moved = F.count_if(F.col("was") != F.col("cluster"))
-        clusters = np.array(sorted(assigned.groupBy("cluster").agg(moved, *map(F.avg, COORDINATES)).collect()))
-        return clusters[:, 2:], clusters[:, 1].sum()
-
-    means, _ = step(centres, centres)
-    for _ in range(MAX_STEPS):
-        next_means, moved = step(centres, means)
-        if moved <= SETTLED_SHARE * customers or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-    distance = F.sqrt(_squared_distance("new", F.col("cluster")))
-    assigned = placed(centres, means).withColumn("cluster", nearest("old"))
-    return assigned.select("customer_id", "cluster", distance.alias("distance"))
+    distances = F.array(*[_squared_distance("centres", cluster) for cluster in range(len(centres))])
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    exact_means = [F.sum(F.rint(F.col(name) / _UNIT).cast("long")) * _UNIT / F.count("*") for name in COORDINATES]
+    for _ in range(max_steps):
+        assigned = points.withColumn("centres", F.lit(centres.ravel())).withColumn("cluster", nearest)
+        means = np.array(sorted(assigned.groupBy("cluster").agg(*exact_means).collect()))[:, 1:]
+        if len(means) < len(centres):
+            # A cluster that has lost all its customers starts again at the point that is served worst.
+            gaps = assigned.select(*COORDINATES, F.array_min(distances).alias("gap")).distinct()
+            farthest = gaps.orderBy(F.desc("gap"), *COORDINATES).take(len(centres) - len(means))
+            means = np.vstack([means, np.array(farthest)[:, :-1]])
+        elif _have_settled(centres, means):
+            distance = F.sqrt(_squared_distance("means", F.col("cluster"))).alias("distance")
+            return assigned.withColumn("means", F.lit(means.ravel())).select("customer_id", "cluster", distance)
+        centres = means
+    raise NotConvergedError(f"the centres of the clusters still moved after {max_steps} steps")

@@ -6,7 +6,8 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tallyworth.models.bootstrap import MAX_GROUPS
+from tallyworth.errors import NotConvergedError
+from tallyworth.models import bootstrap
 from tallyworth.models.clusters import customer_clusters
 from tallyworth.models.lookalikes import lookalikes
 from tallyworth.plans import audits, behaviour, reports
@@ -98,6 +99,16 @@ def test_clusters_are_tight_settled_and_the_same_in_every_run(spark, shop_dir):
     assert again.set_index("customer_id").sort_index().cluster.equals(rows.cluster)
 
 
+def test_poor_seeds_are_put_right_by_the_whole_table(spark, shop_dir):
+    orders, points = ORDER_DAYS.read(spark, shop_dir), plain_points(shop_dir).sort_index()
+    with pytest.raises(NotConvergedError):
+        customer_clusters(orders, sample_size=1, max_steps=2)
+    clusters = to_pandas(customer_clusters(orders, sample_size=1)).set_index("customer_id").sort_index().cluster
+    distances = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(clusters).mean().to_numpy(), axis=2)
+    assert (distances.argmin(axis=1) == clusters).mean() >= 0.998
+    assert (distances.min(axis=1) ** 2).sum() <= 0.42 * points.size
+
+
 @pytest.mark.parametrize("values, clusters", [([5] * 3000 + [6, 7, 8, 9, 10], 6), ([5, 5, 9], 2)])
 def test_rare_points_get_clusters_of_their_own(spark, values, clusters):
     rows = to_pandas(customer_clusters(frame(spark, one_time_buyers(values), ORDER_DAYS.schema), sample_size=50))
@@ -125,9 +136,11 @@ def test_lookalikes_are_the_true_nearest(spark, tmp_path, orders, cell_customers
         np.testing.assert_allclose(found.distance, distances[found.neighbour_id], atol=1e-9)
 
 
-def test_bootstrap_bounds_lie_in_the_tails_of_a_full_bootstrap(spark, tmp_path):
+@pytest.mark.parametrize("block_customers", [bootstrap.BLOCK_CUSTOMERS, 100])
+def test_bootstrap_bounds_lie_in_the_tails_of_a_full_bootstrap(spark, tmp_path, monkeypatch, block_customers):
+    monkeypatch.setattr(bootstrap, "BLOCK_CUSTOMERS", block_customers)
     dice = np.random.default_rng(0)
-    sizes = [1, 2, 3, 7, 300, 3 * MAX_GROUPS]
+    sizes = [1, 2, 3, 7, 300, 3072]
     cohorts = {date(2000 + year, 1, 1): np.ceil(dice.lognormal(6, 2, size)) for year, size in enumerate(sizes)}
     for day, values in cohorts.items():
         write_input(tmp_path, ORDER_DAYS, one_time_buyers(values, day + timedelta(days=40)))
