@@ -9,13 +9,11 @@ from tallyworth.functions.dates import month_number, month_start
 from tallyworth.functions.money import from_cents
 from tallyworth.operators.features import in_cents
 from tallyworth.operators.orders import dated_lines, identified
+from tallyworth.operators.ranking import as_cells, quantile, value_ranks
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# Quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 5000
-
 CLIP_PER_MILLES = (1, 10, 250, 500, 750, 900, 990, 999)
 
 
@@ -45,29 +43,24 @@ def monthly_buyers(lines: DataFrame) -> DataFrame:
 
 
 def clip_limits(orders: DataFrame, per_milles: Sequence[int] = CLIP_PER_MILLES) -> DataFrame:
-    """Estimated quantiles of order values, customer values and orders per customer. Each occurs in the data.
+    """Quantiles of order values, customer values and orders per customer. Each occurs in the data.
 
-    One task merges the sketches of all others. So orders are read by no more tasks than a shuffle has,
-    however many files they lie in.
+    Amounts in cents repeat so often that counting them where they are read shrinks them as a sketch would. So the
+    scan runs at full width, no task merges the work of all others, and the quantiles are exact.
     """
-    readers = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [per_mille / 1000 for per_mille in per_milles]
-
-    def sketched(rows: DataFrame) -> DataFrame:
-        sketches = [F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in rows.columns]
-        summary = rows.agg(F.count("*").alias("value_count"), *sketches)
-        return summary.unpivot("value_count", rows.columns, "measure", "estimates")
-
     customers = (
         in_cents(orders)
         .groupBy("customer_id")
         .agg(from_cents(F.sum("cents")).alias("customer_value"), F.count("*").cast("double").alias("customer_orders"))
     )
+    cells = as_cells(orders, ["order_value"]).union(as_cells(customers, ["customer_value", "customer_orders"]))
+    estimates = F.map_from_arrays(F.lit(list(per_milles)), F.array(*(quantile(parts, 1000) for parts in per_milles)))
     return (
-        sketched(orders.select("order_value").coalesce(readers))
-        .unionByName(sketched(customers.drop("customer_id")))
-        .select("measure", "value_count", F.posexplode("estimates").alias("position", "estimate"))
-        .select("measure", F.get(F.lit(list(per_milles)), "position").alias("per_mille"), "value_count", "estimate")
+        value_ranks(cells)
+        .groupBy("measure")
+        .agg(F.max("total").alias("value_count"), estimates.alias("estimates"))
+        .select("*", F.explode("estimates").alias("per_mille", "estimate"))
+        .select("measure", "per_mille", "value_count", "estimate")
     )
 
 

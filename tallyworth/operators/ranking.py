@@ -61,9 +61,9 @@ def value_ranks(cells: DataFrame) -> DataFrame:
     )
 
 
-def quantile(percent: int) -> Column:
+def quantile(parts: int, of: int = 100) -> Column:
     """An aggregate over ``value_ranks``: the smallest value with at least this share of values at or below it."""
-    return F.min(F.when((F.col("before") + F.col("copies")) * 100 >= F.col("total") * percent, F.col("value")))
+    return F.min(F.when((F.col("before") + F.col("copies")) * of >= F.col("total") * parts, F.col("value")))
 
 
 def quantile_edges(cells: DataFrame, percents: Sequence[int]) -> dict[str, list]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworth.functions.dates import day_text, days_between, month_start, months_before, with_order_date
+from tallyworth.functions.dates import days_between, month_start, months_before, with_order_date
 from tallyworth.functions.money import or_zero, total, value_sum
 from tallyworth.functions.numbers import add_up, ceil_div
 from tallyworth.operators.orders import identified, purchase_days
@@ -136,19 +136,18 @@ def _rollup_levels(country: Column, month: Column) -> Column:
 def country_rollup(lines: DataFrame) -> DataFrame:
     """Customers, sales, returns and guest revenue by country and month, with subtotals and a grand total.
 
-    Each customer's days are brought together once and only then repeated per level, so the exact
-    distinct counts of all four levels share one shuffle.
+    Lines are first summed per customer, country and month, which leaves even the guests only a few rows. These
+    come together once and are only then repeated per level, so the distinct counts of all levels share a shuffle.
     """
     sign, quantity = F.signum("unitprice") * F.signum("quantity"), F.col("quantity")
-    days = lines.groupBy("customerid", "country", day_text("invoicedate").alias("day_text")).agg(
+    month = month_start("order_date").alias("month")
+    months = with_order_date(lines, "invoicedate").groupBy("customerid", _country(), month).agg(
         value_sum(F.when(sign > 0, quantity)).alias("gross"), value_sum(F.when(sign < 0, quantity)).alias("returned")
     )
     sums = F.sum("gross").alias("gross"), F.sum("returned").alias("returned")
     keys = ["grouping_level", "country", "order_month"]
     customers = (
-        with_order_date(days, "day_text")
-        .select("customerid", _country(), month_start("order_date").alias("month"), "gross", "returned")
-        .repartition("customerid")
+        months.repartition("customerid")
         .select("customerid", F.inline(_rollup_levels(F.col("country"), F.col("month"))), "gross", "returned")
         .groupBy("customerid", *keys)
         .agg(*sums)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworth.functions.dates import months_before
-from tallyworth.operators import estimates, features, orders, retention, segments
+from tallyworth.operators import estimates, features, orders, products, retention, segments
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_LINES, ORDER_DAYS
 
@@ -129,6 +129,14 @@ def cohort_value_curves(spark: SparkSession, data_dir: str, *, rules: Rules = DE
     return retention.cohort_curves(INVOICE_LINES.read(spark, data_dir), rules)
 
 
+def first_order_product_value(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show which products bring in customers who come back and spend much in the following year.
+
+    One row per product that was in somebody's first purchase. A ``value_index`` above 1 is better than average.
+    """
+    return products.first_product_values(INVOICE_LINES.read(spark, data_dir), rules)
+
+
 def active_base_by_day(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, first_day: date = FIRST_REPORTED_DAY
 ) -> DataFrame:

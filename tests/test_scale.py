@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyworth.catalog import jobs
 from tallyworth.models import buying, profiles, space
-from tallyworth.operators import joins
-from tallyworth.operators.cleaning import clean_orders
+from tallyworth.operators import estimates, joins, loading, ranking
+from tallyworth.operators.cleaning import clean_orders, clean_totals
 from tallyworth.operators.features import customer_features, scoring_rows
 from tallyworth.operators.feed import without_nearby_copies
-from tallyworth.operators.orders import customer_days, match_returns, spelling_totals
+from tallyworth.operators.orders import customer_days, identified, match_returns, spelling_totals
 from tallyworth.operators.statistics import mean_ranks
-from tallyworth.sources.inputs import INVOICE_LINES, ORDER_DAYS
+from tallyworth.plans.incremental import ORDER_KEY, DailyOrders
+from tallyworth.plans.totals import TotalsJournal
+from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS
+from tallyworth.sources.scratch import materialize
 from tests.support import assert_matches_definition, line, to_pandas, write_input
 
 
@@ -113,6 +116,57 @@ def test_results_hold_over_many_partitions_and_with_keys_too_many_to_broadcast(s
     assert_matches_definition(jobs()[name](spread_out, odd_dir), odd_dir, name)
 
 
+def is_shuffled(rows, table):
+    """Whether the plan of the rows puts the table's base into a shuffle before any join has narrowed it."""
+
+    def paths_to_base(node, above):
+        if node.nodeName().startswith("Scan parquet") and table.versions.latest().folders[0] in str(
+            node.relation().location().rootPaths()
+        ):
+            yield above
+        for child in range(node.children().size()):
+            yield from paths_to_base(node.children().apply(child), [node.nodeName(), *above])
+
+    (operators,) = paths_to_base(rows._jdf.queryExecution().executedPlan().initialPlan(), [])
+    assert not any("Broadcast" in name for name in operators)
+    return next(name for name in operators if name.endswith(("Join", "Exchange"))) == "Exchange"
+
+
+def test_a_feed_shuffles_neither_the_stored_orders_nor_the_messages_seen(spread_out, small_dir, tmp_path):
+    merged = jobs()["merge_feed_into_orders"](spread_out, small_dir, out_dir=tmp_path)
+    orders = DailyOrders(spread_out, tmp_path)
+    assert not is_shuffled(merged, orders.table)
+    assert not is_shuffled(orders.table.read(keys=materialize(merged.select(*ORDER_KEY))), orders.table)
+    assert not is_shuffled(orders.journal.unseen(INVOICE_FEED.read(spread_out, small_dir)), orders.journal.table)
+
+
+def test_stored_totals_are_never_shuffled_and_few_customers_open_few_buckets(
+    spread_out, small_dir, tmp_path, monkeypatch, plan_of
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    journal, lines = TotalsJournal(spread_out, tmp_path), identified(INVOICE_LINES.read(spread_out, small_dir))
+    journal.add(spelling_totals(lines), 1)
+    journal.add(spelling_totals(lines.limit(1)), 2)
+    assert not is_shuffled(clean_totals(journal.histories(journal.customers(after=0))), journal.table)
+    assert "SelectedBucketsCount: 1 out of 23" in plan_of(journal.histories(journal.customers(after=1)))
+
+
+def test_a_record_is_checked_once_for_both_of_its_fates(spark, small_dir, plan_of):
+    assert plan_of(loading.sorted_records(INVOICE_DUMP.read(spark, small_dir))).count("THEN fields") == 1
+
+
+def test_quantiles_are_counted_by_a_scan_of_full_width(spark, small_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(estimates.clip_limits(ORDER_DAYS.read(spark, small_dir))))
+    assert "Scan parquet" in plans[0] and not re.search("Coalesce|SinglePartition", "".join(plans))
+
+
+def test_guests_shrink_to_countries_and_months_before_they_come_together(spark, small_dir, plan_of):
+    first_grouping = plan_of(jobs()["country_value_rollup"](spark, small_dir)).split(") HashAggregate")[0]
+    assert "upper(trim(country" in first_grouping and "trunc(order_date" in first_grouping
+
+
 def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, plan_of):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     key_sets = [joins.key_set(spark.range(size), "id") for size in (5, 50)]
