@@ -8,10 +8,10 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tallyworth.plans import audits, behaviour, dataset, incremental, reports, scoring, training
+from tallyworth.plans import audits, behaviour, dataset, history, incremental, publishing, reports, scoring, training
 from tallyworth.streaming import jobs as streaming
 
-_JOB_MODULES = (dataset, incremental, training, scoring, audits, reports, behaviour, streaming)
+_JOB_MODULES = (dataset, publishing, incremental, training, scoring, history, audits, reports, behaviour, streaming)
 _SQL_PACKAGES = ("tallyworth.plans", "tallyworth.streaming")
 
 

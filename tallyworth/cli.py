@@ -12,16 +12,18 @@ from pyspark.sql import SparkSession
 
 from tallyworth.catalog import jobs
 from tallyworth.errors import JobError
+from tallyworth.models.holdout import MEASURES
 from tallyworth.models.value import ValueModel
 from tallyworth.plans.dataset import Dataset
 from tallyworth.plans.scoring import run_everything, score_files
 from tallyworth.plans.stages import stage
 from tallyworth.rules import DEFAULT_RULES, Rules
+from tallyworth.sources.outputs import Output
 from tallyworth.sources.table import Table
 from tallyworth.sources.versions import Versions
 
 # Options of the command `job` that only some jobs take.
-_JOB_OPTIONS = ("refresh", "strict", "dump_path", "requests_path", "multiline")
+_JOB_OPTIONS = ("refresh", "strict", "strict_dates", "dump_path", "requests_path", "multiline", "measure", "run_days")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -42,14 +44,16 @@ def _rules(arguments: argparse.Namespace) -> Rules:
 
 def run(arguments: argparse.Namespace) -> None:
     """Load a CSV dump, clean it, build features, train the value model and score a request file."""
-    options = {"rules": _rules(arguments), "strict": arguments.strict, "multiline": arguments.multiline}
+    options = {name: getattr(arguments, name) for name in ("strict", "strict_dates", "multiline")}
+    options["rules"] = _rules(arguments)
     run_everything(_session(arguments), arguments.dump_path, arguments.requests_path, arguments.out, **options)
 
 
 def refresh(arguments: argparse.Namespace) -> None:
     """Rebuild the raw table, the cleaned table and the training table from a CSV dump."""
     rules = _rules(arguments)
-    Dataset(_session(arguments), arguments.out, rules).rebuild(arguments.dump_path, strict=arguments.strict)
+    dataset = Dataset(_session(arguments), arguments.out, rules)
+    dataset.rebuild(arguments.dump_path, strict=arguments.strict, strict_dates=arguments.strict_dates)
 
 
 def score(arguments: argparse.Namespace) -> None:
@@ -78,7 +82,7 @@ def job(arguments: argparse.Namespace) -> None:
     with stage(arguments.name):
         rows = function(spark, arguments.data, **options)
         if "out_dir" not in accepted:
-            rows = Table(spark, f"{arguments.out}/{arguments.name}").write(rows, refresh=arguments.refresh)
+            rows = Output(spark, arguments.out, arguments.name).write(rows, refresh=arguments.refresh)
     rows.show()
 
 
@@ -89,7 +93,7 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 
 def paths(arguments: argparse.Namespace) -> None:
-    """Print the folders that hold the current version of a table or model, for other tools."""
+    """Print the folders that hold the current version of a model, or of a table that a feed or stream keeps."""
     versions = Versions(_session(arguments), arguments.location)
     for path in versions.unused_paths() if arguments.unused else versions.current_paths():
         print(path)
@@ -110,6 +114,9 @@ _ARGUMENTS = {
     "--requests": {"dest": "requests_path", "help": "CSV files of rows to be scored, with a header"},
     "--multiline": {"action": "store_true", "help": "quoted fields of the requests may hold line breaks"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
+    "--strict-dates": {"action": "store_true", "help": "fail on an invoice date that names no day"},
+    "--measure": {"choices": MEASURES, "help": "the error by which models are compared"},
+    "--run-days": {"nargs": "+", "type": date.fromisoformat, "help": "the days whose scores are made"},
     "--refresh": {"action": "store_true", "help": "replace the table if it exists"},
     "--unused": {"action": "store_true", "help": "print the folders that are no longer needed instead"},
 }
@@ -137,10 +144,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, **_ARGUMENTS[flag])
         return command
 
-    _add_rules(add("run", run, "--dump --requests --out", "--multiline --strict"))
-    _add_rules(add("refresh", refresh, "--dump --out", "--strict"))
+    _add_rules(add("run", run, "--dump --requests --out", "--multiline --strict --strict-dates"))
+    _add_rules(add("refresh", refresh, "--dump --out", "--strict --strict-dates"))
     add("score", score, "--model --requests --out", "--multiline")
-    _add_rules(add("job", job, "--data --out", "name --dump --requests --multiline --strict --refresh"))
+    job_options = "--dump --requests --multiline --strict --strict-dates --refresh --measure --run-days"
+    _add_rules(add("job", job, "--data --out", f"name {job_options}"))
     add("list", list_jobs)
     add("paths", paths, others="location --unused")
     add("compact", compact, others="location")

@@ -8,16 +8,19 @@ from tallyworth.sources.scratch import materialize
 
 TEST_SHARE = 0.2
 
+# The errors by which models can be compared. The squared one favours models that get large customers right.
+MEASURES = ("mae", "rmse")
+DEFAULT_MEASURE = "mae"
+
 
 def with_split(customers: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """The rows, computed once, with ``split`` added: 'train' or 'test'.
 
     The split follows from the id alone, so a customer stays on the same side in every run and in every
-    later version of the table. Only a handful of customers who are all held out are trained on instead.
+    later version of the table.
     """
     is_test = uniform_hash("customer_id", F.lit("holdout")) < test_share
-    rows = materialize(customers.withColumn("split", F.when(is_test, "test").otherwise("train")))
-    return rows.withColumn("split", F.lit("train")) if training(rows).isEmpty() else rows
+    return materialize(customers.withColumn("split", F.when(is_test, "test").otherwise("train")))
 
 
 def training(rows: DataFrame) -> DataFrame:

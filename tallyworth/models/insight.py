@@ -19,13 +19,9 @@ SHUFFLE_BLOCK_ROWS = 10_000
 ERROR_DECIMALS = 6
 
 
-def errs_less(first: Row, second: Row) -> bool:
-    """Whether the first of two ``errors_on`` the same customers is the better one. Without customers it is not.
-
-    The squared error decides. Most customers spend less than the mean, so by absolute error a stale
-    model that predicts too little would beat one that gets the total right.
-    """
-    return first.customers > 0 and round(first.rmse - second.rmse, ERROR_DECIMALS) < 0
+def errs_less(first: Row, second: Row, measure: str) -> bool:
+    """Whether the first of two ``errors_on`` the same customers is the better one. Without customers it is not."""
+    return first.customers > 0 and round(first[measure] - second[measure], ERROR_DECIMALS) < 0
 
 
 def with_intervals(model: ValueModel, rows: DataFrame, calibration: DataFrame, coverage: float = 0.8) -> DataFrame:

@@ -1,25 +1,27 @@
 """What a buyer does after the cutoff, learnt from what was known on it: how much they spend, and whether they lapse.
 
-Unlike the value target, these labels hold nothing of the past. Both functions take ``buyer_histories``.
+Unlike the value target, these labels hold nothing of the past. Most functions take ``buyer_histories``.
 """
 
-import numpy as np
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.models.holdout import training, with_split
+from tallyworth.operators.features import feature_snapshots, run_rate
 from tallyworth.rules import DEFAULT_RULES, Rules
+from tallyworth.sources.scratch import materialize
 
 PENALTY = 1e-3
 
 # Logistic regression stops when no weight moves by more than this. The next step would be far smaller still.
 TOLERANCE = 0.05
 
-# The factors that are tried to make the predictions add up to the labels.
-SCALES = np.geomspace(0.5, 32, 13).tolist()
-
 
 def _inputs(rules: Rules) -> dict[str, Column]:
     """On a log scale, where a marketplace account or a bar code typed as a quantity is no longer an extreme."""
@@ -30,7 +32,7 @@ def _inputs(rules: Rules) -> dict[str, Column]:
         "log_idle": F.log1p(idle),
         "log_purchases_missed": F.log1p(idle * purchases / age),
         "idle_share": idle / age,
-        "log_basket": F.log1p(F.least(F.col("history_value") / purchases, F.lit(rules.monetary_limit))),
+        "log_basket": F.asinh(F.col("history_value") / purchases),
     }
 
 
@@ -57,13 +59,35 @@ def _with_estimate(rows: DataFrame, name: str, target: Column, family: str) -> D
     return regression.fit(known).transform(rows)
 
 
-def _with_lapse_chance(histories: DataFrame, rules: Rules) -> DataFrame:
-    return _with_estimate(_examples(histories, rules), "probability", F.col("lapsed"), "binomial")
+def _with_lapse_chance(examples: DataFrame) -> DataFrame:
+    return _with_estimate(examples, "probability", F.col("lapsed"), "binomial")
 
 
 def lapse_chances(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each buyer bought nothing in the holdout, and the chance of that by logistic regression."""
-    return _with_lapse_chance(histories, rules).select("customer_id", "split", "lapsed", "probability")
+    return _with_lapse_chance(_examples(histories, rules)).select("customer_id", "split", "lapsed", "probability")
+
+
+def _with_typical_spend(examples: DataFrame) -> DataFrame:
+    """Add ``typical``: the chance of coming back, times the typical spend of those who do."""
+    rows = _with_estimate(_with_lapse_chance(examples), "log_spend", F.log("label"), "gaussian")
+    return rows.withColumn("typical", (1 - F.col("probability")) * F.exp("log_spend"))
+
+
+def calibrating_factor(rows: DataFrame, cap: float) -> float:
+    """The factor for which ``typical`` times it, capped in each row, adds up to the sum of ``label``.
+
+    Each step solves for the rows that the last factor left below the cap. So the factor rises to the answer, and
+    is exact as soon as a step caps no further row.
+    """
+    factor, capped_before = 0.0, None
+    while True:
+        is_capped = F.col("typical") * factor >= cap
+        totals = F.sum("label"), F.count_if(is_capped), F.sum(F.when(~is_capped, F.col("typical")))
+        wanted, capped, below_cap = rows.agg(*totals).first()
+        if not below_cap or capped_before is not None and capped <= capped_before:
+            return factor
+        factor, capped_before = (wanted - capped * cap) / below_cap, capped
 
 
 def future_values(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,12 +97,34 @@ def future_values(histories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     So the estimate is the chance of coming back times the typical spend of those who do. Typical is less
     than average, so it is then scaled until the training rows add up to their labels.
     """
-    rows = _with_estimate(_with_lapse_chance(histories, rules), "log_spend", F.log("label"), "gaussian")
-    rows = rows.withColumn("typical", (1 - F.col("probability")) * F.exp("log_spend"))
+    rows = _with_typical_spend(_examples(histories, rules))
+    scaled = F.col("typical") * calibrating_factor(training(rows), rules.target_cap)
+    return rows.select("customer_id", "split", "label", F.least(scaled, F.lit(rules.target_cap)).alias("prediction"))
+
+
+def backtest(orders: DataFrame, cutoffs: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """At each cutoff, every customer's ``actual`` spend in the next horizon, the run rate and a learnt forecast.
+
+    The model of a cutoff learns from the customers as they stood one horizon earlier, so its labels were known on
+    the cutoff. It forecasts their typical spend, in whole cents and up to the ``target_cap``; 0 if nobody bought.
+    """
+    horizon, inputs, cutoff = timedelta(days=rules.horizon_days), _inputs(rules), F.col("cutoff")
+    snapshots = feature_snapshots(orders, [*cutoffs, *(day - horizon for day in cutoffs)], rules)
+    as_histories = {"frequency": F.col("frequency_dnn") - 1, "history_value": F.col("monetary_dnn")}
+    examples = snapshots.withColumns(as_histories).select(
+        "cutoff",
+        "customer_id",
+        F.col("future_value").alias("label"),
+        (F.col("future_value") <= 0).alias("lapsed"),
+        run_rate(rules).alias("baseline"),
+        *(value.alias(name) for name, value in inputs.items()),
+    )
+    examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(materialize(examples))
 
-    def scaled(scale: float) -> Column:
-        return F.least(F.col("typical") * scale, F.lit(rules.target_cap))
+    def forecasts(day: date) -> DataFrame:
+        rows = _with_typical_spend(examples.withColumn("split", F.when(cutoff == day - horizon, "train")))
+        prediction = F.round(F.least("typical", F.lit(rules.target_cap)), 2).alias("prediction")
+        actual = F.col("label").alias("actual")
+        return rows.where(cutoff == day).select("cutoff", "customer_id", actual, "baseline", prediction)
 
-    wanted, *reached = training(rows).agg(F.sum("label"), *[F.sum(scaled(scale)) for scale in SCALES]).first()
-    scale = float(np.interp(wanted, [0, *reached], [0, *SCALES])) if wanted else 0.0
-    return rows.select("customer_id", "split", "label", scaled(scale).alias("prediction"))
+    return reduce(DataFrame.union, map(forecasts, cutoffs))

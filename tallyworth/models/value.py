@@ -3,8 +3,11 @@
 The target contains the past spend, which is itself an input. So a model learns only the unknown part,
 the *growth* from past spend to target, and a prediction is the past spend times that growth. Inputs are
 read on a log scale, where a bar code typed as a quantity cannot bend the model for everybody.
+
+No label is altered. Windfalls and freak returns are tamed by Huber weights, and growth may be below 1.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -15,12 +18,12 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworth.errors import NoTrainingRowsError
+from tallyworth.errors import RulesChangedError
 from tallyworth.functions.numbers import clamp
-from tallyworth.models.holdout import error_measures
+from tallyworth.models.holdout import DEFAULT_MEASURE, error_measures
 from tallyworth.operators.quality import has_all_inputs
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
@@ -38,8 +41,8 @@ CANDIDATES: Regressors = {
 }
 DEFAULT_CANDIDATE = "ridge"
 
-# Growth beyond this factor, up or down, is a windfall or a freak return and counts as no more in fitting.
-MAX_GROWTH = 8.0
+# The default of the parameter ``outlier_spreads``.
+OUTLIER_SPREADS = 3.0
 
 _NO_GROWTH = "SELECT *, 1D AS prediction FROM __THIS__"
 
@@ -56,7 +59,7 @@ class ValueModel:
     Attributes:
         inputs: The columns that the model reads, in its order.
         typical_inputs: The mean of each input over the training rows.
-        cap: The highest value that is ever predicted.
+        rules: The rules under which the training rows were made, as from ``Rules.as_json``.
     """
 
     pipeline: PipelineModel
@@ -64,12 +67,16 @@ class ValueModel:
     inputs: list[str]
     typical_inputs: dict[str, float]
     training_rows: int
-    cap: float
+    rules: dict
+
+    def predict(self, rows: DataFrame, *, capped: bool = True) -> DataFrame:
+        """The rows with a ``prediction``, or a null one where an input is missing. Spend below 0 does not grow.
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with a ``prediction`` from 0 to the cap, or a null one where an input is missing."""
-        growth = clamp("prediction", 1.0, MAX_GROWTH)
-        value = F.when(has_all_inputs(), clamp(F.col("monetary_dnn") * growth, 0.0, self.cap))
+        Like the label, a prediction is no larger in size than the rules' ``target_cap``, unless ``capped`` is off.
+        """
+        past, cap = F.col("monetary_dnn"), self.rules["target_cap"] if capped else math.inf
+        grown = F.when(past > 0, past * F.col("prediction")).otherwise(past)
+        value = F.when(has_all_inputs(), clamp(grown, -cap, cap))
         estimated = self.pipeline.transform(_with_features(rows, self.inputs))
         return estimated.select(*rows.columns, value.alias("prediction"))
 
@@ -82,10 +89,13 @@ class ValueModel:
         """The ``error_measures`` on rows of the training table."""
         return self.predict(features).agg(*error_measures(LABEL)).first()
 
+    def require_rules(self, rules: Rules) -> None:
+        """Fail if the model was trained under other rules. Only the as-of day may have moved since."""
+        if {**self.rules, "as_of": None} != {**rules.as_json(), "as_of": None}:
+            raise RulesChangedError(f"the saved model was trained under other rules: {self.rules}")
+
     def save(self, spark: SparkSession, location: str) -> None:
         """Make this the model at a location. Jobs that load it meanwhile get the previous one, whole."""
-        if not self.training_rows:
-            raise NoTrainingRowsError("the training table has no rows")
         versions = Versions(spark, location)
         before = versions.latest()
         folder = versions.new_folder(before)
@@ -103,23 +113,42 @@ class ValueModel:
         return cls(PipelineModel.load(versions.path_of(version.folders[0])), **version.facts)
 
 
+def _huber_weight(growth: Column, deciles: list[float], outlier_spreads: float) -> Column:
+    """1 near the median growth, and further out just so much that a customer's pull on the fit stops rising."""
+    low, median, high = deciles
+    reach = outlier_spreads * (high - low)
+    return F.when((F.abs(growth - median) > reach) & F.lit(reach > 0), reach / F.abs(growth - median)).otherwise(1.0)
+
+
 def fit_candidates(
-    features: DataFrame, rules: Rules = DEFAULT_RULES, candidates: Regressors = CANDIDATES
+    features: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    candidates: Regressors = CANDIDATES,
+    outlier_spreads: float = OUTLIER_SPREADS,
 ) -> dict[str, ValueModel]:
     """Fit each candidate, side by side, to stored rows of the training table.
 
     Customers are weighted by their past spend, so that predictions add up to about the true total.
-    Without rows the models predict no growth. They can be examined, which gives empty reports, but not saved.
+    Without rows the models predict no growth.
+
+    Args:
+        outlier_spreads: Growth counts in full up to so many spreads from its median, a spread being the distance
+            from its first decile to its last. With ``math.inf``, or no spread, the fit is plain least squares.
     """
-    inputs = list(MODEL_INPUTS)
-    count, *means = features.agg(F.count("*"), *map(F.avg, inputs)).first()
+    inputs, growth = list(MODEL_INPUTS), F.col(LABEL) / F.col("monetary_dnn")
+    # On a grid of 1% steps, exact percentiles need little memory and are the same under any partitioning.
+    on_grid = F.percentile(F.sinh(F.round(F.asinh(growth), 2)), [0.1, 0.5, 0.9])
+    alike_for_all = F.array_compact(F.array(*(F.when(F.min(name) == F.max(name), name) for name in inputs)))
+    count, deciles, constant, *means = features.agg(F.count("*"), on_grid, alike_for_all, *map(F.avg, inputs)).first()
     typical = {name: mean or 0.0 for name, mean in zip(inputs, means)}
-    growth = clamp(F.col(LABEL) / F.col("monetary_dnn"), 1 / MAX_GROWTH, MAX_GROWTH)
-    examples = _with_features(features, inputs).withColumn("label", growth)
+    weight = F.col("monetary_dnn") * _huber_weight(growth, deciles or [1.0] * 3, outlier_spreads)
+    # A constant input is fitted as 0. Otherwise rounding noise would pass for its spread and earn it a huge weight.
+    labelled = features.withColumns({"label": growth, "weight": weight, **dict.fromkeys(constant, F.lit(0))})
+    examples = _with_features(labelled, inputs)
 
     def fit(name: str) -> ValueModel:
-        stage = candidates[name](weightCol="monetary_dnn") if count else SQLTransformer(statement=_NO_GROWTH)
-        return ValueModel(Pipeline(stages=[stage]).fit(examples), name, inputs, typical, count, rules.target_cap)
+        stage = candidates[name](weightCol="weight") if count else SQLTransformer(statement=_NO_GROWTH)
+        return ValueModel(Pipeline(stages=[stage]).fit(examples), name, inputs, typical, count, rules.as_json())
 
     with ThreadPoolExecutor(len(candidates)) as pool:
         fits = {name: pool.submit(inheritable_thread_target(features.sparkSession)(fit), name) for name in candidates}
@@ -138,7 +167,7 @@ def predictions_of(models: Mapping[str, ValueModel], features: DataFrame) -> Dat
     return reduce(DataFrame.unionByName, each)
 
 
-def ranking(predictions: DataFrame) -> DataFrame:
-    """The errors of each candidate in ``predictions_of``, with its ``place`` by mean absolute error and then name."""
-    place = F.row_number().over(Window.orderBy("mae", "candidate"))
-    return predictions.groupBy("candidate").agg(*error_measures()).withColumn("place", place)
+def ranking(predictions: DataFrame, measure: str = DEFAULT_MEASURE) -> DataFrame:
+    """The errors of each candidate in ``predictions_of``, with its ``place`` by the ``measure`` and then by name."""
+    verdict = {"measure": F.lit(measure), "place": F.row_number().over(Window.orderBy(measure, "candidate"))}
+    return predictions.groupBy("candidate").agg(*error_measures()).withColumns(verdict)

@@ -72,8 +72,10 @@ def _exclusion(rules: Rules) -> Column:
 
 def _with_inputs(customers: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
     orders = F.col("orders")
-    return customers.where(_exclusion(rules).isNull()).withColumns(
+    mean_repeat = rounded_mean("repeat_cents", F.greatest(orders - 1, F.lit(1)))
+    return customers.where(orders > 0).withColumns(
         {
+            "in_training_range": _exclusion(rules).isNull(),
             "frequency_btyd": orders - 1,
             "t": days_between("first_order", cutoff),
             "time_between": rounded_mean(100 * F.col("recency"), orders),
@@ -81,7 +83,7 @@ def _with_inputs(customers: DataFrame, cutoff: date, rules: Rules) -> DataFrame:
             "avg_basket_size": rounded_mean(100 * F.col("articles"), orders),
             "has_returned": (F.col("cnt_returns") > 0).cast("long"),
             "frequency_btyd_clipped": F.least(orders - 1, F.lit(rules.frequency_cap)),
-            "monetary_btyd_clipped": F.least(rounded_mean("repeat_cents", orders - 1), F.lit(rules.monetary_cap)),
+            "monetary_btyd_clipped": F.least(mean_repeat, F.lit(rules.monetary_cap)),
         }
     )
 
@@ -97,15 +99,21 @@ def customer_features(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     customers without repeat spend get no row; ``excluded_customers`` lists them.
     """
     customers = _with_inputs(_customers(orders, rules.cutoff, rules), rules.cutoff, rules)
-    return customers.select(
+    return customers.where("in_training_range").select(
         *SCORING_ROWS.names, _clipped_target(rules), from_cents("total_cents").alias("target_monetary")
     )
 
 
-def scoring_rows(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The same features as of the latest day and without targets: the rows that a trained model is asked about."""
+def current_inputs(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The same features on the as-of day, for everybody with an order up to it, and ``in_training_range``."""
     known = orders.where(F.col("order_date") <= rules.as_of)
-    return _with_inputs(_customers(known, rules.as_of, rules), rules.as_of, rules).select(SCORING_ROWS.names)
+    customers = _with_inputs(_customers(known, rules.as_of, rules), rules.as_of, rules)
+    return customers.select(*SCORING_ROWS.names, "in_training_range")
+
+
+def scoring_rows(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``current_inputs`` of the customers who obey the rules for training rows."""
+    return current_inputs(orders, rules).where("in_training_range").select(SCORING_ROWS.names)
 
 
 def excluded_customers(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -212,14 +220,18 @@ def feature_snapshots(orders: DataFrame, cutoffs: Sequence[date], rules: Rules =
     )
 
 
+def run_rate(rules: Rules) -> Column:
+    """The naive forecast that a customer spends as much per day in the next horizon as in their whole past."""
+    return F.col("monetary_dnn") * rules.horizon_days / F.greatest("t", F.lit(rules.horizon_days))
+
+
 def run_rate_backtest(orders: DataFrame, cutoffs: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The errors of two naive forecasts of the next horizon: 'last_period' repeats it, 'run_rate' the whole past."""
-    horizon = rules.horizon_days
     forecasts = _at_cutoffs(orders, cutoffs, rules).select(
         "cutoff",
         from_cents("future_cents").alias("actual"),
         from_cents("recent_cents").alias("last_period"),
-        (F.col("monetary_dnn") * horizon / F.greatest("t", F.lit(horizon))).alias("run_rate"),
+        run_rate(rules).alias("run_rate"),
     )
     error = F.col("forecast") - F.col("actual")
     return (

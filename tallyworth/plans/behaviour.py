@@ -4,13 +4,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworth.functions.dates import months_before
 from tallyworth.models import bootstrap, buying, clusters, lookalikes, outlook
 from tallyworth.models.buying import PurchaseModel, SpendModel
+from tallyworth.models.holdout import error_measures
 from tallyworth.operators.retention import buyer_histories
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_LINES, ORDER_DAYS
+from tallyworth.sources.outputs import Output
 from tallyworth.sources.scratch import output_folder
-from tallyworth.sources.table import Table
 
 FORECAST_COLUMNS = ("customer_id", "p_alive", "expected_purchases", "expected_spend", "expected_value")
 
@@ -27,7 +29,7 @@ def fit_purchase_model(
     One row per fit. There is none if nobody has bought twice by the cutoff.
     """
     fitted = buying.fit_table(spark, PurchaseModel, buying.fit_purchases(_histories(spark, data_dir, rules)))
-    return Table(spark, f"{output_folder(spark, out_dir)}/purchase_model").write(fitted, refresh=True)
+    return Output(spark, output_folder(spark, out_dir), "purchase_model").write(fitted, refresh=True)
 
 
 def fit_spend_model(
@@ -38,7 +40,7 @@ def fit_spend_model(
     One row per fit. There is none unless the repeat buyers differ in their mean spend.
     """
     fitted = buying.fit_table(spark, SpendModel, buying.fit_spend(_histories(spark, data_dir, rules)))
-    return Table(spark, f"{output_folder(spark, out_dir)}/spend_model").write(fitted, refresh=True)
+    return Output(spark, output_folder(spark, out_dir), "spend_model").write(fitted, refresh=True)
 
 
 def expected_customer_value(
@@ -92,6 +94,22 @@ def future_value_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
     return outlook.future_values(_histories(spark, data_dir, rules), rules)
 
 
+def backtest_value_model(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, quarters: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """At quarterly cutoffs, learn from what was known then and forecast the next horizon, beside the run rate.
+
+    One row per cutoff and customer known by then. Table backtest_errors compares model and baseline at each cutoff.
+    """
+    cutoffs = [months_before(rules.cutoff, 3 * quarter) for quarter in range(quarters)]
+    rows = outlook.backtest(ORDER_DAYS.read(spark, data_dir), cutoffs, rules)
+    by_method = rows.withColumnRenamed("prediction", "model")
+    by_method = by_method.unpivot(["cutoff", "actual"], ["model", "baseline"], "method", "prediction")
+    errors = by_method.groupBy("cutoff", "method").agg(*error_measures("actual"))
+    Output(spark, output_folder(spark, out_dir), "backtest_errors").write(errors, refresh=True)
+    return rows
+
+
 def lapse_model(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Learn the chance that a buyer makes no purchase between the cutoff and the as-of day.
 

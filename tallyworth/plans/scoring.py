@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworth.models.insight import contributions
-from tallyworth.models.value import ValueModel, fit_value_model
-from tallyworth.operators.features import scoring_rows
+from tallyworth.models.value import ValueModel
+from tallyworth.operators.features import current_inputs, scoring_rows
 from tallyworth.plans.dataset import Dataset
 from tallyworth.plans.stages import stage
-from tallyworth.plans.training import model_location, saved_model
+from tallyworth.plans.training import saved_model, train_and_save
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.csv_files import read_requests
 from tallyworth.sources.inputs import INVOICE_DUMP, ORDER_DAYS, SCORING_REQUESTS
+from tallyworth.sources.outputs import Output
 from tallyworth.sources.scratch import output_folder
-from tallyworth.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
-def _predictions(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/predictions")
+def _predictions(spark: SparkSession, folder: str) -> Output:
+    return Output(spark, folder, "predictions")
 
 
 def score_files(
@@ -32,7 +32,7 @@ def score_files(
     answers = model.score(read_requests(spark, requests_path, multiline=multiline))
     table = _predictions(spark, out_dir)
     written = table.write(answers, refresh=True, csv=True)
-    log.info("the predictions are in %s", *table.versions.current_paths())
+    log.info("the predictions are in %s", table.location)
     return written
 
 
@@ -45,23 +45,23 @@ def run_everything(
     rules: Rules = DEFAULT_RULES,
     multiline: bool = False,
     strict: bool = False,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Rebuild the dataset from a dump, train and save the value model, and score the requests.
 
     Earlier predictions are dropped first, so a run that fails leaves none that could pass for its own.
-    Returns the written predictions, each with the number of ``feature_rows`` that the model learnt from.
+    Returns the written predictions, each with the number of ``feature_rows`` in the training table.
     """
     started, dataset = time.monotonic(), Dataset(spark, out_dir, rules)
     with stage("drop predictions"):
         _predictions(spark, dataset.folder).drop()
-    features = dataset.rebuild(dump_path, strict=strict)
+    features = dataset.rebuild(dump_path, strict=strict, strict_dates=strict_dates)
     with stage("train"):
-        model = fit_value_model(features, rules)
-        model.save(spark, model_location(dataset.folder))
+        model = train_and_save(features, dataset.folder, rules)
     with stage("score"):
         predictions = score_files(spark, model, requests_path, dataset.folder, multiline=multiline)
     log.info("the run took %.1f s", time.monotonic() - started)
-    return predictions.withColumn("feature_rows", F.lit(model.training_rows).cast("long"))
+    return predictions.withColumn("feature_rows", F.lit(features.count()).cast("long"))
 
 
 def lifetime_value_run(
@@ -74,6 +74,7 @@ def lifetime_value_run(
     out_dir: str | None = None,
     multiline: bool = False,
     strict: bool = False,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Load the dump, clean it, build features, train the value model and score the requests.
 
@@ -81,7 +82,8 @@ def lifetime_value_run(
     fails.
     """
     inputs = dump_path or INVOICE_DUMP.path(data_dir), requests_path or SCORING_REQUESTS.path(data_dir)
-    return run_everything(spark, *inputs, out_dir, rules=rules, multiline=multiline, strict=strict)
+    options = {"multiline": multiline, "strict": strict, "strict_dates": strict_dates}
+    return run_everything(spark, *inputs, out_dir, rules=rules, **options)
 
 
 def batch_score_requests(
@@ -108,17 +110,21 @@ def score_customers(
 ) -> DataFrame:
     """Predict the value of the shop's own customers as they stand on the as-of day, and how much of it is to come.
 
-    One row per customer that the model is fit for. The result is stored as table customer_scores.
+    One row per customer with a dated order up to that day. ``in_training_range`` is false for those whose like the
+    model never saw, such as the largest accounts. The ``prediction`` stops at the cap of the label, but the
+    ``value_to_come`` does not. The result is stored as table customer_scores.
     """
     folder = output_folder(spark, out_dir)
-    customers = scoring_rows(ORDER_DAYS.read(spark, data_dir), rules)
-    to_come = F.greatest(F.col("prediction") - F.col("monetary_dnn"), F.lit(0.0))
-    scores = (
-        saved_model(spark, data_dir, folder, rules)
-        .predict(customers)
-        .select("customer_id", F.col("monetary_dnn").alias("past_value"), "prediction", to_come.alias("value_to_come"))
+    customers = current_inputs(ORDER_DAYS.read(spark, data_dir), rules)
+    scores = saved_model(spark, data_dir, folder, rules).predict(customers, capped=False)
+    scores = scores.select(
+        "customer_id",
+        F.col("monetary_dnn").alias("past_value"),
+        F.least("prediction", F.lit(rules.target_cap)).alias("prediction"),
+        (F.col("prediction") - F.col("monetary_dnn")).alias("value_to_come"),
+        "in_training_range",
     )
-    return Table(spark, f"{folder}/customer_scores").write(scores, refresh=True)
+    return Output(spark, folder, "customer_scores").write(scores, refresh=True)
 
 
 def export_scoring_rows(
@@ -130,7 +136,7 @@ def export_scoring_rows(
     the two cannot disagree.
     """
     rows = scoring_rows(ORDER_DAYS.read(spark, data_dir), rules)
-    return Table(spark, f"{output_folder(spark, out_dir)}/scoring_rows").write(rows, refresh=True, csv=True)
+    return Output(spark, output_folder(spark, out_dir), "scoring_rows").write(rows, refresh=True, csv=True)
 
 
 def explain_predictions(

@@ -1,12 +1,14 @@
 """Training the value model, choosing among its kinds and examining it."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworth.errors import NoTrainingRowsError
 from tallyworth.models import insight, linear
-from tallyworth.models.holdout import error_measures, held_out, training, with_split
+from tallyworth.models.holdout import DEFAULT_MEASURE, error_measures, held_out, training, with_split
 from tallyworth.models.value import (
     DEFAULT_CANDIDATE,
     ValueModel,
@@ -19,9 +21,9 @@ from tallyworth.operators.features import customer_features
 from tallyworth.plans.incremental import TrainingTable
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES, ORDER_DAYS
+from tallyworth.sources.outputs import Output
 from tallyworth.sources.schemas import LABEL
 from tallyworth.sources.scratch import literal_frame, materialize, output_folder
-from tallyworth.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +37,28 @@ def _features(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     return customer_features(ORDER_DAYS.read(spark, data_dir), rules)
 
 
+def train_and_save(features: DataFrame, folder: str, rules: Rules) -> ValueModel:
+    """Replace the model of an output folder. No saved model learns from held-out customers, who may judge it later."""
+    customers = with_split(features)
+    model = fit_value_model(training(customers), rules)
+    if not model.training_rows and customers.isEmpty():
+        raise NoTrainingRowsError("the training table has no rows")
+    model.save(features.sparkSession, model_location(folder))
+    return model
+
+
+def load_or_train(spark: SparkSession, folder: str, rules: Rules, features: Callable[[], DataFrame]) -> ValueModel:
+    """Load the model of an output folder, which must follow these rules. If there is none, one is trained first."""
+    if not ValueModel.exists(spark, model_location(folder)):
+        train_and_save(features(), folder, rules)
+    model = ValueModel.load(spark, model_location(folder))
+    model.require_rules(rules)
+    return model
+
+
 def saved_model(spark: SparkSession, data_dir: str, folder: str, rules: Rules = DEFAULT_RULES) -> ValueModel:
-    """Load the model of an output folder. If there is none yet, one is first trained on all customers and saved."""
-    location = model_location(folder)
-    if not ValueModel.exists(spark, location):
-        fit_value_model(materialize(_features(spark, data_dir, rules)), rules).save(spark, location)
-    return ValueModel.load(spark, location)
+    """``load_or_train``, with the cleaned orders of a data folder to learn from."""
+    return load_or_train(spark, folder, rules, lambda: _features(spark, data_dir, rules))
 
 
 def _save_if_trained(spark: SparkSession, model: ValueModel, folder: str) -> None:
@@ -63,24 +81,29 @@ def train_value_model(
     model = fit_value_model(training(customers), rules)
     _save_if_trained(spark, model, folder)
     predictions = model.predict(customers).select("customer_id", "split", F.col(LABEL).alias("label"), "prediction")
-    errors = Table(spark, f"{folder}/model_errors").write(held_out(predictions).agg(*error_measures()), refresh=True)
+    errors = Output(spark, folder, "model_errors").write(held_out(predictions).agg(*error_measures()), refresh=True)
     log.info("errors on held-out customers: %s", errors.first().asDict())
     return predictions
 
 
 def select_value_model(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
+    measure: str = DEFAULT_MEASURE,
 ) -> DataFrame:
     """Try several kinds of value model, store their ranking on held-out customers and save the best.
 
-    One row per candidate and held-out customer. The candidate with the lowest mean absolute error is
-    ``chosen``; table model_ranking compares them all.
+    One row per candidate and held-out customer. The candidate that errs least by the ``measure``, which is 'mae'
+    or 'rmse', is ``chosen``; table model_ranking compares them all.
     """
     folder = output_folder(spark, out_dir)
     customers = with_split(_features(spark, data_dir, rules))
     models = fit_candidates(training(customers), rules)
     predictions = materialize(predictions_of(models, held_out(customers)))
-    ranked = Table(spark, f"{folder}/model_ranking").write(ranking(predictions), refresh=True)
+    ranked = Output(spark, folder, "model_ranking").write(ranking(predictions, measure), refresh=True)
     best = ranked.where(F.col("place") == 1).first()
     chosen = best.candidate if best else DEFAULT_CANDIDATE
     _save_if_trained(spark, models[chosen], folder)
@@ -88,38 +111,43 @@ def select_value_model(
 
 
 def retrain_and_promote_model(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    out_dir: str | None = None,
+    measure: str = DEFAULT_MEASURE,
 ) -> DataFrame:
     """Apply the feed, train a challenger, and let it replace the saved champion only if it errs less.
 
     One row per model. ``serving`` marks the one that is saved afterwards.
 
-    Both are judged on the held-out customers of the updated table. If no model is saved yet, the
-    champion is trained on the table as it was before the feed.
+    The challenger is of the champion's kind. Both are judged by the ``measure``, 'mae' or 'rmse', on the held-out
+    customers of the updated table, from whom neither has learnt. If no model is saved yet, the champion is trained
+    on the table as it was before the feed.
     """
     folder = output_folder(spark, out_dir)
-    stored, location = TrainingTable(spark, folder, rules), model_location(folder)
+    stored = TrainingTable(spark, folder, rules)
+    if ValueModel.exists(spark, model_location(folder)):
+        ValueModel.load(spark, model_location(folder)).require_rules(rules)
     stored.build(INVOICE_LINES.read(spark, data_dir))
-    is_first_run = not ValueModel.exists(spark, location)
-    if is_first_run:
-        champion = fit_value_model(training(with_split(stored.table.read())), rules)
-    else:
-        champion = ValueModel.load(spark, location)
+    champion = load_or_train(spark, folder, rules, stored.table.read)
 
     stored.apply(INVOICE_FEED.read(spark, data_dir))
     customers = with_split(stored.table.read())
-    models = {"champion": champion, "challenger": fit_value_model(training(customers), rules)}
+    models = {"champion": champion, "challenger": fit_value_model(training(customers), rules, champion.name)}
     errors = {role: model.errors_on(held_out(customers)) for role, model in models.items()}
-    winner = "challenger" if insight.errs_less(errors["challenger"], errors["champion"]) else "champion"
-    if is_first_run or winner == "challenger":
-        models[winner].save(spark, location)
+    winner = "challenger" if insight.errs_less(errors["challenger"], errors["champion"], measure) else "champion"
+    if winner == "challenger":
+        models[winner].save(spark, model_location(folder))
 
     verdict = literal_frame(
         spark,
-        [(role, model.training_rows, *errors[role], role == winner) for role, model in models.items()],
-        "role string, training_rows long, test_rows long, mae double, rmse double, r_squared double, serving boolean",
+        [(role, fit.name, fit.training_rows, *errors[role], measure, role == winner) for role, fit in models.items()],
+        "role string, kind string, training_rows long, test_rows long, mae double, rmse double, r_squared double, "
+        "measure string, serving boolean",
     )
-    return Table(spark, f"{folder}/model_promotion").write(verdict, refresh=True)
+    return Output(spark, folder, "model_promotion").write(verdict, refresh=True)
 
 
 def value_intervals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -39,15 +39,27 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def shop_dir():
     """Tables with over a thousand customers, which is enough to test a model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables with enough held-out customers to tell two good models apart."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,8 @@ import pytest
 
 from tallyworth.catalog import jobs
 from tallyworth.cli import main
+from tallyworth.sources.outputs import Output
 from tallyworth.sources.schemas import SCORING_ROWS
-from tallyworth.sources.table import Table
 from tests.odd_shop import border_lines, csv_line
 from tests.support import assert_matches_definition, sorted_rows
 
@@ -20,15 +20,15 @@ def test_a_run_from_csv_files_to_predictions(spark, command, tmp_path, caplog, c
     dump.write_text("\n".join(map(csv_line, border_lines())))
     requests.write_text(f"{','.join(SCORING_ROWS.names)}\n7,45,20,2,1,104,250,52,22.5,7,0,0,1,20\n8{',' * 13}\n")
 
-    assert command("run", "--dump", dump, "--requests", requests, "--out", out) == 0
+    for _ in range(2):
+        assert command("run", "--dump", dump, "--requests", requests, "--out", out, "--strict-dates") == 0
     assert "the run took" in caplog.text
-    assert command("paths", out / "predictions") == 0
-    answers = spark.read.csv(capsys.readouterr().out.strip(), header=True)
+    assert command("paths", out / "value_model") == 0 and "data-000002" in capsys.readouterr().out
+    answers = spark.read.csv(f"{out}/predictions", header=True, recursiveFileLookup=True)
     assert sorted_rows(answers.select("customer_id", "status")) == [("7", "scored"), ("8", "rejected")]
 
     assert command("score", "--model", out / "value_model", "--requests", requests, "--out", tmp_path) == 0
-    again, first = (Table(spark, folder / "predictions").read() for folder in (tmp_path, out))
-    assert sorted_rows(again) == sorted_rows(first)
+    assert sorted_rows(spark.read.csv(f"{tmp_path}/predictions", header=True)) == sorted_rows(answers)
 
 
 def test_a_failed_stage_is_named_and_ends_with_an_error(command, tmp_path, capsys):
@@ -38,7 +38,7 @@ def test_a_failed_stage_is_named_and_ends_with_an_error(command, tmp_path, capsy
 
 def test_a_report_is_stored_and_replaced_only_on_request(spark, command, odd_dir, tmp_path):
     words = "job", "customer_eligibility", "--data", odd_dir, "--out", tmp_path
-    table = Table(spark, tmp_path / "customer_eligibility")
+    table = Output(spark, tmp_path, "customer_eligibility")
     assert command(*words, "--cutoff", "1960-01-01") == 0
     assert table.read().where("is_repeat").isEmpty()
     assert command(*words) == 1

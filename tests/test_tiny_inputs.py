@@ -23,6 +23,7 @@ NEED_SEVERAL_CUSTOMERS = {
 }
 
 NEED_A_SAVED_MODEL = {
+    "backfill_score_history",
     "batch_score_requests",
     "explain_predictions",
     "lifetime_value_run",

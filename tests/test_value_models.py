@@ -6,17 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworth.errors import NoTrainingRowsError, StageError
-from tallyworth.models import insight
+from tallyworth import Rules
+from tallyworth.errors import NoTrainingRowsError, RulesChangedError, StageError
+from tallyworth.models import insight, outlook
 from tallyworth.models.holdout import with_split
-from tallyworth.models.value import ValueModel
+from tallyworth.models.value import ValueModel, fit_value_model
 from tallyworth.operators.features import customer_features
 from tallyworth.plans import behaviour, scoring, training
-from tallyworth.sources.inputs import INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
+from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS, SCORING_REQUESTS
+from tallyworth.sources.outputs import Output
 from tallyworth.sources.schemas import LABEL, MODEL_INPUTS
-from tallyworth.sources.table import Table
-from tests.odd_shop import odd_rows
-from tests.support import defined_result, history, line, rank_correlation, sorted_rows, to_pandas, write_input
+from tallyworth.sources.scratch import literal_frame
+from tallyworth.sources.versions import Versions
+from tests.odd_shop import csv_line, odd_rows
+from tests.support import defined_result, frame, history, line, rank_correlation, sorted_rows, to_pandas, write_input
 
 INPUTS = list(MODEL_INPUTS)
 
@@ -53,7 +56,47 @@ def test_the_model_halves_the_error_of_guessing_the_median(spark, shop_dir, trai
 
     squared = (errors**2).mean()
     expected = len(test), errors.mean(), squared**0.5, 1 - squared / test.label.var(ddof=0)
-    assert tuple(Table(spark, f"{folder}/model_errors").read().first()) == pytest.approx(expected)
+    assert tuple(Output(spark, folder, "model_errors").read().first()) == pytest.approx(expected)
+
+
+def test_the_model_beats_a_constant_growth_factor(spark, large_dir):
+    rows = to_pandas(training.train_value_model(spark, large_dir)).merge(defined_result(large_dir, "customer_features"))
+    train, test = by_split(rows)
+    factors = 1, train.label.sum() / train.monetary_dnn.sum(), (train.label / train.monetary_dnn).median()
+    best_constant = min((factor * test.monetary_dnn - test.label).abs().mean() for factor in factors)
+    assert (test.prediction - test.label).abs().mean() < 0.97 * best_constant
+
+
+def shop_that_grows_by(spark, growth):
+    """The training table of customers who spent 20, 40 and so on, and end with ``growth(their number)`` times that."""
+    orders = [
+        (str(number), date(2011, month, 5), value, 1 if value > 0 else -1)
+        for number in range(1, 201)
+        for month, value in zip((1, 3, 11), np.round([10.0 * number] * 2 + [20 * number * (growth(number) - 1)], 2))
+    ]
+    return customer_features(frame(spark, orders, ORDER_DAYS.schema))
+
+
+def predicted_growth(features):
+    rows = to_pandas(fit_value_model(features).predict(features))
+    return rows.prediction / rows.monetary_dnn
+
+
+@pytest.mark.parametrize("growth", [0.05, 0.5, 20])
+def test_any_growth_is_learnt_also_that_of_a_shop_of_returns(spark, growth):
+    assert np.allclose(predicted_growth(shop_that_grows_by(spark, lambda _: growth)), growth)
+
+
+def test_a_windfall_hardly_moves_the_other_predictions(spark):
+    features = shop_that_grows_by(spark, lambda number: 5000 if number == 1 else 1.4 + number % 3 / 10)
+    assert np.allclose(predicted_growth(features), 1.5, atol=0.02)
+
+
+def test_a_saved_model_serves_later_days_but_no_other_rules(spark, shop_dir, trained):
+    assert scoring.score_customers(spark, shop_dir, out_dir=trained[0], rules=Rules(as_of=date(2012, 1, 9))).count()
+    for job in (scoring.batch_score_requests, training.retrain_and_promote_model):
+        with pytest.raises(RulesChangedError):
+            job(spark, shop_dir, out_dir=trained[0], rules=Rules(target_cap=5000))
 
 
 def test_a_reloaded_model_predicts_the_same(spark, shop_dir, trained):
@@ -76,6 +119,8 @@ def test_the_split_follows_from_the_id_alone(spark):
     customers = spark.range(2000).select(F.col("id").cast("string").alias("customer_id"))
     some = customers.where(F.length("customer_id") < 4).repartition(5)
     assert set(sorted_rows(with_split(some))) <= set(sorted_rows(with_split(customers)))
+    all_held_out = with_split(some).where("split = 'test'")
+    assert sorted_rows(with_split(all_held_out)) == sorted_rows(all_held_out)
 
 
 def assert_answers(answers, requests):
@@ -101,11 +146,16 @@ def test_scoring_answers_every_request_and_a_rerun_replaces(spark, shop_dir, odd
 def test_own_customers_score_as_their_exported_rows_do(spark, shop_dir, trained):
     folder = trained[0]
     scoring.export_scoring_rows(spark, shop_dir, out_dir=folder)
-    (files,) = Table(spark, f"{folder}/scoring_rows").versions.current_paths()
+    files = f"{folder}/scoring_rows"
     from_files = to_pandas(scoring.batch_score_requests(spark, shop_dir, requests_path=files, out_dir=folder))
     direct = to_pandas(scoring.score_customers(spark, shop_dir, out_dir=folder))
-    assert by_customer(direct, "prediction") == by_customer(from_files, "prediction")
-    assert np.allclose(direct.past_value + direct.value_to_come, direct.prediction)
+    assert by_customer(direct[direct.in_training_range], "prediction") == by_customer(from_files, "prediction")
+    assert np.allclose((direct.past_value + direct.value_to_come).clip(upper=100_000), direct.prediction)
+
+    orders = to_pandas(ORDER_DAYS.read(spark, shop_dir).where("order_date <= '2011-12-12'"))
+    assert sorted(direct.customer_id) == sorted(set(orders.customer_id))
+    largest = direct[direct.past_value > 15_000]
+    assert len(largest) and not largest.in_training_range.any() and largest.value_to_come.median() > 0
 
 
 def test_the_whole_run_and_a_failed_rerun(spark, shop_dir, empty_dir, tmp_path):
@@ -116,7 +166,7 @@ def test_the_whole_run_and_a_failed_rerun(spark, shop_dir, empty_dir, tmp_path):
     with pytest.raises(StageError, match="stage 'train' failed") as failure:
         scoring.lifetime_value_run(spark, empty_dir, out_dir=tmp_path)
     assert isinstance(failure.value.__cause__, NoTrainingRowsError)
-    assert not Table(spark, tmp_path / "predictions").exists()
+    assert not Output(spark, tmp_path, "predictions").exists()
 
 
 def test_the_best_candidate_is_chosen_and_saved(spark, shop_dir, tmp_path):
@@ -127,7 +177,7 @@ def test_the_best_candidate_is_chosen_and_saved(spark, shop_dir, tmp_path):
     assert set(chosen.candidate) == {errors.index[0]}
     assert chosen.error.median() <= (chosen.label - chosen.label.median()).abs().median() / 2
 
-    ranking = to_pandas(Table(spark, tmp_path / "model_ranking").read()).sort_values("place")
+    ranking = to_pandas(Output(spark, tmp_path, "model_ranking").read()).sort_values("place")
     assert list(ranking.candidate) == list(errors.index)
     assert by_customer(chosen, "prediction").items() <= saved_predictions(spark, tmp_path, shop_dir).items()
 
@@ -185,7 +235,7 @@ def test_only_a_better_challenger_is_promoted(spark, tmp_path):
     def serving():
         verdict = training.retrain_and_promote_model(spark, tmp_path, out_dir=tmp_path)
         (winner,) = verdict.where("serving").collect()
-        return winner.role, Table(spark, training.model_location(tmp_path)).versions.latest().number
+        return winner.role, Versions(spark, training.model_location(tmp_path)).latest().number
 
     assert serving() == ("champion", 1)
     sent = datetime(2011, 12, 14, tzinfo=UTC)
@@ -194,6 +244,27 @@ def test_only_a_better_challenger_is_promoted(spark, tmp_path):
     assert serving() == ("champion", 2)
 
 
+def test_without_new_lines_champion_and_challenger_are_alike(spark, tmp_path):
+    booked = "01/05/11 {}@10; 03/05/11 {}@7; 11/01/11 {}@9"
+    lines = [row for size in range(1, 120) for row in history(str(size), booked.format(size, size % 7 + 1, size % 31))]
+    write_input(tmp_path, INVOICE_LINES, lines)
+    write_input(tmp_path, INVOICE_DUMP, [(number, "dump.csv", csv_line(row)) for number, row in enumerate(lines)])
+    for source in (INVOICE_FEED, SCORING_REQUESTS):
+        write_input(tmp_path, source, [])
+
+    def verdict(**options):
+        rows = training.retrain_and_promote_model(spark, tmp_path, out_dir=tmp_path, **options)
+        challenger, champion = rows.orderBy("role").collect()
+        assert challenger[1:-1] == pytest.approx(champion[1:-1]) and champion.serving
+        return champion.kind, champion.measure
+
+    scoring.lifetime_value_run(spark, tmp_path, out_dir=tmp_path)
+    assert verdict() == ("ridge", "mae")
+    learnt_from = with_split(Output(spark, tmp_path, "features_n_target").read()).where("split = 'train'")
+    fit_value_model(learnt_from, kind="ridge_strong").save(spark, training.model_location(tmp_path))
+    assert verdict(measure="rmse") == ("ridge_strong", "rmse")
+
+
 def plain_ridge(rows, penalty):
     """The weights by least squares with one extra row per penalised weight, and a function that predicts."""
     mean, spread = rows[INPUTS].mean(), rows[INPUTS].std(ddof=0).replace(0, np.inf)
@@ -226,6 +297,11 @@ def test_future_value_ranks_unseen_buyers_and_adds_up(spark, shop_dir):
     assert train.prediction.mean() == pytest.approx(train.label.mean(), rel=0.05)
 
 
+def test_the_calibrating_factor_is_exact_however_large(spark):
+    rows = literal_frame(spark, [(1.0, 700.0), (2.0, 800.0), (50.0, 1000.0)], "typical double, label double")
+    assert outlook.calibrating_factor(rows, cap=1000.0) == pytest.approx(500)
+
+
 def test_lapse_chances_separate_unseen_buyers(spark, shop_dir):
     rows, buyers = to_pandas(behaviour.lapse_model(spark, shop_dir)), defined_result(shop_dir, "rfm_measures")
     assert set(rows.customer_id[rows.lapsed]) == set(buyers.customer_id[buyers.holdout_frequency == 0])
