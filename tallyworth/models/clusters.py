@@ -20,7 +20,7 @@ MAX_STEPS = 300
 # The centres have settled when a step moves none of them by more than this many standard deviations.
 SETTLED_SHIFT = 0.003
 
-# Coordinates are summed as whole multiples of this unit, so that the order of the rows cannot change a mean.
+# For the centres, coordinates are summed as whole multiples of this unit, so that their order cannot move one.
 _UNIT = 2.0**-24
 
 
@@ -80,10 +80,11 @@ def customer_clusters(
 
     distances = F.array(*[_squared_distance("centres", cluster) for cluster in range(len(centres))])
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-    exact_means = [F.sum(F.rint(F.col(name) / _UNIT).cast("long")) * _UNIT / F.count("*") for name in COORDINATES]
+    in_units = [F.sum(F.rint(F.col(name) / _UNIT).cast("long")) * _UNIT / F.count("*") for name in COORDINATES]
     for _ in range(max_steps):
         assigned = points.withColumn("centres", F.lit(centres.ravel())).withColumn("cluster", nearest)
-        means = np.array(sorted(assigned.groupBy("cluster").agg(*exact_means).collect()))[:, 1:]
+        clusters = sorted(assigned.groupBy("cluster").agg(*in_units, *map(F.avg, COORDINATES)).collect())
+        means, unrounded = np.hsplit(np.array(clusters)[:, 1:], 2)
         if len(means) < len(centres):
             # A cluster that has lost all its customers starts again at the point that is served worst.
             gaps = assigned.select(*COORDINATES, F.array_min(distances).alias("gap")).distinct()
@@ -91,6 +92,6 @@ def customer_clusters(
             means = np.vstack([means, np.array(farthest)[:, :-1]])
         elif _have_settled(centres, means):
             distance = F.sqrt(_squared_distance("means", F.col("cluster"))).alias("distance")
-            return assigned.withColumn("means", F.lit(means.ravel())).select("customer_id", "cluster", distance)
+            return assigned.withColumn("means", F.lit(unrounded.ravel())).select("customer_id", "cluster", distance)
         centres = means
     raise NotConvergedError(f"the centres of the clusters still moved after {max_steps} steps")
