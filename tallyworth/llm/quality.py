@@ -25,12 +25,15 @@ _WORD_KINDS = (r"^\PL*$", r"\d", r"[#$%&*+<=>@^_|~]", r"[[:punct:]]{2}", r"\pL[.
 # Each statistic lies between 0 and 1. It enters as a number, and as the one of so many bins that it falls in.
 _BINS = 10
 
+# So many of the first features are kept for the statistics.
+_RESERVED = 256
+
 _BATCH_ROWS = 128
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """Sparse vectors: each of the ``rows`` has as many entries of ``features`` and ``values`` as ``sizes`` says."""
+    """Sparse vectors: each has as many entries of ``features`` and ``values`` as ``sizes`` says."""
 
     sizes: np.ndarray
     features: np.ndarray
@@ -68,10 +71,9 @@ def _statistics(texts: pa.Array, words: Words, distinct_words: np.ndarray) -> np
 def vectorise(texts: pa.Array, metadata: pa.Array, dimensions: int) -> Vectors:
     """The statistics take the first dimensions. Words and the lists of metadata are hashed into the rest."""
     words = split_words(texts)
-    reserved = (len(_WORD_KINDS) + 7) * (_BINS + 1)
 
     def hashed(strings: pa.Array) -> np.ndarray:
-        return reserved + (hash_strings(strings) % np.uint64(dimensions - reserved)).astype(np.int64)
+        return _RESERVED + (hash_strings(strings) % np.uint64(dimensions - _RESERVED)).astype(np.int64)
 
     bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), ".,;:\"'()")
     cells, counts = np.unique(words.owners() * dimensions + hashed(bare)[words.ids], return_counts=True)
