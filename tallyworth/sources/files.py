@@ -63,7 +63,7 @@ class Folder:
             stream.close()
         try:
             if self._path.toUri().getScheme() != "file":
-                return self._files.rename(self._child(draft), self._child(name))
+                return not self.has(name) and self._files.rename(self._child(draft), self._child(name))
             # A local rename would overwrite its target, which a link never does.
             os.link(*(self._child(each).toUri().getPath() for each in (draft, name)))
             return True
