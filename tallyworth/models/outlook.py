@@ -29,6 +29,7 @@ def _inputs(rules: Rules) -> dict[str, Column]:
     return {
         "log_purchases": F.log(purchases),
         "log_age": F.log(age + rules.horizon_days / 4),
+        "log_purchase_rate": F.log1p(purchases * rules.horizon_days / (age + rules.horizon_days / 4)),
         "log_idle": F.log1p(idle),
         "log_purchases_missed": F.log1p(idle * purchases / age),
         "idle_share": idle / age,
