@@ -102,7 +102,7 @@ def excluded_customers(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
 def approx_clip_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of order and customer totals, from which limits and caps are chosen.
 
-    One row per measure and quantile. An estimate is off by at most 0.02% of the rows.
+    One row per measure and quantile. Each is a value that occurs, of exactly the right rank.
     """
     return estimates.clip_limits(ORDER_DAYS.read(spark, data_dir))
 
