@@ -1,11 +1,15 @@
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tallyworth.llm import darts, language, quality, token_counts, toxicity
 from tallyworth.llm.bloom import bloom_filter
 from tallyworth.llm.learning import sample_per_label
 from tallyworth.llm.words import SLICE_BYTES, slices, split_bare_words, split_words
@@ -32,6 +36,12 @@ def test_slices_cover_all_texts_and_end_after_a_long_one():
     assert list(slices(texts)) == [slice(0, 2), slice(2, 4)]
 
 
+def test_code_that_runs_in_tasks_needs_no_copy_of_the_package():
+    code = darts.shingle, language.LanguageModel, quality.vectorise, token_counts.TokenCounter, toxicity.ToxicityModel
+    load = "import pickle, sys; sys.modules['tallyworth'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(code), check=True)
+
+
 def test_a_bloom_filter_holds_its_keys_and_few_others(spark):
     keys = spark.range(5000).select(F.xxhash64("id").alias("hash"))
     known = bloom_filter(keys, "hash")
