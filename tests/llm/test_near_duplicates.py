@@ -79,6 +79,19 @@ def test_no_link_is_lost_in_a_crowd_of_variants(spark, block_texts):
     ]
 
 
+def test_strays_meet_every_block_of_their_bucket(spark):
+    # With a single band, a pair has no second bucket in which chance could put it into one block.
+    draw, base = random.Random(2), prose("base", 150)
+    texts = [replaced(base, draw.sample(range(150), 2 + i % 6), f"v{i}_") for i in range(30)]
+    texts += [replaced(text, draw.sample(range(150), 3), f"twin{i}_") for i, text in enumerate(texts)]
+    buckets, sets = darts.band_keys(darts.shingle(pa.array(texts), 5), 1, 1), list(map(weighted_shingles, texts))
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if buckets[a, 0] == buckets[b, 0]]
+    expected = least_of_components(len(texts), [(a, b) for a, b in pairs if similarity(sets[a], sets[b]) >= 0.8])
+
+    found = classify_near_duplicates(corpus(spark, texts), Likeness(bands=1, rows=1, block_texts=4))
+    assert values(found, "class_id") == expected
+
+
 def test_the_threshold_is_inclusive_and_one_of_each_class_stays(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83], first)]
