@@ -43,9 +43,10 @@ class FeedJournal(Journal):
         super().__init__(Table(spark, f"{folder}/feed_messages", bucket_by="message_id"))
 
     def unseen(self, feed: DataFrame) -> DataFrame:
-        messages = customer_messages(feed)
+        """The messages of a feed that are not in the journal, once each."""
         if not self.last():
-            return messages
+            return customer_messages(feed)
+        messages = materialize(customer_messages(feed))
         return messages.join(self.table.read(keys=messages.select("message_id")), "message_id", "left_anti")
 
     def record(self, feed: DataFrame) -> int:
