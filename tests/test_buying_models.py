@@ -10,7 +10,7 @@ import pytest
 from tallyworth.models import buying
 from tallyworth.models.buying import PurchaseModel, SpendModel
 from tallyworth.plans import behaviour
-from tallyworth.sources.table import Table
+from tallyworth.sources.outputs import Output
 from tests.support import defined_result, to_pandas
 
 
@@ -51,7 +51,7 @@ def test_no_nearby_parameters_are_more_likely(spark, request, tmp_path, tables,
     dice = np.random.default_rng(0)
     for spread in np.repeat([0.003, 0.03, 0.3, 2], 20):
         assert mean_likelihood(parameters * np.exp(dice.normal(0, spread, len(parameters)))) <= reported + 1e-6
-    assert Table(spark, tmp_path / table).read().collect() == [fit]
+    assert Output(spark, tmp_path, table).read().collect() == [fit]
 
 
 @pytest.fixture(scope="module")
