@@ -3,15 +3,17 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworth.llm.words import slices
+from tallyworth.llm.words import SLICE_BYTES, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str = "text") -> Column:
     """The text, with null as empty and malformed bytes as the replacement character."""
@@ -52,8 +54,15 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpacked(rows, **{name: F.col("result")[name] for name in rows.schema["result"].dataType.names})
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. A task holds each batch several times over, outside the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from a function of Arrow arrays, which gets the texts first and a slice at a time."""
+    _prefer_small_batches(SparkSession.active())
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
@@ -64,6 +73,7 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
 
 def map_slices(rows: DataFrame, compute: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Like ``mapInArrow``, for a function that takes one slice of rows with a ``text`` at a time."""
+    _prefer_small_batches(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
