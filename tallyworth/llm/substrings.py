@@ -222,10 +222,16 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 20, bucket_bytes:
         F.array_append("start", F.size("words")),
         lambda begin, end: F.slice("words", begin + 1, end - begin),
     )
+    outcome = F.struct(
+        F.when(is_cut, F.array_join("kept", "")).otherwise(F.col("row.text")).alias("text"),
+        F.when(is_cut, F.size("words")).otherwise(word_count(text)).alias("n_words"),
+        F.when(is_cut, F.size("words") - F.size("kept")).otherwise(0).cast("long").alias("n_removed"),
+    )
+    # Behind ``inline``, a later filter on the outcome cannot make Spark split the text anew for every span.
     return unpacked(
-        rows.withColumn("kept", F.flatten(kept)),
-        text=F.when(is_cut, F.array_join("kept", "")).otherwise(F.col("row.text")),
-        n_words=F.when(is_cut, F.size("words")).otherwise(word_count(text)),
-        n_removed=F.when(is_cut, F.size("words") - F.size("kept")).otherwise(0).cast("long"),
+        rows.withColumn("kept", F.flatten(kept)).select("row", "start", "stop", F.inline(F.array(outcome))),
+        text=F.col("text"),
+        n_words=F.col("n_words"),
+        n_removed=F.col("n_removed"),
         removed_spans=F.coalesce(F.arrays_zip("start", "stop"), F.array()),
     )
