@@ -28,6 +28,9 @@ from tallyworth.sources.scratch import materialize
 
 MINIMISER_WORDS = 3
 
+# Buckets are dealt to tasks in turn, and a task works through so many, one after the other.
+_BUCKETS_PER_TASK = 4
+
 # A phrase is frequent if it shows so often in this share of the documents. This steers the load, not the result.
 _SAMPLE_SHARE, _FREQUENT_SIGHTINGS = 0.01, 8
 
@@ -35,7 +38,7 @@ _SAMPLE_SHARE, _FREQUENT_SIGHTINGS = 0.01, 8
 _PLACE = np.dtype([("id", "<i8"), ("key", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
 # The strands that one slice of input sends to one bucket. Without words, the places are already known as repeats.
-_PARCEL = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "words": pa.binary()})
+_PARCEL = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "words": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -141,7 +144,7 @@ def _parcels(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         yield pa.record_batch(list(zip(*parcels)), _PARCEL)
 
     # In a fixed order, a task that is repeated cuts the same slices, and so settles and sends the same windows.
-    return map_slices(texts.sortWithinPartitions("id", "key"), pack, "bucket long, places binary, words binary")
+    return map_slices(texts.sortWithinPartitions("id", "key"), pack, "bucket int, places binary, words binary")
 
 
 def _repeats_in_bucket(parcels: Iterator[pa.RecordBatch], width: int, fold_bytes: int) -> Iterator[np.ndarray]:
@@ -175,13 +178,14 @@ def _repeated_spans(docs: DataFrame, width: int, bucket_bytes: int) -> DataFrame
     """Spans of words, which may overlap, that together cover the windows with an earlier copy."""
     texts = docs.select(*identity(), text_of().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // bucket_bytes, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    least_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(size // (bucket_bytes * _BUCKETS_PER_TASK), least_tasks)
 
     def find(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places in _repeats_in_bucket(parcels, width, fold_bytes=4 * bucket_bytes):
             yield pa.record_batch({name: np.ascontiguousarray(places[name]) for name in _PLACE.names})
 
-    by_bucket = _parcels(texts, width, buckets).groupBy("bucket")
+    by_bucket = _parcels(texts, width, tasks * _BUCKETS_PER_TASK).repartitionById(tasks, "bucket").groupBy("bucket")
     return by_bucket.applyInArrow(find, "id long, key long, start int, stop int")
 
 
