@@ -19,8 +19,9 @@ from tallyworth.llm.documents import identity, packed, text_of, unpacked
 from tallyworth.llm.license_templates import TEMPLATES, Template
 from tallyworth.sources.scratch import literal_frame
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The separators are listed one
+# by one, because Java looks single characters up in a table but tries ranges in turn.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 # The index is broadcast, and the vocabulary is part of the plan.
 MAX_TEMPLATE_WORDS = 100_000
