@@ -5,10 +5,13 @@ Jaccard similarity decides whether they are linked. A class is a connected compo
 
 Pairs never become rows. A task compares one *tile* of bounded size and returns a spanning forest of its links. A
 small bucket is one tile. A crowded one is cut into blocks, each compared within itself and with the bucket's first
-node, which joins a crowd of near copies in linear time. Only the strays that then lie outside the bucket's largest
-class are compared with all its other blocks, so that no link within a bucket is lost.
+node, which joins a crowd of near copies in linear time. Where several classes remain, counting shingles sets aside,
+in linear time too, the texts that have too much of their own to join another class, such as pages around one piece of
+boilerplate. Only the strays that then lie outside the bucket's largest class are compared with all its other blocks,
+so that no link within a bucket is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +21,14 @@ from pyspark.sql import functions as F
 
 from tallyworth.llm import darts
 from tallyworth.llm.components import connected_components
-from tallyworth.llm.documents import order_id, packed, text_function, text_of, unpacked
+from tallyworth.llm.documents import map_slices, order_id, packed, text_function, text_of, unpacked
 from tallyworth.llm.words import as_lists
 from tallyworth.operators.joins import broadcast_if_small
 from tallyworth.sources.scratch import materialize
 
+# A sum of weights may fall short of the threshold by so much through rounding.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -99,7 +105,7 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def forest(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()
         shingles = darts.shingle(tile["text"].combine_chunks(), likeness.shingle_words)
-        linked = darts.similarities(shingles) >= likeness.threshold - 1e-9
+        linked = darts.similarities(shingles) >= likeness.threshold - _ROUNDING
         least, previous = nodes, None
         while not np.array_equal(least, previous):
             least, previous = np.where(linked, least, least[:, None]).min(axis=1), least
@@ -118,9 +124,48 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _tiles_of_strays(seats: DataFrame, components: DataFrame, likeness: Likeness) -> DataFrame:
-    """Tiles in which each node outside the largest class of a crowded bucket meets all other nodes of that bucket."""
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    several = (F.min("component") < F.max("component")).alias("several")
+    return rows.groupBy(key).agg(several).where("several").select(key)
+
+
+def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
+    """The seats, with their components, of the crowded buckets that hold more than one class."""
     crowded = _with_components(seats.where(F.col("blocks") > 1).select("bucket", "node", "room"), components)
+    return materialize(crowded.join(_in_several_classes(crowded, "bucket"), "bucket", "left_semi"))
+
+
+def _common_shares(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per node of ``members`` (node, component, text), the ``share`` of its weight in shingles of other classes."""
+
+    def weigh(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        elements, counts = zip(*darts.shingle(batch["text"], likeness.shingle_words))
+        owners = np.repeat(np.arange(len(batch)), [len(own) for own in elements])
+        weights = darts.weight(np.concatenate(counts))
+        shingles = {"shingle": np.concatenate(elements).view(np.int64)}
+        shares = {"share": weights / np.bincount(owners, weights)[owners]}
+        yield pa.record_batch({name: batch[name].take(owners) for name in ("node", "component")} | shingles | shares)
+
+    weighed = map_slices(members, weigh, "node long, component long, shingle long, share double")
+    common = broadcast_if_small(materialize(_in_several_classes(weighed, "shingle")), "shingle")
+    return weighed.join(common, "shingle", "left_semi").groupBy("node").agg(F.sum("share").alias("share"))
+
+
+def _contenders(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The unsettled seats whose texts may yet be linked to another class.
+
+    At a threshold t, each text of such a link has at least t of its weight in common with other classes, and one of
+    the two at least 2t / (1 + t). The texts between these bounds need not meet each other, so they pass for one class.
+    """
+    members = unsettled.select("node", "component").distinct().join(texts, "node")
+    share, threshold = F.col("share") + 2 * _ROUNDING, likeness.threshold
+    component = F.when(share >= 2 * threshold / (1 + threshold), F.col("component")).otherwise(-1).alias("component")
+    close_enough = unsettled.join(_common_shares(members, likeness), "node").where(share >= threshold)
+    return materialize(close_enough.select("bucket", "node", "room", component))
+
+
+def _tiles_of_strays(crowded: DataFrame, likeness: Likeness) -> DataFrame:
+    """Tiles in which each node outside the largest class of a crowded bucket meets all other nodes of that bucket."""
     classes = crowded.groupBy("bucket", "component").agg(F.sum("room").alias("room"))
     divided = classes.groupBy("bucket").agg(
         F.max(F.struct("room", "component"))["component"].alias("largest"),
@@ -146,9 +191,10 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     components = connected_components(_links(_tiles_within_blocks(seats), texts, likeness))
     classes = _with_components(nodes.select("node", "digest", "id", "copies"), components).drop("node")
 
-    open_tiles = materialize(_tiles_of_strays(seats, components, likeness))
-    if open_tiles.isEmpty():
+    unsettled = _unsettled(seats, components)
+    if unsettled.isEmpty():
         return classes
+    open_tiles = materialize(_tiles_of_strays(_contenders(unsettled, texts, likeness), likeness))
     ends = _with_components(_links(open_tiles, texts, likeness), components).select("other", "component")
     bridges = _with_components(ends.toDF("node", "other"), components).select("component", "other")
     merged = connected_components(bridges.toDF("node", "other"))

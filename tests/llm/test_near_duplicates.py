@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworth.llm import darts
+from tallyworth.llm import darts, near_duplicates
 from tallyworth.llm.components import connected_components
 from tallyworth.llm.jobs import near_duplicate_classes, read_table
 from tallyworth.llm.near_duplicates import Likeness, classify_near_duplicates, drop_near_duplicates
@@ -92,6 +92,32 @@ def test_strays_meet_every_block_of_their_bucket(spark):
     assert values(found, "class_id") == expected
 
 
+@pytest.mark.parametrize("own_words", [16, 30])
+def test_pages_around_one_piece_of_boilerplate_take_linear_work(spark, monkeypatch, own_words):
+    # With 16 words of its own, a page would still be near the bare boilerplate; with 30 it would not.
+    boilerplate, compared, links = prose("boilerplate", 104), [], near_duplicates._links
+    texts = [f"{boilerplate} page{i} {prose(i, own_words - 1)}" for i in range(150)]
+    texts += [f"{text} twin" for text in texts[:2]]
+
+    def counting_links(tiles, *rest):
+        compared.append(tiles.count())
+        return links(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    found = classify_near_duplicates(corpus(spark, texts), Likeness(bands=2, rows=1, block_texts=8))
+    assert values(found, "class_id") == classes_by_brute_force(texts) == [*range(150), 0, 1]
+    within_blocks, between_blocks = compared
+    assert between_blocks < 2 * within_blocks
+
+
+def test_strays_exactly_at_the_threshold_are_linked(spark):
+    # Every tenth page has 96 of its 108 shingles in the boilerplate, which gives two of them a similarity of 0.8.
+    boilerplate = prose("boilerplate", 100)
+    texts = [f"{boilerplate} page{i} {prose(i, 11 if i % 10 == 9 else 20)}" for i in range(80)]
+    found = classify_near_duplicates(corpus(spark, texts), Likeness(bands=4, rows=1, block_texts=2))
+    assert values(found, "class_id") == [9 if i % 10 == 9 else i for i in range(80)]
+
+
 def test_the_threshold_is_inclusive_and_one_of_each_class_stays(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83], first)]
