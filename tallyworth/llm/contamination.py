@@ -3,7 +3,8 @@
 Both sides are reduced to templates, in which such words are typed placeholders, and windows of templates are joined
 by their hash. The windows that meet at one shift between a document and an item form an alignment. It counts only
 if it fills the slots consistently: what is one value in the item is one value in the document, and different names
-stay different. A Bloom filter of the benchmark's windows keeps nearly all of the corpus out of the join.
+stay different. A Bloom filter of the benchmark's windows keeps nearly all of the corpus out of the join. That includes
+the documents whose hits are too few for a leak, so that a short stock phrase does not pair them with all its items.
 """
 
 from collections.abc import Iterator
@@ -108,8 +109,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return map_slices(items, cut, f"item_id {id_type}, item_key long, item_words int, width int, {_WINDOW}").distinct()
 
 
-def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _document_windows(docs: DataFrame, item_windows: DataFrame, min_words: int) -> DataFrame:
     known = bloom_filter(item_windows, "template")
+    of_short_items = bloom_filter(item_windows.where(F.col("item_words") < min_words), "template")
     widths = [row.width for row in item_windows.select("width").distinct().collect()]
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -120,6 +122,9 @@ def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
             owners = np.searchsorted(templates.words.offsets, starts, side="right") - 1
             inside = starts + width <= templates.words.offsets[owners + 1]
             owners, starts = owners[inside], starts[inside]
+            covered = np.bincount(owners, np.minimum(np.diff(starts, prepend=-width), width))
+            may_leak = (covered[owners] >= min_words) | of_short_items.may_hold(hashes[starts])
+            owners, starts = owners[may_leak], starts[may_leak]
             documents = {name: batch[name].take(owners) for name in ("doc_id", "document")}
             yield pa.record_batch(documents | templates.columns(owners, starts, width, hashes))
 
@@ -146,7 +151,8 @@ class Matching:
 
     Attributes:
         window: The words in a window. A shorter item is one window.
-        min_words: How many words of an item the matching windows must cover. A shorter item must be covered whole.
+        min_words: How many words the matching windows must cover, in the item and in the document alike. A shorter
+            item must be covered whole.
     """
 
     window: int = 8
@@ -163,9 +169,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
     words = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
     alignments = (
-        _document_windows(docs, item_windows)
+        _document_windows(docs, item_windows, matching.min_words)
         .join(items, "template")
-        .groupBy(*pair, F.col("position") - F.col("item_position"))
+        .groupBy(*pair, (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(
             union(words).alias("covered"),
             union(F.when(F.col("slots") == F.col("item_slots"), words)).alias("verbatim"),
@@ -176,8 +182,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     counted = F.when(_is_consistent(F.col("fillings")), F.col("covered")).otherwise(F.col("verbatim"))
     return (
         alignments.groupBy(*pair)
-        .agg(F.size(union(counted)).alias("matched_words"), F.size(union(F.col("verbatim"))).alias("verbatim_words"))
-        .where(F.col("matched_words") >= F.least(F.lit(matching.min_words), "item_words"))
+        .agg(
+            F.size(union(counted)).alias("matched_words"),
+            F.size(union(F.transform(counted, lambda word: word + F.col("shift")))).alias("document_words"),
+            F.size(union(F.col("verbatim"))).alias("verbatim_words"),
+        )
+        .where(F.least("matched_words", "document_words") >= F.least(F.lit(matching.min_words), "item_words"))
         .select(
             "doc_id",
             "document",

@@ -1,5 +1,6 @@
 import pytest
 
+from tallyworth.llm import contamination
 from tallyworth.llm.contamination import drop_contaminated, find_leaks, flag_contaminated
 from tallyworth.llm.jobs import benchmark_contamination, read_table
 from tests.llm.corpora import corpus, prose, records, values
@@ -51,6 +52,30 @@ def test_leaks_are_listed_once_and_their_documents_dropped(tables):
     assert set(values(drop_contaminated(*tables), "doc_id")) == set(range(len(CASES))) - dict(leaks).keys()
 
 
+def test_a_phrase_that_an_item_repeats_counts_once(spark):
+    phrase = prose("phrase", 9)
+    item, other_item = f"{phrase} {prose('middle', 5)} {phrase}", prose("other", 30)
+    texts = [f"{phrase} {prose(0, 20)} {' '.join(other_item.split()[:9])}", f"{prose(1, 20)} {item}"]
+    leaks = find_leaks(corpus(spark, texts), corpus(spark, [item, other_item]).toDF("item_id", "text"))
+    assert [(leak["doc_id"], leak["item_id"], leak["matched_words"]) for leak in records(leaks)] == [(1, 0, 23)]
+
+
+def test_a_short_stock_phrase_brings_no_document_into_the_join(spark, monkeypatch):
+    phrase, short_item, joined, windows = prose("stock", 12), prose("short", 10), set(), contamination._document_windows
+    items = [short_item, *(f"{phrase} {prose(i, 20)}" for i in range(30))]
+    texts = [short_item, " ".join(items[1].split()[:13]), *(f"{prose(i, 20, 'bb')} {phrase}" for i in range(30))]
+
+    def noted_windows(*arguments):
+        rows = windows(*arguments)
+        joined.update(values(rows, "doc_id"))
+        return rows
+
+    monkeypatch.setattr(contamination, "_document_windows", noted_windows)
+    leaks = find_leaks(corpus(spark, texts), corpus(spark, items).toDF("item_id", "text"))
+    assert [(leak["doc_id"], leak["item_id"]) for leak in records(leaks)] == [(0, 0), (1, 1)]
+    assert joined == {0, 1}
+
+
 def test_an_empty_benchmark_drops_nothing(tables):
     docs, benchmark = tables
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(CASES)
