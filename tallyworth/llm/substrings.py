@@ -5,9 +5,10 @@ equal minimisers, and neighbouring windows mostly do. So each run of windows wit
 as a single string to that minimiser's bucket, where sorting finds all copies of a window by its very words. The
 shuffle carries about three times the text, compressed, instead of once per word of a window.
 
-Three things keep buckets even. Frequent phrases come last in the order, so a stock phrase does not draw all its
-contexts into one bucket. Copies within a slice of input are settled on the spot and do not travel. And a bucket
-that still overflows is folded as it is read, keeping only the first copy of each window.
+Four things keep buckets even. Frequent phrases come last in the order, so a stock phrase does not draw all its
+contexts into one bucket. A window of frequent phrases alone takes a much longer phrase as its minimiser, which
+splits what would be a hot key. Copies within a slice of input are settled on the spot and do not travel. And a
+bucket that still overflows is folded as it is read, keeping only the first copy of each window.
 """
 
 from collections.abc import Iterator
@@ -34,6 +35,9 @@ _BUCKETS_PER_TASK = 4
 # A phrase is frequent if it shows so often in this share of the documents. This steers the load, not the result.
 _SAMPLE_SHARE, _FREQUENT_SIGHTINGS = 0.01, 8
 
+# The ranks of frequent phrases begin here.
+_FREQUENT_RANKS = np.uint64(1 << 63)
+
 # Where a strand comes from: its document, the number of its first word and of the word after its last.
 _PLACE = np.dtype([("id", "<i8"), ("key", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -114,6 +118,18 @@ def _frequent_phrases(texts: DataFrame, phrase_words: int) -> BloomFilter:
     return bloom_filter(materialize(totals.where(F.col("total") >= _FREQUENT_SIGHTINGS)), "phrase")
 
 
+def _minimisers(windows: _Windows, phrase_words: int, frequent: BloomFilter) -> np.ndarray:
+    """For each window, its least rare phrase, or if it has none, its least phrase of half its length."""
+    hashes, width = windows.words.hashes(), windows.width
+    phrases = window_hashes(hashes, phrase_words)
+    ranks = (phrases >> np.uint64(1)) + frequent.may_hold(phrases) * _FREQUENT_RANKS
+    minimisers = slide(ranks, width - phrase_words + 1, np.minimum)[windows.starts]
+    if (is_hot := minimisers >= _FREQUENT_RANKS).any():
+        half = max(width // 2, phrase_words)
+        minimisers[is_hot] = slide(window_hashes(hashes, half), width - half + 1, np.minimum)[windows.starts[is_hot]]
+    return minimisers
+
+
 def _parcels(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     phrase_words = min(MINIMISER_WORDS, width)
     frequent = _frequent_phrases(texts, phrase_words)
@@ -124,9 +140,7 @@ def _parcels(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         windows = _Windows.of(origins, batch["text"], width)
         first, repeat = windows.judge()
 
-        phrases = window_hashes(windows.words.hashes(), phrase_words)
-        ranks = (phrases >> np.uint64(1)) | (frequent.may_hold(phrases).astype(np.uint64) << np.uint64(63))
-        minimisers = slide(ranks, width - phrase_words + 1, np.minimum)[windows.starts]
+        minimisers = _minimisers(windows, phrase_words, frequent)
         heads, lengths = windows.runs(first, minimisers)
         targets = (scramble(minimisers[heads]) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(targets, kind="stable")
@@ -169,6 +183,8 @@ def _repeats_in_bucket(parcels: Iterator[pa.RecordBatch], width: int, fold_bytes
             yield windows.located(*windows.runs(repeat))
             kept_places, kept_strands = windows.strands(*windows.runs(first))
             places, strands, unjudged_bytes = [kept_places], kept_strands.to_pylist(), 0
+            # Each fold judges the kept strands anew, so the next one waits for as many new ones.
+            fold_bytes = max(fold_bytes, kept_strands.nbytes)
     if unjudged_bytes:
         windows = gathered()
         yield windows.located(*windows.runs(windows.judge()[1]))

@@ -1,7 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyworth.llm import substrings
 from tallyworth.llm.definitions import KEPT_WORDS
 from tallyworth.llm.jobs import substring_dedup
 from tallyworth.llm.substrings import remove_repeated_passages
@@ -32,6 +34,23 @@ def test_the_result_is_that_of_brute_force_however_small_the_buckets(spark, wind
         assert (row["text"].split(), row["n_removed"], row["n_words"]) == (kept, len(removed), len(removed + kept))
 
 
+def test_texts_of_frequent_phrases_alone_fill_the_buckets_evenly(spark, monkeypatch):
+    # Four words make only 64 short phrases, the least of which lies in a quarter of all windows.
+    draw, loads, parcels = random.Random(0), [], substrings._parcels
+    texts = [" ".join(draw.choices("abcd", k=200)) for _ in range(2000)]
+    texts += [f"{prose(i, 5)} {text[100:200]} {prose(0, 30)}" for i, text in enumerate(texts[:50])]
+
+    def weighed_parcels(*arguments):
+        rows = parcels(*arguments)
+        loads.extend(load for _, load in rows.groupBy("bucket").agg(F.sum(F.octet_length("words"))).collect())
+        return rows
+
+    monkeypatch.setattr(substrings, "_parcels", weighed_parcels)
+    found = records(remove_repeated_passages(corpus(spark, texts)))
+    assert [row["text"].split() for row in found] == [kept for _, kept in removed_by_brute_force(texts, 20)]
+    assert max(loads) < 1.5 * sum(loads) / len(loads)
+
+
 def test_kept_words_keep_their_layout(spark):
     passage = prose(1, 20)
     texts = [f"  {passage}\n\nend ", f"Title\n\nfirst\t{passage.replace(' ', chr(10))} last\nline"]
