@@ -4,11 +4,12 @@ Exact copies become one node. Nodes that agree in a band of their signatures sha
 Jaccard similarity decides whether they are linked. A class is a connected component of the links.
 
 Pairs never become rows. A task compares one *tile* of bounded size and returns a spanning forest of its links. A
-small bucket is one tile. A crowded one is cut into blocks, each compared within itself and with the bucket's first
-node, which joins a crowd of near copies in linear time. Where several classes remain, counting shingles sets aside,
-in linear time too, the texts that have too much of their own to join another class, such as pages around one piece of
-boilerplate. Only the strays that then lie outside the bucket's largest class are compared with all its other blocks,
-so that no link within a bucket is lost.
+small bucket is one tile. A crowded one is cut into blocks, each compared within itself and with the bucket's most
+central node. That joins a crowd of near copies in linear time, even if they are near their original only and not each
+other. Where several classes remain, counting shingles sets aside, in linear time too, the texts that have too much of
+their own to join another class, such as heavy edits and pages around one piece of boilerplate. Only the strays that
+then lie outside the bucket's largest class are compared with all its other blocks, so that no link within a bucket
+is lost.
 """
 
 from collections.abc import Iterator
@@ -83,12 +84,12 @@ def _seats(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     members = nodes.select("node", "room", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.min("node").alias("anchor"),
+        F.min("node").alias("least"),
         F.bit_xor(F.xxhash64("node")).alias("membership"),
         _blocks(F.sum("room"), likeness).alias("blocks"),
     )
-    alike = shared.where(F.col("size") > 1).groupBy("anchor", "membership", "blocks")
-    return materialize(members.join(alike.agg(F.min("bucket").alias("bucket")).drop("membership"), "bucket"))
+    alike = shared.where(F.col("size") > 1).groupBy("least", "membership", "blocks")
+    return materialize(members.join(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "blocks"), "bucket"))
 
 
 def _texts(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
@@ -114,10 +115,20 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     return tiles.join(texts, "node").groupBy("bucket", "tile").applyInArrow(forest, "node long, other long")
 
 
+def _hubs(crowded: DataFrame) -> DataFrame:
+    """Per bucket, the node whose buckets hold the most in all. An original sits in every bucket that its edits fill."""
+    reach = F.sum("blocks").over(Window.partitionBy("node")).alias("reach")
+    farthest = F.max(F.struct("reach", "node"))["node"].alias("node")
+    return crowded.select("bucket", "node", reach).groupBy("bucket").agg(farthest)
+
+
 def _tiles_within_blocks(seats: DataFrame) -> DataFrame:
-    own_block = F.array(F.pmod(F.xxhash64("node", "bucket"), "blocks"))
-    blocks = F.when(F.col("node") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    return seats.select("bucket", "node", F.explode(blocks).alias("tile"))
+    """A tile for each block, which the hub of a crowded bucket joins."""
+    own_block = F.pmod(F.xxhash64("node", "bucket"), "blocks")
+    placed = seats.select("bucket", "blocks", "node", own_block.alias("tile"))
+    crowded = placed.where(F.col("blocks") > 1)
+    visits = crowded.drop("node").distinct().join(_hubs(crowded), "bucket").where(F.col("tile") != own_block)
+    return placed.unionByName(visits).drop("blocks")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -136,32 +147,37 @@ def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _common_shares(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per node of ``members`` (node, component, text), the ``share`` of its weight in shingles of other classes."""
+    """Per node of ``members`` (node, component, text), its ``weight`` and the ``share`` that other classes have too."""
 
     def weigh(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         elements, counts = zip(*darts.shingle(batch["text"], likeness.shingle_words))
         owners = np.repeat(np.arange(len(batch)), [len(own) for own in elements])
         weights = darts.weight(np.concatenate(counts))
         shingles = {"shingle": np.concatenate(elements).view(np.int64)}
-        shares = {"share": weights / np.bincount(owners, weights)[owners]}
+        totals = np.bincount(owners, weights)[owners]
+        shares = {"weight": totals, "share": weights / totals}
         yield pa.record_batch({name: batch[name].take(owners) for name in ("node", "component")} | shingles | shares)
 
-    weighed = map_slices(members, weigh, "node long, component long, shingle long, share double")
+    weighed = map_slices(members, weigh, "node long, component long, shingle long, weight double, share double")
     common = broadcast_if_small(materialize(_in_several_classes(weighed, "shingle")), "shingle")
-    return weighed.join(common, "shingle", "left_semi").groupBy("node").agg(F.sum("share").alias("share"))
+    return weighed.join(common, "shingle", "left_semi").groupBy("node", "weight").agg(F.sum("share").alias("share"))
 
 
 def _contenders(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The unsettled seats whose texts may yet be linked to another class.
 
-    At a threshold t, each text of such a link has at least t of its weight in common with other classes, and one of
-    the two at least 2t / (1 + t). The texts between these bounds need not meet each other, so they pass for one class.
+    At a threshold t, each text of such a link has at least t of its weight in common with other classes, and more if
+    even the lightest text of the bucket outweighs that part. One of the two has at least 2t / (1 + t) in common. The
+    texts below that bound need not meet each other, so they pass for one class.
     """
     members = unsettled.select("node", "component").distinct().join(texts, "node")
     share, threshold = F.col("share") + 2 * _ROUNDING, likeness.threshold
     component = F.when(share >= 2 * threshold / (1 + threshold), F.col("component")).otherwise(-1).alias("component")
-    close_enough = unsettled.join(_common_shares(members, likeness), "node").where(share >= threshold)
-    return materialize(close_enough.select("bucket", "node", "room", component))
+    sharing = materialize(unsettled.join(_common_shares(members, likeness), "node").where(share >= threshold))
+    lightest = sharing.groupBy("bucket").agg(F.min("weight").alias("lightest"))
+    least_union = 1 + F.greatest(F.col("lightest") / F.col("weight") - share, F.lit(0))
+    close_enough = sharing.join(lightest, "bucket").where(share >= threshold * least_union)
+    return close_enough.select("bucket", "node", "room", component)
 
 
 def _tiles_of_strays(crowded: DataFrame, likeness: Likeness) -> DataFrame:

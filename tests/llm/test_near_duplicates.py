@@ -92,18 +92,35 @@ def test_strays_meet_every_block_of_their_bucket(spark):
     assert values(found, "class_id") == expected
 
 
-@pytest.mark.parametrize("own_words", [16, 30])
-def test_pages_around_one_piece_of_boilerplate_take_linear_work(spark, monkeypatch, own_words):
-    # With 16 words of its own, a page would still be near the bare boilerplate; with 30 it would not.
-    boilerplate, compared, links = prose("boilerplate", 104), [], near_duplicates._links
-    texts = [f"{boilerplate} page{i} {prose(i, own_words - 1)}" for i in range(150)]
-    texts += [f"{text} twin" for text in texts[:2]]
+@pytest.fixture
+def compared(monkeypatch):
+    """For each pass over tiles, how many texts it moves."""
+    counts, links = [], near_duplicates._links
 
     def counting_links(tiles, *rest):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return links(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    return counts
+
+
+def test_edits_that_are_near_their_original_only_take_linear_work(spark, compared):
+    # Four changes leave a text near the original but not near other edits, and six leave it near nothing.
+    draw, original = random.Random(3), prose("original", 204)
+    texts = [replaced(original, draw.sample(range(4, 200, 5), 4 if i % 3 else 6), f"v{i}_") for i in range(150)]
+    texts.append(original)
+    found = classify_near_duplicates(corpus(spark, texts), Likeness(bands=12, rows=2, block_texts=16))
+    assert values(found, "class_id") == classes_by_brute_force(texts) == [*(1 if i % 3 else i for i in range(150)), 1]
+    assert sum(compared[1:]) == 0
+
+
+@pytest.mark.parametrize("own_words", [16, 30])
+def test_pages_around_one_piece_of_boilerplate_take_linear_work(spark, compared, own_words):
+    # With 16 words of its own, a page would still be near the bare boilerplate; with 30 it would not.
+    boilerplate = prose("boilerplate", 104)
+    texts = [f"{boilerplate} page{i} {prose(i, own_words - 1)}" for i in range(150)]
+    texts += [f"{text} twin" for text in texts[:2]]
     found = classify_near_duplicates(corpus(spark, texts), Likeness(bands=2, rows=1, block_texts=8))
     assert values(found, "class_id") == classes_by_brute_force(texts) == [*range(150), 0, 1]
     within_blocks, between_blocks = compared
