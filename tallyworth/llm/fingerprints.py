@@ -3,7 +3,8 @@ lead to the edits.
 
 The root covers sections, a section paragraphs, and a paragraph its sentences. A paragraph is a line with the line
 breaks after it. A section ends at a blank line, and also after about every eighth paragraph, chosen by its hash, so
-that an insertion moves no other border. Every character belongs to one sentence.
+that an insertion moves no other border. A very long sentence counts as several, so that a text without punctuation
+can be partly like another too. Every character belongs to one sentence.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyworth.llm.documents import order_id, text_of
 
+# The marks that end a sentence in the Latin, East Asian, Arabic and Indic scripts.
+SENTENCE_MARKS = ".!?。！？؟।"
+
+# A sentence also ends after so many characters without a mark.
+SENTENCE_CHARS = 256
+
 _PARAGRAPH = r"[^\n]+\n*|\n+"
-_SENTENCE = r"[^.!?]+[.!?]*\s*|[.!?]+\s*"
+_SENTENCE = rf"[^{SENTENCE_MARKS}]{{1,{SENTENCE_CHARS}}}[{SENTENCE_MARKS}]*\s*|[{SENTENCE_MARKS}]+\s*"
 
 # A leaf is so many hexadecimal digits of a sentence's hash, followed by its number of characters.
 _LEAF_DIGITS = 32

@@ -18,7 +18,7 @@ def root_by_hand(text):
 
     sections = [[]]
     for line in re.findall(r"[^\n]+\n*|\n+", text):
-        sentences = re.findall(r"[^.!?]+[.!?]*\s*|[.!?]+\s*", line, re.ASCII)
+        sentences = re.findall(r"[^.!?]{1,256}[.!?]*\s*|[.!?]+\s*", line, re.ASCII)
         assert "".join(sentences) == line
         sections[-1].append(digest("paragraph", *(f"{digest(one)[:32]}{len(one)}" for one in sentences)))
         if line.endswith("\n\n") or sections[-1][-1][0] in "01":
@@ -28,6 +28,7 @@ def root_by_hand(text):
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     texts = ["", " ", "\n", "a", "a\n", "a\n\n", "\na", "a\nb", "b\na", "a\n\nb", "... é?! 😀", TEXT, TEXT[:-1]]
+    texts += ["é😀" * 5000, "é😀" * 5000 + "é"]
     *roots, of_null = values(fingerprint(corpus(spark, [*texts, None])), "fingerprint")
     assert roots == list(map(root_by_hand, texts))
     assert len(set(roots)) == len(texts) and of_null == roots[0]
@@ -40,6 +41,8 @@ def test_likeness_and_first_difference(spark):
         (None, "", 1.0, None),
         (TEXT, "", 0.0, 0),
         ("One. Two. ", "One. Six. ", 1 / 3, 0),
+        ("一。二！", "六。二！", 1 / 3, 0),
+        (prose(0, 300)[:1024], prose(0, 300)[:768], 3 / 4, 0),
         (TEXT, TEXT[:before], before / len(TEXT), before),
         (TEXT, f"{TEXT[:before]}New.\n{TEXT[before:]}", len(TEXT) / (len(TEXT) + 5), before),
     ]
