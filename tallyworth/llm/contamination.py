@@ -44,12 +44,25 @@ PRONOUNS = "he she they him her them his hers their".split()
 # A window with fewer fixed words says too little as a template, and must match word for word.
 MIN_FIXED_WORDS = 4
 
-# Shorter items occur by chance and are not looked for.
-MIN_ITEM_WORDS = 5
-
 _WINDOW = "position int, template long, slots array<string>"
 
 
+@dataclass(frozen=True)
+class Matching:
+    """What counts as a leak.
+
+    Attributes:
+        window: The words in a window. A shorter item is one window.
+        min_words: How many words the matching windows must cover, in the item and in the document alike. A shorter
+            item must be covered whole.
+        min_item_words: An item of fewer words, such as the answer 'Yes', occurs by chance and is no leak.
+    """
+
+    window: int = 8
+    min_words: int = 13
+    min_item_words: int = 5
+
+
 class _Templates:
     """A batch of texts in lower case, with numbers, units and names marked as slots."""
 
@@ -90,12 +103,12 @@ class _Templates:
         }
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         templates = _Templates(batch["text"])
         sizes = templates.words.sizes().astype(np.int32)
-        widths = np.minimum(sizes, window)
-        for width in np.unique(widths[sizes >= MIN_ITEM_WORDS]).tolist():
+        widths = np.minimum(sizes, matching.window) * (sizes >= matching.min_item_words)
+        for width in np.unique(widths[widths > 0]).tolist():
             owners, starts = templates.words.windows(width)
             owners, starts = owners[widths[owners] == width], starts[widths[owners] == width]
             items = {name: batch[name].take(owners) for name in ("item_id", "item_key")}
@@ -145,22 +158,8 @@ def _is_consistent(fillings: Column) -> Column:
     return all_differ(fillings, 1) & all_differ(F.filter(fillings, lambda pair: pair.startswith("<name>")), -1)
 
 
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a leak.
-
-    Attributes:
-        window: The words in a window. A shorter item is one window.
-        min_words: How many words the matching windows must cover, in the item and in the document alike. A shorter
-            item must be covered whole.
-    """
-
-    window: int = 8
-    min_words: int = 13
-
-
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    item_windows = materialize(_item_windows(benchmark, matching.window))
+    item_windows = materialize(_item_windows(benchmark, matching))
     items = item_windows.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
     pair = ("doc_id", "document", "item_id", "item_key", "item_words")
 

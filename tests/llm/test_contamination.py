@@ -1,7 +1,7 @@
 import pytest
 
 from tallyworth.llm import contamination
-from tallyworth.llm.contamination import drop_contaminated, find_leaks, flag_contaminated
+from tallyworth.llm.contamination import Matching, drop_contaminated, find_leaks, flag_contaminated
 from tallyworth.llm.jobs import benchmark_contamination, read_table
 from tests.llm.corpora import corpus, prose, records, values
 
@@ -76,6 +76,12 @@ def test_a_short_stock_phrase_brings_no_document_into_the_join(spark, monkeypatc
     assert joined == {0, 1}
 
 
+def test_very_short_items_are_looked_for_on_request(spark):
+    docs, items = corpus(spark, ["I say yes.", "yesterday"]), corpus(spark, ["Yes", ""]).toDF("item_id", "text")
+    assert find_leaks(docs, items).isEmpty()
+    assert values(find_leaks(docs, items, Matching(min_item_words=0)), "doc_id") == [0]
+
+
 def test_an_empty_benchmark_drops_nothing(tables):
     docs, benchmark = tables
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(CASES)
