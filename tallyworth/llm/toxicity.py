@@ -25,8 +25,8 @@ from tallyworth.sources.scratch import materialize
 # A word that is not in the lexicon scores as its stem does: its first letters and a hyphen.
 STEM_LETTERS = 5
 
-# The lexicon takes the terms whose use differs both surely (by the G statistic) and widely, the surest first.
-MIN_G_STATISTIC, MIN_LOG_ODDS, MAX_TERMS = 15.0, 2.0, 200_000
+# The lexicon takes the terms whose use differs both surely (by the G statistic) and widely. All others are neutral.
+MIN_G_STATISTIC, MIN_LOG_ODDS = 15.0, 2.0
 
 # The Dirichlet prior: each term counts as seen this often more, shared between the classes by their sizes.
 PRIOR_SIGHTINGS = 0.5
@@ -130,7 +130,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return uses.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 
 
-def _lexicon(counts: DataFrame, all_toxic: int, all_clean: int) -> pa.Table:
+def _lexicon(counts: DataFrame, all_toxic: int, all_clean: int, max_terms: int) -> pa.Table:
     stem = F.concat(F.substring("term", 1, STEM_LETTERS), F.lit("-")).alias("term")
     stems = counts.where(F.length("term") >= STEM_LETTERS).groupBy(stem).sum("toxic", "clean")
     toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
@@ -146,7 +146,7 @@ def _lexicon(counts: DataFrame, all_toxic: int, all_clean: int) -> pa.Table:
         (deviance(toxic, share) + deviance(clean, 1 - share)).alias("g"),
     )
     telling = terms.where((F.col("g") >= MIN_G_STATISTIC) & (F.abs("log_odds") >= MIN_LOG_ODDS))
-    return telling.orderBy(F.desc("g"), "term").limit(MAX_TERMS).toArrow()
+    return telling.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -165,6 +165,7 @@ def train_toxicity_model(
     *,
     label: str = "toxic",
     rows_per_label: int = 10_000,
+    max_terms: int = 200_000,
     drift: float = 0.03,
     max_e_value: float = 0.05,
 ) -> ToxicityModel:
@@ -174,6 +175,7 @@ def train_toxicity_model(
 
     Args:
         rows_per_label: The bound of the sample. Its texts are counted whole, by Spark.
+        max_terms: The bound of the lexicon, which every task receives. It keeps the surest terms.
         drift: What every word costs. The larger it is, the shorter the clean stretch that ends a passage.
         max_e_value: A passage is significant if clean text of the same length holds at most so many as good.
     """
@@ -181,7 +183,7 @@ def train_toxicity_model(
     counts = materialize(_word_counts(examples))
     model = ToxicityModel(pa.array([], pa.string()), np.zeros(0), drift, max_e_value, decay=1.0, rate=1.0)
     if all(totals := counts.groupBy().sum("toxic", "clean").first()):
-        lexicon = _lexicon(counts, *totals)
+        lexicon = _lexicon(counts, *totals, max_terms)
         log_odds, shares = lexicon["log_odds"].to_numpy(), lexicon["clean_share"].to_numpy()
         shares = np.append(shares, max(1 - shares.sum(), 0))
         decay, rate = extreme_value_law(np.append(log_odds, 0) - drift, shares / shares.sum())
