@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.llm.contamination import flag_contaminated
 from tallyworth.llm.documents import text_of
+from tallyworth.llm.fingerprints import fingerprint
 from tallyworth.llm.language import identify_language, train_language_model
 from tallyworth.llm.license_templates import BASE_PHRASES, TEMPLATES
 from tallyworth.llm.licenses import scan_licenses
@@ -133,3 +134,8 @@ def token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its Merkle tree and the root. Two such tables are all that ``locate_edits`` needs."""
+    return fingerprint(read_table(spark, data_dir)).select("doc_id", "fingerprint", "tree")
