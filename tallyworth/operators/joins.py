@@ -1,6 +1,8 @@
 """Narrowing a large table by a set of keys whose size is not known in advance."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworth.functions.money import total
@@ -11,6 +13,9 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Roughly what a key costs in a hash table, beside its own bytes.
 _BYTES_PER_ENTRY = 32
 
+# A Bloom filter is up to 2**17 rows of 2**5 words, which is 32 MiB. A hash sets four bits of one word.
+_BLOCK_BITS, _WORD_BITS, _MARKS = 17, 5, 4
+
 
 def broadcast_if_small(keys: DataFrame, key: str) -> DataFrame:
     """One column of stored rows, marked for broadcast only if it measures no more than ``MAX_BROADCAST_BYTES``.
@@ -24,3 +29,24 @@ def broadcast_if_small(keys: DataFrame, key: str) -> DataFrame:
 def key_set(rows: DataFrame, key: str) -> DataFrame:
     """The distinct values of a column, computed once, as the right side of semi and anti joins."""
     return broadcast_if_small(materialize(rows.select(key).distinct()), key)
+
+
+def possibly_among(rows: DataFrame, hashes: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key``, a 64-bit hash, is among ``hashes``, and some others. The rows are not shuffled.
+
+    The hashes are broadcast as a Bloom filter of bounded size. The more there are, the more other rows get
+    through, so the caller must follow up with an exact test.
+    """
+
+    def bits(start: int, width: int) -> Column:
+        return F.shiftright(key, start).bitwiseAND(2**width - 1).cast("int")
+
+    block, word = bits(0, _BLOCK_BITS), bits(_BLOCK_BITS, _WORD_BITS)
+    places = [bits(_BLOCK_BITS + _WORD_BITS + 6 * mark, 6) for mark in range(_MARKS)]
+    ones = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    marks = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    placed = hashes.select(block.alias("bloom_block"), word.alias("word"), marks.alias("marks"))
+    words = [F.bit_or(F.when(F.col("word") == at, F.col("marks")).otherwise(0)) for at in range(2**_WORD_BITS)]
+    bloom = placed.groupBy("bloom_block").agg(F.array(*words).alias("bloom_words"))
+    is_marked = F.col("bloom_words")[word].bitwiseAND(marks) == marks
+    return rows.join(F.broadcast(bloom), (block == F.col("bloom_block")) & is_marked).drop(*bloom.columns)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 from tallyworth.functions.dates import with_order_date
 from tallyworth.functions.money import or_zero, total, value_sum
 from tallyworth.functions.numbers import finite_or_null, is_finite
+from tallyworth.operators.joins import possibly_among
 from tallyworth.operators.orders import identified
 from tallyworth.rules import DEFAULT_RULES, Rules
 from tallyworth.sources.schemas import INVOICE_LINES, MODEL_INPUTS
@@ -65,18 +66,35 @@ def date_audit(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _possible_copies(lines: DataFrame) -> DataFrame:
+    """Every copy of each repeated line, and a few lines that stand alone. Only a hash of each line is shuffled."""
+    hashed = lines.withColumn("line_hash", F.xxhash64(*INVOICE_LINES.names))
+    repeated = hashed.groupBy("line_hash").count().where(F.col("count") > 1)
+    return possibly_among(hashed, repeated, "line_hash").drop("line_hash")
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The customers with lines that are equal in all columns, and the value that the surplus copies add."""
-    copies, quantity = F.col("copies"), F.col("quantity")
+    """The customers with lines that are equal in all columns, and the value that the surplus copies add.
+
+    Hashes only rule out lines that have no copy. The remaining lines are compared column by column.
+    """
+    surplus, quantity = F.col("surplus"), F.col("quantity")
+    groups = (
+        _possible_copies(lines)
+        .groupBy(*INVOICE_LINES.names)
+        .agg((F.count("*") - 1).alias("surplus"))
+        .where(surplus > 0)
+        .select("customerid", "unitprice", "surplus", (quantity * surplus).alias("surplus_quantity"))
+    )
     return (
-        lines.groupBy(*INVOICE_LINES.names)
-        .agg(F.count("*").alias("copies"))
+        lines.select("customerid", "unitprice", "quantity")
+        .unionByName(groups, allowMissingColumns=True)
         .groupBy(F.col("customerid").alias("customer_id"))
         .agg(
-            F.count_if(copies > 1).alias("repeated_groups"),
-            F.sum(copies - 1).alias("surplus_lines"),
-            or_zero(value_sum(quantity * (copies - 1))).cast("double").alias("surplus_value"),
-            or_zero(value_sum(quantity * copies)).cast("double").alias("total_value"),
+            F.count(surplus).alias("repeated_groups"),
+            F.sum(surplus).alias("surplus_lines"),
+            or_zero(value_sum("surplus_quantity")).cast("double").alias("surplus_value"),
+            or_zero(value_sum()).cast("double").alias("total_value"),
         )
         .where(F.col("surplus_lines") > 0)
     )

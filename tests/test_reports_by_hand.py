@@ -83,6 +83,13 @@ def test_repeated_lines(report):
     assert report("repeated_invoice_lines", lines) == [("ann", 1, 2, 12, 24), (None, 2, 2, 4, 8)]
 
 
+def test_repeated_lines_with_signed_zeros_nan_and_nulls_in_other_columns(report):
+    lines = [line("ann", None, 1, price) for price in (0.0, -0.0, math.nan, -math.nan, 0.125, 0.125, 7)]
+    lines += [line("bob", None, 1, 2, invoice="7", product=None), line("bob", None, 1, 2, invoice=None, product="7")]
+    lines += 3 * [(None,) * 8]
+    assert report("repeated_invoice_lines", lines) == [("ann", 3, 3, 0.125, 7.25), (None, 1, 2, 0, 0)]
+
+
 def test_split_ids(report):
     lines = [line(customer, None, 1, 2) for customer in ("17", "17", "17 ", "17.0", "170", "17.00", None)]
     spellings = [("17", "17", 2, 4, 3), ("17", "17 ", 1, 2, 3), ("17", "17.0", 1, 2, 3)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworth.catalog import jobs
 from tallyworth.models import buying, profiles, space
-from tallyworth.operators import estimates, joins, loading, ranking
+from tallyworth.operators import estimates, joins, loading, quality, ranking
 from tallyworth.operators.cleaning import clean_orders, clean_totals
 from tallyworth.operators.features import customer_features, scoring_rows
 from tallyworth.operators.feed import without_nearby_copies
@@ -20,7 +20,7 @@ from tallyworth.plans.incremental import ORDER_KEY, DailyOrders
 from tallyworth.plans.totals import TotalsJournal
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS
 from tallyworth.sources.scratch import materialize
-from tests.support import assert_matches_definition, line, to_pandas, write_input
+from tests.support import assert_matches_definition, line, sorted_rows, to_pandas, write_input
 
 
 @pytest.fixture
@@ -174,6 +174,43 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, plan_of):
     assert "Broadcast" in few and "Broadcast" not in many
 
 
+def rows_shuffled_with(rows, column):
+    """How many rows that hold the column went into shuffles when the rows were computed."""
+
+    def count(node):
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        carries_column = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if carries_column else 0
+        return written + sum(count(node.children().apply(child)) for child in range(node.children().size()))
+
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_lines_without_a_copy_are_not_shuffled_whole(spread_out, tmp_path):
+    lines = [line(str(number % 2), "01/05/11", 1, 2, invoice=str(number)) for number in range(20_000)]
+    write_input(tmp_path, INVOICE_LINES, lines)
+    write_input(tmp_path, INVOICE_LINES, lines[:100])
+    repeated = jobs()["repeated_invoice_lines"](spread_out, tmp_path)
+    assert sorted_rows(repeated) == [("0", 50, 50, 100, 20_100), ("1", 50, 50, 100, 20_100)]
+    assert 100 <= rows_shuffled_with(repeated, "description") <= 220
+
+
+def test_lines_that_share_only_their_hash_are_no_copies(spread_out, odd_dir, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: (F.hash(*columns) % 3).cast("long"))
+    repeated = quality.repeated_lines(INVOICE_LINES.read(spread_out, odd_dir))
+    assert_matches_definition(repeated, odd_dir, "repeated_invoice_lines")
+
+
+@pytest.mark.parametrize("block_bits, most_others", [(17, 10), (1, 90_000)])
+def test_a_bloom_filter_keeps_each_wanted_row_once_however_full_it_is(spark, monkeypatch, block_bits, most_others):
+    monkeypatch.setattr(joins, "_BLOCK_BITS", block_bits)
+    rows = spark.range(100_000).withColumn("hash", F.xxhash64("id"))
+    kept = to_pandas(joins.possibly_among(rows, rows.where("id < 10000"), "hash"))
+    assert list(kept.columns) == ["id", "hash"] and sorted(kept.id[kept.id < 10_000]) == list(range(10_000))
+    assert (kept.id >= 10_000).sum() <= most_others
+
+
 @pytest.fixture
 def crowded(spark, tmp_path):
     """A session to which kilobytes are large, and lines of which a third are one account's returns of one product."""
