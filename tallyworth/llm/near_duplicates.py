@@ -96,8 +96,8 @@ def _texts(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
     """The text of each node that shares a bucket."""
     wanted = materialize(nodes.select("node", "id", "digest").join(seats, "node", "left_semi"))
     rows = docs.select(order_id(), text_of().alias("text")).join(broadcast_if_small(wanted, "id"), "id", "left_semi")
-    found = rows.select("id", "text", _digest()).join(wanted, ["id", "digest"])
-    return materialize(found.select("node", "text").dropDuplicates(["node"]))
+    distinct = rows.select("id", "text", _digest()).dropDuplicates(["id", "digest"])
+    return materialize(distinct.join(wanted, ["id", "digest"]).select("node", "text"))
 
 
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -146,6 +146,12 @@ def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(crowded.join(_in_several_classes(crowded, "bucket"), "bucket", "left_semi"))
 
 
+def _members(unsettled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each unsettled node with its component and text, stored apart so that later steps move no other texts."""
+    nodes = materialize(unsettled.select("node", "component").distinct())
+    return materialize(texts.join(broadcast_if_small(nodes, "node"), "node", "left_semi").join(nodes, "node"))
+
+
 def _common_shares(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Per node of ``members`` (node, component, text), its ``weight`` and the ``share`` that other classes have too."""
 
@@ -163,14 +169,13 @@ def _common_shares(members: DataFrame, likeness: Likeness) -> DataFrame:
     return weighed.join(common, "shingle", "left_semi").groupBy("node", "weight").agg(F.sum("share").alias("share"))
 
 
-def _contenders(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _contenders(unsettled: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """The unsettled seats whose texts may yet be linked to another class.
 
     At a threshold t, each text of such a link has at least t of its weight in common with other classes, and more if
     even the lightest text of the bucket outweighs that part. One of the two has at least 2t / (1 + t) in common. The
     texts below that bound need not meet each other, so they pass for one class.
     """
-    members = unsettled.select("node", "component").distinct().join(texts, "node")
     share, threshold = F.col("share") + 2 * _ROUNDING, likeness.threshold
     component = F.when(share >= 2 * threshold / (1 + threshold), F.col("component")).otherwise(-1).alias("component")
     sharing = materialize(unsettled.join(_common_shares(members, likeness), "node").where(share >= threshold))
@@ -210,8 +215,10 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     unsettled = _unsettled(seats, components)
     if unsettled.isEmpty():
         return classes
-    open_tiles = materialize(_tiles_of_strays(_contenders(unsettled, texts, likeness), likeness))
-    ends = _with_components(_links(open_tiles, texts, likeness), components).select("other", "component")
+    members = _members(unsettled, texts)
+    open_tiles = materialize(_tiles_of_strays(_contenders(unsettled, members, likeness), likeness))
+    links = _links(open_tiles, members.select("node", "text"), likeness)
+    ends = _with_components(links, components).select("other", "component")
     bridges = _with_components(ends.toDF("node", "other"), components).select("component", "other")
     merged = connected_components(bridges.toDF("node", "other"))
     return _with_components(classes.withColumnRenamed("component", "node"), merged).drop("node")

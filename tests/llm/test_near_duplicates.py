@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworth.llm import darts, near_duplicates
+from tallyworth.llm import components, darts, near_duplicates
 from tallyworth.llm.components import connected_components
 from tallyworth.llm.jobs import near_duplicate_classes, read_table
 from tallyworth.llm.near_duplicates import Likeness, classify_near_duplicates, drop_near_duplicates
-from tallyworth.sources.scratch import literal_frame
+from tallyworth.operators import joins
+from tallyworth.sources.scratch import literal_frame, materialize
 from tests.llm.corpora import corpus, prose, records, replaced, values
+from tests.support import rows_shuffled_with
 
 
 def weighted_shingles(text):
@@ -127,6 +129,33 @@ def test_pages_around_one_piece_of_boilerplate_take_linear_work(spark, compared,
     assert between_blocks < 2 * within_blocks
 
 
+def test_a_crowded_bucket_does_not_move_the_texts_of_other_buckets_again(spark, monkeypatch):
+    session, stored = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for module in (near_duplicates, components):
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    pages = [f"{prose('boilerplate', 104)} page{i} {prose(i, 15)}" for i in range(30)]
+    pairs = [case(prose(f"pair{i}", 30)) for i in range(300) for case in (str.lower, str.upper)]
+    found = classify_near_duplicates(corpus(session, pages + pairs), Likeness(bands=2, rows=1, block_texts=8))
+    assert values(found, "class_id") == [*range(30), *(i - i % 2 for i in range(30, 630))]
+
+    # A candidate's text travels to its node, as the "first" of its repeats, then to its seats and to its tile.
+    moved = sum(rows_shuffled_with(rows, name) for rows in stored for name in ("first", "text"))
+    assert 3 * len(pairs) <= moved < 4 * len(pairs)
+
+
+def test_null_and_repeated_rows_in_a_crowd_whose_keys_are_too_many_to_broadcast(spark, compared, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    pages = [f"{prose('boilerplate', 104)} page{i} {prose(i, 15)}" for i in range(40)]
+    rows = [*enumerate(pages), (9, pages[9]), (19, f"{pages[0]} twin"), (None, pages[9].upper()), (50, None), (51, " ")]
+    docs = literal_frame(spark, rows, "doc_id long, text string")
+    found = classify_near_duplicates(docs, Likeness(bands=2, rows=1, block_texts=2))
+    classes = [*range(40), 9, 0, 9, 50, 50]
+    expected = [(*row, least, classes.count(least)) for row, least in zip(rows, classes)]
+    assert Counter(map(tuple, found.drop("is_duplicate").collect())) == Counter(expected)
+    assert compared[1] > 0
+
+
 def test_strays_exactly_at_the_threshold_are_linked(spark):
     # Every tenth page has 96 of its 108 shingles in the boilerplate, which gives two of them a similarity of 0.8.
     boilerplate = prose("boilerplate", 100)

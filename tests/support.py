@@ -105,6 +105,21 @@ def assert_matches_definition(rows, data_dir, name):
     assert_same_rows(found, expected)
 
 
+def rows_shuffled_with(rows, column):
+    """How many rows that hold the column went into shuffles when the rows were computed."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        carries_column = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if carries_column else 0
+        return written + sum(count(node.children().apply(child)) for child in range(node.children().size()))
+
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def rank_correlation(first, second):
     return np.corrcoef(first.rank(), second.rank())[0, 1]
 

@@ -20,7 +20,7 @@ from tallyworth.plans.incremental import ORDER_KEY, DailyOrders
 from tallyworth.plans.totals import TotalsJournal
 from tallyworth.sources.inputs import INVOICE_DUMP, INVOICE_FEED, INVOICE_LINES, ORDER_DAYS
 from tallyworth.sources.scratch import materialize
-from tests.support import assert_matches_definition, line, sorted_rows, to_pandas, write_input
+from tests.support import assert_matches_definition, line, rows_shuffled_with, sorted_rows, to_pandas, write_input
 
 
 @pytest.fixture
@@ -174,19 +174,6 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, plan_of):
     assert "Broadcast" in few and "Broadcast" not in many
 
 
-def rows_shuffled_with(rows, column):
-    """How many rows that hold the column went into shuffles when the rows were computed."""
-
-    def count(node):
-        if node.nodeName().endswith("QueryStage"):
-            return count(node.plan())
-        carries_column = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
-        written = node.metrics().apply("shuffleRecordsWritten").value() if carries_column else 0
-        return written + sum(count(node.children().apply(child)) for child in range(node.children().size()))
-
-    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
-
-
 def test_lines_without_a_copy_are_not_shuffled_whole(spread_out, tmp_path):
     lines = [line(str(number % 2), "01/05/11", 1, 2, invoice=str(number)) for number in range(20_000)]
     write_input(tmp_path, INVOICE_LINES, lines)
