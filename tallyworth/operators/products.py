Shuffle products only once in first_order_product_value

Symptom: The report wrote and read 162 MB of shuffle for 58 MB of invoice lines.
Evidence: Every day's set of products went through the shuffle by customer and day (81 MB) and again through the one by customer (80 MB), though only the first purchase day's set is used.
Fix: Find first days from day values alone. Read products separately, only for days that lie a full year back, and bring both together in one grouping by customer and first day, without a join or broadcast.
Effect: at 1 GB of input CPU 417 -> 430 s, shuffle 1.63 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.57 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1496 -> 1530 s, shuffle 9.89 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 3.43 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 185 -> 503 MB; with hot keys, at 1 GB of input CPU 379 -> 400 s, shuffle 1.41 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.60 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 202 -> 134 MB.

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworth.functions.dates import days_between
@@ -15,29 +15,50 @@ from tallyworth.sources.scratch import materialize
 FOLLOWING_DAYS = 365
 
 
+def _has_full_year(rules: Rules) -> Column:
+    return F.col("first_day") <= rules.as_of - timedelta(days=FOLLOWING_DAYS)
+
+
+def _first_years(dated: DataFrame, rules: Rules) -> DataFrame:
+    """The ``value`` of each day from a customer's ``first_day`` of purchase to a full year later, and its ``age``."""
+    days = (
+        dated.where(F.col("order_date") <= rules.as_of)
+        .groupBy("customer_id", "order_date")
+        .agg(value_sum().alias("value"))
+    )
+    first_day = F.min(F.when(F.col("value") > 0, F.col("order_date"))).over(Window.partitionBy("customer_id"))
+    return (
+        days.withColumn("first_day", first_day)
+        .select("customer_id", "first_day", "value", days_between("first_day", "order_date").alias("age"))
+        .where(_has_full_year(rules) & F.col("age").between(0, FOLLOWING_DAYS))
+    )
+
+
 def _newcomers(lines: DataFrame, rules: Rules) -> DataFrame:
     """Each customer whose first purchase lies a full year back: its ``products``, and what followed in that year.
 
     Lines shrink to days before a customer comes together, so the calendar and the catalogue bound every group.
+    Products are bulky and take no part in that: they are shuffled once, and only for days that could be a first one.
     """
-    bought = F.when(F.col("quantity") > 0, F.col("stockcode"))
-    days = (
-        dated_lines(identified(lines))
-        .where(F.col("order_date") <= rules.as_of)
-        .groupBy("customer_id", "order_date")
-        .agg(value_sum().alias("value"), F.collect_set(bought).alias("products"))
+    dated = dated_lines(identified(lines))
+    bought = (
+        dated.where(F.col("quantity") > 0)
+        .select("customer_id", F.col("order_date").alias("first_day"), "stockcode")
+        .where(_has_full_year(rules))
     )
-    is_purchase, age = F.col("value") > 0, days_between("first_day", "order_date")
-    first_day = F.min(F.when(is_purchase, F.col("order_date"))).over(Window.partitionBy("customer_id"))
+    later_value = total(F.when(F.col("age") > 0, F.col("value")))
     return (
-        days.withColumn("first_day", first_day)
-        .where((F.col("first_day") <= rules.as_of - timedelta(days=FOLLOWING_DAYS)) & age.between(0, FOLLOWING_DAYS))
-        .groupBy("customer_id")
+        _first_years(dated, rules)
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy("customer_id", "first_day")
         .agg(
-            F.min_by("products", "order_date").alias("products"),
-            (F.count_if(is_purchase) > 1).alias("came_back"),
-            F.least(total(F.when(age > 0, F.col("value"))), F.lit(Decimal(str(rules.target_cap)))).alias("later_value"),
+            F.collect_set("stockcode").alias("products"),
+            F.count_if(F.col("value") > 0).alias("purchases"),
+            F.least(later_value, F.lit(Decimal(str(rules.target_cap)))).alias("later_value"),
         )
+        # Purchases are counted under the true first day, so the other days have none.
+        .where(F.col("purchases") > 0)
+        .withColumn("came_back", F.col("purchases") > 1)
     )
 
 
