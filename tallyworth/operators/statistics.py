@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ REPORTED_PERCENTS = (25, 50, 75, 99)
 # Values that agree to this many decimals share a rank.
 RANK_DECIMALS = 6
 
-# A value is common if one row in this many has it, so no column has more common values than this.
+# A value is common if a sampled row has it. The sample grows with the shuffle partitions, between the two bounds.
+SAMPLE_ROWS_PER_PARTITION = 10
+MIN_SAMPLE_ROWS = 2_000
 MAX_COMMON_VALUES = 20_000
 
 DRIFT_PERCENTS = range(10, 100, 10)
@@ -57,34 +61,71 @@ def feature_statistics(features: DataFrame, columns: Sequence[str] = (*MODEL_INP
     )
 
 
+def _splits(sample: np.ndarray) -> list[float]:
+    """Borders that give zero and each sampled whole number an odd bin of its own, and the gaps the even bins."""
+    # From 2**52 on, a double has no room for the half.
+    numbers = np.union1d(sample[np.abs(sample) < 2**52], [0.0])
+    return [-np.inf, *np.union1d(numbers, numbers + 0.5).tolist(), np.inf]
+
+
+def _binned_cells(rows: DataFrame, key: str, columns: Sequence[str], sample_rows: int) -> DataFrame:
+    """Each cell's ``value``, scaled and rounded to a whole number, and its ``bin`` among the sample's ``_splits``."""
+    # Adding zero turns -0.0 into 0.0, so that both fall into one bin.
+    rounded = rows.select(key, *[(F.rint(F.col(name) * 10**RANK_DECIMALS) + 0.0).alias(name) for name in columns])
+    sample = rounded.select(*columns).sample(sample_rows / max(rows.count(), sample_rows, 1), seed=0).toArrow()
+    bins = {name: f"{name}_bin" for name in columns}
+    binned = Bucketizer(
+        splitsArray=[_splits(sample[name].to_numpy()) for name in bins],
+        inputCols=list(bins),
+        outputCols=list(bins.values()),
+        handleInvalid="keep",
+    ).transform(rounded)
+    pairs = {name: F.struct(F.col(name).alias("value"), F.col(bins[name]).cast("int").alias("bin")) for name in bins}
+    return as_cells(binned.withColumns(pairs), columns, key).select(key, "measure", "value.*")
+
+
+def _counted_bins(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each filled bin with a ``bin_id``, its column's ``position``, its ``copies`` and the cells ``before`` it."""
+    bins = value_ranks(cells.select("measure", F.col("bin").alias("value"))).withColumnRenamed("value", "bin")
+    position = F.array_position(F.lit(list(columns)), F.col("measure")) - 1
+    return materialize(bins.withColumns({"bin_id": F.monotonically_increasing_id(), "position": position}))
+
+
 def mean_ranks(rows: DataFrame, key: str, columns: Sequence[str], max_common: int = MAX_COMMON_VALUES) -> DataFrame:
     """The rows with each value replaced by its rank in its column; ties share the mean of their ranks.
 
-    The ranks of common values are broadcast. Only rare values meet their rank in a shuffle, where none
-    of them can crowd a task.
+    A sample of at most about ``max_common`` rows cuts each column into bins, whose exact counts are broadcast. Common
+    values turn up in the sample and get a bin of their own, which settles their rank. Only the rare values between
+    them are shuffled, to be ranked within their bin. The sample spreads the work and cannot change a rank.
     """
-    cells = as_cells(rows, columns, key).withColumn("value", F.rint(F.col("value") * 10**RANK_DECIMALS))
-    ranks = value_ranks(cells).select(
-        "measure",
-        "value",
-        (F.col("before") + (F.col("copies") + 1) / 2).alias("rank"),
-        (F.col("copies") * max_common >= F.col("total")).alias("is_common"),
-    )
-    ranks = materialize(ranks)
-    common, rare = F.broadcast(ranks.where("is_common")), ranks.where(~F.col("is_common"))
-    on = ["measure", "value"]
-    ranked = cells.join(common, on).unionByName(cells.join(common, on, "left_anti").join(rare, on))
-    return ranked.groupBy(key).agg(
-        *[F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in columns]
-    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample_rows = min(max(SAMPLE_ROWS_PER_PARTITION * partitions, MIN_SAMPLE_ROWS), max_common)
+    cells = _binned_cells(rows, key, columns, sample_rows)
+    bins = F.broadcast(_counted_bins(cells, columns))
+    placed, is_common = cells.join(bins, ["measure", "bin"]), F.col("bin") % 2 == 1
+
+    # The first plus the last place that a value and its ties take in their bin.
+    by_value = Window.partitionBy("bin_id").orderBy("value")
+    ends = F.rank().over(by_value) + F.count("*").over(by_value)
+    rare = placed.where(~is_common).select(key, "bin_id", ends.alias("ends")).join(bins, "bin_id")
+    common = placed.where(is_common).withColumn("ends", 1 + F.col("copies"))
+
+    kept = key, "position", (2 * F.col("before") + F.col("ends")).alias("ends")
+    wide = {name: F.when(F.col("position") == position, F.col("ends")) for position, name in enumerate(columns)}
+    common = common.select(*kept).groupBy(key).agg(*[F.max(wide[name]).alias(name) for name in columns])
+    # The rare cells of a row lie in different tasks by now, so merging them before the shuffle would only fill memory.
+    rare = rare.select(*kept).repartition(key).select(key, *[wide[name].alias(name) for name in columns])
+    return common.union(rare).groupBy(key).agg(*[(F.max(name) / 2).alias(name) for name in columns])
 
 
 def feature_correlations(features: DataFrame, columns: Sequence[str] = (*MODEL_INPUTS, LABEL)) -> DataFrame:
     """The linear and the rank correlation of each pair of columns; null where either column is constant."""
     names = sorted(columns)
-    rows = materialize(features.select("customer_id", *names))
+    # Every shuffled cell carries its customer, for which a number takes less room than the id.
+    number = F.min("_customer").over(Window.partitionBy("customer_id")).alias("_customer")
+    rows = materialize(features.withColumn("_customer", F.monotonically_increasing_id()).select(number, *names))
     of_values = moments_of(rows, names)
-    of_ranks = moments_of(mean_ranks(rows, "customer_id", names), names)
+    of_ranks = moments_of(mean_ranks(rows, "_customer", names), names)
 
     def correlation(moments: Moments | None, first: int, second: int) -> float | None:
         return moments.correlation(first, second) if moments else None
